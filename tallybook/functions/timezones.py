@@ -27,3 +27,14 @@ def local_to_utc(ts: Column | str, tz: str = DEFAULT_TZ) -> Column:
     """Local wall clock in ``tz`` back to UTC wall clock."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.convert_timezone(F.lit(tz), F.lit("UTC"), c)
+
+
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal, independent of the session and Python time zones."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 of a zone-less timestamp, without any zone arithmetic."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)

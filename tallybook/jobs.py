@@ -102,3 +102,337 @@ def dim_customers(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = N
 
 def dim_accounts(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
     return models(spark, feeds_dir, as_of).dim_accounts
+
+
+# ---- marts (stored, laid out by business date) ------------------------------------------------
+
+def _stored_marts(spark: SparkSession, m: Models, name: str = "marts") -> dict[str, DataFrame]:
+    from tallybook.plans.marts import build_marts
+    from tallybook.storage import fresh_location
+
+    return build_marts(spark, m, fresh_location(spark, name))
+
+
+def _store_one(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    from tallybook.plans.marts import store_mart
+    from tallybook.storage import fresh_location
+
+    return store_mart(spark, df, fresh_location(spark, name), name)
+
+
+def fact_transactions(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Store the transaction fact laid out by posted_date and return the stored table."""
+    return _store_one(spark, models(spark, feeds_dir, as_of).fact_transactions, "fact_transactions")
+
+
+def fact_account_daily_snapshot(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Store the daily account snapshot laid out by snapshot_date and return the stored table."""
+    return _store_one(spark, models(spark, feeds_dir, as_of).fact_account_daily_snapshot, "fact_account_daily_snapshot")
+
+
+def customer_risk_profile(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Store the customer risk profile laid out by snapshot_date and return the stored table."""
+    return _store_one(spark, models(spark, feeds_dir, as_of).customer_risk_profile, "customer_risk_profile")
+
+
+def build_marts(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Full rebuild: store the five marts (dimensions first), run the declared checks, report row counts.
+
+    The quality report of the build is stored beside the marts as ``quality_report``.
+    """
+    from tallybook.plans.marts import mart_row_counts
+    from tallybook.plans.quality import quality_report
+    from tallybook.sources.sinks import publish
+    from tallybook.storage import fresh_location
+
+    m = models(spark, feeds_dir, as_of)
+    root = fresh_location(spark, "marts")
+    from tallybook.plans.marts import build_marts as build
+
+    marts = build(spark, m, root)
+    publish(quality_report(spark, m.raw, _StoredView(m, marts)), f"{root}/quality_report")
+    return mart_row_counts(marts)
+
+
+class _StoredView:
+    """The model graph with its marts replaced by their stored tables."""
+
+    def __init__(self, m: Models, marts: dict[str, DataFrame]):
+        self._m, self._marts = m, marts
+
+    def __getattr__(self, name):
+        return self._marts[name] if name in self._marts else getattr(self._m, name)
+
+
+def mart_privacy_audit(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Build the marts and list any forbidden personal or sensitive column they carry (none when correct)."""
+    from tallybook.plans.marts import mart_privacy_audit as audit
+
+    return audit(spark, _stored_marts(spark, models(spark, feeds_dir, as_of)))
+
+
+# ---- checks -----------------------------------------------------------------------------------
+
+def _clean(m: Models) -> dict[str, DataFrame]:
+    return {
+        "core_customers": m.clean_customers, "core_accounts": m.clean_accounts,
+        "account_relationships": m.clean_relationships, "core_transactions": m.clean_ledger_transactions,
+        "card_transactions": m.clean_card_transactions, "daily_account_balances": m.clean_balances,
+        "risk_customer_flags": m.clean_risk_flags, "branch_reference": m.clean_branches,
+        "product_reference": m.clean_products,
+    }
+
+
+def check_not_null(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    from tallybook.plans import quality
+
+    return quality.check_not_null(_clean(models(spark, feeds_dir)))
+
+
+def check_unique(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    from tallybook.plans import quality
+
+    return quality.check_unique(_clean(models(spark, feeds_dir)))
+
+
+def check_accepted_values(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    from tallybook.plans import quality
+
+    return quality.check_accepted_values(_clean(models(spark, feeds_dir)))
+
+
+def check_references(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    from tallybook.plans import quality
+
+    return quality.check_references(_clean(models(spark, feeds_dir)))
+
+
+def check_grain(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    from tallybook.plans import quality
+
+    return quality.check_grain(models(spark, feeds_dir).clean_balances)
+
+
+def check_amounts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    from tallybook.plans import quality
+
+    return quality.check_amounts(models(spark, feeds_dir).clean_ledger_transactions)
+
+
+def check_status(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    from tallybook.plans import quality
+
+    return quality.check_status(models(spark, feeds_dir, as_of).fact_transactions)
+
+
+def quality_report(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    from tallybook.plans import quality
+
+    m = models(spark, feeds_dir, as_of)
+    return quality.quality_report(spark, m.raw, m)
+
+
+def source_freshness(spark: SparkSession, feeds_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    from tallybook.plans import quality
+
+    m = models(spark, feeds_dir)
+    return quality.source_freshness(spark, m.raw, _now(m, now))
+
+
+# ---- reports ----------------------------------------------------------------------------------
+
+def pending_card_exposure(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    from tallybook.plans import reports
+
+    return reports.pending_card_exposure(models(spark, feeds_dir).card_normalized)
+
+
+def overdraft_exposure_daily(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    from tallybook.plans import reports
+
+    return reports.overdraft_exposure_daily(models(spark, feeds_dir, as_of).fact_account_daily_snapshot)
+
+
+def arrears_by_product(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    from tallybook.plans import reports
+
+    return reports.arrears_by_product(models(spark, feeds_dir, as_of).fact_account_daily_snapshot)
+
+
+def balance_reconciliation(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    from tallybook.plans import reports
+
+    return reports.balance_reconciliation(models(spark, feeds_dir).account_daily_balances)
+
+
+def balance_rolling_average(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    from tallybook.plans import balances, reports
+
+    return reports.balance_rolling_average(balances.current_balances(models(spark, feeds_dir).clean_balances))
+
+
+def dormant_accounts(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None, window_days: int = 30) -> DataFrame:
+    from tallybook.plans import reports
+
+    m = models(spark, feeds_dir, as_of)
+    return reports.dormant_accounts(m.dim_accounts, m.transactions_normalized, m.as_of, window_days)
+
+
+def customer_daily_net_flow(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    from tallybook.plans import reports
+
+    return reports.customer_daily_net_flow(models(spark, feeds_dir, as_of).fact_transactions)
+
+
+def card_spend_by_category(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    from tallybook.plans import reports
+
+    return reports.card_spend_by_category(models(spark, feeds_dir).card_normalized)
+
+
+def top_merchants_by_state(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    from tallybook.plans import reports
+
+    m = models(spark, feeds_dir, as_of)
+    return reports.top_merchants_by_state(m.fact_transactions, m.dim_accounts)
+
+
+def fraud_rate_by_merchant_country(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    from tallybook.plans import reports
+
+    return reports.fraud_rate_by_merchant_country(models(spark, feeds_dir).card_normalized)
+
+
+def reversal_matching(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    from tallybook.plans import reports
+
+    return reports.reversal_matching(models(spark, feeds_dir).current_ledger)
+
+
+def load_lag_profile(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    from tallybook.plans import reports
+
+    m = models(spark, feeds_dir)
+    return reports.load_lag_profile(m.clean_ledger_transactions, m.clean_card_transactions)
+
+
+def redelivery_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    from functools import reduce
+
+    from tallybook.plans import reports
+    from tallybook.sources.schemas import FEED_KEYS
+
+    m = models(spark, feeds_dir)
+    feeds = ["core_transactions", "card_transactions", "daily_account_balances", "risk_customer_flags"]
+    return reduce(DataFrame.unionByName, [reports.redelivery_profile(f, m.raw[f], FEED_KEYS[f]) for f in feeds])
+
+
+def stale_authorizations(spark: SparkSession, feeds_dir: str, now: dt.datetime | None = None, threshold_days: int = 5) -> DataFrame:
+    from tallybook.plans import reports
+
+    m = models(spark, feeds_dir)
+    return reports.stale_authorizations(m.current_cards, _now(m, now), threshold_days)
+
+
+def active_customer_deposits(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    from tallybook.plans import reports
+
+    m = models(spark, feeds_dir, as_of)
+    return reports.active_customer_deposits(m.fact_account_daily_snapshot, m.dim_customers)
+
+
+def card_velocity_alerts(spark: SparkSession, feeds_dir: str, window_minutes: int = 60, threshold: int = 5) -> DataFrame:
+    from tallybook.operators.latest import latest_per_key
+    from tallybook.plans import reports
+
+    raw = models(spark, feeds_dir).raw["card_transactions"]
+    cur = latest_per_key(raw.select("card_transaction_id", "card_id_hash", "account_id", "authorization_at", "ingested_at"),
+                         ["card_transaction_id"], "ingested_at")
+    return reports.card_velocity_alerts(cur, window_minutes, threshold)
+
+
+def threshold_cash_transactions(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    from tallybook.plans import reports
+
+    return reports.threshold_cash_transactions(models(spark, feeds_dir).ledger_normalized)
+
+
+def structuring_patterns(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    from tallybook.plans import reports
+
+    return reports.structuring_patterns(models(spark, feeds_dir).ledger_normalized)
+
+
+def foreign_currency_card_spend(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    from tallybook.plans import reports
+
+    return reports.foreign_currency_card_spend(models(spark, feeds_dir).current_cards)
+
+
+def chargeback_ratio_by_merchant(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    from tallybook.plans import reports
+
+    return reports.chargeback_ratio_by_merchant(models(spark, feeds_dir).card_normalized)
+
+
+def declined_authorizations(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    from tallybook.plans import reports
+
+    return reports.declined_authorizations(models(spark, feeds_dir).current_cards)
+
+
+def risk_flag_daily_counts(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    from tallybook.plans import reports
+
+    return reports.risk_flag_daily_counts(models(spark, feeds_dir, as_of).customer_risk_profile)
+
+
+def overlapping_risk_flags(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    from tallybook.plans import reports
+
+    return reports.overlapping_risk_flags(models(spark, feeds_dir).current_flags)
+
+
+def branch_portfolio_summary(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    from tallybook.plans import reports
+
+    m = models(spark, feeds_dir, as_of)
+    return reports.branch_portfolio_summary(m.fact_account_daily_snapshot, m.dim_accounts)
+
+
+def hardship_customers_in_arrears(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    from tallybook.plans import reports
+
+    m = models(spark, feeds_dir, as_of)
+    return reports.hardship_customers_in_arrears(m.customer_risk_profile, m.fact_account_daily_snapshot)
+
+
+def product_mix_by_customer_type(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    from tallybook.plans import reports
+
+    m = models(spark, feeds_dir, as_of)
+    return reports.product_mix_by_customer_type(m.dim_accounts, m.dim_customers)
+
+
+def approx_distinct_cards_per_merchant(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    from tallybook.plans import reports
+
+    return reports.approx_distinct_cards_per_merchant(models(spark, feeds_dir).current_cards)
+
+
+def approx_amount_quantiles(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    from tallybook.plans import reports
+
+    return reports.approx_amount_quantiles(models(spark, feeds_dir).transactions_normalized)
+
+
+def clearing_lag_quantiles(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    from tallybook.plans import reports
+
+    return reports.clearing_lag_quantiles(models(spark, feeds_dir).current_cards)
+
+
+def restricted_customer_suppression(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    from tallybook.plans.customers import restricted_customer_suppression as suppress
+
+    return suppress(models(spark, feeds_dir, as_of).dim_customers)
