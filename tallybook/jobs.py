@@ -436,3 +436,73 @@ def restricted_customer_suppression(spark: SparkSession, feeds_dir: str, as_of:
     from tallybook.plans.customers import restricted_customer_suppression as suppress
 
     return suppress(models(spark, feeds_dir, as_of).dim_customers)
+
+
+# ---- incremental loading ----------------------------------------------------------------------
+
+def _fresh(spark: SparkSession, name: str) -> str:
+    from tallybook.storage import fresh_location
+
+    return fresh_location(spark, name)
+
+
+def ledger_incremental_merge(spark: SparkSession, feeds_dir: str, days_per_commit: int = 7) -> DataFrame:
+    """Merge the ledger's loads (by Sydney load date, ``days_per_commit`` dates per commit) into a current-state table."""
+    from tallybook.plans import incremental
+
+    return incremental.ledger_incremental_merge(spark, models(spark, feeds_dir).raw["core_transactions"],
+                                                _fresh(spark, "ledger_current"), days_per_commit)
+
+
+def card_batch_upsert(spark: SparkSession, feeds_dir: str, days_per_commit: int = 7) -> DataFrame:
+    """Apply card processor batches in load order to a current-state card table."""
+    from tallybook.plans import incremental
+
+    return incremental.card_batch_upsert(spark, models(spark, feeds_dir).raw["card_transactions"],
+                                         _fresh(spark, "cards_current"), days_per_commit)
+
+
+def balance_partition_rerun(spark: SparkSession, feeds_dir: str, days_per_commit: int = 1) -> DataFrame:
+    """Store balances by balance date, each load replacing only the account-days it carries."""
+    from tallybook.plans import incremental
+
+    return incremental.balance_partition_rerun(spark, models(spark, feeds_dir).raw["daily_account_balances"],
+                                               _fresh(spark, "balances_by_date"), days_per_commit)
+
+
+def risk_flag_current_state(spark: SparkSession, feeds_dir: str, days_per_commit: int = 7) -> DataFrame:
+    """Upsert risk-flag events into a table holding each flag's current state."""
+    from tallybook.plans import incremental
+
+    return incremental.risk_flag_current_state(spark, models(spark, feeds_dir).raw["risk_customer_flags"],
+                                               _fresh(spark, "risk_flags_current"), days_per_commit)
+
+
+def incremental_daily_activity(spark: SparkSession, feeds_dir: str, cutoff: dt.datetime | None = None) -> DataFrame:
+    """Daily activity built from loads up to ``cutoff`` (default: a week before ``now``), then
+    brought current by rebuilding only the account-days touched by later loads."""
+    from tallybook.plans import incremental
+
+    m = models(spark, feeds_dir)
+    if cutoff is None:
+        cutoff = _now(m, None) - dt.timedelta(days=7)
+    return incremental.incremental_daily_activity(spark, m.raw["core_transactions"], m.raw["card_transactions"],
+                                                  cutoff, _fresh(spark, "daily_activity"), m.tz)
+
+
+def quarantine_ledger_rows(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Write accepted ledger rows and quarantined rows (with the first rule broken); return the quarantine."""
+    from tallybook.plans import incremental
+
+    m = models(spark, feeds_dir)
+    out = incremental.quarantine_ledger_rows(spark, m.raw["core_transactions"], m.raw["core_accounts"], _fresh(spark, "ledger_validation"))
+    return out["quarantine"].select("transaction_id", "ingested_at", "reason")
+
+
+def load_raw_zone(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Land the nine delivered feeds as typed raw tables (replacing any previous load) and count rows per feed."""
+    from tallybook.sources.feeds import feed_row_counts, land_raw_zone, read_feeds, read_raw_zone
+
+    root = _fresh(spark, "raw_zone")
+    land_raw_zone(read_feeds(spark, feeds_dir), root)
+    return feed_row_counts(read_raw_zone(spark, root))

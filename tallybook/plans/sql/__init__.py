@@ -70,6 +70,13 @@ def statement(query: str) -> str:
     return f"WITH {ctes}\n{select}"
 
 
+def compose(needs: list[str], select: str) -> str:
+    """A statement made of the named models' chain followed by ``select``."""
+    chain = _order(needs)
+    ctes = ",\n".join(f"{n} AS (\n{_models()[n][1]}\n)" for n in chain)
+    return f"WITH {ctes}\n{select}" if chain else select
+
+
 def available() -> list[str]:
     names = set(_models())
     names |= {p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql") and p.name != "models.sql"}
