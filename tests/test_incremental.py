@@ -68,7 +68,7 @@ def test_earliest_keeps_first_seen(spark):
 
 def test_partition_rerun_touches_only_its_dates(spark):
     root = tempfile.mkdtemp(prefix="rerun-")
-    schema = "account_id string, balance_date date, ledger_balance decimal(18,2), snapshot_created_at timestamp_ntz"
+    schema = "account_id string, balance_date date, ledger_balance int, snapshot_created_at timestamp_ntz"
     d1, d2 = dt.date(2026, 4, 1), dt.date(2026, 4, 2)
     store = KeyedStore(spark, os.path.join(root, "s"), ["account_id", "balance_date"], "snapshot_created_at", partition="balance_date")
     store.apply(spark.createDataFrame([("A", d1, 1, T), ("A", d2, 2, T), ("B", d2, 3, T)], schema), "day")
