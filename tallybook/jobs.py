@@ -506,3 +506,46 @@ def load_raw_zone(spark: SparkSession, feeds_dir: str) -> DataFrame:
     root = _fresh(spark, "raw_zone")
     land_raw_zone(read_feeds(spark, feeds_dir), root)
     return feed_row_counts(read_raw_zone(spark, root))
+
+
+# ---- relationships, privacy and models --------------------------------------------------------
+
+def customer_household_groups(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    from tallybook.plans.households import customer_household_groups as groups
+
+    m = models(spark, feeds_dir, as_of)
+    return groups(m.clean_relationships, m.clean_accounts, m.as_of)
+
+
+def fraud_suspicion_model(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Train the fraud-suspicion model on labelled non-holdout records, store it, and score every current record."""
+    from tallybook.plans.fraud import fraud_suspicion_model as fit_and_score
+
+    m = models(spark, feeds_dir)
+    return fit_and_score(spark, m.current_cards, m.clean_accounts, _fresh(spark, "fraud_model"))
+
+
+def transaction_anomaly_scores(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    from tallybook.plans.anomaly import transaction_anomaly_scores as scores
+
+    return scores(models(spark, feeds_dir).transactions_normalized)
+
+
+SALT_CONF = "spark.tallybook.customer_key_salt"
+
+
+def customer_surrogate_keys(spark: SparkSession, feeds_dir: str, salt: str | None = None) -> DataFrame:
+    """Surrogate customer keys salted with ``salt`` or the session setting ``spark.tallybook.customer_key_salt``."""
+    from tallybook.plans.customers import customer_surrogate_keys as keys
+
+    salt = salt or spark.conf.get(SALT_CONF, None)
+    if not salt:
+        raise ValueError(f"pass a salt or set {SALT_CONF}")
+    return keys(models(spark, feeds_dir).clean_customers, salt)
+
+
+def named_model_views(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Register the cleaned feeds and intermediate models as SQL views; return each view's row count via SQL."""
+    from tallybook.plans.views import register_views, view_row_counts
+
+    return view_row_counts(spark, register_views(spark, models(spark, feeds_dir)))

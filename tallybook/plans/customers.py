@@ -66,3 +66,10 @@ def restricted_customer_suppression(dim: DataFrame) -> DataFrame:
         for n in ("age_band", "tax_residency_country", "residency_status")
     }
     return dim.select(*[out.get(n, c(n)) for n in DIM_CUSTOMER_COLUMNS])
+
+
+def customer_surrogate_keys(customers: DataFrame, salt: str) -> DataFrame:
+    """A salted SHA-256 key per distinct customer id: stable for a salt, not derivable without it."""
+    key = F.concat(F.lit("CK"), F.sha2(F.concat_ws("\u001f", F.lit(salt), c("customer_id"), F.lit(salt)), 256))
+    return customers.where(c("customer_id").isNotNull()).select("customer_id").distinct().select(
+        "customer_id", key.alias("customer_key"))

@@ -27,7 +27,7 @@ QUERIES = [
     "declined_authorizations", "risk_flag_daily_counts", "overlapping_risk_flags", "branch_portfolio_summary",
     "hardship_customers_in_arrears", "product_mix_by_customer_type", "restricted_customer_suppression",
     "ledger_incremental_merge", "card_batch_upsert", "balance_partition_rerun", "risk_flag_current_state",
-    "incremental_daily_activity", "quarantine_ledger_rows", "load_raw_zone",
+    "incremental_daily_activity", "quarantine_ledger_rows", "load_raw_zone", "customer_household_groups",
 ]
 
 _cons = {}
