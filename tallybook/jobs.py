@@ -14,8 +14,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from functools import reduce
+
+from tallybook import storage
+from tallybook.operators.latest import latest_per_key
+from tallybook.plans import anomaly, balances, fraud, households, incremental, marts, quality, reports, views
+from tallybook.plans import customers as customer_plans
 from tallybook.plans.models import Models, default_now
+from tallybook.sources import feeds, sinks
 from tallybook.sources.feeds import read_feeds
+from tallybook.sources.schemas import FEED_KEYS
 
 
 def models(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> Models:
@@ -107,17 +115,11 @@ def dim_accounts(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = No
 # ---- marts (stored, laid out by business date) ------------------------------------------------
 
 def _stored_marts(spark: SparkSession, m: Models, name: str = "marts") -> dict[str, DataFrame]:
-    from tallybook.plans.marts import build_marts
-    from tallybook.storage import fresh_location
-
-    return build_marts(spark, m, fresh_location(spark, name))
+    return marts.build_marts(spark, m, storage.fresh_location(spark, name))
 
 
 def _store_one(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    from tallybook.plans.marts import store_mart
-    from tallybook.storage import fresh_location
-
-    return store_mart(spark, df, fresh_location(spark, name), name)
+    return marts.store_mart(spark, df, storage.fresh_location(spark, name), name)
 
 
 def fact_transactions(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
@@ -140,25 +142,18 @@ def build_marts(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = Non
 
     The quality report of the build is stored beside the marts as ``quality_report``.
     """
-    from tallybook.plans.marts import mart_row_counts
-    from tallybook.plans.quality import quality_report
-    from tallybook.sources.sinks import publish
-    from tallybook.storage import fresh_location
-
     m = models(spark, feeds_dir, as_of)
-    root = fresh_location(spark, "marts")
-    from tallybook.plans.marts import build_marts as build
-
-    marts = build(spark, m, root)
-    publish(quality_report(spark, m.raw, _StoredView(m, marts)), f"{root}/quality_report")
-    return mart_row_counts(marts)
+    root = storage.fresh_location(spark, "marts")
+    stored = marts.build_marts(spark, m, root)
+    sinks.publish(quality.quality_report(spark, m.raw, _StoredView(m, stored)), f"{root}/quality_report")
+    return marts.mart_row_counts(stored)
 
 
 class _StoredView:
     """The model graph with its marts replaced by their stored tables."""
 
-    def __init__(self, m: Models, marts: dict[str, DataFrame]):
-        self._m, self._marts = m, marts
+    def __init__(self, m: Models, stored: dict[str, DataFrame]):
+        self._m, self._marts = m, stored
 
     def __getattr__(self, name):
         return self._marts[name] if name in self._marts else getattr(self._m, name)
@@ -166,9 +161,7 @@ class _StoredView:
 
 def mart_privacy_audit(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Build the marts and list any forbidden personal or sensitive column they carry (none when correct)."""
-    from tallybook.plans.marts import mart_privacy_audit as audit
-
-    return audit(spark, _stored_marts(spark, models(spark, feeds_dir, as_of)))
+    return marts.mart_privacy_audit(spark, _stored_marts(spark, models(spark, feeds_dir, as_of)))
 
 
 # ---- checks -----------------------------------------------------------------------------------
@@ -184,57 +177,39 @@ def _clean(m: Models) -> dict[str, DataFrame]:
 
 
 def check_not_null(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    from tallybook.plans import quality
-
     return quality.check_not_null(_clean(models(spark, feeds_dir)))
 
 
 def check_unique(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    from tallybook.plans import quality
-
     return quality.check_unique(_clean(models(spark, feeds_dir)))
 
 
 def check_accepted_values(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    from tallybook.plans import quality
-
     return quality.check_accepted_values(_clean(models(spark, feeds_dir)))
 
 
 def check_references(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    from tallybook.plans import quality
-
     return quality.check_references(_clean(models(spark, feeds_dir)))
 
 
 def check_grain(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    from tallybook.plans import quality
-
     return quality.check_grain(models(spark, feeds_dir).clean_balances)
 
 
 def check_amounts(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    from tallybook.plans import quality
-
     return quality.check_amounts(models(spark, feeds_dir).clean_ledger_transactions)
 
 
 def check_status(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    from tallybook.plans import quality
-
     return quality.check_status(models(spark, feeds_dir, as_of).fact_transactions)
 
 
 def quality_report(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    from tallybook.plans import quality
-
     m = models(spark, feeds_dir, as_of)
     return quality.quality_report(spark, m.raw, m)
 
 
 def source_freshness(spark: SparkSession, feeds_dir: str, now: dt.datetime | None = None) -> DataFrame:
-    from tallybook.plans import quality
-
     m = models(spark, feeds_dir)
     return quality.source_freshness(spark, m.raw, _now(m, now))
 
@@ -242,109 +217,73 @@ def source_freshness(spark: SparkSession, feeds_dir: str, now: dt.datetime | Non
 # ---- reports ----------------------------------------------------------------------------------
 
 def pending_card_exposure(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    from tallybook.plans import reports
-
     return reports.pending_card_exposure(models(spark, feeds_dir).card_normalized)
 
 
 def overdraft_exposure_daily(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    from tallybook.plans import reports
-
     return reports.overdraft_exposure_daily(models(spark, feeds_dir, as_of).fact_account_daily_snapshot)
 
 
 def arrears_by_product(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    from tallybook.plans import reports
-
     return reports.arrears_by_product(models(spark, feeds_dir, as_of).fact_account_daily_snapshot)
 
 
 def balance_reconciliation(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    from tallybook.plans import reports
-
     return reports.balance_reconciliation(models(spark, feeds_dir).account_daily_balances)
 
 
 def balance_rolling_average(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    from tallybook.plans import balances, reports
-
     return reports.balance_rolling_average(balances.current_balances(models(spark, feeds_dir).clean_balances))
 
 
 def dormant_accounts(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None, window_days: int = 30) -> DataFrame:
-    from tallybook.plans import reports
-
     m = models(spark, feeds_dir, as_of)
     return reports.dormant_accounts(m.dim_accounts, m.transactions_normalized, m.as_of, window_days)
 
 
 def customer_daily_net_flow(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    from tallybook.plans import reports
-
     return reports.customer_daily_net_flow(models(spark, feeds_dir, as_of).fact_transactions)
 
 
 def card_spend_by_category(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    from tallybook.plans import reports
-
     return reports.card_spend_by_category(models(spark, feeds_dir).card_normalized)
 
 
 def top_merchants_by_state(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    from tallybook.plans import reports
-
     m = models(spark, feeds_dir, as_of)
     return reports.top_merchants_by_state(m.fact_transactions, m.dim_accounts)
 
 
 def fraud_rate_by_merchant_country(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    from tallybook.plans import reports
-
     return reports.fraud_rate_by_merchant_country(models(spark, feeds_dir).card_normalized)
 
 
 def reversal_matching(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    from tallybook.plans import reports
-
     return reports.reversal_matching(models(spark, feeds_dir).current_ledger)
 
 
 def load_lag_profile(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    from tallybook.plans import reports
-
     m = models(spark, feeds_dir)
     return reports.load_lag_profile(m.clean_ledger_transactions, m.clean_card_transactions)
 
 
 def redelivery_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    from functools import reduce
-
-    from tallybook.plans import reports
-    from tallybook.sources.schemas import FEED_KEYS
-
     m = models(spark, feeds_dir)
-    feeds = ["core_transactions", "card_transactions", "daily_account_balances", "risk_customer_flags"]
-    return reduce(DataFrame.unionByName, [reports.redelivery_profile(f, m.raw[f], FEED_KEYS[f]) for f in feeds])
+    names = ["core_transactions", "card_transactions", "daily_account_balances", "risk_customer_flags"]
+    return reduce(DataFrame.unionByName, [reports.redelivery_profile(f, m.raw[f], FEED_KEYS[f]) for f in names])
 
 
 def stale_authorizations(spark: SparkSession, feeds_dir: str, now: dt.datetime | None = None, threshold_days: int = 5) -> DataFrame:
-    from tallybook.plans import reports
-
     m = models(spark, feeds_dir)
     return reports.stale_authorizations(m.current_cards, _now(m, now), threshold_days)
 
 
 def active_customer_deposits(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    from tallybook.plans import reports
-
     m = models(spark, feeds_dir, as_of)
     return reports.active_customer_deposits(m.fact_account_daily_snapshot, m.dim_customers)
 
 
 def card_velocity_alerts(spark: SparkSession, feeds_dir: str, window_minutes: int = 60, threshold: int = 5) -> DataFrame:
-    from tallybook.operators.latest import latest_per_key
-    from tallybook.plans import reports
-
     raw = models(spark, feeds_dir).raw["card_transactions"]
     cur = latest_per_key(raw.select("card_transaction_id", "card_id_hash", "account_id", "authorization_at", "ingested_at"),
                          ["card_transaction_id"], "ingested_at")
@@ -352,128 +291,90 @@ def card_velocity_alerts(spark: SparkSession, feeds_dir: str, window_minutes: in
 
 
 def threshold_cash_transactions(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    from tallybook.plans import reports
-
     return reports.threshold_cash_transactions(models(spark, feeds_dir).ledger_normalized)
 
 
 def structuring_patterns(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    from tallybook.plans import reports
-
     return reports.structuring_patterns(models(spark, feeds_dir).ledger_normalized)
 
 
 def foreign_currency_card_spend(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    from tallybook.plans import reports
-
     return reports.foreign_currency_card_spend(models(spark, feeds_dir).current_cards)
 
 
 def chargeback_ratio_by_merchant(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    from tallybook.plans import reports
-
     return reports.chargeback_ratio_by_merchant(models(spark, feeds_dir).card_normalized)
 
 
 def declined_authorizations(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    from tallybook.plans import reports
-
     return reports.declined_authorizations(models(spark, feeds_dir).current_cards)
 
 
 def risk_flag_daily_counts(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    from tallybook.plans import reports
-
     return reports.risk_flag_daily_counts(models(spark, feeds_dir, as_of).customer_risk_profile)
 
 
 def overlapping_risk_flags(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    from tallybook.plans import reports
-
     return reports.overlapping_risk_flags(models(spark, feeds_dir).current_flags)
 
 
 def branch_portfolio_summary(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    from tallybook.plans import reports
-
     m = models(spark, feeds_dir, as_of)
     return reports.branch_portfolio_summary(m.fact_account_daily_snapshot, m.dim_accounts)
 
 
 def hardship_customers_in_arrears(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    from tallybook.plans import reports
-
     m = models(spark, feeds_dir, as_of)
     return reports.hardship_customers_in_arrears(m.customer_risk_profile, m.fact_account_daily_snapshot)
 
 
 def product_mix_by_customer_type(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    from tallybook.plans import reports
-
     m = models(spark, feeds_dir, as_of)
     return reports.product_mix_by_customer_type(m.dim_accounts, m.dim_customers)
 
 
 def approx_distinct_cards_per_merchant(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    from tallybook.plans import reports
-
     return reports.approx_distinct_cards_per_merchant(models(spark, feeds_dir).current_cards)
 
 
 def approx_amount_quantiles(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    from tallybook.plans import reports
-
     return reports.approx_amount_quantiles(models(spark, feeds_dir).transactions_normalized)
 
 
 def clearing_lag_quantiles(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    from tallybook.plans import reports
-
     return reports.clearing_lag_quantiles(models(spark, feeds_dir).current_cards)
 
 
 def restricted_customer_suppression(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    from tallybook.plans.customers import restricted_customer_suppression as suppress
-
-    return suppress(models(spark, feeds_dir, as_of).dim_customers)
+    return customer_plans.restricted_customer_suppression(models(spark, feeds_dir, as_of).dim_customers)
 
 
 # ---- incremental loading ----------------------------------------------------------------------
 
 def _fresh(spark: SparkSession, name: str) -> str:
-    from tallybook.storage import fresh_location
-
-    return fresh_location(spark, name)
+    return storage.fresh_location(spark, name)
 
 
 def ledger_incremental_merge(spark: SparkSession, feeds_dir: str, days_per_commit: int = 7) -> DataFrame:
     """Merge the ledger's loads (by Sydney load date, ``days_per_commit`` dates per commit) into a current-state table."""
-    from tallybook.plans import incremental
-
     return incremental.ledger_incremental_merge(spark, models(spark, feeds_dir).raw["core_transactions"],
                                                 _fresh(spark, "ledger_current"), days_per_commit)
 
 
 def card_batch_upsert(spark: SparkSession, feeds_dir: str, days_per_commit: int = 7) -> DataFrame:
     """Apply card processor batches in load order to a current-state card table."""
-    from tallybook.plans import incremental
-
     return incremental.card_batch_upsert(spark, models(spark, feeds_dir).raw["card_transactions"],
                                          _fresh(spark, "cards_current"), days_per_commit)
 
 
 def balance_partition_rerun(spark: SparkSession, feeds_dir: str, days_per_commit: int = 1) -> DataFrame:
     """Store balances by balance date, each load replacing only the account-days it carries."""
-    from tallybook.plans import incremental
-
     return incremental.balance_partition_rerun(spark, models(spark, feeds_dir).raw["daily_account_balances"],
                                                _fresh(spark, "balances_by_date"), days_per_commit)
 
 
 def risk_flag_current_state(spark: SparkSession, feeds_dir: str, days_per_commit: int = 7) -> DataFrame:
     """Upsert risk-flag events into a table holding each flag's current state."""
-    from tallybook.plans import incremental
-
     return incremental.risk_flag_current_state(spark, models(spark, feeds_dir).raw["risk_customer_flags"],
                                                _fresh(spark, "risk_flags_current"), days_per_commit)
 
@@ -481,8 +382,6 @@ def risk_flag_current_state(spark: SparkSession, feeds_dir: str, days_per_commit
 def incremental_daily_activity(spark: SparkSession, feeds_dir: str, cutoff: dt.datetime | None = None) -> DataFrame:
     """Daily activity built from loads up to ``cutoff`` (default: a week before ``now``), then
     brought current by rebuilding only the account-days touched by later loads."""
-    from tallybook.plans import incremental
-
     m = models(spark, feeds_dir)
     if cutoff is None:
         cutoff = _now(m, None) - dt.timedelta(days=7)
@@ -492,8 +391,6 @@ def incremental_daily_activity(spark: SparkSession, feeds_dir: str, cutoff: dt.d
 
 def quarantine_ledger_rows(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Write accepted ledger rows and quarantined rows (with the first rule broken); return the quarantine."""
-    from tallybook.plans import incremental
-
     m = models(spark, feeds_dir)
     out = incremental.quarantine_ledger_rows(spark, m.raw["core_transactions"], m.raw["core_accounts"], _fresh(spark, "ledger_validation"))
     return out["quarantine"].select("transaction_id", "ingested_at", "reason")
@@ -501,34 +398,26 @@ def quarantine_ledger_rows(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def load_raw_zone(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Land the nine delivered feeds as typed raw tables (replacing any previous load) and count rows per feed."""
-    from tallybook.sources.feeds import feed_row_counts, land_raw_zone, read_feeds, read_raw_zone
-
     root = _fresh(spark, "raw_zone")
-    land_raw_zone(read_feeds(spark, feeds_dir), root)
-    return feed_row_counts(read_raw_zone(spark, root))
+    feeds.land_raw_zone(read_feeds(spark, feeds_dir), root)
+    return feeds.feed_row_counts(feeds.read_raw_zone(spark, root))
 
 
 # ---- relationships, privacy and models --------------------------------------------------------
 
 def customer_household_groups(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    from tallybook.plans.households import customer_household_groups as groups
-
     m = models(spark, feeds_dir, as_of)
-    return groups(m.clean_relationships, m.clean_accounts, m.as_of)
+    return households.customer_household_groups(m.clean_relationships, m.clean_accounts, m.as_of)
 
 
 def fraud_suspicion_model(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Train the fraud-suspicion model on labelled non-holdout records, store it, and score every current record."""
-    from tallybook.plans.fraud import fraud_suspicion_model as fit_and_score
-
     m = models(spark, feeds_dir)
-    return fit_and_score(spark, m.current_cards, m.clean_accounts, _fresh(spark, "fraud_model"))
+    return fraud.fraud_suspicion_model(spark, m.current_cards, m.clean_accounts, _fresh(spark, "fraud_model"))
 
 
 def transaction_anomaly_scores(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    from tallybook.plans.anomaly import transaction_anomaly_scores as scores
-
-    return scores(models(spark, feeds_dir).transactions_normalized)
+    return anomaly.transaction_anomaly_scores(models(spark, feeds_dir).transactions_normalized)
 
 
 SALT_CONF = "spark.tallybook.customer_key_salt"
@@ -536,16 +425,12 @@ SALT_CONF = "spark.tallybook.customer_key_salt"
 
 def customer_surrogate_keys(spark: SparkSession, feeds_dir: str, salt: str | None = None) -> DataFrame:
     """Surrogate customer keys salted with ``salt`` or the session setting ``spark.tallybook.customer_key_salt``."""
-    from tallybook.plans.customers import customer_surrogate_keys as keys
-
     salt = salt or spark.conf.get(SALT_CONF, None)
     if not salt:
         raise ValueError(f"pass a salt or set {SALT_CONF}")
-    return keys(models(spark, feeds_dir).clean_customers, salt)
+    return customer_plans.customer_surrogate_keys(models(spark, feeds_dir).clean_customers, salt)
 
 
 def named_model_views(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Register the cleaned feeds and intermediate models as SQL views; return each view's row count via SQL."""
-    from tallybook.plans.views import register_views, view_row_counts
-
-    return view_row_counts(spark, register_views(spark, models(spark, feeds_dir)))
+    return views.view_row_counts(spark, views.register_views(spark, models(spark, feeds_dir)))

@@ -47,7 +47,8 @@ def read_feed(spark: SparkSession, name: str, location: str, fmt: str = "parquet
     """
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", "true").option("inferSchema", "false")
+        reader = (reader.option("header", "true").option("inferSchema", "false")
+                  .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     elif fmt == "json":
         reader = reader.option("primitivesAsString", "true")
     return typed(reader.load(location), name)
