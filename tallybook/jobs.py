@@ -251,7 +251,7 @@ def card_spend_by_category(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def top_merchants_by_state(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
     m = models(spark, feeds_dir, as_of)
-    return reports.top_merchants_by_state(m.fact_transactions, m.dim_accounts)
+    return reports.top_merchants_by_state(m.transactions_normalized, m.dim_accounts)
 
 
 def fraud_rate_by_merchant_country(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -320,7 +320,7 @@ def overlapping_risk_flags(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def branch_portfolio_summary(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
     m = models(spark, feeds_dir, as_of)
-    return reports.branch_portfolio_summary(m.fact_account_daily_snapshot, m.dim_accounts)
+    return reports.branch_portfolio_summary(m.account_daily_balances, m.dim_accounts)
 
 
 def hardship_customers_in_arrears(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:

@@ -21,7 +21,8 @@ def current_flags(clean_flags: DataFrame) -> DataFrame:
 def current_risk_flags(clean_flags: DataFrame, as_of: dt.date) -> DataFrame:
     """Customers with a flag that is ACTIVE and in effect on ``as_of``, with privacy and KYC markers."""
     d = F.lit(as_of)
-    live = current_flags(clean_flags).where(
+    cols = ["risk_flag_id", "customer_id", "flag_type", "flag_status", "flag_start_date", "flag_end_date", "updated_at_utc"]
+    live = current_flags(clean_flags.select(*cols)).where(
         (c("flag_status") == F.lit("ACTIVE")) & rules.effective_on(c("flag_start_date"), c("flag_end_date"), d)
     )
     return live.groupBy("customer_id").agg(

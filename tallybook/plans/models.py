@@ -84,7 +84,8 @@ class Models:
     # transactions
     @cached_property
     def current_ledger(self) -> DataFrame:
-        return transactions.current_ledger(self.clean_ledger_transactions)
+        """Current ledger versions without the free-text description, which no model reads."""
+        return transactions.current_ledger(self.clean_ledger_transactions.drop("transaction_description"))
 
     @cached_property
     def current_cards(self) -> DataFrame:
@@ -127,7 +128,8 @@ class Models:
     # customers and risk
     @cached_property
     def current_flags(self) -> DataFrame:
-        return customers.current_flags(self.clean_risk_flags)
+        """Current flag events; severity and case id are left out, as no model reads them."""
+        return customers.current_flags(self.clean_risk_flags.drop("severity", "source_case_id"))
 
     @cached_property
     def current_risk_flags(self) -> DataFrame:

@@ -148,14 +148,17 @@ def card_spend_by_category(card_normalized: DataFrame) -> DataFrame:
     )
 
 
-def top_merchants_by_state(fact: DataFrame, dim_accounts: DataFrame, k: int = 10) -> DataFrame:
+def top_merchants_by_state(transactions: DataFrame, dim_accounts: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` merchants by posted AUD card spend per home-branch state.
 
-    Spend is aggregated per (state, merchant) first; the ranking filter lets Spark
-    plan a partial per-group limit before the shuffle, so each state's
-    candidates are cut to ``k`` per partition before they meet.
+    ``transactions`` may be the transaction fact or the normalized transactions:
+    posted rows are all in the fact, and the single join with the account
+    dimension here drops unknown accounts just as the fact does, so the
+    dimension is joined once. Spend is aggregated per (state, merchant) first;
+    the ranking filter lets Spark plan a partial per-group limit before the
+    shuffle, so each state's candidates are cut to ``k`` per partition.
     """
-    rows = fact.where(
+    rows = transactions.where(
         (c("source_system") == "CARD_PROCESSOR") & (c("transaction_status") == "POSTED")
         & (c("transaction_category") == "CARD_PURCHASE") & (c("currency_code") == "AUD")
         & c("merchant_name_clean").isNotNull()
@@ -374,12 +377,19 @@ def overlapping_risk_flags(current_flags: DataFrame) -> DataFrame:
     )
 
 
-def branch_portfolio_summary(snapshot: DataFrame, dim_accounts: DataFrame) -> DataFrame:
-    br = dim_accounts.select("account_id", "state_code", "branch_id")
+def branch_portfolio_summary(daily: DataFrame, dim_accounts: DataFrame) -> DataFrame:
+    """Daily counts and balances per branch, state and currency.
+
+    ``daily`` may be the daily snapshot or the account daily balances: status is
+    taken from the account dimension, exactly as the snapshot carries it, so the
+    dimension is joined once.
+    """
+    br = dim_accounts.select("account_id", "state_code", "branch_id", c("account_status").alias("current_status"))
     return (
-        snapshot.join(br, "account_id", "inner")
+        daily.select("account_id", "snapshot_date", "currency_code", "ledger_balance", "available_balance")
+        .join(br, "account_id", "inner")
         .groupBy("snapshot_date", "state_code", "branch_id", "currency_code")
-        .agg(F.count(F.lit(1)).alias("account_count"), F.count_if(c("account_status") == "OPEN").alias("open_count"),
+        .agg(F.count(F.lit(1)).alias("account_count"), F.count_if(c("current_status") == "OPEN").alias("open_count"),
              exact_sum("ledger_balance").alias("ledger_balance_total"), exact_sum("available_balance").alias("available_balance_total"))
     )
 
