@@ -49,7 +49,7 @@ def fraud_features(current_cards: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def fraud_pipeline() -> Pipeline:
-    idx = [StringIndexer(inputCol=n, outputCol=f"{n}_idx", handleInvalid="keep") for n in CATEGORICAL]
+    idx = [StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{n}_idx" for n in CATEGORICAL], handleInvalid="keep")]
     ohe = OneHotEncoder(inputCols=[f"{n}_idx" for n in CATEGORICAL], outputCols=[f"{n}_vec" for n in CATEGORICAL], handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{n}_vec" for n in CATEGORICAL] + NUMERIC, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0, maxIter=100,
@@ -81,8 +81,13 @@ def holdout_auc(scored: DataFrame) -> float | None:
 
 
 def fraud_suspicion_model(spark: SparkSession, current_cards: DataFrame, accounts: DataFrame, root: str) -> DataFrame:
-    """Train, save the model and its holdout ROC area under ``root``, and score every current record."""
-    features = fraud_features(current_cards, accounts)
+    """Train, save the model and its holdout ROC area under ``root``, and score every current record.
+
+    The feature table is written once and read back, so fitting, scoring and
+    evaluation do not each recompute the current-record reduction of the feed.
+    """
+    fraud_features(current_cards, accounts).write.mode("overwrite").parquet(os.path.join(root, "features"))
+    features = spark.read.parquet(os.path.join(root, "features"))
     model = train_fraud_model(features)
     model.write().overwrite().save(os.path.join(root, "model"))
     scored = score(PipelineModel.load(os.path.join(root, "model")), features)
