@@ -434,3 +434,8 @@ def customer_surrogate_keys(spark: SparkSession, feeds_dir: str, salt: str | Non
 def named_model_views(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Register the cleaned feeds and intermediate models as SQL views; return each view's row count via SQL."""
     return views.view_row_counts(spark, views.register_views(spark, models(spark, feeds_dir)))
+
+
+def customer_age_bands(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Customer counts per type, age band (on ``as_of``) and status, with active-flag counts."""
+    return reports.customer_age_bands(models(spark, feeds_dir, as_of).dim_customers)

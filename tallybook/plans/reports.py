@@ -443,3 +443,11 @@ def clearing_lag_quantiles(current_cards: DataFrame, accuracy: int = 10_000) ->
         .select("card_transaction_type", "cleared_count", "mean_lag_hours",
                 c("q")[0].alias("p50_lag_hours"), c("q")[1].alias("p95_lag_hours"))
     )
+
+
+def customer_age_bands(dim_customers: DataFrame) -> DataFrame:
+    """Customers per customer type, age band and status, with how many carry an active risk flag."""
+    return dim_customers.groupBy("customer_type", "age_band", "customer_status").agg(
+        F.count(F.lit(1)).alias("customer_count"),
+        F.count_if(c("has_active_risk_flag")).alias("flagged_count"),
+    )
