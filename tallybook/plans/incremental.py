@@ -17,6 +17,7 @@ from tallybook.operators.upsert import KeyedStore
 from tallybook.plans import cleaning, transactions
 from tallybook.plans.quality import ledger_rejection_reason
 from tallybook.sources.schemas import FEED_SCHEMAS
+from tallybook.storage import checkpoint_dir
 
 c = F.col
 
@@ -81,6 +82,21 @@ def _pairs(df: DataFrame) -> DataFrame:
     return df.select("account_id", "posted_date")
 
 
+def _ledger_pairs(raw_ledger: DataFrame, tz: str) -> DataFrame:
+    """(id, account, local posting date) of every delivered ledger version."""
+    return raw_ledger.select(c("transaction_id").alias("id"), "account_id", business_date("posted_at", tz).alias("posted_date"))
+
+
+def _card_pairs(raw_cards: DataFrame, tz: str) -> DataFrame:
+    """(id, account, local posting date) of every delivered card record."""
+    return raw_cards.select(c("card_transaction_id").alias("id"), "account_id",
+                            business_date(F.coalesce(c("cleared_at"), c("authorization_at")), tz).alias("posted_date"))
+
+
+def _by_ids(raw: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    return raw.join(ids.select(c("id").alias(key)), key, "left_semi")
+
+
 def incremental_daily_activity(spark: SparkSession, raw_ledger: DataFrame, raw_cards: DataFrame, cutoff: dt.datetime,
                                root: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Daily activity stored by posted_date, first built from loads up to ``cutoff``, then kept
@@ -88,12 +104,15 @@ def incremental_daily_activity(spark: SparkSession, raw_ledger: DataFrame, raw_c
 
     A touched account-day is one holding a newly loaded version or the version it
     replaces (a clearing or restatement can move a transaction to another day or
-    status). Touched days are rebuilt from the current versions of all rows and
-    written back with dynamic partition overwrite; days emptied by a restatement
-    lose their row. The table lives in a new folder under ``root`` that this call
-    creates, so the only folders it ever removes are emptied date partitions it
-    wrote itself.
+    status). Touched days are rebuilt from the current versions of the
+    transactions that have any version on them, so the version reduction runs
+    over those ids only, not over the whole feeds. The rebuilt days are written
+    back with dynamic partition overwrite; days emptied by a restatement lose their
+    row. The table lives in a new folder under ``root`` that this call creates,
+    so the only folders it ever removes are emptied date partitions it wrote
+    itself.
     """
+    checkpoint_dir(spark)
     run = os.path.join(root, f"daily_activity-{uuid.uuid4().hex[:12]}")
     path = os.path.join(run, "table")
     t = ntz_literal(cutoff)
@@ -101,16 +120,17 @@ def incremental_daily_activity(spark: SparkSession, raw_ledger: DataFrame, raw_c
     initial = transactions.daily_activity(_normalized(old_ledger, old_cards, tz))
     initial.hint("rebalance", "posted_date").write.mode("overwrite").partitionBy("posted_date").parquet(path)
 
-    new_ledger, new_cards = raw_ledger.where(c("ingested_at") > t), raw_cards.where(c("ingested_at") > t)
-    before = _normalized(old_ledger, old_cards, tz)
-    after = _normalized(raw_ledger, raw_cards, tz)
-    new_ids = _normalized(new_ledger, new_cards, tz).select("transaction_id").distinct()
-    touched = (
-        _pairs(after.join(new_ids, "transaction_id", "left_semi"))
-        .unionByName(_pairs(before.join(new_ids, "transaction_id", "left_semi")))
-        .distinct()
-    )
-    rebuilt = transactions.daily_activity(after.join(touched, ["account_id", "posted_date"], "left_semi"))
+    new_ledger_ids = raw_ledger.where(c("ingested_at") > t).select(c("transaction_id").alias("id")).distinct()
+    new_card_ids = raw_cards.where(c("ingested_at") > t).select(c("card_transaction_id").alias("id")).distinct()
+    before = _normalized(_by_ids(old_ledger, "transaction_id", new_ledger_ids), _by_ids(old_cards, "card_transaction_id", new_card_ids), tz)
+    after_new = _normalized(_by_ids(raw_ledger, "transaction_id", new_ledger_ids), _by_ids(raw_cards, "card_transaction_id", new_card_ids), tz)
+    touched = _pairs(after_new).unionByName(_pairs(before)).distinct()
+    touched = touched.checkpoint()
+
+    ledger_ids = _ledger_pairs(raw_ledger, tz).join(touched, ["account_id", "posted_date"], "left_semi").select("id").distinct()
+    card_ids = _card_pairs(raw_cards, tz).join(touched, ["account_id", "posted_date"], "left_semi").select("id").distinct()
+    current = _normalized(_by_ids(raw_ledger, "transaction_id", ledger_ids), _by_ids(raw_cards, "card_transaction_id", card_ids), tz)
+    rebuilt = transactions.daily_activity(current.join(touched, ["account_id", "posted_date"], "left_semi"))
     touched_days = touched.select("posted_date").distinct()
     stored = spark.read.parquet(path)
     kept = stored.join(touched_days, "posted_date", "left_semi").join(touched, ["account_id", "posted_date"], "left_anti")

@@ -75,3 +75,15 @@ def test_partition_rerun_touches_only_its_dates(spark):
     store.apply(spark.createDataFrame([("A", d2, 20, T + dt.timedelta(hours=5))], schema), "rerun")
     got = sorted((r.account_id, r.balance_date, int(r.ledger_balance)) for r in store.read().collect())
     assert got == [("A", d1, 1), ("A", d2, 20), ("B", d2, 3)]
+
+
+def test_incremental_daily_activity_equals_full_rebuild_for_any_cutoff(spark, feeds_dirs):
+    from tallybook import jobs
+    from tallybook.plans.incremental import incremental_daily_activity
+
+    m = jobs.models(spark, feeds_dirs["odd"])
+    full = m.daily_activity
+    for cutoff in (dt.datetime(2026, 3, 20), dt.datetime(2026, 4, 8, 13, 30), dt.datetime(2026, 6, 1)):
+        got = incremental_daily_activity(spark, m.raw["core_transactions"], m.raw["card_transactions"], cutoff,
+                                         tempfile.mkdtemp(prefix="activity-"))
+        assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
