@@ -439,3 +439,8 @@ def named_model_views(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def customer_age_bands(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Customer counts per type, age band (on ``as_of``) and status, with active-flag counts."""
     return reports.customer_age_bands(models(spark, feeds_dir, as_of).dim_customers)
+
+
+def feed_roundtrip(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Write each typed feed as CSV, JSON and ORC, read it back with the declared schema and count differences."""
+    return feeds.format_round_trip(spark, read_feeds(spark, feeds_dir), _fresh(spark, "feed_roundtrip"))

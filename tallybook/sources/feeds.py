@@ -81,3 +81,42 @@ def feed_row_counts(feeds: dict[str, DataFrame]) -> DataFrame:
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
              for n, df in sorted(feeds.items())]
     return reduce(DataFrame.unionByName, parts).orderBy("table_name")
+
+
+# Text formats mark nulls with this character so that empty strings survive a round trip.
+CSV_NULL = "\u0000"
+
+# Zone-less timestamps are written to text with all six fractional digits (the default keeps three).
+MICROS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
+def _csv_options(io):
+    return (io.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false").option("nullValue", CSV_NULL))
+
+
+def format_round_trip(spark: SparkSession, feeds: dict[str, DataFrame], root: str, formats=("csv", "json", "orc")) -> DataFrame:
+    """Write every typed feed in each format, read it back with the declared schema, and report
+    per (feed, format) the rows written, the rows read back and the rows that differ.
+
+    The comparison is one aggregation over the tagged union of both sides grouped by
+    whole row, so it needs no join and combines repeated rows map-side.
+    """
+    parts = []
+    for name, df in sorted(feeds.items()):
+        src = typed(df, name)
+        for fmt in formats:
+            path = os.path.join(root, fmt, name)
+            writer = src.write.mode("overwrite").format(fmt).option("timestampNTZFormat", MICROS_FORMAT)
+            (_csv_options(writer) if fmt == "csv" else writer).save(path)
+            reader = spark.read.format(fmt)
+            back = typed((_csv_options(reader) if fmt == "csv" else reader).load(path), name)
+            tagged = src.withColumn("__side", F.lit(1)).unionByName(back.withColumn("__side", F.lit(-1)))
+            per_row = tagged.groupBy(*src.columns).agg(
+                F.count_if(F.col("__side") == 1).alias("w"), F.count_if(F.col("__side") == -1).alias("r"))
+            parts.append(per_row.agg(
+                F.coalesce(F.sum("w"), F.lit(0)).cast("bigint").alias("rows_written"),
+                F.coalesce(F.sum("r"), F.lit(0)).cast("bigint").alias("rows_read"),
+                F.coalesce(F.sum(F.abs(F.col("w") - F.col("r"))), F.lit(0)).cast("bigint").alias("rows_differing"),
+            ).select(F.lit(name).alias("table_name"), F.lit(fmt).alias("format"), "rows_written", "rows_read", "rows_differing"))
+    return reduce(DataFrame.unionByName, parts)

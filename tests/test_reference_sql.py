@@ -28,7 +28,7 @@ QUERIES = [
     "hardship_customers_in_arrears", "product_mix_by_customer_type", "restricted_customer_suppression",
     "ledger_incremental_merge", "card_batch_upsert", "balance_partition_rerun", "risk_flag_current_state",
     "incremental_daily_activity", "quarantine_ledger_rows", "load_raw_zone", "customer_household_groups",
-    "customer_age_bands",
+    "customer_age_bands", "feed_roundtrip",
 ]
 
 _cons = {}
