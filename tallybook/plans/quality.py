@@ -192,8 +192,25 @@ def _not_null_rows(model: str, df: DataFrame, cols: list[str]) -> DataFrame:
                                         c("column_name").alias("columns"), c("null_rows").cast("bigint").alias("failures"))
 
 
-def _unique_row(model: str, df: DataFrame, col: str) -> DataFrame:
-    return _report_row(model, "unique", col, repeated_values(df, col).agg(F.count(F.lit(1)).alias("failures")))
+def _key_profile_rows(model: str, df: DataFrame, key: str, not_null: list[str]) -> DataFrame:
+    """Not-null checks of ``not_null`` and the unique check of ``key`` from one grouped pass.
+
+    Rows are grouped by the key (a map-side combined aggregate); the null key forms
+    one group whose size is the key's null count, every other group contributes its
+    null counts of the other columns, and groups larger than one are the repeats.
+    """
+    others = [n for n in not_null if n != key]
+    grouped = df.groupBy(c(key).alias("__k")).agg(
+        F.count(F.lit(1)).alias("__n"), *[F.count_if(c(n).isNull()).alias(n) for n in others])
+    totals = grouped.agg(
+        F.coalesce(F.sum(F.when(c("__k").isNull(), c("__n"))), F.lit(0)).alias("__null_key"),
+        F.count_if(c("__k").isNotNull() & (c("__n") > 1)).alias("__repeated"),
+        *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in others],
+    )
+    entries = [F.struct(F.lit("not_null").alias("check"), F.lit(n).alias("columns"),
+                        (c("__null_key") if n == key else c(n)).cast("bigint").alias("failures")) for n in not_null]
+    entries.append(F.struct(F.lit("unique").alias("check"), F.lit(key).alias("columns"), c("__repeated").cast("bigint").alias("failures")))
+    return totals.select(F.inline(F.array(*entries))).select(F.lit(model).alias("model"), "check", "columns", "failures")
 
 
 def _accepted_rows(spark: SparkSession, model: str, df: DataFrame, lists: dict[str, list[str]]) -> DataFrame:
@@ -223,8 +240,7 @@ def quality_report(spark: SparkSession, raw: dict[str, DataFrame], m) -> DataFra
     rows: list[DataFrame] = []
     # raw feeds: every single-column key not null and unique; both balance key columns not null
     for t, k in UNIQUE_KEYS.items():
-        rows.append(_not_null_rows(t, raw[t], [k]))
-        rows.append(_unique_row(t, raw[t], k))
+        rows.append(_key_profile_rows(t, raw[t], k, [k]))
     rows.append(_not_null_rows("daily_account_balances", raw["daily_account_balances"], ["account_id", "balance_date"]))
 
     clean = {
@@ -240,9 +256,10 @@ def quality_report(spark: SparkSession, raw: dict[str, DataFrame], m) -> DataFra
     }
     lists = _values_by_table()
     for t, (model, df) in clean.items():
-        rows.append(_not_null_rows(model, df, CLEAN_NOT_NULL[t]))
         if t in UNIQUE_KEYS:
-            rows.append(_unique_row(model, df, UNIQUE_KEYS[t]))
+            rows.append(_key_profile_rows(model, df, UNIQUE_KEYS[t], CLEAN_NOT_NULL[t]))
+        else:
+            rows.append(_not_null_rows(model, df, CLEAN_NOT_NULL[t]))
         if t in lists:
             rows.append(_accepted_rows(spark, model, df, lists[t]))
     for ct, cc, pt, pk in REFERENCES:
@@ -251,22 +268,17 @@ def quality_report(spark: SparkSession, raw: dict[str, DataFrame], m) -> DataFra
                             check_amounts(m.clean_ledger_transactions).agg(F.count(F.lit(1)).alias("failures"))))
 
     parties, norm, daily = m.account_parties, m.transactions_normalized, m.account_daily_balances
-    rows.append(_not_null_rows("account_parties", parties, ["relationship_id"]))
-    rows.append(_unique_row("account_parties", parties, "relationship_id"))
-    rows.append(_not_null_rows("transactions_normalized", norm, ["transaction_id", "signed_amount"]))
-    rows.append(_unique_row("transactions_normalized", norm, "transaction_id"))
+    rows.append(_key_profile_rows("account_parties", parties, "relationship_id", ["relationship_id"]))
+    rows.append(_key_profile_rows("transactions_normalized", norm, "transaction_id", ["transaction_id", "signed_amount"]))
     rows.append(_reference_row("transactions_normalized", norm, "account_id", m.clean_accounts, "account_id"))
     rows.append(_not_null_rows("account_daily_balances", daily, ["account_id", "snapshot_date"]))
 
     dc, da = m.dim_customers, m.dim_accounts
     ft, fs, rp = m.fact_transactions, m.fact_account_daily_snapshot, m.customer_risk_profile
-    rows.append(_not_null_rows("dim_customers", dc, ["customer_id"]))
-    rows.append(_unique_row("dim_customers", dc, "customer_id"))
-    rows.append(_not_null_rows("dim_accounts", da, ["account_id"]))
-    rows.append(_unique_row("dim_accounts", da, "account_id"))
+    rows.append(_key_profile_rows("dim_customers", dc, "customer_id", ["customer_id"]))
+    rows.append(_key_profile_rows("dim_accounts", da, "account_id", ["account_id"]))
     rows.append(_reference_row("dim_accounts", da, "primary_customer_id", dc, "customer_id"))
-    rows.append(_not_null_rows("fact_transactions", ft, ["transaction_id", "signed_amount"]))
-    rows.append(_unique_row("fact_transactions", ft, "transaction_id"))
+    rows.append(_key_profile_rows("fact_transactions", ft, "transaction_id", ["transaction_id", "signed_amount"]))
     rows.append(_reference_row("fact_transactions", ft, "account_id", da, "account_id"))
     rows.append(_report_row("fact_transactions", "posted_or_pending", "transaction_status,is_pending",
                             check_status(ft).agg(F.count(F.lit(1)).alias("failures"))))
