@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.operators.latest import earliest_per_key, latest_per_key
+from tallybook.storage import remove_own_folder
 
 BUCKET = "__bucket"
 
@@ -99,6 +100,7 @@ class KeyedStore:
             staged = self.spark.read.parquet(staging)
             (staged.hint("rebalance", part).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(self.data))
+            remove_own_folder(self.spark, staging)
         if batch_id is not None:
             self.spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(self.progress)
 

@@ -17,7 +17,7 @@ from tallybook.operators.upsert import KeyedStore
 from tallybook.plans import cleaning, transactions
 from tallybook.plans.quality import ledger_rejection_reason
 from tallybook.sources.schemas import FEED_SCHEMAS
-from tallybook.storage import checkpoint_dir
+from tallybook.storage import checkpoint_dir, remove_own_folder
 
 c = F.col
 
@@ -144,6 +144,7 @@ def incremental_daily_activity(spark: SparkSession, raw_ledger: DataFrame, raw_c
     (replacement.hint("rebalance", "posted_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("posted_date").parquet(path))
     _drop_partitions(spark, path, "posted_date", emptied_days)
+    remove_own_folder(spark, staging)
     return spark.read.parquet(path).select("account_id", "posted_date", "transaction_count", "net_transaction_amount")
 
 

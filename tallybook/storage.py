@@ -44,3 +44,12 @@ def warehouse_root(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the warehouse for one run of a job."""
     return os.path.join(warehouse_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that the calling job created earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p):
+        fs.delete(p, True)
