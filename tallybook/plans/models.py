@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from tallybook.config import DEFAULT_TZ
 from tallybook.plans import accounts, balances, cleaning, customers, risk, transactions
 
+c = F.col
+
 
 def reporting_date(raw_balances: DataFrame) -> dt.date:
     """Default reporting date: the latest balance date delivered (a repeatable stand-in for today)."""
@@ -148,6 +150,17 @@ class Models:
     def fact_account_daily_snapshot(self) -> DataFrame:
         return balances.fact_account_daily_snapshot(self.account_daily_balances, self.dim_accounts)
 
+    @cached_property
+    def snapshot_dates(self) -> list:
+        """Distinct dates of the daily snapshot: balance dates of accounts the dimension knows.
+
+        Same dates as the snapshot itself, found with a semi-join instead of building it.
+        """
+        known = self.clean_accounts.select("account_id")
+        dated = self.clean_balances.select("account_id", c("balance_date").alias("snapshot_date")).join(known, "account_id", "left_semi")
+        return risk.snapshot_dates(dated)
+
     @cached_property
     def customer_risk_profile(self) -> DataFrame:
-        return risk.customer_risk_profile(self.dim_customers, self.fact_account_daily_snapshot, self.current_flags)
+        return risk.customer_risk_profile(self.dim_customers, self.fact_account_daily_snapshot, self.current_flags,
+                                          self.snapshot_dates)
