@@ -82,6 +82,21 @@ def is_pending_ledger(status: Column) -> Column:
     return status == F.lit("PENDING")
 
 
+def card_posted_at(cleared_at: Column, authorized_at: Column) -> Column:
+    """A card record posts at its clearing time, else at its authorization time."""
+    return F.coalesce(cleared_at, authorized_at)
+
+
+def activity_count(count: Column) -> Column:
+    """Days without settled activity count zero transactions."""
+    return F.coalesce(count, F.lit(0)).cast("bigint")
+
+
+def activity_amount(net: Column) -> Column:
+    """Days without settled activity move 0.00."""
+    return F.coalesce(net, F.lit(0).cast(MONEY))
+
+
 def card_amount(settled: Column, authorized: Column) -> Column:
     return F.coalesce(settled, authorized)
 

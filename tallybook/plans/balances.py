@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.config import MONEY
 from tallybook.functions import rules
 from tallybook.operators.latest import latest_per_key
 
@@ -41,11 +40,11 @@ def account_daily_balances(clean_balances: DataFrame, accounts: DataFrame, activ
             "overdraft_limit",
             rules.defaulted_arrears(c("arrears_days"), c("account_status")).alias("arrears_days"),
             "currency_code",
-            F.coalesce(c("transaction_count"), F.lit(0)).cast("bigint").alias("transaction_count"),
-            F.coalesce(c("net_transaction_amount"), F.lit(0).cast(MONEY)).alias("net_transaction_amount"),
+            rules.activity_count(c("transaction_count")).alias("transaction_count"),
+            rules.activity_amount(c("net_transaction_amount")).alias("net_transaction_amount"),
             rules.is_overdrawn(c("available_balance")).alias("is_overdrawn"),
             rules.is_over_limit(c("available_balance"), c("overdraft_limit")).alias("is_over_limit"),
-            (F.coalesce(c("transaction_count"), F.lit(0)) > 0).alias("has_transaction_activity"),
+            (rules.activity_count(c("transaction_count")) > 0).alias("has_transaction_activity"),
             "account_status",
             "account_type",
             "snapshot_created_at",

@@ -75,7 +75,7 @@ def card_normalized(clean_cards: DataFrame) -> DataFrame:
     """Current card records in the shared signed shape."""
     cur = current_cards(clean_cards.drop("card_id_hash", "decline_reason_code"))
     t = c("card_transaction_type")
-    posted_at = F.coalesce(c("cleared_at"), c("authorization_at"))
+    posted_at = rules.card_posted_at(c("cleared_at"), c("authorization_at"))
     return cur.select(
         rules.prefixed_id("CARD-", c("card_transaction_id")).alias("transaction_id"),
         c("card_transaction_id").alias("source_transaction_id"),
