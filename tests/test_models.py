@@ -110,3 +110,18 @@ def test_personal_columns_never_read(spark, feeds_dirs):
     plan = m.dim_customers._jdf.queryExecution().executedPlan().toString()
     for col in ("given_name", "family_name", "email_address", "mobile_number"):
         assert col not in plan
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, feeds_dirs):
+    from tallybook import jobs
+
+    folder = feeds_dirs["sf0.001"]
+    names = ["clean_card_transactions", "daily_activity", "fact_transactions", "source_freshness", "stale_authorizations",
+             "load_lag_profile", "card_velocity_alerts"]
+    base = {n: getattr(jobs, n)(spark, folder).collect() for n in names}
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for n in names:
+            assert sorted(map(repr, getattr(jobs, n)(spark, folder).collect())) == sorted(map(repr, base[n])), n
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
