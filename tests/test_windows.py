@@ -76,3 +76,46 @@ def test_structuring_windows_match_brute_force(spark):
         if len(inside) >= 3:
             want.append((acct, end, len(inside), sum(inside)))
     assert got == sorted(want) and len(want) > 10
+
+
+def test_rolling_average_and_reconciliation_with_gaps(spark):
+    rng = random.Random(21)
+    rows = []
+    for acct in ("A1", "A2", "A3"):
+        for d in range(30):
+            if rng.random() < 0.25:
+                continue
+            day = dt.date(2026, 4, 1) + dt.timedelta(days=d)
+            rows.append((acct, day, Decimal(rng.randrange(-50000, 50000)) / 100, Decimal(rng.randrange(-50000, 50000)) / 100,
+                         Decimal(rng.randrange(-3000, 3000)) / 100))
+    bal = spark.createDataFrame([(a, d, av) for a, d, _, av, _ in rows], "account_id string, balance_date date, available_balance decimal(18,2)")
+    got = {(r.account_id, r.balance_date): (r.rows_in_window, r.avg_available_balance) for r in reports.balance_rolling_average(bal).collect()}
+    for a, d, _, _, _ in rows:
+        inside = [float(av) for a2, d2, _, av, _ in rows if a2 == a and d - dt.timedelta(days=6) <= d2 <= d]
+        n, avg = got[(a, d)]
+        assert n == len(inside) and abs(avg - sum(inside) / len(inside)) < 1e-9
+    daily = spark.createDataFrame([(a, d, lb, nt) for a, d, lb, _, nt in rows],
+                                  "account_id string, snapshot_date date, ledger_balance decimal(18,2), net_transaction_amount decimal(18,2)")
+    rec = {(r.account_id, r.snapshot_date): r for r in reports.balance_reconciliation(daily).collect()}
+    by_key = {(a, d): (lb, nt) for a, d, lb, _, nt in rows}
+    want = {}
+    for (a, d), (lb, nt) in by_key.items():
+        prev = by_key.get((a, d - dt.timedelta(days=1)))
+        if prev is not None:
+            want[(a, d)] = (lb - prev[0], nt, lb - prev[0] - nt)
+    assert set(rec) == set(want)
+    for k, (chg, nt, diff) in want.items():
+        r = rec[k]
+        assert (r.ledger_change, r.net_transaction_amount, r.difference, r.is_break) == (chg, nt, diff, diff != 0)
+
+
+def test_latest_version_of_a_hot_key_with_many_versions(spark):
+    from tallybook.operators.latest import latest_per_key
+
+    rng = random.Random(4)
+    rows = [("HOT", T0 + dt.timedelta(minutes=rng.randrange(100000)), f"v{i}") for i in range(3000)]
+    rows += [(f"K{i}", T0, "only") for i in range(500)]
+    df = spark.createDataFrame(rows, "k string, v timestamp_ntz, x string").repartition(16)
+    got = {r.k: (r.v, r.x) for r in latest_per_key(df, ["k"], "v").collect()}
+    best = max(r for r in rows if r[0] == "HOT")
+    assert got["HOT"] == (best[1], best[2]) and len(got) == 501
