@@ -11,14 +11,14 @@ collecting it; jobs that store tables write under the session's warehouse folder
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-
-from functools import reduce
+from pyspark.sql import functions as F
 
 from tallybook import storage
 from tallybook.operators.latest import latest_per_key
-from tallybook.plans import anomaly, balances, fraud, households, incremental, marts, quality, reports, views
+from tallybook.plans import anomaly, balances, cleaning, fraud, history, households, incremental, marts, quality, reports, views
 from tallybook.plans import customers as customer_plans
 from tallybook.plans.models import Models, default_now
 from tallybook.sources import feeds, sinks
@@ -444,3 +444,16 @@ def customer_age_bands(spark: SparkSession, feeds_dir: str, as_of: dt.date | Non
 def feed_roundtrip(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Write each typed feed as CSV, JSON and ORC, read it back with the declared schema and count differences."""
     return feeds.format_round_trip(spark, read_feeds(spark, feeds_dir), _fresh(spark, "feed_roundtrip"))
+
+
+def customer_history_from_snapshots(spark: SparkSession, snapshots_root: str) -> DataFrame:
+    """Type-2 customer history from daily full snapshots stored as
+    ``{snapshots_root}/{YYYY-MM-DD}/core_customers.parquet`` (one folder per snapshot date).
+
+    All snapshots are read in one scan; each row's snapshot date comes from its file's folder.
+    """
+    raw = spark.read.parquet(f"{snapshots_root}/*/core_customers.parquet")
+    folder_date = F.regexp_extract(F.input_file_name(), r"/(\d{4}-\d{2}-\d{2})/core_customers\.parquet", 1)
+    dated = feeds.typed(raw, "core_customers")
+    clean = cleaning.clean_customers(dated).withColumn("snapshot_date", F.to_date(folder_date))
+    return history.customer_history(clean)

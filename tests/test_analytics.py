@@ -166,3 +166,29 @@ def test_named_views_are_queryable(spark, feeds_dirs):
     out = {r.view_name: r.row_count for r in jobs.named_model_views(spark, feeds_dirs["sf0.001"]).collect()}
     assert len(out) == 12 and out["clean_customers"] > 0
     assert spark.sql("SELECT count(*) FROM transactions_normalized WHERE source_system = 'CARD_PROCESSOR'").first()[0] > 0
+
+
+def test_history_from_snapshot_folders(spark):
+    import os
+    import tempfile
+
+    from tallybook.sources.schemas import FEED_SCHEMAS
+
+    root = tempfile.mkdtemp(prefix="snapshots-")
+    created = dt.datetime(2020, 1, 1)
+
+    def customer(cid, status):
+        # made-up customer rows for the test
+        return (cid, "PERSON", "Ann", "Lee", None, dt.date(1990, 5, 5), None, None, "AU", "RESIDENT", status, False,
+                created, created, None)
+
+    days = {"2026-04-01": [customer("C1", "ACTIVE"), customer("C2", "ACTIVE")],
+            "2026-04-02": [customer("C1", " dormant "), customer("C2", "ACTIVE")],
+            "2026-04-03": [customer("C1", "DORMANT")]}
+    for day, rows in days.items():
+        spark.createDataFrame(rows, FEED_SCHEMAS["core_customers"]).write.parquet(os.path.join(root, day, "core_customers.parquet"))
+    got = sorted((r.customer_id, r.customer_status, r.valid_from, r.valid_to, r.is_current, r.is_deleted)
+                 for r in jobs.customer_history_from_snapshots(spark, root).collect())
+    d1, d2, d3 = dt.date(2026, 4, 1), dt.date(2026, 4, 2), dt.date(2026, 4, 3)
+    assert got == [("C1", "ACTIVE", d1, d2, False, False), ("C1", "DORMANT", d2, None, True, False),
+                   ("C2", "ACTIVE", d1, d3, False, True)]
