@@ -39,23 +39,29 @@ def loads_by_day(raw: DataFrame, load_col: str, days_per_commit: int = 1, tz: st
 
 
 def merge_loads(spark: SparkSession, path: str, feed: str, loads: list[tuple[str, DataFrame]],
-                keys: list[str], version: str, partition: str | None = None) -> DataFrame:
-    """Upsert ``loads`` in order into the current-state table at ``path``; returns the table."""
-    store = KeyedStore(spark, path, keys, version, partition=partition)
+                keys: list[str], version: str, partition: str | None = None, buckets: int = 64) -> DataFrame:
+    """Upsert ``loads`` in order into the current-state table at ``path``; returns the table.
+
+    Without a ``partition`` column the table is laid out in ``buckets`` key-hash buckets;
+    size them so each holds a few GB, since a commit rewrites the buckets it touches.
+    """
+    store = KeyedStore(spark, path, keys, version, partition=partition, buckets=buckets)
     store.apply_all(loads)
     return store.read([f.name for f in FEED_SCHEMAS[feed].fields])
 
 
-def ledger_incremental_merge(spark: SparkSession, raw_ledger: DataFrame, path: str, days_per_commit: int = 1) -> DataFrame:
+def ledger_incremental_merge(spark: SparkSession, raw_ledger: DataFrame, path: str, days_per_commit: int = 1,
+                             buckets: int = 64) -> DataFrame:
     """Current-state ledger: one row per transaction id, raw columns of its latest load."""
     loads = loads_by_day(raw_ledger, "ingested_at", days_per_commit)
-    return merge_loads(spark, path, "core_transactions", loads, ["transaction_id"], "ingested_at")
+    return merge_loads(spark, path, "core_transactions", loads, ["transaction_id"], "ingested_at", buckets=buckets)
 
 
-def card_batch_upsert(spark: SparkSession, raw_cards: DataFrame, path: str, days_per_commit: int = 1) -> DataFrame:
+def card_batch_upsert(spark: SparkSession, raw_cards: DataFrame, path: str, days_per_commit: int = 1,
+                      buckets: int = 64) -> DataFrame:
     """Current-state card table: each card transaction's latest record (clearing, decline or reversal)."""
     loads = loads_by_day(raw_cards, "ingested_at", days_per_commit)
-    return merge_loads(spark, path, "card_transactions", loads, ["card_transaction_id"], "ingested_at")
+    return merge_loads(spark, path, "card_transactions", loads, ["card_transaction_id"], "ingested_at", buckets=buckets)
 
 
 def balance_partition_rerun(spark: SparkSession, raw_balances: DataFrame, path: str, days_per_commit: int = 1) -> DataFrame:
@@ -65,10 +71,11 @@ def balance_partition_rerun(spark: SparkSession, raw_balances: DataFrame, path:
                        "snapshot_created_at", partition="balance_date")
 
 
-def risk_flag_current_state(spark: SparkSession, raw_flags: DataFrame, path: str, days_per_commit: int = 1) -> DataFrame:
+def risk_flag_current_state(spark: SparkSession, raw_flags: DataFrame, path: str, days_per_commit: int = 1,
+                            buckets: int = 64) -> DataFrame:
     """Current state of each risk flag: its event with the greatest update time."""
     loads = loads_by_day(raw_flags, "updated_at", days_per_commit)
-    return merge_loads(spark, path, "risk_customer_flags", loads, ["risk_flag_id"], "updated_at")
+    return merge_loads(spark, path, "risk_customer_flags", loads, ["risk_flag_id"], "updated_at", buckets=buckets)
 
 
 # ---- incremental daily activity -----------------------------------------------------------------
