@@ -192,3 +192,10 @@ def test_history_from_snapshot_folders(spark):
     d1, d2, d3 = dt.date(2026, 4, 1), dt.date(2026, 4, 2), dt.date(2026, 4, 3)
     assert got == [("C1", "ACTIVE", d1, d2, False, False), ("C1", "DORMANT", d2, None, True, False),
                    ("C2", "ACTIVE", d1, d3, False, True)]
+
+
+def test_surrogate_keys_need_a_salt(spark, feeds_dirs):
+    with pytest.raises(ValueError):
+        jobs.customer_surrogate_keys(spark, feeds_dirs["sf0.001"])
+    keys = jobs.customer_surrogate_keys(spark, feeds_dirs["sf0.001"], salt="made-up-salt-for-the-test")
+    assert keys.count() == keys.select("customer_key").distinct().count() > 0
