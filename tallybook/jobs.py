@@ -27,6 +27,7 @@ from tallybook.sources.schemas import FEED_KEYS
 
 
 def models(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> Models:
+    """The lazily built model graph over the nine feeds in ``feeds_dir``."""
     return Models(read_feeds(spark, feeds_dir), as_of)
 
 
@@ -36,79 +37,98 @@ def _now(m: Models, now: dt.datetime | None) -> dt.datetime:
 
 # cleaned feeds
 def clean_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Customers with names and contacts removed, codes normalized, times in UTC and Sydney local time."""
     return models(spark, feeds_dir).clean_customers
 
 
 def clean_accounts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Accounts without the BSB, codes normalized, currency defaulted to AUD, times in UTC and local time."""
     return models(spark, feeds_dir).clean_accounts
 
 
 def clean_relationships(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Account relationships with the role code normalized and the update time in UTC and local time."""
     return models(spark, feeds_dir).clean_relationships
 
 
 def clean_ledger_transactions(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every delivered ledger row, codes normalized, posting and load times in UTC and local time."""
     return models(spark, feeds_dir).clean_ledger_transactions
 
 
 def clean_card_transactions(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every delivered card record, merchant names normalized, codes upper-cased, times in UTC and local time."""
     return models(spark, feeds_dir).clean_card_transactions
 
 
 def clean_balances(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every delivered balance row with the currency normalized; the balance date is already local."""
     return models(spark, feeds_dir).clean_balances
 
 
 def clean_risk_flags(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every risk and care flag event with type, status and severity normalized."""
     return models(spark, feeds_dir).clean_risk_flags
 
 
 def clean_branches(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Branch reference with names trimmed (case kept) and the state code normalized."""
     return models(spark, feeds_dir).clean_branches
 
 
 def clean_products(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Product reference with codes normalized and names trimmed."""
     return models(spark, feeds_dir).clean_products
 
 
 # intermediate models
 def ledger_normalized(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Current ledger transactions in the shared signed shape."""
     return models(spark, feeds_dir).ledger_normalized
 
 
 def card_normalized(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Current card records in the shared signed shape."""
     return models(spark, feeds_dir).card_normalized
 
 
 def transactions_normalized(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every current ledger and card transaction, all statuses, in one signed shape."""
     return models(spark, feeds_dir).transactions_normalized
 
 
 def daily_activity(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Settled transaction count and net movement per account and Sydney business day."""
     return models(spark, feeds_dir).daily_activity
 
 
 def account_parties(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Every relationship with its account and party attributes and whether it is current on ``as_of``."""
     return models(spark, feeds_dir, as_of).account_parties
 
 
 def holder_summary(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Per account: sorted current holder roles and distinct related and authorized customers."""
     return models(spark, feeds_dir, as_of).holder_summary
 
 
 def account_daily_balances(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """End-of-day balances with that day's settled activity, overdraft flags and defaulted arrears."""
     return models(spark, feeds_dir).account_daily_balances
 
 
 def current_risk_flags(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Customers with an active flag in force on ``as_of``, with privacy and expired-KYC markers."""
     return models(spark, feeds_dir, as_of).current_risk_flags
 
 
 def dim_customers(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Privacy-safe customer dimension with age band and current risk markers."""
     return models(spark, feeds_dir, as_of).dim_customers
 
 
 def dim_accounts(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Account dimension with product, branch and current-holder summary."""
     return models(spark, feeds_dir, as_of).dim_accounts
 
 
@@ -177,39 +197,48 @@ def _clean(m: Models) -> dict[str, DataFrame]:
 
 
 def check_not_null(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Null counts of every declared not-null column of the cleaned feeds."""
     return quality.check_not_null(_clean(models(spark, feeds_dir)))
 
 
 def check_unique(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every repeated value of the declared unique keys of the feeds."""
     return quality.check_unique(_clean(models(spark, feeds_dir)))
 
 
 def check_accepted_values(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Code values outside the documented lists, with their counts."""
     return quality.check_accepted_values(_clean(models(spark, feeds_dir)))
 
 
 def check_references(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Child keys with no parent row, per declared reference, with their row counts."""
     return quality.check_references(_clean(models(spark, feeds_dir)))
 
 
 def check_grain(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Account-days that occur more than once in the balances, with their snapshot counts."""
     return quality.check_grain(models(spark, feeds_dir).clean_balances)
 
 
 def check_amounts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Ledger rows whose source amount is null or negative."""
     return quality.check_amounts(models(spark, feeds_dir).clean_ledger_transactions)
 
 
 def check_status(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Fact rows that are neither posted nor pending (empty when the fact is correct)."""
     return quality.check_status(models(spark, feeds_dir, as_of).fact_transactions)
 
 
 def quality_report(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Every declared check evaluated into one row with its failure count and pass or fail."""
     m = models(spark, feeds_dir, as_of)
     return quality.quality_report(spark, m.raw, m)
 
 
 def source_freshness(spark: SparkSession, feeds_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """pass, warn or error per feed from the age of its newest load time at ``now``."""
     m = models(spark, feeds_dir)
     return quality.source_freshness(spark, m.raw, _now(m, now))
 
@@ -217,73 +246,89 @@ def source_freshness(spark: SparkSession, feeds_dir: str, now: dt.datetime | Non
 # ---- reports ----------------------------------------------------------------------------------
 
 def pending_card_exposure(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Funds held by uncleared card authorizations per account and currency."""
     return reports.pending_card_exposure(models(spark, feeds_dir).card_normalized)
 
 
 def overdraft_exposure_daily(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Daily overdraft exposure per product family and currency."""
     return reports.overdraft_exposure_daily(models(spark, feeds_dir, as_of).fact_account_daily_snapshot)
 
 
 def arrears_by_product(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Daily arrears ageing bands per product with account counts and ledger balances."""
     return reports.arrears_by_product(models(spark, feeds_dir, as_of).fact_account_daily_snapshot)
 
 
 def balance_reconciliation(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Day-on-day ledger change against that day's settled movement, flagging breaks."""
     return reports.balance_reconciliation(models(spark, feeds_dir).account_daily_balances)
 
 
 def balance_rolling_average(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Seven-day trailing average of each account's available balance."""
     return reports.balance_rolling_average(balances.current_balances(models(spark, feeds_dir).clean_balances))
 
 
 def dormant_accounts(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None, window_days: int = 30) -> DataFrame:
+    """Open accounts with no settled transaction in the last ``window_days`` before ``as_of``."""
     m = models(spark, feeds_dir, as_of)
     return reports.dormant_accounts(m.dim_accounts, m.transactions_normalized, m.as_of, window_days)
 
 
 def customer_daily_net_flow(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Settled inflow, outflow and net per customer, Sydney day and currency."""
     return reports.customer_daily_net_flow(models(spark, feeds_dir, as_of).fact_transactions)
 
 
 def card_spend_by_category(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Monthly card spend per merchant category and currency."""
     return reports.card_spend_by_category(models(spark, feeds_dir).card_normalized)
 
 
 def top_merchants_by_state(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """The ten merchants with the most posted AUD card spend per home-branch state."""
     m = models(spark, feeds_dir, as_of)
     return reports.top_merchants_by_state(m.transactions_normalized, m.dim_accounts)
 
 
 def fraud_rate_by_merchant_country(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Share of assessed card records marked as suspected fraud, per merchant country."""
     return reports.fraud_rate_by_merchant_country(models(spark, feeds_dir).card_normalized)
 
 
 def reversal_matching(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each ledger reversal against the transaction it names: found, same account, same amount, how late."""
     return reports.reversal_matching(models(spark, feeds_dir).current_ledger)
 
 
 def load_lag_profile(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Rows per whole days between business event and load, per feed and status."""
     m = models(spark, feeds_dir)
     return reports.load_lag_profile(m.clean_ledger_transactions, m.clean_card_transactions)
 
 
 def redelivery_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Verbatim re-deliveries and restated keys per incremental feed."""
     m = models(spark, feeds_dir)
     names = ["core_transactions", "card_transactions", "daily_account_balances", "risk_customer_flags"]
     return reduce(DataFrame.unionByName, [reports.redelivery_profile(f, m.raw[f], FEED_KEYS[f]) for f in names])
 
 
 def stale_authorizations(spark: SparkSession, feeds_dir: str, now: dt.datetime | None = None, threshold_days: int = 5) -> DataFrame:
+    """Card authorizations still uncleared ``threshold_days`` after they were made."""
     m = models(spark, feeds_dir)
     return reports.stale_authorizations(m.current_cards, _now(m, now), threshold_days)
 
 
 def active_customer_deposits(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Daily open deposit accounts of active customers with their balances."""
     m = models(spark, feeds_dir, as_of)
     return reports.active_customer_deposits(m.fact_account_daily_snapshot, m.dim_customers)
 
 
 def card_velocity_alerts(spark: SparkSession, feeds_dir: str, window_minutes: int = 60, threshold: int = 5) -> DataFrame:
+    """Authorizations completing a burst of ``threshold`` or more on one card within the window."""
     raw = models(spark, feeds_dir).raw["card_transactions"]
     cur = latest_per_key(raw.select("card_transaction_id", "card_id_hash", "account_id", "authorization_at", "ingested_at"),
                          ["card_transaction_id"], "ingested_at")
@@ -291,61 +336,75 @@ def card_velocity_alerts(spark: SparkSession, feeds_dir: str, window_minutes: in
 
 
 def threshold_cash_transactions(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Posted AUD deposits and withdrawals at or above the reporting threshold."""
     return reports.threshold_cash_transactions(models(spark, feeds_dir).ledger_normalized)
 
 
 def structuring_patterns(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Accounts with three or more just-under-threshold deposits within a week."""
     return reports.structuring_patterns(models(spark, feeds_dir).ledger_normalized)
 
 
 def foreign_currency_card_spend(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Cleared foreign-currency card spend by merchant country and currency, with settled AUD."""
     return reports.foreign_currency_card_spend(models(spark, feeds_dir).current_cards)
 
 
 def chargeback_ratio_by_merchant(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Posted purchases against chargebacks and their ratio per merchant."""
     return reports.chargeback_ratio_by_merchant(models(spark, feeds_dir).card_normalized)
 
 
 def declined_authorizations(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Declined authorizations per Sydney day, reason and currency."""
     return reports.declined_authorizations(models(spark, feeds_dir).current_cards)
 
 
 def risk_flag_daily_counts(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Customers carrying each risk and care marker per snapshot date."""
     return reports.risk_flag_daily_counts(models(spark, feeds_dir, as_of).customer_risk_profile)
 
 
 def overlapping_risk_flags(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Pairs of active same-type flags on one customer whose periods overlap."""
     return reports.overlapping_risk_flags(models(spark, feeds_dir).current_flags)
 
 
 def branch_portfolio_summary(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Daily account counts and balances per branch, state and currency."""
     m = models(spark, feeds_dir, as_of)
     return reports.branch_portfolio_summary(m.account_daily_balances, m.dim_accounts)
 
 
 def hardship_customers_in_arrears(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Accounts in arrears held by customers under hardship support that day."""
     m = models(spark, feeds_dir, as_of)
     return reports.hardship_customers_in_arrears(m.customer_risk_profile, m.fact_account_daily_snapshot)
 
 
 def product_mix_by_customer_type(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Account and customer counts per customer type, product family and status."""
     m = models(spark, feeds_dir, as_of)
     return reports.product_mix_by_customer_type(m.dim_accounts, m.dim_customers)
 
 
 def approx_distinct_cards_per_merchant(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Estimated distinct cards per merchant (HyperLogLog++, about 1% error)."""
     return reports.approx_distinct_cards_per_merchant(models(spark, feeds_dir).current_cards)
 
 
 def approx_amount_quantiles(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of settled size per category."""
     return reports.approx_amount_quantiles(models(spark, feeds_dir).transactions_normalized)
 
 
 def clearing_lag_quantiles(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Clearing lag per card type: exact count and mean, approximate median and 95th percentile."""
     return reports.clearing_lag_quantiles(models(spark, feeds_dir).current_cards)
 
 
 def restricted_customer_suppression(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Customer dimension with optional sensitive attributes withheld under a privacy restriction."""
     return customer_plans.restricted_customer_suppression(models(spark, feeds_dir, as_of).dim_customers)
 
 
@@ -406,6 +465,7 @@ def load_raw_zone(spark: SparkSession, feeds_dir: str) -> DataFrame:
 # ---- relationships, privacy and models --------------------------------------------------------
 
 def customer_household_groups(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Customers linked through shared accounts, with the smallest id of their group and its size."""
     m = models(spark, feeds_dir, as_of)
     return households.customer_household_groups(m.clean_relationships, m.clean_accounts, m.as_of)
 
@@ -417,6 +477,7 @@ def fraud_suspicion_model(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def transaction_anomaly_scores(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Robust z-scores of each settled transaction against its account's own history."""
     return anomaly.transaction_anomaly_scores(models(spark, feeds_dir).transactions_normalized)
 
 
