@@ -2,36 +2,28 @@
 
 Stored tables (raw zone, marts, incremental state, stream checkpoints) go under
 ``spark.tallybook.warehouse`` when set, else under the session's checkpoint
-directory (``spark.checkpoint.dir``), which on a cluster must be shared storage.
-Only a local-mode session without either setting gets a fresh temporary folder.
+folder (``spark.checkpoint.dir``). A session without a checkpoint folder gets
+one inside its SQL warehouse, which executors share wherever Spark can write
+managed tables.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "spark.tallybook.warehouse"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's reliable checkpoint directory, set to a fresh local folder only in local mode."""
+    """The session's reliable checkpoint folder; set inside the SQL warehouse where the session names none."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    conf = sc.getConf().get("spark.checkpoint.dir", None)
-    if conf:
-        sc.setCheckpointDir(conf)
-        return sc.getCheckpointDir() or conf
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stored or iterative jobs")
-    local = tempfile.mkdtemp(prefix="tallybook-ckpt-")
-    sc.setCheckpointDir(local)
-    return sc.getCheckpointDir() or local
+    if not sc.getCheckpointDir():
+        named = sc.getConf().get("spark.checkpoint.dir", None)
+        sc.setCheckpointDir(named or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints"))
+    return sc.getCheckpointDir()
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -46,6 +38,13 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return os.path.join(warehouse_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh shared folder and return it reread: evaluated once, with its lineage cut."""
+    path = fresh_location(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder that the calling job created earlier in the same run."""
     jvm = spark.sparkContext._jvm
