@@ -1,12 +1,13 @@
-"""Connected components over a bipartite (member, group) link table, as Spark jobs.
+"""Connected components over a (member, group) link table, as Spark jobs.
 
 Members linked through a shared group (customers through a shared account) end
-in one component labelled by its smallest member id. Each round propagates the
-smallest label across every group (a map-side combined ``min`` per group, then
-per member) and then jumps each label to its own label's label, which roughly
-halves chain lengths per round. Rounds repeat until no label changes; the label
-table is checkpointed to the session's reliable checkpoint folder every round,
-so lineage stays short and a lost executor recomputes one round, not all.
+in one component labelled by its smallest member. Each round gives every group
+the smallest label of its members and every member the smallest label of its
+groups, both as map-side combined ``min`` aggregates. Then each label takes its
+own label's label, which roughly halves chain lengths per round. Rounds repeat
+until no label changes. A large component shares one label, so that last step
+joins on (label, salt). Labels are checkpointed to the session's reliable
+checkpoint folder every round: a lost executor recomputes one round, not all.
 """
 
 from __future__ import annotations
@@ -16,24 +17,24 @@ from pyspark.sql import functions as F
 
 from tallybook.storage import checkpoint_dir
 
+SALTS = 16
+
 c = F.col
 
 
-def connected_components(links: DataFrame, member: str, group: str, max_rounds: int = 200) -> DataFrame:
+def connected_components(links: DataFrame, member: str, group: str) -> DataFrame:
     """(member, component) for every non-null member of ``links``; component = smallest member reachable."""
     checkpoint_dir(links.sparkSession)
-    edges = links.select(c(member).alias("m"), c(group).alias("g")).where(c("m").isNotNull() & c("g").isNotNull()).distinct()
-    edges = edges.checkpoint()
-    labels = edges.select("m").distinct().withColumn("label", c("m")).checkpoint()
-    for _ in range(max_rounds):
+    edges = links.select(c(member).alias("m"), c(group).alias("g")).where(c("m").isNotNull() & c("g").isNotNull()).distinct().checkpoint()
+    labels = edges.groupBy("m").agg(F.first("m").alias("label"), F.lit(False).alias("moved"))
+    while True:
         per_group = edges.join(labels, "m").groupBy("g").agg(F.min("label").alias("gl"))
         per_member = edges.join(per_group, "g").groupBy("m").agg(F.min("gl").alias("ml"))
-        stepped = labels.join(per_member, "m", "left").select("m", F.least(c("label"), F.coalesce(c("ml"), c("label"))).alias("label"))
-        parent = stepped.select(c("m").alias("label"), c("label").alias("parent_label"))
-        jumped = stepped.join(parent, "label", "left").select("m", F.least(c("label"), F.coalesce(c("parent_label"), c("label"))).alias("label"))
-        jumped = jumped.checkpoint()
-        changed = jumped.alias("n").join(labels.alias("o"), "m").where(c("n.label") != c("o.label")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        stepped = labels.select("m", c("label").alias("old")).join(per_member, "m").select("m", "old", F.least("old", "ml").alias("label"))
+        in_use = stepped.select(c("label").alias("m")).distinct()
+        parents = stepped.join(in_use, "m").select(c("m").alias("label"), c("label").alias("parent"), F.explode(F.array(*map(F.lit, range(SALTS)))).alias("salt"))
+        salted = stepped.withColumn("salt", F.pmod(F.hash("m"), F.lit(SALTS)))
+        labels = (salted.join(parents, ["label", "salt"])
+                  .select("m", c("parent").alias("label"), (c("parent") != c("old")).alias("moved")).checkpoint())
+        if labels.where("moved").isEmpty():
             return labels.select(c("m").alias(member), c("label").alias("component"))
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
