@@ -12,6 +12,7 @@ merges its parts of the runs with a loser tree, which gives one global order.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import math
 from collections.abc import Iterator
@@ -50,7 +51,7 @@ def _header_value(value: Column) -> Column:
 
 def write_archives(pages: DataFrame, path: str, crawled_at: str = "2024-01-01T00:00:00Z", least_bytes: int = 0,
                    id: str = "page_id", url: str = "url", html: str = "html", captured_at: str | None = None) -> None:
-    """Write one record per row of ``pages`` to uncompressed WARC files in the new folder ``path``.
+    """Write one record per row of ``pages`` to gzipped WARC files in the new folder ``path``.
 
     Of equal payloads of at least ``least_bytes`` bytes the one with the smallest
     id is a response record. The others are revisit records that refer to it and
@@ -66,7 +67,9 @@ def write_archives(pages: DataFrame, path: str, crawled_at: str = "2024-01-01T00
     firsts = marks.where(c("bytes") >= least_bytes).groupBy("digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     repeats = marks.join(firsts, "digest").where("page_id > first").select("page_id", "first").distinct()
     total = marks.agg(F.sum("bytes") + 1024 * F.count(F.lit(1))).first()[0] or 0
-    records = rows.join(repeats, "page_id", "left").repartition(max(1, math.ceil(total / ARCHIVE_BYTES)), F.xxhash64("page_id", "digest"))
+    archives = max(1, math.ceil(total / ARCHIVE_BYTES))
+    # Both sides are dealt alike, so the join needs no other shuffle of the payloads.
+    records = rows.repartition(archives, "page_id").join(repeats.repartition(archives, "page_id"), "page_id", "left")
 
     again = c("first").isNotNull()
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{LINE}Content-Type: text/html; charset=utf-8{LINE}Content-Length: "), c("bytes"), F.lit(LINE + LINE))
@@ -79,11 +82,11 @@ def write_archives(pages: DataFrame, path: str, crawled_at: str = "2024-01-01T00
         F.lit(f"{LINE}WARC-Payload-Digest: sha1:"), c("digest"),
         F.when(again, F.concat(F.lit(f"{LINE}WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest{LINE}WARC-Refers-To: "), name(c("first")))).otherwise(""),
         F.lit(f"{LINE}Content-Type: application/http; msgtype=response{LINE}Content-Length: "), F.octet_length("block"), F.lit(LINE + LINE), c("block"))
-    records.withColumn("block", block).select(lines.alias("record")).write.option("lineSep", LINE + LINE).text(path)
+    records.withColumn("block", block).select(lines.alias("record")).write.option("lineSep", LINE + LINE).text(path, compression="gzip")
 
 
 def read_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes, int, int]]:
-    """(headers, block, offset, length) of each record of an uncompressed archive."""
+    """(headers, block, offset, length) of each record of an unzipped archive."""
     at, gap = 0, (LINE + LINE).encode()
     while at < len(data):
         end = data.index(gap, at)
@@ -150,7 +153,7 @@ def merge_runs(runs: list[list[dict]]) -> Iterator[dict]:
 def capture_index(spark: SparkSession, path: str) -> DataFrame:
     """All captures of the archives in ``path``, in order of URL key, time and page id over partitions and rows.
 
-    Each row names the archive, offset and length of its record. A revisit's
+    Each row names the archive, and the offset and length of its record once unzipped. A revisit's
     digest and size are those of the payload that it refers to.
     """
     schema = spark.createDataFrame([], INDEX).schema
@@ -159,7 +162,7 @@ def capture_index(spark: SparkSession, path: str) -> DataFrame:
     def index(batches):
         for batch in batches:
             for archive, data in zip(batch.column(0), batch.column(1), strict=True):
-                yield pa.RecordBatch.from_pylist(_captures(archive.as_py(), data.as_py()), arrow)
+                yield pa.RecordBatch.from_pylist(_captures(archive.as_py(), gzip.decompress(data.as_py())), arrow)
 
     def merge(batches):
         runs: dict[str, list[dict]] = {}
