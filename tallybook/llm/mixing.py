@@ -103,11 +103,12 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
               .withColumn("from_word", F.greatest(F.lit(0).cast("long"), c("block") * block_words - c("start")))
               .withColumn("words", F.least(c("size"), (c("block") + 1) * block_words - c("start")) - c("from_word"))).alias("p")
     runs = (targets.where("slots > 0").select("source", "blocks", "slots", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((c("slots") - 1) / SLOT_RUN))).alias("run"))
-            .repartition("source", "run"))
+            .repartition(max(1, math.ceil((targets.agg(F.sum("slots")).first()[0] or 0) / (16 * SLOT_RUN))), "source", "run"))
     slots = runs.select("source", "blocks", F.explode(F.sequence(c("run") * SLOT_RUN, F.least(c("slots"), (c("run") + 1) * SLOT_RUN) - 1)).alias("slot"))
     slots = slots.select("source", "slot", F.pmod(F.xxhash64(F.lit(seed), "source", "slot"), F.lit(shards)).alias("shard"),
                          permuted(c("slot"), c("blocks"), F.lit(seed), c("source")).alias("block")).alias("s")
-    spans = (pieces.join(slots, c("p.source").eqNullSafe(c("s.source")) & (c("p.block") == c("s.block")))
+    # Spark can't foresee how many slots a source has, and would broadcast them all.
+    spans = (pieces.join(slots.hint("merge"), c("p.source").eqNullSafe(c("s.source")) & (c("p.block") == c("s.block")))
              .select("doc_id", c("p.source"), "start", "size", "from_word", "words", "shard", "slot"))
     return documents.drop("slots"), spans
 
