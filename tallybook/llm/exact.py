@@ -81,9 +81,9 @@ def without_exact_copies(docs: DataFrame, id: str = "doc_id", text: str = "text"
     rows = docs.join(kept.select("__keep").distinct(), c(id) == c("__keep"), "left_semi")
     if not kept.groupBy("__keep").agg(F.count(F.lit(1)).alias("n")).where("n > 1").isEmpty():
         rows = rows.withColumn("__digest", sha256(normalised(c(text)))).dropDuplicates([id, "__digest"]).drop("__digest")
-    nameless = found.where("keep_id IS NULL").select("digest").distinct()
+    nameless = found.where("keep_id IS NULL").select(c("digest").alias("__nameless")).distinct()
     if not nameless.isEmpty():
         alone = (docs.where(c(id).isNull()).withColumn("__digest", sha256(normalised(c(text))))
-                 .join(nameless, c("__digest") == c("digest"), "left_semi").dropDuplicates(["__digest"]).drop("__digest"))
+                 .join(nameless, c("__digest") == c("__nameless"), "left_semi").dropDuplicates(["__digest"]).drop("__digest"))
         rows = rows.unionByName(alone)
     return rows

@@ -25,5 +25,5 @@ def training_texts(docs: DataFrame, labels: DataFrame, label: str, rows_per_clas
     """
     known = labels.select(c(id).alias("__id"), c(label).cast("int").alias("label")).where(~held_out(c("__id")))
     chosen = [known.where(c("label") == k).orderBy(F.xxhash64("__id"), "__id").limit(rows_per_class) for k in (0, 1)]
-    rows = docs.join(F.broadcast(chosen[0].unionByName(chosen[1])), c(id) == c("__id"))
-    return rows.where(F.length(text) <= max_chars).orderBy("__id").select(c(text).alias("text"), "label").toArrow()
+    rows = docs.select(c(id).alias("id"), c(text).alias("text")).join(F.broadcast(chosen[0].unionByName(chosen[1])), c("id") == c("__id"))
+    return rows.where(F.length("text") <= max_chars).orderBy("id").select("text", "label").toArrow()

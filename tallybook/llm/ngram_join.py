@@ -38,7 +38,7 @@ c = F.col
 def bands_and_rows(threshold: float, recall: float, max_hashes: int = MAX_HASHES) -> tuple[int, int]:
     """The most selective (bands, rows per band) that finds a pair at ``threshold`` with probability ``recall``."""
     for rows in range(16, 0, -1):
-        bands = math.ceil(math.log(1 - recall) / math.log(1 - threshold**rows))
+        bands = math.ceil(math.log(1 - recall) / math.log1p(-(threshold**rows)))
         if bands * rows <= max_hashes:
             return bands, rows
     raise ValueError(f"no banding within {max_hashes} hashes reaches recall {recall} at {threshold}")

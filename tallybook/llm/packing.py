@@ -107,20 +107,20 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """``pieces`` (doc_id, piece, length, any more) with ``sequence_id`` and ``offset``, gapless from 0 in each sequence.
 
     Lengths lie between 1 and ``capacity``. Rows equal in doc_id, piece and
-    length are interchangeable. An empty table gives an empty result.
+    length are interchangeable. ``sequence_id`` and ``offset`` replace columns of those names. An empty table gives an empty result.
     """
-    pieces = stored(pieces, "pieces")
+    pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
     lanes = max(1, math.ceil(pieces.count() / LANE_ROWS))
-    laned = pieces.withColumn("lane", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(lanes)))
-    counts = stored(laned.groupBy("length", "lane").agg(F.count(F.lit(1)).alias("n")), "lengths")
-    before = counts.withColumn("before", F.sum("n").over(Window.partitionBy("length").orderBy("lane")) - c("n")).drop("n")
+    laned = pieces.withColumn("__lane", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(lanes)))
+    counts = stored(laned.groupBy("length", "__lane").agg(F.count(F.lit(1)).alias("n")), "lengths")
+    before = counts.withColumn("__before", F.sum("n").over(Window.partitionBy("length").orderBy("__lane")) - c("n")).drop("n")
     totals = {r.length: r.n for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     plan = pieces.sparkSession.createDataFrame(
         best_fit(totals, capacity), "length long, from_rank long, pieces long, first_sequence long, each long, base long")
-    ranked = (laned.withColumn("place", F.row_number().over(Window.partitionBy("length", "lane").orderBy("doc_id", "piece")) - 1)
-              .join(before, ["length", "lane"]).withColumn("rank", c("before") + c("place")).alias("p"))
-    within = (c("p.length") == c("m.length")) & (c("rank") >= c("from_rank")) & (c("rank") < c("from_rank") + c("pieces"))
-    step = c("rank") - c("from_rank")
+    ranked = (laned.withColumn("__place", F.row_number().over(Window.partitionBy("length", "__lane").orderBy("doc_id", "piece")) - 1)
+              .join(before, ["length", "__lane"]).withColumn("__rank", c("__before") + c("__place")).alias("p"))
+    within = (c("p.length") == c("m.length")) & (c("__rank") >= c("from_rank")) & (c("__rank") < c("from_rank") + c("pieces"))
+    step = c("__rank") - c("from_rank")
     return ranked.join(F.broadcast(plan.alias("m")), within).select(
         *[c("p." + x) for x in pieces.columns], (c("first_sequence") + F.floor(step / c("each"))).alias("sequence_id"),
         (c("base") + step % c("each") * c("p.length")).alias("offset"))

@@ -157,13 +157,13 @@ def scores(column: pa.Array, model: ToxicityModel) -> np.ndarray:
 
 def toxicity(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "toxic",
              rows_per_class: int = ROWS_PER_CLASS, max_chars: int = MAX_CHARS) -> DataFrame:
-    """``docs`` with ``toxicity``, a probability from 0 to 1 for every row.
+    """``docs`` with ``toxicity``, a probability from 0 to 1 for every row. It replaces a column of that name.
 
     The model learns from at most ``rows_per_class`` labelled documents of each
     class, each of at most ``max_chars`` characters, none of them held out. Null
     texts score as empty ones. Only the text enters a score.
     """
-    lower = docs.withColumn("__lower", F.lower(c(text)))
+    lower = docs.drop("toxicity").withColumn("__lower", F.lower(c(text)))
     model = train(training_texts(lower, labels, label, rows_per_class, max_chars, id, "__lower"))
 
     def judge(batches):
@@ -171,8 +171,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str =
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores(batch.column(batch.num_columns - 1), model), pa.float64())],
                                              [*batch.schema.names[:-1], "toxicity"])
 
-    schema = docs.schema.add("toxicity", "double")
-    return lower.mapInArrow(judge, schema)
+    return lower.mapInArrow(judge, docs.drop("toxicity").withColumn("toxicity", F.lit(0.0)).schema)
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", **settings) -> DataFrame:
