@@ -77,10 +77,15 @@ def _by_text(rows: DataFrame, keyed: DataFrame, classes: DataFrame, clashes: Dat
 def without_exact_copies(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, all columns kept: one per distinct text, rows with a null id only if no other has it."""
     found = stored(exact_duplicates(docs, id, text), "exact")
-    kept = found.where("kept").select(c(id).alias("__keep"), "digest")
-    rows = docs.join(kept.select("__keep").distinct(), c(id) == c("__keep"), "left_semi")
-    if not kept.groupBy("__keep").agg(F.count(F.lit(1)).alias("n")).where("n > 1").isEmpty():
-        rows = rows.withColumn("__digest", sha256(normalised(c(text)))).dropDuplicates([id, "__digest"]).drop("__digest")
+    named = docs.where(c(id).isNotNull())
+    if found.where(c(id).isNotNull()).groupBy(id).agg(F.count(F.lit(1)).alias("n")).where("n > 1").isEmpty():
+        # Stored first, so that Spark knows its size and need not shuffle the texts where it is small.
+        dropped = stored(found.where(c(id).isNotNull() & ~c("kept")).select(id), "dropped")
+        rows = named.join(dropped, id, "left_anti").select(*docs.columns)
+    else:
+        kept = found.where("kept").select(c(id).alias("__keep"), c("digest").alias("__kept")).distinct()
+        rows = named.withColumn("__digest", sha256(normalised(c(text)))).join(kept, (c(id) == c("__keep")) & (c("__digest") == c("__kept")), "left_semi")
+        rows = rows.dropDuplicates([id, "__digest"]).drop("__digest")
     nameless = found.where("keep_id IS NULL").select(c("digest").alias("__nameless")).distinct()
     if not nameless.isEmpty():
         alone = (docs.where(c(id).isNull()).withColumn("__digest", sha256(normalised(c(text))))

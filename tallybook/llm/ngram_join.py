@@ -199,5 +199,6 @@ def _repeats(marks: DataFrame) -> bool:
 def without_near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", **settings) -> DataFrame:
     """The rows of ``docs`` that stay: of each class the one with the smallest id. Rows with a null id all stay."""
     found = stored(ngram_join(docs, id, text, **settings), "near")
-    dropped = found.where(c(id) != c("class_id")).select(id).distinct()
+    # Stored first, so that Spark knows its size and need not shuffle the texts where it is small.
+    dropped = stored(found.where(c(id) != c("class_id")).select(id).distinct(), "dropped")
     return docs.join(dropped, id, "left_anti").select(*docs.columns)
