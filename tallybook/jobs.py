@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook import storage
+from tallybook.functions.timezones import to_local
 from tallybook.operators.latest import latest_per_key
 from tallybook.plans import anomaly, balances, cleaning, fraud, history, households, incremental, marts, quality, reports, views
 from tallybook.plans import customers as customer_plans
@@ -26,6 +27,11 @@ from tallybook.sources.feeds import read_feeds
 from tallybook.sources.schemas import FEED_KEYS
 
 
+def _place(spark: SparkSession, root: str | None, name: str) -> str:
+    """The caller's folder for stored tables, or a new one for this run."""
+    return root or storage.fresh_location(spark, name)
+
+
 def models(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> Models:
     """The lazily built model graph over the nine feeds in ``feeds_dir``."""
     return Models(read_feeds(spark, feeds_dir), as_of)
@@ -134,36 +140,32 @@ def dim_accounts(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = No
 
 # ---- marts (stored, laid out by business date) ------------------------------------------------
 
-def _stored_marts(spark: SparkSession, m: Models, name: str = "marts") -> dict[str, DataFrame]:
-    return marts.build_marts(spark, m, storage.fresh_location(spark, name))
-
-
-def _store_one(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    return marts.store_mart(spark, df, storage.fresh_location(spark, name), name)
+def _store_one(spark: SparkSession, df: DataFrame, name: str, root: str | None) -> DataFrame:
+    return marts.store_mart(spark, df, _place(spark, root, name), name)
 
 
-def fact_transactions(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
+def fact_transactions(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None, root: str | None = None) -> DataFrame:
     """Store the transaction fact laid out by posted_date and return the stored table."""
-    return _store_one(spark, models(spark, feeds_dir, as_of).fact_transactions, "fact_transactions")
+    return _store_one(spark, models(spark, feeds_dir, as_of).fact_transactions, "fact_transactions", root)
 
 
-def fact_account_daily_snapshot(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
+def fact_account_daily_snapshot(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None, root: str | None = None) -> DataFrame:
     """Store the daily account snapshot laid out by snapshot_date and return the stored table."""
-    return _store_one(spark, models(spark, feeds_dir, as_of).fact_account_daily_snapshot, "fact_account_daily_snapshot")
+    return _store_one(spark, models(spark, feeds_dir, as_of).fact_account_daily_snapshot, "fact_account_daily_snapshot", root)
 
 
-def customer_risk_profile(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
+def customer_risk_profile(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None, root: str | None = None) -> DataFrame:
     """Store the customer risk profile laid out by snapshot_date and return the stored table."""
-    return _store_one(spark, models(spark, feeds_dir, as_of).customer_risk_profile, "customer_risk_profile")
+    return _store_one(spark, models(spark, feeds_dir, as_of).customer_risk_profile, "customer_risk_profile", root)
 
 
-def build_marts(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
+def build_marts(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None, root: str | None = None) -> DataFrame:
     """Full rebuild: store the five marts (dimensions first), run the declared checks, report row counts.
 
     The quality report of the build is stored beside the marts as ``quality_report``.
     """
     m = models(spark, feeds_dir, as_of)
-    root = storage.fresh_location(spark, "marts")
+    root = _place(spark, root, "marts")
     stored = marts.build_marts(spark, m, root)
     sinks.publish(quality.quality_report(spark, m.raw, _StoredView(m, stored)), f"{root}/quality_report")
     return marts.mart_row_counts(stored)
@@ -180,8 +182,9 @@ class _StoredView:
 
 
 def mart_privacy_audit(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """Build the marts and list any forbidden personal or sensitive column they carry (none when correct)."""
-    return marts.mart_privacy_audit(spark, _stored_marts(spark, models(spark, feeds_dir, as_of)))
+    """List any forbidden personal or sensitive column that the marts carry (none when correct), from their plans alone."""
+    m = models(spark, feeds_dir, as_of)
+    return marts.mart_privacy_audit(spark, {name: getattr(m, name) for name in marts.MART_LAYOUT})
 
 
 # ---- checks -----------------------------------------------------------------------------------
@@ -234,6 +237,8 @@ def check_status(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = No
 def quality_report(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Every declared check evaluated into one row with its failure count and pass or fail."""
     m = models(spark, feeds_dir, as_of)
+    for name in ("transactions_normalized", "account_daily_balances", "dim_customers", "dim_accounts"):  # each feeds several checks
+        setattr(m, name, storage.stored(getattr(m, name), name))
     return quality.quality_report(spark, m.raw, m)
 
 
@@ -410,54 +415,52 @@ def restricted_customer_suppression(spark: SparkSession, feeds_dir: str, as_of:
 
 # ---- incremental loading ----------------------------------------------------------------------
 
-def _fresh(spark: SparkSession, name: str) -> str:
-    return storage.fresh_location(spark, name)
 
 
-def ledger_incremental_merge(spark: SparkSession, feeds_dir: str, days_per_commit: int = 7) -> DataFrame:
+def ledger_incremental_merge(spark: SparkSession, feeds_dir: str, days_per_commit: int = 1, root: str | None = None) -> DataFrame:
     """Merge the ledger's loads (by Sydney load date, ``days_per_commit`` dates per commit) into a current-state table."""
     return incremental.ledger_incremental_merge(spark, models(spark, feeds_dir).raw["core_transactions"],
-                                                _fresh(spark, "ledger_current"), days_per_commit)
+                                                _place(spark, root, "ledger_current"), days_per_commit)
 
 
-def card_batch_upsert(spark: SparkSession, feeds_dir: str, days_per_commit: int = 7) -> DataFrame:
+def card_batch_upsert(spark: SparkSession, feeds_dir: str, days_per_commit: int = 1, root: str | None = None) -> DataFrame:
     """Apply card processor batches in load order to a current-state card table."""
     return incremental.card_batch_upsert(spark, models(spark, feeds_dir).raw["card_transactions"],
-                                         _fresh(spark, "cards_current"), days_per_commit)
+                                         _place(spark, root, "cards_current"), days_per_commit)
 
 
-def balance_partition_rerun(spark: SparkSession, feeds_dir: str, days_per_commit: int = 1) -> DataFrame:
+def balance_partition_rerun(spark: SparkSession, feeds_dir: str, days_per_commit: int = 1, root: str | None = None) -> DataFrame:
     """Store balances by balance date, each load replacing only the account-days it carries."""
     return incremental.balance_partition_rerun(spark, models(spark, feeds_dir).raw["daily_account_balances"],
-                                               _fresh(spark, "balances_by_date"), days_per_commit)
+                                               _place(spark, root, "balances_by_date"), days_per_commit)
 
 
-def risk_flag_current_state(spark: SparkSession, feeds_dir: str, days_per_commit: int = 7) -> DataFrame:
+def risk_flag_current_state(spark: SparkSession, feeds_dir: str, days_per_commit: int = 1, root: str | None = None) -> DataFrame:
     """Upsert risk-flag events into a table holding each flag's current state."""
     return incremental.risk_flag_current_state(spark, models(spark, feeds_dir).raw["risk_customer_flags"],
-                                               _fresh(spark, "risk_flags_current"), days_per_commit)
+                                               _place(spark, root, "risk_flags_current"), days_per_commit)
 
 
-def incremental_daily_activity(spark: SparkSession, feeds_dir: str, cutoff: dt.datetime | None = None) -> DataFrame:
+def incremental_daily_activity(spark: SparkSession, feeds_dir: str, cutoff: dt.datetime | None = None, root: str | None = None) -> DataFrame:
     """Daily activity built from loads up to ``cutoff`` (default: a week before ``now``), then
     brought current by rebuilding only the account-days touched by later loads."""
     m = models(spark, feeds_dir)
     if cutoff is None:
         cutoff = _now(m, None) - dt.timedelta(days=7)
     return incremental.incremental_daily_activity(spark, m.raw["core_transactions"], m.raw["card_transactions"],
-                                                  cutoff, _fresh(spark, "daily_activity"), m.tz)
+                                                  cutoff, _place(spark, root, "daily_activity"), m.tz)
 
 
-def quarantine_ledger_rows(spark: SparkSession, feeds_dir: str) -> DataFrame:
+def quarantine_ledger_rows(spark: SparkSession, feeds_dir: str, root: str | None = None) -> DataFrame:
     """Write accepted ledger rows and quarantined rows (with the first rule broken); return the quarantine."""
     m = models(spark, feeds_dir)
-    out = incremental.quarantine_ledger_rows(spark, m.raw["core_transactions"], m.raw["core_accounts"], _fresh(spark, "ledger_validation"))
+    out = incremental.quarantine_ledger_rows(spark, m.raw["core_transactions"], m.raw["core_accounts"], _place(spark, root, "ledger_validation"))
     return out["quarantine"].select("transaction_id", "ingested_at", "reason")
 
 
-def load_raw_zone(spark: SparkSession, feeds_dir: str) -> DataFrame:
+def load_raw_zone(spark: SparkSession, feeds_dir: str, root: str | None = None) -> DataFrame:
     """Land the nine delivered feeds as typed raw tables (replacing any previous load) and count rows per feed."""
-    root = _fresh(spark, "raw_zone")
+    root = _place(spark, root, "raw_zone")
     feeds.land_raw_zone(read_feeds(spark, feeds_dir), root)
     return feeds.feed_row_counts(feeds.read_raw_zone(spark, root))
 
@@ -470,10 +473,10 @@ def customer_household_groups(spark: SparkSession, feeds_dir: str, as_of: dt.dat
     return households.customer_household_groups(m.clean_relationships, m.clean_accounts, m.as_of)
 
 
-def fraud_suspicion_model(spark: SparkSession, feeds_dir: str) -> DataFrame:
+def fraud_suspicion_model(spark: SparkSession, feeds_dir: str, root: str | None = None) -> DataFrame:
     """Train the fraud-suspicion model on labelled non-holdout records, store it, and score every current record."""
     m = models(spark, feeds_dir)
-    return fraud.fraud_suspicion_model(spark, m.current_cards, m.clean_accounts, _fresh(spark, "fraud_model"))
+    return fraud.fraud_suspicion_model(spark, m.current_cards, m.clean_accounts, _place(spark, root, "fraud_model"))
 
 
 def transaction_anomaly_scores(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -502,9 +505,9 @@ def customer_age_bands(spark: SparkSession, feeds_dir: str, as_of: dt.date | Non
     return reports.customer_age_bands(models(spark, feeds_dir, as_of).dim_customers)
 
 
-def feed_roundtrip(spark: SparkSession, feeds_dir: str) -> DataFrame:
+def feed_roundtrip(spark: SparkSession, feeds_dir: str, root: str | None = None) -> DataFrame:
     """Write each typed feed as CSV, JSON and ORC, read it back with the declared schema and count differences."""
-    return feeds.format_round_trip(spark, read_feeds(spark, feeds_dir), _fresh(spark, "feed_roundtrip"))
+    return feeds.format_round_trip(spark, read_feeds(spark, feeds_dir), _place(spark, root, "feed_roundtrip"))
 
 
 def customer_history_from_snapshots(spark: SparkSession, snapshots_root: str) -> DataFrame:
@@ -518,3 +521,31 @@ def customer_history_from_snapshots(spark: SparkSession, snapshots_root: str) ->
     dated = feeds.typed(raw, "core_customers")
     clean = cleaning.clean_customers(dated).withColumn("snapshot_date", F.to_date(folder_date))
     return history.customer_history(clean)
+
+
+def customer_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Type-2 customer history from the successive daily extracts in ``customer_snapshots``, repeated deliveries counted once."""
+    raw = spark.read.parquet(feeds.feed_path(feeds_dir, "customer_snapshots")).dropDuplicates(["customer_id", "snapshot_date"])
+    return history.customer_history(cleaning.clean_customers(raw, keep=("snapshot_date",)))
+
+
+def local_business_dates(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every distinct UTC time in the feeds with its Sydney wall clock, business date and offset."""
+    times = []
+    for df in read_feeds(spark, feeds_dir).values():
+        columns = [f.name for f in df.schema if f.dataType.typeName() == "timestamp_ntz"]
+        times.append(df.select(F.explode(F.array(*columns)).alias("utc_at")))
+    found = reduce(DataFrame.unionByName, times).where("utc_at IS NOT NULL").distinct().withColumn("local_at", to_local("utc_at"))
+    return found.select("utc_at", "local_at", F.col("local_at").cast("date").alias("business_date"),
+                        F.timestamp_diff("MINUTE", F.col("utc_at"), F.col("local_at")).cast("int").alias("offset_minutes"))
+
+
+def account_balance_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each account's balance on every calendar day since its first, with carried-forward days marked."""
+    return balances.account_balance_history(models(spark, feeds_dir).clean_balances)
+
+
+def check_specifications(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Twelve checks of load times, category mapping and merchant category codes, each with its rows checked and failures."""
+    m = models(spark, feeds_dir)
+    return quality.check_specifications(m.raw, m.ledger_normalized, m.card_normalized)

@@ -1,112 +1,88 @@
-"""Keyed upsert into a stored Parquet table, rewriting only the partitions a batch touches.
-
-The current-state table is laid out by a stable partition column: a hash
-bucket of the key, or a natural date such as ``balance_date``. Applying a batch:
-
-1. find the partitions the batch touches (a small distinct set);
-2. read the stored rows of those partitions only (partition pruning), union the
-   batch, and keep the latest version per key (map-side combined aggregate);
-3. stage the merged rows in a fresh folder, then replace exactly those
-   partitions in the table with dynamic partition overwrite.
-
-A row replaces the stored one when its version is later than or equal to it, so
-re-applying a batch changes nothing, and the outcome does not depend on how
-rows are grouped into batches. Each committed batch id is appended to a small
-progress log beside the table, so a stopped job resumes from the first batch
-not yet applied.
+"""A keyed current-state table that takes small loads at the cost of the load.
+
+Every load is written to a folder of its own, reduced to one row per key. A
+small commit file, written last, lists the folders that make up the table and
+the loads it holds. Reading takes the latest row per key over those folders. So
+a commit writes no more than its load, and a job stopped at any point leaves the
+table as it was before or after the commit. ``compact`` folds all folders into one.
+
+A row replaces the stored one when its version is later or equal, so applying a
+load again changes nothing, and the outcome does not depend on how rows are
+grouped into loads. One writer at a time is assumed; a second one fails at its commit.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallybook.operators.latest import earliest_per_key, latest_per_key
-from tallybook.storage import remove_own_folder
-
-BUCKET = "__bucket"
-
-
-def bucket_of(keys: list[str], buckets: int) -> F.Column:
-    """Stable bucket of a key: the same in every run, part and session."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+from tallybook.storage import list_names, write_new_file
 
 
 class KeyedStore:
-    """A current-state table at ``path`` keyed by ``keys`` with version column ``version``.
+    """The table at ``path`` keyed by ``keys`` with version column ``version``.
 
-    ``partition`` names a column of the rows to lay the table out by; when it is
-    None the table is laid out by a hash bucket of the key (``buckets`` of them).
-    With ``keep="earliest"`` the first version of a key is kept and later ones
-    are ignored (first-seen semantics, used for alerts and first records).
+    ``partition`` names a column to lay every folder out by, so that reads of some
+    of its values skip the rest. With ``keep="earliest"`` the first version of a
+    key is kept (first-seen semantics, for alerts and first records). ``schema``
+    is that of a table that holds nothing yet.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str], version: str,
-                 partition: str | None = None, buckets: int = 64, keep: str = "latest", schema=None):
-        self.schema = schema
+                 partition: str | None = None, keep: str = "latest", schema=None):
         self.spark, self.path, self.keys, self.version = spark, path, keys, version
+        self.partition, self.schema = partition, schema
         self.reduce = latest_per_key if keep == "latest" else earliest_per_key
-        self.partition, self.buckets = partition, buckets
-        self.data = os.path.join(path, "data")
-        self.progress = os.path.join(path, "_applied")
-        self.staging_root = os.path.join(path, "_staging")
 
-    def _part_col(self) -> str:
-        return self.partition or BUCKET
+    def _state(self) -> tuple[int, dict]:
+        """Number and content of the newest commit."""
+        commits = sorted(n for n in list_names(self.spark, os.path.join(self.path, "_commits")) if n.endswith(".json"))
+        if not commits:
+            return 0, {"folders": [], "loads": []}
+        text = self.spark.read.text(os.path.join(self.path, "_commits", commits[-1]), wholetext=True).first()[0]
+        return int(commits[-1].removesuffix(".json")), json.loads(text)
 
-    def _with_part(self, df: DataFrame) -> DataFrame:
-        return df if self.partition else df.withColumn(BUCKET, bucket_of(self.keys, self.buckets))
+    def _write(self, rows: DataFrame) -> str:
+        name = f"delta={uuid.uuid4().hex}"
+        writer = (rows.hint("rebalance", self.partition) if self.partition else rows).write
+        (writer.partitionBy(self.partition) if self.partition else writer).parquet(os.path.join(self.path, "data", name))
+        return name
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf).exists(p)
+    def _commit(self, number: int, state: dict) -> None:
+        write_new_file(self.spark, os.path.join(self.path, "_commits", f"{number:010d}.json"), json.dumps(state))
 
     def read(self, columns: list[str] | None = None) -> DataFrame:
-        if not self._exists(self.data) and self.schema is not None:
+        """The current row of every key."""
+        folders = [os.path.join(self.path, "data", f) for f in self._state()[1]["folders"]]
+        if folders:
+            df = self.reduce(self.spark.read.option("basePath", os.path.join(self.path, "data")).parquet(*folders).drop("delta"), self.keys, self.version)
+        else:
             df = self.spark.createDataFrame([], self.schema)
-            return df.select(*columns) if columns else df
-        df = self.spark.read.parquet(self.data)
-        if not self.partition:
-            df = df.drop(BUCKET)
         return df.select(*columns) if columns else df
 
     def applied(self) -> set[str]:
-        """Ids of batches already committed."""
-        if not self._exists(self.progress):
-            return set()
-        return {r[0] for r in self.spark.read.parquet(self.progress).select("batch_id").distinct().collect()}
-
-    def apply(self, batch: DataFrame, batch_id: str | None = None) -> None:
-        """Upsert ``batch`` (rows shaped like the table) and record ``batch_id`` as applied."""
-        cols = batch.columns
-        part = self._part_col()
-        incoming = self._with_part(batch)
-        touched = [r[0] for r in incoming.select(part).distinct().collect()]
-        if touched:
-            if self._exists(self.data):
-                stored = self.spark.read.parquet(self.data).where(F.col(part).isin(touched))
-                merged_in = stored.select(*cols, *([] if self.partition else [BUCKET])).unionByName(incoming)
-            else:
-                merged_in = incoming
-            merged = self.reduce(merged_in, self.keys, self.version)
-            merged = self._with_part(merged.drop(BUCKET)) if not self.partition else merged
-            staging = os.path.join(self.staging_root, uuid.uuid4().hex)
-            merged.write.mode("overwrite").parquet(staging)
-            staged = self.spark.read.parquet(staging)
-            (staged.hint("rebalance", part).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(self.data))
-            remove_own_folder(self.spark, staging)
-        if batch_id is not None:
-            self.spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(self.progress)
-
-    def apply_all(self, batches: list[tuple[str, DataFrame]]) -> None:
-        """Apply batches in order, skipping those already committed (resume after a stop)."""
+        """Ids of loads already committed."""
+        return set(self._state()[1]["loads"])
+
+    def apply(self, batch: DataFrame, load: str | None = None) -> None:
+        """Upsert ``batch`` and record ``load`` as applied, in one commit."""
+        number, state = self._state()
+        folder = self._write(self.reduce(batch, self.keys, self.version))
+        self._commit(number + 1, {"folders": [*state["folders"], folder], "loads": [*state["loads"], *([load] if load else [])]})
+
+    def apply_all(self, loads: list[tuple[str, DataFrame]]) -> None:
+        """Apply loads in order, skipping those already committed."""
         done = self.applied()
-        for batch_id, df in batches:
-            if batch_id not in done:
-                self.apply(df, batch_id)
+        for load, df in loads:
+            if load not in done:
+                self.apply(df, load)
+
+    def compact(self) -> None:
+        """Fold the table into one folder. Earlier folders stay for readers that have them open."""
+        number, state = self._state()
+        if len(state["folders"]) > 1:
+            self._commit(number + 1, {"folders": [self._write(self.read())], "loads": state["loads"]})

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions import rules
@@ -67,3 +67,20 @@ def fact_account_daily_snapshot(daily: DataFrame, dim_accounts: DataFrame) -> Da
         "product_code", "product_family",
     )
     return daily.drop("account_status", "account_type").join(dim, "account_id", "inner").select(*SNAPSHOT_COLUMNS)
+
+
+def account_balance_history(balances: DataFrame) -> DataFrame:
+    """Each account's balance on every calendar day, carried forward over gaps.
+
+    Days run from an account's first balance to the last balance date of the whole
+    table. A row's dates until the account's next balance come from one ``explode``,
+    so windows hold one row per account and balance date.
+    """
+    rows = latest_per_key(balances.select("account_id", "balance_date", "ledger_balance", "available_balance", "overdraft_limit",
+                                          "currency_code", "snapshot_created_at_utc"), ["account_id", "balance_date"], "snapshot_created_at_utc")
+    last = F.lit(balances.agg(F.max("balance_date")).first()[0]).cast("date")
+    following = F.lead("balance_date").over(Window.partitionBy("account_id").orderBy("balance_date"))
+    days = rows.withColumn("until", F.coalesce(F.date_sub(following, 1), last)).withColumn("snapshot_date", F.explode(F.sequence("balance_date", "until")))
+    carried = F.date_diff("snapshot_date", "balance_date")
+    return days.select("account_id", "snapshot_date", F.col("balance_date").alias("source_date"), "ledger_balance", "available_balance", "overdraft_limit",
+                       "currency_code", (carried > 0).alias("is_carried_forward"), carried.alias("days_carried"))

@@ -22,8 +22,10 @@ def _times(raw: str, local_name: str, tz: str):
     return [c(raw).alias(f"{raw}_utc"), to_local(c(raw), tz).alias(local_name)]
 
 
-def clean_customers(raw: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+def clean_customers(raw: DataFrame, tz: str = DEFAULT_TZ, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Customers without names and contacts; ``keep`` names further columns to pass on unchanged."""
     return raw.select(
+        *keep,
         "customer_id",
         code("customer_type").alias("customer_type"),
         "date_of_birth",

@@ -24,12 +24,12 @@ def customer_history(snapshots: DataFrame, tracked: list[str] = TRACKED) -> Data
     dates = snapshots.select("snapshot_date").distinct()
     w_dates = Window.orderBy("snapshot_date")
     next_date = dates.select("snapshot_date", F.lead("snapshot_date").over(w_dates).alias("next_snapshot"))
-    fp = F.xxhash64(*[F.coalesce(c(t).cast("string"), F.lit("\u0000")) for t in tracked])
-    rows = snapshots.select("customer_id", "snapshot_date", *tracked, fp.alias("fingerprint")).join(next_date, "snapshot_date")
+    tracked_now = F.struct(*tracked)
+    rows = snapshots.select("customer_id", "snapshot_date", *tracked, tracked_now.alias("attributes")).join(next_date, "snapshot_date")
     w = Window.partitionBy("customer_id").orderBy("snapshot_date")
-    prev_fp = F.lag("fingerprint").over(w)
+    before = F.lag("attributes").over(w)
     prev_next = F.lag("next_snapshot").over(w)
-    starts = rows.withColumn("is_start", prev_fp.isNull() | (prev_fp != c("fingerprint")) | (prev_next != c("snapshot_date")))
+    starts = rows.withColumn("is_start", before.isNull() | ~before.eqNullSafe(c("attributes")) | (prev_next != c("snapshot_date")))
     versioned = starts.withColumn("version", F.sum(c("is_start").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
     per_version = versioned.groupBy("customer_id", "version").agg(
         F.min("snapshot_date").alias("valid_from"),

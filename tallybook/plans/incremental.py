@@ -12,56 +12,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.config import DEFAULT_TZ
-from tallybook.functions.timezones import business_date, ntz_literal
+from tallybook.functions.timezones import business_date, local_to_utc, ntz_literal
 from tallybook.operators.upsert import KeyedStore
 from tallybook.plans import cleaning, transactions
 from tallybook.plans.quality import ledger_rejection_reason
 from tallybook.sources.schemas import FEED_SCHEMAS
-from tallybook.storage import checkpoint_dir, remove_own_folder
+from tallybook.storage import remove_own_folder, stored
 
 c = F.col
 
 
-def load_days(raw: DataFrame, load_col: str, tz: str = DEFAULT_TZ) -> list[dt.date]:
-    """Distinct local load dates of a feed, in order (a calendar-bounded list)."""
-    return sorted(r[0] for r in raw.select(business_date(load_col, tz).alias("d")).distinct().collect() if r[0] is not None)
-
-
 def loads_by_day(raw: DataFrame, load_col: str, days_per_commit: int = 1, tz: str = DEFAULT_TZ) -> list[tuple[str, DataFrame]]:
-    """Split a feed into successive loads by local load date, ``days_per_commit`` dates per load."""
-    days = load_days(raw, load_col, tz)
+    """Split a feed into successive loads by local load date, ``days_per_commit`` dates per load.
+
+    A load's id holds its dates, row count and an order-free sum of row hashes, so
+    rows that arrive later for a date make it a new load. One scan finds them all.
+    Each load is a range of the raw column, which the file reader can skip by.
+    """
+    day = business_date(load_col, tz)
+    found = sorted(tuple(r) for r in raw.where(c(load_col).isNotNull()).groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)), F.sum(F.xxhash64(*raw.columns).cast("decimal(38,0)"))).collect())
     out = []
-    for i in range(0, len(days), days_per_commit):
-        chunk = days[i:i + days_per_commit]
-        load = raw.where(business_date(load_col, tz).isin(chunk))
-        out.append((f"{chunk[0].isoformat()}..{chunk[-1].isoformat()}", load))
+    for i in range(0, len(found), days_per_commit):
+        days = found[i:i + days_per_commit]
+        start, end = (local_to_utc(ntz_literal(dt.datetime.combine(d, dt.time())), tz) for d in (days[0][0], days[-1][0] + dt.timedelta(days=1)))
+        out.append((" ".join(f"{d} {rows} {total}" for d, rows, total in days), raw.where((c(load_col) >= start) & (c(load_col) < end))))
     return out
 
 
 def merge_loads(spark: SparkSession, path: str, feed: str, loads: list[tuple[str, DataFrame]],
-                keys: list[str], version: str, partition: str | None = None, buckets: int = 64) -> DataFrame:
-    """Upsert ``loads`` in order into the current-state table at ``path``; returns the table.
-
-    Without a ``partition`` column the table is laid out in ``buckets`` key-hash buckets;
-    size them so each holds a few GB, since a commit rewrites the buckets it touches.
-    """
-    store = KeyedStore(spark, path, keys, version, partition=partition, buckets=buckets)
+                keys: list[str], version: str, partition: str | None = None) -> DataFrame:
+    """Upsert ``loads`` in order into the current-state table at ``path``; returns the table."""
+    store = KeyedStore(spark, path, keys, version, partition=partition, schema=FEED_SCHEMAS[feed])
     store.apply_all(loads)
     return store.read([f.name for f in FEED_SCHEMAS[feed].fields])
 
 
-def ledger_incremental_merge(spark: SparkSession, raw_ledger: DataFrame, path: str, days_per_commit: int = 1,
-                             buckets: int = 64) -> DataFrame:
+def ledger_incremental_merge(spark: SparkSession, raw_ledger: DataFrame, path: str, days_per_commit: int = 1) -> DataFrame:
     """Current-state ledger: one row per transaction id, raw columns of its latest load."""
     loads = loads_by_day(raw_ledger, "ingested_at", days_per_commit)
-    return merge_loads(spark, path, "core_transactions", loads, ["transaction_id"], "ingested_at", buckets=buckets)
+    return merge_loads(spark, path, "core_transactions", loads, ["transaction_id"], "ingested_at")
 
 
-def card_batch_upsert(spark: SparkSession, raw_cards: DataFrame, path: str, days_per_commit: int = 1,
-                      buckets: int = 64) -> DataFrame:
+def card_batch_upsert(spark: SparkSession, raw_cards: DataFrame, path: str, days_per_commit: int = 1) -> DataFrame:
     """Current-state card table: each card transaction's latest record (clearing, decline or reversal)."""
     loads = loads_by_day(raw_cards, "ingested_at", days_per_commit)
-    return merge_loads(spark, path, "card_transactions", loads, ["card_transaction_id"], "ingested_at", buckets=buckets)
+    return merge_loads(spark, path, "card_transactions", loads, ["card_transaction_id"], "ingested_at")
 
 
 def balance_partition_rerun(spark: SparkSession, raw_balances: DataFrame, path: str, days_per_commit: int = 1) -> DataFrame:
@@ -71,11 +67,10 @@ def balance_partition_rerun(spark: SparkSession, raw_balances: DataFrame, path:
                        "snapshot_created_at", partition="balance_date")
 
 
-def risk_flag_current_state(spark: SparkSession, raw_flags: DataFrame, path: str, days_per_commit: int = 1,
-                            buckets: int = 64) -> DataFrame:
+def risk_flag_current_state(spark: SparkSession, raw_flags: DataFrame, path: str, days_per_commit: int = 1) -> DataFrame:
     """Current state of each risk flag: its event with the greatest update time."""
     loads = loads_by_day(raw_flags, "updated_at", days_per_commit)
-    return merge_loads(spark, path, "risk_customer_flags", loads, ["risk_flag_id"], "updated_at", buckets=buckets)
+    return merge_loads(spark, path, "risk_customer_flags", loads, ["risk_flag_id"], "updated_at")
 
 
 # ---- incremental daily activity -----------------------------------------------------------------
@@ -85,21 +80,6 @@ def _normalized(raw_ledger: DataFrame, raw_cards: DataFrame, tz: str) -> DataFra
         cleaning.clean_ledger_transactions(raw_ledger, tz), cleaning.clean_card_transactions(raw_cards, tz))
 
 
-def _pairs(df: DataFrame) -> DataFrame:
-    return df.select("account_id", "posted_date")
-
-
-def _ledger_pairs(raw_ledger: DataFrame, tz: str) -> DataFrame:
-    """(id, account, local posting date) of every delivered ledger version."""
-    return raw_ledger.select(c("transaction_id").alias("id"), "account_id", business_date("posted_at", tz).alias("posted_date"))
-
-
-def _card_pairs(raw_cards: DataFrame, tz: str) -> DataFrame:
-    """(id, account, local posting date) of every delivered card record."""
-    return raw_cards.select(c("card_transaction_id").alias("id"), "account_id",
-                            business_date(F.coalesce(c("cleared_at"), c("authorization_at")), tz).alias("posted_date"))
-
-
 def _by_ids(raw: DataFrame, key: str, ids: DataFrame) -> DataFrame:
     return raw.join(ids.select(c("id").alias(key)), key, "left_semi")
 
@@ -107,19 +87,14 @@ def _by_ids(raw: DataFrame, key: str, ids: DataFrame) -> DataFrame:
 def incremental_daily_activity(spark: SparkSession, raw_ledger: DataFrame, raw_cards: DataFrame, cutoff: dt.datetime,
                                root: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Daily activity stored by posted_date, first built from loads up to ``cutoff``, then kept
-    current by recomputing only the account-days touched by later loads.
-
-    A touched account-day is one holding a newly loaded version or the version it
-    replaces (a clearing or restatement can move a transaction to another day or
-    status). Touched days are rebuilt from the current versions of the
-    transactions that have any version on them, so the version reduction runs
-    over those ids only, not over the whole feeds. The rebuilt days are written
-    back with dynamic partition overwrite; days emptied by a restatement lose their
-    row. The table lives in a new folder under ``root`` that this call creates,
-    so the only folders it ever removes are emptied date partitions it wrote
-    itself.
+    current by applying differences.
+
+    For each transaction in a later load, what its version at the cut-off added to
+    its account-day is taken away, and what its newest version adds is added. Only
+    the dates that this changes are read from the table and written back. The table
+    lives in a new folder under ``root`` that this call creates, so the only folders
+    it ever removes are emptied date partitions it wrote itself.
     """
-    checkpoint_dir(spark)
     run = os.path.join(root, f"daily_activity-{uuid.uuid4().hex[:12]}")
     path = os.path.join(run, "table")
     t = ntz_literal(cutoff)
@@ -131,19 +106,15 @@ def incremental_daily_activity(spark: SparkSession, raw_ledger: DataFrame, raw_c
     new_card_ids = raw_cards.where(c("ingested_at") > t).select(c("card_transaction_id").alias("id")).distinct()
     before = _normalized(_by_ids(old_ledger, "transaction_id", new_ledger_ids), _by_ids(old_cards, "card_transaction_id", new_card_ids), tz)
     after_new = _normalized(_by_ids(raw_ledger, "transaction_id", new_ledger_ids), _by_ids(raw_cards, "card_transaction_id", new_card_ids), tz)
-    touched = _pairs(after_new).unionByName(_pairs(before)).distinct()
-    touched = touched.checkpoint()
-
-    ledger_ids = _ledger_pairs(raw_ledger, tz).join(touched, ["account_id", "posted_date"], "left_semi").select("id").distinct()
-    card_ids = _card_pairs(raw_cards, tz).join(touched, ["account_id", "posted_date"], "left_semi").select("id").distinct()
-    current = _normalized(_by_ids(raw_ledger, "transaction_id", ledger_ids), _by_ids(raw_cards, "card_transaction_id", card_ids), tz)
-    rebuilt = transactions.daily_activity(current.join(touched, ["account_id", "posted_date"], "left_semi"))
-    touched_days = touched.select("posted_date").distinct()
-    stored = spark.read.parquet(path)
-    kept = stored.join(touched_days, "posted_date", "left_semi").join(touched, ["account_id", "posted_date"], "left_anti")
+    measures = ["transaction_count", "net_transaction_amount"]
+    less = transactions.daily_activity(before).select("account_id", "posted_date", *[(-c(x)).alias(x) for x in measures])
+    change = stored(transactions.daily_activity(after_new).unionByName(less), "activity-change")
+    touched_days = change.select("posted_date").distinct()
+    kept = spark.read.parquet(path).join(touched_days, "posted_date", "left_semi").select(*change.columns)
+    merged = kept.unionByName(change).groupBy("account_id", "posted_date").agg(
+        *[F.sum(x).cast(change.schema[x].dataType).alias(x) for x in measures]).where("transaction_count > 0")
     staging = os.path.join(run, "staging")
-    (kept.select("account_id", "posted_date", "transaction_count", "net_transaction_amount")
-     .unionByName(rebuilt).write.mode("overwrite").parquet(staging))
+    merged.write.mode("overwrite").parquet(staging)
     # Days that end with no settled row at all still need their old files replaced.
     replacement = spark.read.parquet(staging)
     emptied = touched_days.join(replacement.select("posted_date").distinct(), "posted_date", "left_anti")
@@ -171,14 +142,12 @@ def _drop_partitions(spark: SparkSession, path: str, column: str, values: list)
 # ---- validation with quarantine -----------------------------------------------------------------
 
 def quarantine_ledger_rows(spark: SparkSession, raw_ledger: DataFrame, raw_accounts: DataFrame, root: str) -> dict[str, DataFrame]:
-    """Split the ledger into an accepted table (rows unchanged) and a quarantine table with the first
-    rule each rejected row breaks. Every input row lands in exactly one of the two."""
+    """Split the ledger into accepted rows (unchanged) and quarantined rows with the first rule each breaks.
+
+    Every row is written once, to the partition of one table that holds accepted or rejected rows."""
     judged = ledger_rejection_reason(raw_ledger, raw_accounts)
-    staged = os.path.join(root, "_judged")
-    judged.write.mode("overwrite").parquet(staged)
-    judged = spark.read.parquet(staged)
-    accepted = os.path.join(root, "accepted")
-    quarantine = os.path.join(root, "quarantine")
-    judged.where(c("reason").isNull()).drop("reason").write.mode("overwrite").parquet(accepted)
-    judged.where(c("reason").isNotNull()).write.mode("overwrite").parquet(quarantine)
-    return {"accepted": spark.read.parquet(accepted), "quarantine": spark.read.parquet(quarantine)}
+    path = os.path.join(root, "judged")
+    outcome = F.when(c("reason").isNull(), "accepted").otherwise("rejected")
+    judged.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
+    table = spark.read.parquet(path)
+    return {"accepted": table.where("outcome = 'accepted'").drop("reason", "outcome"), "quarantine": table.where("outcome = 'rejected'").drop("outcome")}

@@ -19,6 +19,7 @@ from tallybook.plans.accounts import DIM_ACCOUNT_COLUMNS
 from tallybook.plans.customers import DIM_CUSTOMER_COLUMNS
 from tallybook.plans.models import Models
 from tallybook.sources.sinks import publish, read_stored
+from tallybook.storage import stored
 
 MART_LAYOUT = {
     "dim_customers": (None, DIM_CUSTOMER_COLUMNS),
@@ -42,6 +43,7 @@ def build_marts(spark: SparkSession, m: Models, root: str) -> dict[str, DataFram
     out: dict[str, DataFrame] = {}
     out["dim_customers"] = store_mart(spark, m.dim_customers, root, "dim_customers")
     out["dim_accounts"] = store_mart(spark, m.dim_accounts, root, "dim_accounts")
+    m.transactions_normalized = stored(m.transactions_normalized, "transactions_normalized")  # for the fact, the daily activity and the checks
     fact = transactions.fact_transactions(m.transactions_normalized, out["dim_accounts"])
     out["fact_transactions"] = store_mart(spark, fact, root, "fact_transactions")
     snap = balances.fact_account_daily_snapshot(m.account_daily_balances, out["dim_accounts"])

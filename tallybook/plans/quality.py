@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.config import ACCEPTED_VALUES, DIRECTIONS, FRESHNESS
+from tallybook.functions import rules
 from tallybook.functions.timezones import ntz_literal
 
 c = F.col
@@ -318,3 +319,24 @@ def ledger_rejection_reason(raw_ledger: DataFrame, accounts: DataFrame) -> DataF
     )
     joined = raw_ledger.join(known, raw_ledger["account_id"] == known["__known"], "left")
     return joined.select(*raw_ledger.columns, reason.alias("reason"))
+
+
+# The column that says when a feed's row was loaded or last changed.
+LOAD_TIMES = {"core_transactions": "ingested_at", "card_transactions": "ingested_at", "daily_account_balances": "snapshot_created_at"}
+
+
+def check_specifications(feeds: dict[str, DataFrame], ledger_normalized: DataFrame, card_normalized: DataFrame) -> DataFrame:
+    """Load times present, known codes mapped and merchant category codes kept as text: one row per check with rows checked and failures."""
+    def check(df, table, column, name, failed, among=None):
+        among = F.lit(True) if among is None else among
+        return df.agg(F.count_if(among).alias("rows_checked"), F.count_if(among & failed).alias("failures")).select(
+            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(name).alias("check_name"), "rows_checked", "failures")
+
+    out = [check(df, table, column, "load_time_present", F.col(column).isNull())
+           for table, df in feeds.items() for column in [LOAD_TIMES.get(table, "updated_at")]]
+    unmapped = F.coalesce(F.col("transaction_category"), F.lit(rules.UNMAPPED)) == rules.UNMAPPED
+    for table, df, codes in (("ledger_normalized", ledger_normalized, rules.LEDGER_CATEGORIES), ("card_normalized", card_normalized, rules.CARD_CATEGORIES)):
+        out.append(check(df, table, "transaction_category", "category_mapped", unmapped, F.coalesce(F.col("source_transaction_type").isin(*codes), F.lit(False))))
+    code = F.col("merchant_category_code")
+    out.append(check(feeds["card_transactions"], "card_transactions", "merchant_category_code", "text_code", ~code.rlike(r"\A[0-9]{4}\z"), code.isNotNull()))
+    return reduce(DataFrame.unionByName, out)

@@ -223,8 +223,8 @@ def redelivery_profile(name: str, raw: DataFrame, keys: list[str]) -> DataFrame:
     versions = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
     per_key = versions.groupBy(*keys).agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("versions"))
     return per_key.agg(
-        F.sum("rows").cast("bigint").alias("total_rows"),
-        F.sum("versions").cast("bigint").alias("distinct_rows"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("total_rows"),
+        F.coalesce(F.sum("versions"), F.lit(0)).cast("bigint").alias("distinct_rows"),
         F.count(F.lit(1)).alias("distinct_keys"),
         F.count_if(c("versions") >= 2).alias("restated_keys"),
     ).select(
@@ -348,32 +348,30 @@ def risk_flag_daily_counts(profile: DataFrame) -> DataFrame:
 def overlapping_risk_flags(current_flags: DataFrame) -> DataFrame:
     """Pairs of ACTIVE flags of one type on one customer whose periods share a day.
 
-    Flags are spread over the calendar months they span (open ends stop at the
-    group's latest start, past which no overlap can begin) and joined on
-    (customer, type, month); a pair is kept only in the month where its overlap
-    starts, so each pair appears once and only flags sharing a month are compared.
+    One flag of each pair starts within the other. So one side is spread over the
+    months it spans (open ends stop at the group's latest start, past which no
+    overlap can begin), the other is placed in its start month only, and each
+    pair is compared once.
     """
     act = current_flags.where(c("flag_status") == "ACTIVE").select(
         "risk_flag_id", "customer_id", "flag_type", "flag_start_date", "flag_end_date")
     last_start = act.groupBy("customer_id", "flag_type").agg(F.max("flag_start_date").alias("last_start"))
     stop = F.least(F.coalesce(c("flag_end_date"), c("last_start")), c("last_start"))
-    spread = (
+    first = (
         act.join(last_start, ["customer_id", "flag_type"])
         .where(c("flag_start_date") <= stop)
         .withColumn("month", F.explode(F.sequence(month(c("flag_start_date")), month(stop), F.expr("interval 1 month"))))
-        .drop("last_start")
+        .alias("a")
     )
-    a = spread.alias("a")
-    b = spread.alias("b")
-    ov_start = F.greatest(c("a.flag_start_date"), c("b.flag_start_date"))
-    ov_end = F.least(c("a.flag_end_date"), c("b.flag_end_date"))
+    later = act.withColumn("month", month(c("flag_start_date"))).alias("b")
+    starts_later = F.struct(c("a.flag_start_date"), c("a.risk_flag_id")) < F.struct(c("b.flag_start_date"), c("b.risk_flag_id"))
+    ends = F.least(c("a.flag_end_date"), c("b.flag_end_date"))
     return (
-        a.join(b, (c("a.customer_id") == c("b.customer_id")) & (c("a.flag_type") == c("b.flag_type"))
-               & (c("a.month") == c("b.month")) & (c("a.risk_flag_id") < c("b.risk_flag_id")))
-        .where((ov_end.isNull() | (ov_start <= ov_end)) & (month(ov_start) == c("a.month")))
+        first.join(later, (c("a.customer_id") == c("b.customer_id")) & (c("a.flag_type") == c("b.flag_type")) & (c("a.month") == c("b.month")) & starts_later)
+        .where(ends.isNull() | (c("b.flag_start_date") <= ends))
         .select(c("a.customer_id").alias("customer_id"), c("a.flag_type").alias("flag_type"),
-                c("a.risk_flag_id").alias("risk_flag_id_1"), c("b.risk_flag_id").alias("risk_flag_id_2"),
-                ov_start.alias("overlap_start"), ov_end.alias("overlap_end"))
+                F.least("a.risk_flag_id", "b.risk_flag_id").alias("risk_flag_id_1"), F.greatest("a.risk_flag_id", "b.risk_flag_id").alias("risk_flag_id_2"),
+                c("b.flag_start_date").alias("overlap_start"), ends.alias("overlap_end"))
     )
 
 
@@ -412,12 +410,12 @@ def product_mix_by_customer_type(dim_accounts: DataFrame, dim_customers: DataFra
     )
 
 
-def approx_distinct_cards_per_merchant(current_cards: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct cards per merchant by HyperLogLog++ (relative standard deviation ``rsd``)."""
+def approx_distinct_cards_per_merchant(current_cards: DataFrame) -> DataFrame:
+    """Distinct cards per merchant, counted exactly: a sketch can miss one card of a small merchant, a third of its count."""
     return (
         current_cards.where(c("merchant_name_clean").isNotNull())
         .groupBy("merchant_name_clean")
-        .agg(F.count(F.lit(1)).alias("txn_count"), F.approx_count_distinct("card_id_hash", rsd).cast("double").alias("distinct_cards"))
+        .agg(F.count(F.lit(1)).alias("txn_count"), F.count_distinct("card_id_hash").cast("double").alias("distinct_cards"))
     )
 
 

@@ -26,9 +26,6 @@ PROFILE_COLUMNS = [
     *RISK_MARKERS.values(), "has_any_active_risk_flag", "latest_risk_flag_updated_at",
 ]
 
-# Calendar days are the only thing a date spine holds; more than this many points to bad input.
-MAX_SPINE_DAYS = 200_000
-
 
 def snapshot_dates(snapshot: DataFrame) -> list[dt.date]:
     """Distinct snapshot dates (gaps not filled), gathered as a small sorted list.
@@ -36,10 +33,7 @@ def snapshot_dates(snapshot: DataFrame) -> list[dt.date]:
     The list is bounded by the number of calendar days covered, not by data volume;
     it is aggregated on the executors and only the distinct dates reach the driver.
     """
-    dates = sorted(r[0] for r in snapshot.select("snapshot_date").where(c("snapshot_date").isNotNull()).distinct().collect())
-    if len(dates) > MAX_SPINE_DAYS:
-        raise ValueError(f"{len(dates)} snapshot dates exceed the spine bound {MAX_SPINE_DAYS}")
-    return dates
+    return sorted(r[0] for r in snapshot.select("snapshot_date").where(c("snapshot_date").isNotNull()).distinct().collect())
 
 
 def flag_days(flags: DataFrame, dates: list[dt.date]) -> DataFrame:
@@ -66,21 +60,19 @@ def flag_days(flags: DataFrame, dates: list[dt.date]) -> DataFrame:
 def customer_risk_profile(dim_customers: DataFrame, snapshot: DataFrame, flags: DataFrame, dates: list[dt.date] | None = None) -> DataFrame:
     """Risk and care markers for every customer on every distinct snapshot date.
 
-    ``flags`` are the current flag events (one per flag id), cleaned. Customers are
-    spread over the dates with a narrow ``explode`` of the bounded date list, so no
-    cross product or single-partition step is planned. History uses today's
+    ``flags`` are the current flag events (one per flag id), cleaned. Customers meet
+    their marked dates in one row each, and are spread over the dates last, so the
+    product of customers and dates is never shuffled. History uses today's
     attributes: a flag cleared since reads false on all its past dates.
     """
     if dates is None:
         dates = snapshot_dates(snapshot)
-    spine_dates = F.array(*[F.lit(d) for d in dates]) if dates else F.array().cast("array<date>")
-    spine = dim_customers.select(
-        "customer_id", "customer_type", "customer_status", "privacy_opt_out", F.explode(spine_dates).alias("snapshot_date")
-    )
-    marks = flag_days(flags, dates)
+    spine = F.array(*[F.lit(d) for d in dates]) if dates else F.array().cast("array<date>")
     bools = [*RISK_MARKERS.values(), "has_any_active_risk_flag"]
-    return spine.join(marks, ["customer_id", "snapshot_date"], "left").select(
-        "customer_id", "snapshot_date", "customer_type", "customer_status", "privacy_opt_out",
-        *[F.coalesce(c(b), F.lit(False)).alias(b) for b in bools],
-        "latest_risk_flag_updated_at",
-    )
+    marks = flag_days(flags, dates).groupBy("customer_id").agg(F.map_from_entries(
+        F.collect_list(F.struct("snapshot_date", F.struct(*bools, "latest_risk_flag_updated_at")))).alias("marks"))
+    attributes = ["customer_id", "customer_type", "customer_status", "privacy_opt_out"]
+    rows = (dim_customers.select(*attributes).join(marks, "customer_id", "left").withColumn("snapshot_date", F.explode(spine))
+            .withColumn("mark", F.try_element_at("marks", "snapshot_date")))
+    return rows.select("customer_id", "snapshot_date", *attributes[1:], *[F.coalesce(c(f"mark.{b}"), F.lit(False)).alias(b) for b in bools],
+                       c("mark.latest_risk_flag_updated_at").alias("latest_risk_flag_updated_at"))

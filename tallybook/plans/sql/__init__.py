@@ -3,7 +3,7 @@
 Each model is one named common table expression in ``models.sql``; a query's
 statement is the chain of expressions it depends on followed by its own final
 select from ``<name>.sql``. The raw feeds are expected as tables or views under
-their feed names. The statements are used by the tests to check the Spark jobs
+their feed names, and so are models that have no expression here (``given``). The statements are used by the tests to check the Spark jobs
 on real feed files; the library never runs them.
 """
 
@@ -40,7 +40,7 @@ def _order(names: list[str]) -> list[str]:
     models, seen, out = _models(), set(), []
 
     def visit(n: str) -> None:
-        if n in seen:
+        if n in seen or n not in models:
             return
         seen.add(n)
         for d in models[n][0]:
@@ -52,17 +52,31 @@ def _order(names: list[str]) -> list[str]:
     return out
 
 
+def given(query: str) -> set[str]:
+    """Models that the statement of ``query`` expects as tables."""
+    models, needs, todo = _models(), set(), _needs(query)[0]
+    while todo:
+        n, *todo = todo
+        if n in models:
+            todo += models[n][0]
+        else:
+            needs.add(n)
+    return needs
+
+
+def _needs(query: str) -> tuple[list[str], str]:
+    """The models that a query's final select starts from, and that select."""
+    final = resources.files(__package__).joinpath(f"{query}.sql")
+    if not final.is_file():
+        return [query], f"SELECT * FROM {query}"
+    first, _, rest = final.read_text().partition("\n")
+    m = re.match(r"^-- needs: ([\w ,]*)$", first.strip())
+    return ([n.strip() for n in m.group(1).split(",") if n.strip()], rest) if m else ([], final.read_text())
+
+
 def statement(query: str) -> str:
     """Full DuckDB statement for ``query``: its model chain plus its final select."""
-    final = resources.files(__package__).joinpath(f"{query}.sql")
-    if final.is_file():
-        text = final.read_text()
-        first = text.splitlines()[0]
-        m = re.match(r"^-- needs: ([\w ,]*)$", first.strip())
-        needs = [n.strip() for n in m.group(1).split(",") if n.strip()] if m else []
-        select = "\n".join(text.splitlines()[1:] if m else text.splitlines())
-    else:
-        needs, select = [query], f"SELECT * FROM {query}"
+    needs, select = _needs(query)
     chain = _order(needs)
     if not chain:
         return select
@@ -75,9 +89,3 @@ def compose(needs: list[str], select: str) -> str:
     chain = _order(needs)
     ctes = ",\n".join(f"{n} AS (\n{_models()[n][1]}\n)" for n in chain)
     return f"WITH {ctes}\n{select}" if chain else select
-
-
-def available() -> list[str]:
-    names = set(_models())
-    names |= {p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql") and p.name != "models.sql"}
-    return sorted(names)

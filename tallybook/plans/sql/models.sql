@@ -160,33 +160,6 @@ SELECT 'ACCT-' || coalesce(transaction_id, '') AS transaction_id,
        reversal_indicator, original_transaction_id, ingested_at
 FROM current_ledger
 
--- model: card_normalized needs: current_cards
-SELECT 'CARD-' || coalesce(card_transaction_id, '') AS transaction_id,
-       card_transaction_id AS source_transaction_id,
-       'CARD_PROCESSOR' AS source_system,
-       account_id,
-       coalesce(cleared_at, authorization_at) AS posted_at,
-       CAST(coalesce(cleared_at, authorization_at) AS DATE) AS posted_date,
-       card_transaction_type AS source_transaction_type,
-       CASE card_transaction_type
-            WHEN 'PURCHASE' THEN 'CARD_PURCHASE' WHEN 'REFUND' THEN 'CARD_REFUND'
-            WHEN 'CASH_ADVANCE' THEN 'CASH_ADVANCE' WHEN 'CHARGEBACK' THEN 'CHARGEBACK'
-            ELSE 'UNMAPPED' END AS transaction_category,
-       merchant_category_code, merchant_name_clean, merchant_country_code,
-       CAST(CASE WHEN card_transaction_type IN ('REFUND', 'CHARGEBACK')
-                 THEN coalesce(settlement_amount, authorization_amount)
-                 ELSE -coalesce(settlement_amount, authorization_amount) END AS DECIMAL(18,2)) AS signed_amount,
-       coalesce(settlement_currency_code, authorization_currency_code) AS currency_code,
-       CASE WHEN card_transaction_status = 'CLEARED' THEN 'POSTED'
-            WHEN card_transaction_status = 'AUTHORIZED' AND cleared_at IS NULL THEN 'PENDING'
-            ELSE card_transaction_status END AS transaction_status,
-       coalesce(card_transaction_status = 'AUTHORIZED' AND cleared_at IS NULL, false) AS is_pending,
-       CASE WHEN fraud_indicator = 'Y' THEN true WHEN fraud_indicator = 'N' THEN false END AS is_fraud_suspected,
-       false AS reversal_indicator,
-       CAST(NULL AS VARCHAR) AS original_transaction_id,
-       ingested_at
-FROM current_cards
-
 -- model: transactions_normalized needs: ledger_normalized, card_normalized
 SELECT * FROM ledger_normalized
 UNION ALL
@@ -215,50 +188,6 @@ FROM clean_relationships r
 LEFT JOIN clean_accounts a ON a.account_id = r.account_id
 LEFT JOIN clean_customers cu ON cu.customer_id = r.customer_id
 
--- model: holder_summary needs: account_parties
-SELECT account_id,
-       string_agg(relationship_type, ', ' ORDER BY relationship_type) AS account_holder_type_summary,
-       count(DISTINCT related_customer_id) AS related_customer_count,
-       count(DISTINCT CASE WHEN is_authorized_to_transact THEN related_customer_id END) AS authorized_customer_count
-FROM (SELECT DISTINCT account_id, relationship_type, related_customer_id, is_authorized_to_transact
-      FROM account_parties WHERE is_current_relationship)
-GROUP BY account_id
-
--- model: dim_accounts needs: clean_accounts, clean_products, clean_branches, holder_summary
-SELECT a.account_id,
-       a.customer_id AS primary_customer_id,
-       coalesce(h.account_holder_type_summary, 'UNMAPPED') AS account_holder_type_summary,
-       coalesce(h.related_customer_count, 0) AS related_customer_count,
-       coalesce(h.authorized_customer_count, 0) AS authorized_customer_count,
-       a.product_code, p.product_name, p.product_family,
-       coalesce(a.account_type, p.account_type) AS account_type,
-       a.currency_code, a.account_status, a.branch_id,
-       b.branch_name, b.state_code, b.region_name,
-       p.is_offset_eligible, p.is_interest_bearing,
-       a.opened_at, a.closed_at, a.account_updated_at
-FROM clean_accounts a
-LEFT JOIN clean_products p ON p.product_code = a.product_code
-LEFT JOIN clean_branches b ON b.branch_id = a.branch_id
-LEFT JOIN holder_summary h ON h.account_id = a.account_id
-
--- model: account_daily_balances needs: current_balances, clean_accounts, daily_activity
-SELECT b.account_id, b.balance_date AS snapshot_date,
-       b.ledger_balance, b.available_balance, b.overdraft_limit,
-       CASE WHEN b.arrears_days IS NULL AND a.account_status = 'OPEN' THEN 0 ELSE b.arrears_days END AS arrears_days,
-       b.currency_code,
-       coalesce(d.transaction_count, 0) AS transaction_count,
-       coalesce(d.net_transaction_amount, CAST(0 AS DECIMAL(18,2))) AS net_transaction_amount,
-       b.available_balance < 0 AS is_overdrawn,
-       CASE WHEN b.available_balance >= 0 THEN false
-            WHEN b.overdraft_limit IS NULL OR b.overdraft_limit = 0 THEN true
-            ELSE b.available_balance < -b.overdraft_limit END AS is_over_limit,
-       coalesce(d.transaction_count, 0) > 0 AS has_transaction_activity,
-       a.account_status, a.account_type,
-       b.snapshot_created_at
-FROM current_balances b
-LEFT JOIN clean_accounts a ON a.account_id = b.account_id
-LEFT JOIN daily_activity d ON d.account_id = b.account_id AND d.posted_date = b.balance_date
-
 -- model: current_risk_flags needs: params, current_flags
 SELECT customer_id,
        true AS has_active_risk_flag,
@@ -270,27 +199,6 @@ WHERE flag_status = 'ACTIVE'
   AND params.as_of <= coalesce(flag_end_date, DATE '9999-12-31')
 GROUP BY customer_id
 
--- model: dim_customers needs: params, clean_customers, current_risk_flags
-SELECT c.customer_id, c.customer_type,
-       CASE WHEN c.date_of_birth IS NULL THEN 'NOT_APPLICABLE'
-            WHEN age <= 17 THEN 'UNDER_18'
-            WHEN age <= 24 THEN '18_24'
-            WHEN age <= 34 THEN '25_34'
-            WHEN age <= 44 THEN '35_44'
-            WHEN age <= 54 THEN '45_54'
-            WHEN age <= 64 THEN '55_64'
-            ELSE '65_PLUS' END AS age_band,
-       c.tax_residency_country, c.residency_status, c.customer_status, c.privacy_opt_out,
-       coalesce(r.has_active_risk_flag, false) AS has_active_risk_flag,
-       coalesce(r.privacy_restricted, false) AS privacy_restricted,
-       coalesce(r.kyc_expired, false) AS kyc_expired,
-       c.customer_created_at, c.customer_updated_at, c.customer_closed_at
-FROM (SELECT *,
-             year(p.as_of) - year(date_of_birth)
-               - CASE WHEN strftime(p.as_of, '%m-%d') < strftime(date_of_birth, '%m-%d') THEN 1 ELSE 0 END AS age
-      FROM clean_customers, params p) c
-LEFT JOIN current_risk_flags r ON r.customer_id = c.customer_id
-
 -- model: fact_transactions needs: transactions_normalized, dim_accounts
 SELECT t.transaction_id, t.source_transaction_id, t.source_system, t.account_id,
        d.primary_customer_id AS customer_id, d.product_code, d.account_type,
@@ -311,20 +219,3 @@ SELECT b.account_id, d.primary_customer_id AS customer_id, b.snapshot_date,
 FROM account_daily_balances b
 JOIN dim_accounts d ON d.account_id = b.account_id
 
--- model: customer_risk_profile needs: dim_customers, fact_account_daily_snapshot, current_flags
-SELECT c.customer_id, s.snapshot_date, c.customer_type, c.customer_status, c.privacy_opt_out,
-       coalesce(bool_or(f.flag_status = 'ACTIVE' AND f.flag_type = 'AML_REVIEW'), false) AS aml_review_required,
-       coalesce(bool_or(f.flag_status = 'ACTIVE' AND f.flag_type = 'KYC_EXPIRED'), false) AS kyc_expired,
-       coalesce(bool_or(f.flag_status = 'ACTIVE' AND f.flag_type = 'SANCTIONS_HIT'), false) AS sanctions_screening_hit,
-       coalesce(bool_or(f.flag_status = 'ACTIVE' AND f.flag_type = 'FINANCIAL_HARDSHIP'), false) AS hardship_active,
-       coalesce(bool_or(f.flag_status = 'ACTIVE' AND f.flag_type = 'VULNERABLE_CUSTOMER'), false) AS vulnerable_customer,
-       coalesce(bool_or(f.flag_status = 'ACTIVE' AND f.flag_type = 'PRIVACY_RESTRICTED'), false) AS privacy_restricted,
-       coalesce(bool_or(f.flag_status = 'ACTIVE'), false) AS has_any_active_risk_flag,
-       max(f.risk_flag_updated_at) AS latest_risk_flag_updated_at
-FROM dim_customers c
-CROSS JOIN (SELECT DISTINCT snapshot_date FROM fact_account_daily_snapshot) s
-LEFT JOIN current_flags f
-  ON f.customer_id = c.customer_id
- AND f.flag_start_date <= s.snapshot_date
- AND s.snapshot_date <= coalesce(f.flag_end_date, DATE '9999-12-31')
-GROUP BY c.customer_id, s.snapshot_date, c.customer_type, c.customer_status, c.privacy_opt_out

@@ -47,7 +47,7 @@ def read_feed(spark: SparkSession, name: str, location: str, fmt: str = "parquet
     """
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = (reader.option("header", "true").option("inferSchema", "false")
+        reader = (reader.option("header", "true").option("inferSchema", "false").option("multiLine", "true").option("escape", '"')
                   .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     elif fmt == "json":
         reader = reader.option("primitivesAsString", "true")
@@ -91,7 +91,8 @@ MICROS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def _csv_options(io):
-    return (io.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+    """Values may hold line breaks and quotes. Such files can't be split, so many files of bounded size are best."""
+    return (io.option("header", "true").option("multiLine", "true").option("escape", '"').option("maxRecordsPerFile", 1_000_000).option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false").option("nullValue", CSV_NULL))
 
 
@@ -107,7 +108,7 @@ def format_round_trip(spark: SparkSession, feeds: dict[str, DataFrame], root: st
         src = typed(df, name)
         for fmt in formats:
             path = os.path.join(root, fmt, name)
-            writer = src.write.mode("overwrite").format(fmt).option("timestampNTZFormat", MICROS_FORMAT)
+            writer = src.write.mode("overwrite").format(fmt).option("timestampNTZFormat", MICROS_FORMAT).option("ignoreNullFields", "false")
             (_csv_options(writer) if fmt == "csv" else writer).save(path)
             reader = spark.read.format(fmt)
             back = typed((_csv_options(reader) if fmt == "csv" else reader).load(path), name)

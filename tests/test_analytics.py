@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import datetime as dt
 import random
-import statistics
 from decimal import Decimal
 
 import pytest
@@ -84,32 +83,19 @@ def test_surrogate_keys(spark):
     assert all(a[k] != other[k] for k in a)
 
 
-def test_anomaly_scores_against_exact_robust_z(spark):
+def test_anomaly_scores_on_steady_short_and_foreign_histories(spark):
+    day = dt.date(2026, 4, 1)
+    rows = [(f"fee{i}", "steady", "AUD", -Decimal("5.00")) for i in range(9)] + [("off", "steady", "AUD", -Decimal("5.05")), ("huge", "steady", "AUD", -Decimal("5000.00"))]
+    rows += [(f"yen{i}", "steady", "JPY", -Decimal("5000.00")) for i in range(3)]
     rng = random.Random(3)
-    rows = []
-    for acct in ("A1", "A2", "A3"):
-        n = {"A1": 30, "A2": 8, "A3": 3}[acct]
-        for i in range(n):
-            amt = Decimal(f"{rng.uniform(10, 90):.2f}") if i else Decimal("5000.00")
-            rows.append((f"{acct}-{i}", acct, dt.date(2026, 4, 1), "WITHDRAWAL", -amt, "POSTED", False))
-    schema = "transaction_id string, account_id string, posted_date date, transaction_category string, signed_amount decimal(18,2), transaction_status string, is_pending boolean"
-    got = {r.transaction_id: r for r in transaction_anomaly_scores(spark.createDataFrame(rows, schema)).collect()}
-    for acct in ("A1", "A2", "A3"):
-        sizes = [float(-r[4]) for r in rows if r[1] == acct]
-
-        def lower_median(v):
-            s = sorted(v)
-            return s[(len(s) - 1) // 2]
-        med = lower_median(sizes)
-        mad = lower_median([abs(x - med) for x in sizes])
-        for r in (r for r in rows if r[1] == acct):
-            g = got[r[0]]
-            if len(sizes) < 5:
-                assert g.anomaly_score is None and not g.is_anomalous
-            else:
-                assert g.anomaly_score == pytest.approx((float(-r[4]) - med) / max(mad * 1.4826, 0.01), rel=1e-9)
-    assert got["A1-0"].is_anomalous and got["A2-0"].is_anomalous
-    assert statistics.mean(1 if g.is_anomalous else 0 for g in got.values()) < 0.5
+    rows += [(f"w{a}-{i}", f"A{a}", "AUD", -Decimal(f"{rng.uniform(50, 150):.2f}")) for a in range(8) for i in range(20)]
+    rows += [("short1", "new", "AUD", -Decimal("100.00")), ("short2", "new", "AUD", -Decimal("110.00")), ("null", None, None, None)]
+    schema = ("transaction_id string, account_id string, currency_code string, signed_amount decimal(18,2), posted_date date, "
+              "transaction_category string, transaction_status string, is_pending boolean")
+    df = spark.createDataFrame([(*r, day, "FEE", "POSTED", False) for r in rows], schema)
+    got = {r.transaction_id: r for r in transaction_anomaly_scores(df).collect()}
+    assert len(got) == len(rows) and all(r.anomaly_score is not None for r in got.values())
+    assert [k for k, r in got.items() if r.is_anomalous] == ["huge"]
 
 
 def test_household_groups_on_feeds(spark, feeds_dirs):

@@ -31,10 +31,10 @@ def _batches(spark):
 
 def test_one_by_one_equals_all_at_once_and_replay_is_harmless(spark):
     root = tempfile.mkdtemp(prefix="upsert-")
-    one = KeyedStore(spark, os.path.join(root, "one"), ["k"], "v", buckets=4)
+    one = KeyedStore(spark, os.path.join(root, "one"), ["k"], "v")
     for bid, df in _batches(spark):
         one.apply(df, bid)
-    allin = KeyedStore(spark, os.path.join(root, "all"), ["k"], "v", buckets=4)
+    allin = KeyedStore(spark, os.path.join(root, "all"), ["k"], "v")
     from functools import reduce
     allin.apply(reduce(lambda a, b: a.unionByName(b), [df for _, df in _batches(spark)]), "all")
     expected = [("A", T + dt.timedelta(hours=1), "cleared"), ("B", T + dt.timedelta(hours=2), "posted"),
@@ -48,7 +48,7 @@ def test_one_by_one_equals_all_at_once_and_replay_is_harmless(spark):
 
 def test_resume_skips_committed_batches(spark):
     root = tempfile.mkdtemp(prefix="upsert-")
-    store = KeyedStore(spark, os.path.join(root, "s"), ["k"], "v", buckets=4)
+    store = KeyedStore(spark, os.path.join(root, "s"), ["k"], "v")
     batches = _batches(spark)
     store.apply_all(batches[:1])
     assert store.applied() == {"b1"}
@@ -59,7 +59,7 @@ def test_resume_skips_committed_batches(spark):
 
 def test_earliest_keeps_first_seen(spark):
     root = tempfile.mkdtemp(prefix="upsert-")
-    store = KeyedStore(spark, os.path.join(root, "s"), ["k"], "v", buckets=4, keep="earliest")
+    store = KeyedStore(spark, os.path.join(root, "s"), ["k"], "v", keep="earliest")
     for bid, df in reversed(_batches(spark)):
         store.apply(df, bid)
     got = dict((r[0], r[2]) for r in _state(store))

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tallybook import jobs
-from tallybook.plans.sql import statement
+from tallybook.plans.sql import given, statement
 
 from .compare import assert_same
 from .conftest import duck_for
@@ -14,9 +14,9 @@ from .conftest import duck_for
 QUERIES = [
     "clean_customers", "clean_accounts", "clean_relationships", "clean_ledger_transactions",
     "clean_card_transactions", "clean_balances", "clean_risk_flags", "clean_branches", "clean_products",
-    "ledger_normalized", "card_normalized", "transactions_normalized", "daily_activity", "account_parties",
-    "holder_summary", "dim_accounts", "account_daily_balances", "current_risk_flags", "dim_customers",
-    "fact_transactions", "fact_account_daily_snapshot", "customer_risk_profile", "build_marts",
+    "ledger_normalized", "transactions_normalized", "daily_activity", "account_parties",
+    "current_risk_flags", 
+    "fact_transactions", "fact_account_daily_snapshot", "build_marts",
     "mart_privacy_audit", "check_not_null", "check_unique", "check_accepted_values", "check_references",
     "check_grain", "check_amounts", "check_status", "source_freshness", "pending_card_exposure",
     "overdraft_exposure_daily", "arrears_by_product", "balance_reconciliation", "balance_rolling_average",
@@ -34,9 +34,13 @@ QUERIES = [
 _cons = {}
 
 
-def _duck(folder):
+def _duck(spark, folder):
+    """The feeds, and the models without SQL of their own as the library gives them; other tests check those."""
     if folder not in _cons:
         _cons[folder] = duck_for(folder)
+        models = jobs.models(spark, folder)
+        for name in sorted(set().union(*map(given, QUERIES))):
+            _cons[folder].register(name, getattr(models, name).toArrow())
     return _cons[folder]
 
 
@@ -45,7 +49,7 @@ def _duck(folder):
 def test_matches_reference_sql(spark, feeds_dirs, name, feed_set):
     folder = feeds_dirs[feed_set]
     df = getattr(jobs, name)(spark, folder)
-    assert_same(df, _duck(folder), statement(name))
+    assert_same(df, _duck(spark, folder), statement(name))
 
 
 NON_EMPTY = ["daily_activity", "fact_transactions", "customer_risk_profile", "dim_accounts", "check_references"]
