@@ -9,6 +9,7 @@ a whole text are scored, and the highest logit decides.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -86,14 +87,12 @@ def windows(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def train(sample: pa.Table) -> ToxicityModel:
     """Fit on (text, label) rows. Without both labels every text scores the share of toxic labels, or 0 without any."""
-    column, labels = sample.column("text").combine_chunks(), sample.column("label").to_numpy()
-    if isinstance(column, pa.ChunkedArray):
-        column = pa.concat_arrays(column.chunks) if column.num_chunks else pa.array([], pa.string())
+    column, labels = sample.column("text"), sample.column("label").to_numpy()
     if len(set(labels.tolist())) < 2:
         share = float(labels.mean()) if len(labels) else 0.0
         return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), None, (0.0, share))
     seen, counts = np.zeros(1 << BUCKET_BITS, np.int64), np.zeros((2, 1 << BUCKET_BITS))
-    for texts in chunks(column):
+    for texts in _training_chunks(column):
         starts, words, grams, first = _buckets(texts)
         bounds = np.searchsorted(starts, texts.bounds)
         letters = np.append(first, len(grams[0]))[bounds]
@@ -112,7 +111,7 @@ def train(sample: pa.Table) -> ToxicityModel:
     evidence = weights(counts[1], counts[0])
     without_own = weights(counts[1], counts[0] - 1), weights(counts[1] - 1, counts[0])  # a document is no evidence about itself
     kept, targets, owners = [], [], []
-    for texts in chunks(column):
+    for texts in _training_chunks(column):
         for i in range(len(texts)):
             one = Texts(0, texts.data[texts.bounds[i]:texts.bounds[i + 1]], texts.bounds[i:i + 2] - texts.bounds[i])
             label = labels[texts.first + i]
@@ -126,10 +125,24 @@ def train(sample: pa.Table) -> ToxicityModel:
     x, y, owners = np.concatenate(kept, axis=1), np.array(targets, np.float32), np.array(owners)
     network = recurrent.fit(x, y, np.ones(len(y), np.float32), HIDDEN)
     highest = np.full(len(labels), -np.inf)
-    np.maximum.at(highest, owners, recurrent.logits(x, network))
+    np.maximum.at(highest, owners, _logits(x.shape[1], lambda some: x[:, some], network))
     return ToxicityModel(evidence, network, _calibrated(highest, labels))
 
 
+def _training_chunks(column: pa.ChunkedArray) -> Iterator[Texts]:
+    """The texts in small chunks, to spare the memory of the Spark driver; ``first`` counts over the whole column."""
+    row = 0
+    for part in column.chunks:
+        for texts in chunks(part, 1 << 18):
+            yield Texts(row + texts.first, texts.data, texts.bounds)
+        row += len(part)
+
+
+def _logits(count: int, inputs: Callable[[slice], np.ndarray], network: dict[str, np.ndarray]) -> np.ndarray:
+    """Logits of ``count`` windows, some thousands at a time."""
+    return np.concatenate([recurrent.logits(inputs(slice(k, k + 4096)), network) for k in range(0, count, 4096)])
+
+
 def _calibrated(logit: np.ndarray, label: np.ndarray) -> tuple[float, float]:
     """Slope and offset of a one-input logistic regression, by damped Newton steps."""
     x = np.stack((np.clip(logit, -20, 20), np.ones(len(logit))))
@@ -150,7 +163,7 @@ def scores(column: pa.Array, model: ToxicityModel) -> np.ndarray:
     for texts in chunks(column):
         inputs, bounds = word_inputs(texts, model.evidence)
         at, first = windows(bounds)
-        found = np.concatenate([recurrent.logits(inputs[at[:, k:k + 4096]], model.network) for k in range(0, at.shape[1], 4096)])
+        found = _logits(at.shape[1], lambda some, inputs=inputs, at=at: inputs[at[:, some]], model.network)
         out.append(np.maximum.reduceat(found, first))
     return 1 / (1 + np.exp(-np.clip(slope * np.concatenate(out) + offset, -30, 30)))
 
