@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallybook import storage
 from tallybook.functions.timezones import to_local
 from tallybook.operators.latest import latest_per_key
-from tallybook.plans import anomaly, balances, cleaning, fraud, history, households, incremental, marts, quality, reports, views
+from tallybook.plans import anomaly, balances, cleaning, compromise, fraud, history, households, incremental, marts, quality, reports, revisions, risk, views
 from tallybook.plans import customers as customer_plans
 from tallybook.plans.models import Models, default_now
 from tallybook.sources import feeds, sinks
@@ -549,3 +549,20 @@ def check_specifications(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Twelve checks of load times, category mapping and merchant category codes, each with its rows checked and failures."""
     m = models(spark, feeds_dir)
     return quality.check_specifications(m.raw, m.ledger_normalized, m.card_normalized)
+
+
+def account_risk_profile(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each account's risk and care markers per snapshot date, through every connected customer, with counts of those customers."""
+    m = models(spark, feeds_dir)
+    return risk.account_risk_profile(m.fact_account_daily_snapshot, m.clean_relationships, m.clean_customers, m.current_flags, m.snapshot_dates)
+
+
+def common_purchase_points(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per merchant, the cards used there and how many were marked suspicious elsewhere within 14 days after."""
+    return compromise.common_purchase_points(models(spark, feeds_dir).current_cards)
+
+
+def activity_revisions(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """How each load changed the settled activity already reported per posting date and currency."""
+    m = models(spark, feeds_dir)
+    return revisions.activity_revisions(m.clean_ledger_transactions, m.clean_card_transactions)

@@ -76,3 +76,24 @@ def customer_risk_profile(dim_customers: DataFrame, snapshot: DataFrame, flags:
             .withColumn("mark", F.try_element_at("marks", "snapshot_date")))
     return rows.select("customer_id", "snapshot_date", *attributes[1:], *[F.coalesce(c(f"mark.{b}"), F.lit(False)).alias(b) for b in bools],
                        c("mark.latest_risk_flag_updated_at").alias("latest_risk_flag_updated_at"))
+
+
+def account_risk_profile(snapshot: DataFrame, relationships: DataFrame, customers: DataFrame, flags: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """Risk and care markers of every account on every snapshot date, through its owner and all related customers.
+
+    A relationship connects its customer up to its end date, whatever its role or
+    start. Only flagged customers have rows to join on the date; flags of unknown
+    customers don't count, though such customers do.
+    """
+    always = F.lit(dt.date(9999, 12, 31))
+    owners = snapshot.select("account_id", "customer_id").distinct().withColumn("until", always)
+    related = relationships.select("account_id", "customer_id", F.coalesce("relationship_end_date", always).alias("until"))
+    connected = owners.unionByName(related).where("customer_id IS NOT NULL").groupBy("account_id", "customer_id").agg(F.max("until").alias("until")).alias("k")
+    marks = flag_days(flags, dates).join(customers.select("customer_id"), "customer_id", "left_semi").alias("f")
+    s = snapshot.select("account_id", "snapshot_date").alias("s")
+    rows = (s.join(connected, (c("s.account_id") == c("k.account_id")) & (c("s.snapshot_date") <= c("k.until")), "left")
+            .join(marks, (c("k.customer_id") == c("f.customer_id")) & (c("s.snapshot_date") == c("f.snapshot_date")), "left"))
+    bools = [*RISK_MARKERS.values(), "has_any_active_risk_flag"]
+    return rows.groupBy("s.account_id", "s.snapshot_date").agg(
+        *[F.coalesce(F.bool_or(b), F.lit(False)).alias(b) for b in bools],
+        F.count("k.customer_id").alias("connected_customer_count"), F.count_if("has_any_active_risk_flag").alias("flagged_customer_count"))

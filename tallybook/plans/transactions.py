@@ -46,9 +46,13 @@ def current_cards(clean_cards: DataFrame) -> DataFrame:
 
 def ledger_normalized(clean_ledger: DataFrame) -> DataFrame:
     """Current ledger transactions in the shared signed shape."""
-    cur = current_ledger(clean_ledger.drop("transaction_description", "effective_date"))
+    return ledger_shape(current_ledger(clean_ledger.drop("transaction_description", "effective_date")))
+
+
+def ledger_shape(rows: DataFrame) -> DataFrame:
+    """Cleaned ledger rows, one for one, in the shared signed shape."""
     t = c("transaction_type")
-    return cur.select(
+    return rows.select(
         rules.prefixed_id("ACCT-", c("transaction_id")).alias("transaction_id"),
         c("transaction_id").alias("source_transaction_id"),
         F.lit(LEDGER_SYSTEM).alias("source_system"),
@@ -73,10 +77,14 @@ def ledger_normalized(clean_ledger: DataFrame) -> DataFrame:
 
 def card_normalized(clean_cards: DataFrame) -> DataFrame:
     """Current card records in the shared signed shape."""
-    cur = current_cards(clean_cards.drop("card_id_hash", "decline_reason_code"))
+    return card_shape(current_cards(clean_cards.drop("card_id_hash", "decline_reason_code")))
+
+
+def card_shape(rows: DataFrame) -> DataFrame:
+    """Cleaned card records, one for one, in the shared signed shape."""
     t = c("card_transaction_type")
     posted_at = rules.card_posted_at(c("cleared_at"), c("authorization_at"))
-    return cur.select(
+    return rows.select(
         rules.prefixed_id("CARD-", c("card_transaction_id")).alias("transaction_id"),
         c("card_transaction_id").alias("source_transaction_id"),
         F.lit(CARD_SYSTEM).alias("source_system"),
