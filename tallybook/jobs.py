@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallybook import storage
 from tallybook.functions.timezones import to_local
 from tallybook.operators.latest import latest_per_key
-from tallybook.plans import anomaly, balances, cleaning, compromise, fraud, history, households, incremental, marts, quality, reports, revisions, risk, views
+from tallybook.plans import anomaly, balances, cleaning, compromise, fraud, history, households, incremental, marts, quality, refresh, reports, revisions, risk, views
 from tallybook.plans import customers as customer_plans
 from tallybook.plans.models import Models, default_now
 from tallybook.sources import feeds, sinks
@@ -566,3 +566,10 @@ def activity_revisions(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """How each load changed the settled activity already reported per posting date and currency."""
     m = models(spark, feeds_dir)
     return revisions.activity_revisions(m.clean_ledger_transactions, m.clean_card_transactions)
+
+
+def refresh_marts(spark: SparkSession, feeds_dir: str, cutoff: dt.datetime = dt.datetime(2026, 4, 10), root: str | None = None) -> DataFrame:
+    """Store the dated marts as of ``cutoff`` (UTC), apply all later loads to them, and list the business dates that changed."""
+    raw, root = read_feeds(spark, feeds_dir), _place(spark, root, "refreshed_marts")
+    refresh.store_as_of(spark, raw, cutoff, root)
+    return refresh.refresh_marts(spark, raw, cutoff, root)

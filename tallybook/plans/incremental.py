@@ -121,12 +121,12 @@ def incremental_daily_activity(spark: SparkSession, raw_ledger: DataFrame, raw_c
     emptied_days = [r[0] for r in emptied.collect()]
     (replacement.hint("rebalance", "posted_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("posted_date").parquet(path))
-    _drop_partitions(spark, path, "posted_date", emptied_days)
+    drop_partitions(spark, path, "posted_date", emptied_days)
     remove_own_folder(spark, staging)
     return spark.read.parquet(path).select("account_id", "posted_date", "transaction_count", "net_transaction_amount")
 
 
-def _drop_partitions(spark: SparkSession, path: str, column: str, values: list) -> None:
+def drop_partitions(spark: SparkSession, path: str, column: str, values: list) -> None:
     """Delete the partition folders of ``values`` from a table written earlier in the same call."""
     if not values:
         return

@@ -1,4 +1,4 @@
-"""Revisions of reported activity, likely points of card compromise and account risk, each against a plain rebuild in Python."""
+"""Revised activity, refreshed marts, likely points of card compromise and account risk, against full rebuilds and hand-worked rows."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from tallybook import jobs
-from tallybook.plans import compromise, revisions, risk, transactions
+from tallybook.plans import compromise, refresh, revisions, risk, transactions
+from tallybook.plans.marts import MART_LAYOUT
 from tallybook.plans.models import Models
 from tallybook.sources.feeds import read_feeds
 
@@ -63,6 +64,24 @@ def test_account_risk_profile(spark):
                      **{("A2", d): (False, False, False, 0, 0) for d in (7, 8, 9)}, **{("A3", d): (False, False, False, 2, 0) for d in (7, 8, 9)}}
 
 
+def test_refreshed_marts_equal_a_full_build(spark, feeds_dirs, tmp_path):
+    root, raw = str(tmp_path), read_feeds(spark, feeds_dirs["sf0.001"])
+    cutoff = dt.datetime(2026, 4, 10)
+    refresh.store_as_of(spark, raw, cutoff, root)
+    names = {"fact_transactions": "posted_date", "fact_account_daily_snapshot": "snapshot_date", "customer_risk_profile": "snapshot_date"}
+    rows = lambda name: Counter(tuple(r) for r in refresh.dated_mart(spark, root, name).collect())
+    before = {name: rows(name) for name in names}
+    got = {(r.mart_name, r.business_date): tuple(r)[2:] for r in refresh.refresh_marts(spark, raw, cutoff, root).collect()}
+    full, want = Models(raw), {}
+    for name, date in names.items():
+        columns = MART_LAYOUT[name][1]
+        after, at = Counter(tuple(r) for r in getattr(full, name).select(*columns).collect()), columns.index(date)
+        assert rows(name) == after
+        per_day = [Counter(r[at] for r in side.elements()) for side in (before[name], after, after - before[name], before[name] - after)]
+        want |= {(name, d): tuple(n[d] for n in per_day) for d in per_day[2] | per_day[3]}
+    assert got == want and {name for name, _ in got} == set(names)
+
+
 def test_jobs_run_on_odd_feeds(spark, feeds_dirs):
-    for job in (jobs.account_risk_profile, jobs.common_purchase_points, jobs.activity_revisions):
+    for job in (jobs.account_risk_profile, jobs.common_purchase_points, jobs.activity_revisions, jobs.refresh_marts):
         assert job(spark, feeds_dirs["odd"]).count() > 0
