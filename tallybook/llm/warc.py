@@ -56,6 +56,7 @@ def write_archives(pages: DataFrame, path: str, crawled_at: str = "2024-01-01T00
     Of equal payloads of at least ``least_bytes`` bytes the one with the smallest
     id is a response record. The others are revisit records that refer to it and
     hold no payload. A null html is an empty payload, a null url an empty one.
+    Rows that repeat an id are judged by their own payloads.
     ``captured_at`` names a column of UTC times as text; without it all rows
     have the time ``crawled_at``.
     """
@@ -65,11 +66,12 @@ def write_archives(pages: DataFrame, path: str, crawled_at: str = "2024-01-01T00
                         F.octet_length(body).cast("long").alias("bytes"), base32_sha1(body).alias("digest"))
     marks = stored(rows.select("page_id", "digest", "bytes"), "payloads")
     firsts = marks.where(c("bytes") >= least_bytes).groupBy("digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    repeats = marks.join(firsts, "digest").where("page_id > first").select("page_id", "first").distinct()
+    repeats = marks.join(firsts, "digest").where("page_id > first").select("page_id", "digest", "first").distinct()
     total = marks.agg(F.sum("bytes") + 1024 * F.count(F.lit(1))).first()[0] or 0
     archives = max(1, math.ceil(total / ARCHIVE_BYTES))
     # Both sides are dealt alike, so the join needs no other shuffle of the payloads.
-    records = rows.repartition(archives, "page_id").join(repeats.repartition(archives, "page_id"), "page_id", "left")
+    same = ["page_id", "digest"]
+    records = rows.repartition(archives, *same).join(repeats.repartition(archives, *same), same, "left")
 
     again = c("first").isNotNull()
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{LINE}Content-Type: text/html; charset=utf-8{LINE}Content-Length: "), c("bytes"), F.lit(LINE + LINE))

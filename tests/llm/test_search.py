@@ -30,6 +30,13 @@ def test_archives_read_back(spark):
     assert archived(table.limit(0)).count() == 0
 
 
+def test_archives_judge_repeated_ids_by_payload(spark):
+    pages = spark.createDataFrame([(1, "u", "a"), (2, "u", "a"), (2, "u", "b"), (None, "u", "a")], "page_id long, url string, html string")
+    got = sorted(((r.page_id or 0), r.payload_digest, r.record_type, r.refers_to) for r in archived(pages).collect())
+    a, b = (base64.b32encode(hashlib.sha1(x).digest()).decode() for x in (b"a", b"b"))
+    assert got == sorted([(0, a, "response", None), (1, a, "response", None), (2, a, "revisit", 1), (2, b, "response", None)])
+
+
 def test_runs_merge_in_order():
     rng = np.random.default_rng(2)
     for count in (0, 1, 2, 3, 7, 8):
