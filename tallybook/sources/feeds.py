@@ -96,12 +96,23 @@ def _csv_options(io):
             .option("ignoreTrailingWhiteSpace", "false").option("nullValue", CSV_NULL))
 
 
+def rows_compared(written: DataFrame, read: DataFrame) -> DataFrame:
+    """One row (rows_written, rows_read, rows_differing) for two tables with the same columns, repeats counted.
+
+    Rows are matched on a 128-bit digest, so only digests are shuffled. Hashes skip
+    nulls, so the digest also covers which values are null.
+    """
+    cells = [x for name in written.columns for x in (F.col(name), F.col(name).isNull())]
+    digest = [F.xxhash64(F.lit(seed), *cells).alias(f"digest_{seed}") for seed in (0, 1)]
+    sides = written.select(*digest, F.lit(1).alias("side")).unionByName(read.select(*digest, F.lit(-1).alias("side")))
+    per_row = sides.groupBy("digest_0", "digest_1").agg(F.count_if(F.col("side") == 1).alias("w"), F.count_if(F.col("side") == -1).alias("r"))
+    total = lambda x, name: F.coalesce(F.sum(x), F.lit(0)).cast("bigint").alias(name)
+    return per_row.agg(total(F.col("w"), "rows_written"), total(F.col("r"), "rows_read"), total(F.abs(F.col("w") - F.col("r")), "rows_differing"))
+
+
 def format_round_trip(spark: SparkSession, feeds: dict[str, DataFrame], root: str, formats=("csv", "json", "orc")) -> DataFrame:
     """Write every typed feed in each format, read it back with the declared schema, and report
     per (feed, format) the rows written, the rows read back and the rows that differ.
-
-    The comparison is one aggregation over the tagged union of both sides grouped by
-    whole row, so it needs no join and combines repeated rows map-side.
     """
     parts = []
     for name, df in sorted(feeds.items()):
@@ -112,12 +123,5 @@ def format_round_trip(spark: SparkSession, feeds: dict[str, DataFrame], root: st
             (_csv_options(writer) if fmt == "csv" else writer).save(path)
             reader = spark.read.format(fmt)
             back = typed((_csv_options(reader) if fmt == "csv" else reader).load(path), name)
-            tagged = src.withColumn("__side", F.lit(1)).unionByName(back.withColumn("__side", F.lit(-1)))
-            per_row = tagged.groupBy(*src.columns).agg(
-                F.count_if(F.col("__side") == 1).alias("w"), F.count_if(F.col("__side") == -1).alias("r"))
-            parts.append(per_row.agg(
-                F.coalesce(F.sum("w"), F.lit(0)).cast("bigint").alias("rows_written"),
-                F.coalesce(F.sum("r"), F.lit(0)).cast("bigint").alias("rows_read"),
-                F.coalesce(F.sum(F.abs(F.col("w") - F.col("r"))), F.lit(0)).cast("bigint").alias("rows_differing"),
-            ).select(F.lit(name).alias("table_name"), F.lit(fmt).alias("format"), "rows_written", "rows_read", "rows_differing"))
+            parts.append(rows_compared(src, back).select(F.lit(name).alias("table_name"), F.lit(fmt).alias("format"), "*"))
     return reduce(DataFrame.unionByName, parts)

@@ -8,7 +8,7 @@ import tempfile
 
 import pytest
 
-from tallybook.sources.feeds import FeedSchemaError, feed_row_counts, land_raw_zone, read_feed, read_feeds, read_raw_zone, typed
+from tallybook.sources.feeds import FeedSchemaError, feed_row_counts, land_raw_zone, read_feed, read_feeds, read_raw_zone, rows_compared, typed
 
 
 def _branches(spark):
@@ -65,3 +65,13 @@ def test_landing_twice_gives_same_zone(spark, feeds_dirs):
     land_raw_zone(read_feeds(spark, feeds_dirs["sf0.001"]), root)
     second = {r.table_name: r.row_count for r in feed_row_counts(read_raw_zone(spark, root)).collect()}
     assert first == second == {n: df.count() for n, df in feeds.items()}
+
+
+def test_compared_rows_count_repeats_and_null_places(spark):
+    table = lambda rows: spark.createDataFrame(rows, "a string, b string, n int")
+    left = table([("x", None, 1), ("x", None, 1), ("", None, 2), ("same", "same", 3)])
+    right = table([(None, "x", 1), ("x", None, 1), (None, "", 2), ("same", "same", 3)])
+    # One of two equal rows is missing, and two rows have their null in another column.
+    assert tuple(rows_compared(left, right).first()) == (4, 4, 4)
+    assert tuple(rows_compared(left, left).first()) == (4, 4, 0)
+    assert tuple(rows_compared(left.limit(0), left.limit(0)).first()) == (0, 0, 0)
