@@ -4,8 +4,9 @@ URLs that rules accept or reject train two variable-order Markov models over
 bytes. Each byte's probability mixes contexts of rising length, from none to
 ``ORDER`` bytes. A URL's score is the difference of its log-likelihoods under
 the two models per byte. The threshold is where held-out ruled URLs are told
-apart best. Counts cover every ruled URL and are summed by Spark in a table
-of 2**BUCKET_BITS hashed contexts, so the models' size is bounded.
+apart best. Counts are kept in a Spark table by the 64-bit hash of each context,
+which grows with the input. URLs are scored in blocks, and each block joins only
+the hashes that occur in it.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tallybook.llm.textbytes import INVERSE, Texts, chunks, mix64, powers
 
 ORDER = 5
-BUCKET_BITS = 20
+BLOCK_URLS = 1000
 STRENGTH = 2.0
 HELD_OUT = 5
 STEPS = 100
@@ -45,63 +46,73 @@ def rule_for(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def _contexts(texts: Texts):
-    """For each order: positions with that much text before them, and buckets of their context and of the context with its next byte."""
+    """For each order: positions with that much text before them, and hashes of their context and of the context with its next byte."""
     prefix = texts.prefix()
     inverse = powers(INVERSE, len(prefix))
     position = np.arange(len(texts.data))
     into = position - np.repeat(texts.bounds[:-1], np.diff(texts.bounds))
-    shift = np.uint64(64 - BUCKET_BITS)
     for order in range(ORDER + 1):
         at = np.flatnonzero(into >= order)
         start = at - order
-        bucket = lambda end, salt: (mix64((prefix[end] - prefix[start]) * inverse[start] + np.uint64(salt)) >> shift).astype(np.int64)
-        yield at, bucket(at, 1000 + order), bucket(at + 1, order)
+        hashed = lambda end, salt: mix64((prefix[end] - prefix[start]) * inverse[start] + np.uint64(salt)).view(np.int64)
+        yield at, hashed(at, 1000 + order), hashed(at + 1, order)
 
 
-def counts(urls: DataFrame) -> np.ndarray:
-    """(2, buckets) occurrences in rejected and accepted URLs, from (url, accepted)."""
+def counts(urls: DataFrame) -> DataFrame:
+    """(gram, rejected, accepted): how often each hash occurs in rejected and in accepted URLs, from (url, accepted)."""
     def count(batches):
-        found = np.zeros((2, 1 << BUCKET_BITS), np.int64)
         for batch in batches:
             accepted = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
-            for texts in chunks(batch.column(0)):
+            for texts in chunks(batch.column(0), 1 << 18):
                 of_byte = np.repeat(accepted[texts.first:texts.first + len(texts)], np.diff(texts.bounds))
-                for at, context, gram in _contexts(texts):
-                    for k in (0, 1):
-                        own = of_byte[at] == k
-                        found[k] += np.bincount(np.concatenate((context[own], gram[own])), minlength=found.shape[1])
-        used = np.flatnonzero(found.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(found[0, used]), pa.array(found[1, used])], ["bucket", "rejected", "accepted"])
-
-    table = (urls.mapInArrow(count, "bucket long, rejected long, accepted long").groupBy("bucket")
-             .agg(F.sum("rejected").alias("rejected"), F.sum("accepted").alias("accepted")).toArrow())
-    out = np.zeros((2, 1 << BUCKET_BITS), np.float32)
-    out[:, table.column("bucket").to_numpy()] = table.column("rejected").to_numpy(), table.column("accepted").to_numpy()
-    return out
-
-
-def log_ratios(column: pa.Array, seen: np.ndarray) -> np.ndarray:
-    """Per URL the log-likelihood under the accepted model less that under the rejected one, per byte; 0 for empty and null."""
-    out = []
+                for at, *hashes in _contexts(texts):
+                    for found in hashes:
+                        grams, place = np.unique(found, return_inverse=True)
+                        both = [np.bincount(place[of_byte[at] == k], minlength=len(grams)) for k in (False, True)]
+                        yield pa.RecordBatch.from_arrays([pa.array(grams), *map(pa.array, both)], ["gram", "rejected", "accepted"])
+
+    return (urls.mapInArrow(count, "gram long, rejected long, accepted long").groupBy("gram")
+            .agg(F.sum("rejected").alias("rejected"), F.sum("accepted").alias("accepted")))
+
+
+def log_ratios(column: pa.Array, grams: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """Per URL the log-likelihood under the accepted model less that under the rejected one, per byte; 0 for empty and null.
+
+    ``grams`` are sorted hashes and ``seen`` (2, hashes) their counts. The last hash has none and stands for all that are missing.
+    """
+    def count(hashes: np.ndarray) -> np.ndarray:
+        place = np.searchsorted(grams, hashes)
+        return seen[:, np.where(grams[place] == hashes, place, -1)]
+
+    out = [np.zeros(0)]
     for texts in chunks(column):
         chance = np.full((2, len(texts.data)), 1 / 256)
         for at, context, gram in _contexts(texts):
-            for k in (0, 1):
-                chance[k, at] = (seen[k, gram] + STRENGTH * chance[k, at]) / (np.maximum(seen[k, context], seen[k, gram]) + STRENGTH)
+            chance[:, at] = (count(gram) + STRENGTH * chance[:, at]) / (count(context) + STRENGTH)
         ratio = np.concatenate(([0.0], np.cumsum(np.log(chance[1]) - np.log(chance[0]))))
         out.append((ratio[texts.bounds[1:]] - ratio[texts.bounds[:-1]]) / np.maximum(1, np.diff(texts.bounds)))
-    return np.concatenate(out) if out else np.zeros(0)
+    return np.concatenate(out)
 
 
-def scored(urls: DataFrame, seen: np.ndarray, url: str = "url") -> DataFrame:
-    """``urls`` with ``score``, the log ratio of each URL."""
-    place = urls.columns.index(url)
+def scored(urls: DataFrame, seen: DataFrame, url: str = "url") -> DataFrame:
+    """``urls`` with ``score``, the log ratio of each URL under the counts ``seen``."""
+    blocks = urls.count() // BLOCK_URLS + 1
+    dealt = urls.withColumn("__block", F.pmod(F.xxhash64(*urls.columns), F.lit(blocks)))
 
-    def score(batches):
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(log_ratios(batch.column(place), seen), pa.float64())], [*batch.schema.names, "score"])
+    def wanted(block: pa.Table) -> pa.Table:
+        found = [np.unique(hashes) for part in block.column(url).chunks for texts in chunks(part) for _, *both in _contexts(texts) for hashes in both]
+        grams = np.unique(np.concatenate([np.zeros(0, np.int64), *found]))
+        return pa.table({"__block": np.full(len(grams), block.column("__block")[0].as_py()), "gram": grams})
+
+    def score(block: pa.Table, known: pa.Table) -> pa.Table:
+        known = known.sort_by("gram")
+        grams = np.append(known.column("gram").to_numpy(), np.iinfo(np.int64).max)
+        seen = np.stack([np.append(known.column(k).to_numpy(), 0) for k in ("rejected", "accepted")])
+        ratios = np.concatenate([log_ratios(part, grams, seen) for part in block.column(url).chunks])
+        return block.drop_columns("__block").append_column("score", pa.array(ratios, pa.float64()))
 
-    return urls.mapInArrow(score, urls.select("*", F.lit(0.0).alias("score")).schema)
+    known = dealt.groupBy("__block").applyInArrow(wanted, "__block long, gram long").join(seen, "gram")
+    return dealt.groupBy("__block").cogroup(known.groupBy("__block")).applyInArrow(score, urls.select("*", F.lit(0.0).alias("score")).schema)
 
 
 def threshold(labelled: DataFrame) -> float:
@@ -129,11 +140,12 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], id: str = "page_id", ur
     URLs score 0. Without ruled URLs of both kinds, all others score near 0 and
     the threshold is 0.
     """
-    host, path = host_and_path(c(url))
-    rows = pages.select(c(id), c(url).alias("url"), host.alias("host"), path.alias("path")).withColumn("found", rule_for(c("host"), c("path"), rules))
-    ruled = rows.where("found IS NOT NULL").select("url", (c("found.verdict") == "allow").alias("accepted"))
+    rows = pages.select(c(id), c(url).alias("url"))
+    host, path = host_and_path(c("url"))
+    with_rule = lambda some: some.withColumns({"host": host, "path": path}).withColumn("found", rule_for(c("host"), c("path"), rules))
+    ruled = with_rule(rows).where("found IS NOT NULL").select("url", (c("found.verdict") == "allow").alias("accepted"), id)
     spared = F.pmod(F.xxhash64("url"), F.lit(HELD_OUT)) == 0
     seen = counts(ruled.where(~spared))
     least = threshold(scored(ruled.where(spared), seen))
     by_score = F.when(c("score") >= least, "allow").otherwise("block")
-    return scored(rows, seen).select(id, "host", "path", c("found.rule").alias("rule"), F.coalesce(c("found.verdict"), by_score).alias("verdict"), "score")
+    return with_rule(scored(rows, seen)).select(id, "host", "path", c("found.rule").alias("rule"), F.coalesce(c("found.verdict"), by_score).alias("verdict"), "score")

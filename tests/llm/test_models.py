@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from tallybook.llm import recurrent
 from tallybook.llm.labelled import held_out
 from tallybook.llm.quality import quality
 from tallybook.llm.toxicity import toxicity, toxicity_scores
-from tallybook.llm.urlfilter import filter_urls, host_and_path
+from tallybook.llm.urlfilter import ORDER, STRENGTH, counts, filter_urls, host_and_path, scored
 
 ODD = [(90_001, None), (90_002, ""), (90_003, " \n"), (90_004, "!!! 123"), (90_005, "word " * 60_000), (None, "some text")]
 
@@ -109,6 +111,29 @@ def test_urls_by_rule_and_by_model(spark):
     assert filter_urls(pages.limit(0), rules).count() == 0
 
 
+def test_url_scores_keep_unrelated_contexts_apart(spark):
+    """Scores equal those of plain counting, also where URLs have hundreds of thousands of different contexts."""
+    rng = np.random.default_rng(2)
+    rows = [("http://" + "".join(map(chr, rng.integers(97, 123, 40))), bool(i % 2)) for i in range(4000)]  # made-up URLs of random letters
+    new = [url[:30] + other[30:] for (url, _), (other, _) in zip(rows[:50], rows[50:100])]
+    grams, contexts = Counter(), Counter()
+    for url, accepted in rows:
+        for at in range(len(url)):
+            for order in range(min(at, ORDER) + 1):
+                grams[accepted, url[at - order:at + 1]] += 1
+                contexts[accepted, url[at - order:at]] += 1
+
+    def chance(accepted, url, at):
+        p = 1 / 256
+        for order in range(min(at, ORDER) + 1):
+            p = (grams[accepted, url[at - order:at + 1]] + STRENGTH * p) / (contexts[accepted, url[at - order:at]] + STRENGTH)
+        return p
+
+    seen = counts(spark.createDataFrame(rows, "url string, accepted boolean"))
+    got = {r.url: r.score for r in scored(spark.createDataFrame([(u,) for u in new], "url string"), seen).collect()}
+    assert got == {u: pytest.approx(np.mean([np.log(chance(True, u, at) / chance(False, u, at)) for at in range(len(u))]), abs=1e-6) for u in new}
+
+
 def test_held_out_share(spark):
     assert 150 < spark.range(1000).where(held_out(F.col("id"))).count() < 250
     assert spark.range(1).select(*host_and_path(F.lit("a://B/c?d"))).first()[:] == ("b", "/c")
