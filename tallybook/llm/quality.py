@@ -73,20 +73,23 @@ def _shaped(x: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.ndarray
 
 
 def train(sample: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(centre, spread, weights) of a ridge logistic regression on (text, label); without both labels it gives their smoothed share."""
-    texts, y = sample.column("text"), sample.column("label").to_numpy().astype(float)
+    """(centre, spread, weights) of a ridge logistic regression on (text, label, weight); without both labels it gives their smoothed share."""
+    texts, y, weight = sample.column("text"), sample.column("label").to_numpy().astype(float), sample.column("weight").to_numpy()
     x = np.concatenate([measures(part) for part in texts.chunks] or [np.zeros((0, 10))])
-    centre, spread = (x.mean(axis=0), x.std(axis=0) + 1e-6) if len(x) else (np.zeros(10), np.ones(10))
+    centre, spread = np.zeros(10), np.ones(10)
+    if len(x):
+        centre = np.average(x, axis=0, weights=weight)
+        spread = np.sqrt(np.average((x - centre) ** 2, axis=0, weights=weight)) + 1e-6
     z = _shaped(x, centre, spread)
     w = np.zeros(z.shape[1])
-    rate = (y.sum() + 1) / (len(y) + 2)
+    rate = (weight @ y + 1) / (len(y) + 2)
     w[0] = np.log(rate / (1 - rate))
     if len(set(y.tolist())) == 2:
         ridge = np.full(len(w), 1.0)
         ridge[0] = 1e-6
         for _ in range(25):
             p = 1 / (1 + np.exp(-np.clip(z @ w, -30, 30)))
-            w -= np.linalg.solve((z * (p * (1 - p))[:, None]).T @ z + np.diag(ridge), z.T @ (p - y) + ridge * w)
+            w -= np.linalg.solve((z * (weight * p * (1 - p))[:, None]).T @ z + np.diag(ridge), z.T @ (weight * (p - y)) + ridge * w)
     return centre, spread, w
 
 

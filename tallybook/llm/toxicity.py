@@ -86,8 +86,12 @@ def windows(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(sample: pa.Table) -> ToxicityModel:
-    """Fit on (text, label) rows. Without both labels every text scores the share of toxic labels, or 0 without any."""
-    column, labels = sample.column("text"), sample.column("label").to_numpy()
+    """Fit on (text, label, weight) rows. Without both labels every text scores the share of toxic labels, or 0 without any.
+
+    Evidence and network compare the two classes, whatever their sizes. The
+    offset then moves from the sample's odds of a toxic label to the weighted ones.
+    """
+    column, labels, weight = sample.column("text"), sample.column("label").to_numpy(), sample.column("weight").to_numpy()
     if len(set(labels.tolist())) < 2:
         share = float(labels.mean()) if len(labels) else 0.0
         return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), None, (0.0, share))
@@ -126,7 +130,8 @@ def train(sample: pa.Table) -> ToxicityModel:
     network = recurrent.fit(x, y, np.ones(len(y), np.float32), HIDDEN)
     highest = np.full(len(labels), -np.inf)
     np.maximum.at(highest, owners, _logits(x.shape[1], lambda some: x[:, some], network))
-    return ToxicityModel(evidence, network, _calibrated(highest, labels))
+    slope, offset = _calibrated(highest, labels)
+    return ToxicityModel(evidence, network, (slope, offset + float(np.log(weight[labels == 1][0] / weight[labels == 0][0]))))
 
 
 def _training_chunks(column: pa.ChunkedArray) -> Iterator[Texts]:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallybook.llm import quality as quality_module
 from tallybook.llm import recurrent
 from tallybook.llm.labelled import held_out
 from tallybook.llm.quality import quality
@@ -111,6 +112,20 @@ def test_urls_by_rule_and_by_model(spark):
     assert filter_urls(pages.limit(0), rules).count() == 0
 
 
+def test_scores_keep_class_shares_of_capped_samples(spark, monkeypatch):
+    """Scores average the share of their label, also where few rows of each class are learnt from."""
+    rows, _ = texts(insult, 2000)
+    rng = np.random.default_rng(3)
+    toxic = rng.random(2000) < 0.1
+    hint = rng.random(2000) < np.where(toxic, 0.7, 0.2)  # made up: a word that is only more common in toxic texts
+    docs = spark.createDataFrame([(i, t.replace("zugwort", "") + " perhaps" * int(h), "host", "en", 0) for (i, t, *_), h in zip(rows, hint)], SCHEMA)
+    known = spark.createDataFrame([(i, int(k), int(not k)) for i, k in enumerate(toxic)], "doc_id long, toxic int, quality int")
+    assert toxicity(docs, known, rows_per_class=100).agg(F.avg("toxicity")).first()[0] == pytest.approx(0.1, abs=0.06)
+    same = docs.withColumn("text", F.lit("some plain words"))
+    monkeypatch.setattr(quality_module, "ROWS_PER_CLASS", 100)
+    assert quality(same, known, F.col("source"), F.col("lang")).first().text_score == pytest.approx(0.9, abs=0.03)
+
+
 def test_url_scores_keep_unrelated_contexts_apart(spark):
     """Scores equal those of plain counting, also where URLs have hundreds of thousands of different contexts."""
     rng = np.random.default_rng(2)
