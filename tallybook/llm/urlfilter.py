@@ -136,7 +136,8 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], id: str = "page_id", ur
     """(id, host, path, rule, verdict, score) for every row of ``pages``.
 
     ``rules`` maps ``host/path`` to ``allow`` or ``block``; the longest that fits
-    decides. Other URLs are allowed from the calibrated score on. Null and empty
+    decides. Other URLs are allowed from the calibrated score on. A fifth of the
+    ruled URLs is spared to calibrate it; scores then count all of them. Null and empty
     URLs score 0. Without ruled URLs of both kinds, all others score near 0 and
     the threshold is 0.
     """
@@ -145,7 +146,6 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], id: str = "page_id", ur
     with_rule = lambda some: some.withColumns({"host": host, "path": path}).withColumn("found", rule_for(c("host"), c("path"), rules))
     ruled = with_rule(rows).where("found IS NOT NULL").select("url", (c("found.verdict") == "allow").alias("accepted"), id)
     spared = F.pmod(F.xxhash64("url"), F.lit(HELD_OUT)) == 0
-    seen = counts(ruled.where(~spared))
-    least = threshold(scored(ruled.where(spared), seen))
+    least = threshold(scored(ruled.where(spared), counts(ruled.where(~spared))))
     by_score = F.when(c("score") >= least, "allow").otherwise("block")
-    return with_rule(scored(rows, seen)).select(id, "host", "path", c("found.rule").alias("rule"), F.coalesce(c("found.verdict"), by_score).alias("verdict"), "score")
+    return with_rule(scored(rows, counts(ruled))).select(id, "host", "path", c("found.rule").alias("rule"), F.coalesce(c("found.verdict"), by_score).alias("verdict"), "score")

@@ -149,6 +149,13 @@ def test_url_scores_keep_unrelated_contexts_apart(spark):
     assert got == {u: pytest.approx(np.mean([np.log(chance(True, u, at) / chance(False, u, at)) for at in range(len(u))]), abs=1e-6) for u in new}
 
 
+def test_url_scores_count_every_ruled_url(spark):
+    rows = [(i, f"http://{i * 7919 % 1000}.{'com' if i % 2 else 'net'}/{i}", bool(i % 2)) for i in range(100)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, accepted boolean")
+    got = {r.page_id: r.score for r in filter_urls(pages, {"com/": "allow", "net/": "block"}).collect()}
+    assert got == {r.page_id: pytest.approx(r.score) for r in scored(pages, counts(pages.select("url", "accepted"))).collect()}
+
+
 def test_held_out_share(spark):
     assert 150 < spark.range(1000).where(held_out(F.col("id"))).count() < 250
     assert spark.range(1).select(*host_and_path(F.lit("a://B/c?d"))).first()[:] == ("b", "/c")
