@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.llm import exact, mixing, neighbours, ngram_join, packing, quality, toxicity, urlfilter, warc
+from tallybook.llm import exact, filteraudit, licenses, mixing, neighbours, ngram_join, packing, quality, toxicity, urlfilter, vectorcodes, warc
 
 END_OF_DOCUMENT = 2
 RANKS = "byte_bpe_50k.tiktoken"
@@ -67,3 +67,23 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document the one that stays of all with the same text up to white space."""
     return exact.exact_duplicates(table(spark, folder, "documents")).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def filter_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove from each source at every step of all their orders."""
+    return filteraudit.filter_audit(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """An 8-byte code of every vector with its squared error, the error summed over its label, and a digest of the codebooks."""
+    codes, books = vectorcodes.vector_codes(table(spark, folder, "embeddings"))
+    return codes.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(vectorcodes.digest(books)).alias("codebooks_sha256"), "label")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The license labels of every document: those of three base phrases, and those of all notices found."""
+    found = licenses.licenses(table(spark, folder, "documents"))
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select("doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min("phrases.word").alias("first_word"),
+                        F.array_max("phrases.word").alias("last_word"), joined(c("phrases.label")).alias("base_labels"),
+                        joined(F.concat("phrases.label", "notices.label")).alias("labels"), "score", "notices")
