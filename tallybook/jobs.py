@@ -167,7 +167,7 @@ def build_marts(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = Non
     m = models(spark, feeds_dir, as_of)
     root = _place(spark, root, "marts")
     stored = marts.build_marts(spark, m, root)
-    sinks.publish(quality.quality_report(spark, m.raw, _StoredView(m, stored)), f"{root}/quality_report")
+    sinks.publish(quality.quality_report(spark, _StoredView(m, stored)), f"{root}/quality_report")
     return marts.mart_row_counts(stored)
 
 
@@ -239,7 +239,7 @@ def quality_report(spark: SparkSession, feeds_dir: str, as_of: dt.date | None =
     m = models(spark, feeds_dir, as_of)
     for name in ("transactions_normalized", "account_daily_balances", "dim_customers", "dim_accounts"):  # each feeds several checks
         setattr(m, name, storage.stored(getattr(m, name), name))
-    return quality.quality_report(spark, m.raw, m)
+    return quality.quality_report(spark, m)
 
 
 def source_freshness(spark: SparkSession, feeds_dir: str, now: dt.datetime | None = None) -> DataFrame:
@@ -415,30 +415,24 @@ def restricted_customer_suppression(spark: SparkSession, feeds_dir: str, as_of:
 
 # ---- incremental loading ----------------------------------------------------------------------
 
+def ledger_incremental_merge(spark: SparkSession, feeds_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the ledger's loads (one per Sydney load date) into a current-state table."""
+    return incremental.ledger_incremental_merge(models(spark, feeds_dir).raw["core_transactions"], _place(spark, root, "ledger_current"))
 
 
-def ledger_incremental_merge(spark: SparkSession, feeds_dir: str, days_per_commit: int = 1, root: str | None = None) -> DataFrame:
-    """Merge the ledger's loads (by Sydney load date, ``days_per_commit`` dates per commit) into a current-state table."""
-    return incremental.ledger_incremental_merge(spark, models(spark, feeds_dir).raw["core_transactions"],
-                                                _place(spark, root, "ledger_current"), days_per_commit)
-
-
-def card_batch_upsert(spark: SparkSession, feeds_dir: str, days_per_commit: int = 1, root: str | None = None) -> DataFrame:
+def card_batch_upsert(spark: SparkSession, feeds_dir: str, root: str | None = None) -> DataFrame:
     """Apply card processor batches in load order to a current-state card table."""
-    return incremental.card_batch_upsert(spark, models(spark, feeds_dir).raw["card_transactions"],
-                                         _place(spark, root, "cards_current"), days_per_commit)
+    return incremental.card_batch_upsert(models(spark, feeds_dir).raw["card_transactions"], _place(spark, root, "cards_current"))
 
 
-def balance_partition_rerun(spark: SparkSession, feeds_dir: str, days_per_commit: int = 1, root: str | None = None) -> DataFrame:
+def balance_partition_rerun(spark: SparkSession, feeds_dir: str, root: str | None = None) -> DataFrame:
     """Store balances by balance date, each load replacing only the account-days it carries."""
-    return incremental.balance_partition_rerun(spark, models(spark, feeds_dir).raw["daily_account_balances"],
-                                               _place(spark, root, "balances_by_date"), days_per_commit)
+    return incremental.balance_partition_rerun(models(spark, feeds_dir).raw["daily_account_balances"], _place(spark, root, "balances_by_date"))
 
 
-def risk_flag_current_state(spark: SparkSession, feeds_dir: str, days_per_commit: int = 1, root: str | None = None) -> DataFrame:
+def risk_flag_current_state(spark: SparkSession, feeds_dir: str, root: str | None = None) -> DataFrame:
     """Upsert risk-flag events into a table holding each flag's current state."""
-    return incremental.risk_flag_current_state(spark, models(spark, feeds_dir).raw["risk_customer_flags"],
-                                               _place(spark, root, "risk_flags_current"), days_per_commit)
+    return incremental.risk_flag_current_state(models(spark, feeds_dir).raw["risk_customer_flags"], _place(spark, root, "risk_flags_current"))
 
 
 def incremental_daily_activity(spark: SparkSession, feeds_dir: str, cutoff: dt.datetime | None = None, root: str | None = None) -> DataFrame:

@@ -13,64 +13,56 @@ from pyspark.sql import functions as F
 
 from tallybook.config import DEFAULT_TZ
 from tallybook.functions.timezones import business_date, local_to_utc, ntz_literal
-from tallybook.operators.upsert import KeyedStore
+from tallybook.operators.latest import latest_per_key
+from tallybook.operators.loads import LOAD, changed_loads, read_loads, write_loads
 from tallybook.plans import cleaning, transactions
 from tallybook.plans.quality import ledger_rejection_reason
-from tallybook.sources.schemas import FEED_SCHEMAS
+from tallybook.sources.schemas import FEED_KEYS, VERSION_COLUMNS
+from tallybook.sources.sinks import read_stored
 from tallybook.storage import remove_own_folder, stored
 
 c = F.col
 
 
-def loads_by_day(raw: DataFrame, load_col: str, days_per_commit: int = 1, tz: str = DEFAULT_TZ) -> list[tuple[str, DataFrame]]:
-    """Split a feed into successive loads by local load date, ``days_per_commit`` dates per load.
+def merge_feed(raw: DataFrame, path: str, feed: str, layout: str | None = None, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Upsert ``raw`` into the current-state table of ``feed`` at ``path``, a load per local date of its load time; returns the table.
 
-    A load's id holds its dates, row count and an order-free sum of row hashes, so
-    rows that arrive later for a date make it a new load. One scan finds them all.
-    Each load is a range of the raw column, which the file reader can skip by.
+    Loads that the table already holds row for row are left alone, so a run after a
+    stop goes on with the rest. ``raw`` must hold every load date that it touches in full.
     """
-    day = business_date(load_col, tz)
-    found = sorted(tuple(r) for r in raw.where(c(load_col).isNotNull()).groupBy(day.alias("day")).agg(
-        F.count(F.lit(1)), F.sum(F.xxhash64(*raw.columns).cast("decimal(38,0)"))).collect())
-    out = []
-    for i in range(0, len(found), days_per_commit):
-        days = found[i:i + days_per_commit]
-        start, end = (local_to_utc(ntz_literal(dt.datetime.combine(d, dt.time())), tz) for d in (days[0][0], days[-1][0] + dt.timedelta(days=1)))
-        out.append((" ".join(f"{d} {rows} {total}" for d, rows, total in days), raw.where((c(load_col) >= start) & (c(load_col) < end))))
-    return out
-
-
-def merge_loads(spark: SparkSession, path: str, feed: str, loads: list[tuple[str, DataFrame]],
-                keys: list[str], version: str, partition: str | None = None) -> DataFrame:
-    """Upsert ``loads`` in order into the current-state table at ``path``; returns the table."""
-    store = KeyedStore(spark, path, keys, version, partition=partition, schema=FEED_SCHEMAS[feed])
-    store.apply_all(loads)
-    return store.read([f.name for f in FEED_SCHEMAS[feed].fields])
-
-
-def ledger_incremental_merge(spark: SparkSession, raw_ledger: DataFrame, path: str, days_per_commit: int = 1) -> DataFrame:
+    version, spark = VERSION_COLUMNS[feed], raw.sparkSession
+    day = business_date(version, tz)
+    rows = raw.withColumn(LOAD, F.coalesce(day.cast("string"), F.lit("unknown")))
+    known = read_loads(spark, path, raw.schema)
+    if not known.isEmpty():
+        changed = changed_loads(rows, known)
+        rows = rows.where(c(LOAD).isin(changed))
+        dates = [dt.datetime.fromisoformat(x) for x in changed if x != "unknown"]
+        if dates and len(dates) == len(changed):  # bounds on the raw column, which the file reader can skip by
+            start, end = (local_to_utc(ntz_literal(d), tz) for d in (min(dates), max(dates) + dt.timedelta(days=1)))
+            rows = rows.where((c(version) >= start) & (c(version) < end))
+    write_loads(rows, path, layout)
+    return latest_per_key(read_loads(spark, path, raw.schema).drop(LOAD), FEED_KEYS[feed], version)
+
+
+def ledger_incremental_merge(raw_ledger: DataFrame, path: str) -> DataFrame:
     """Current-state ledger: one row per transaction id, raw columns of its latest load."""
-    loads = loads_by_day(raw_ledger, "ingested_at", days_per_commit)
-    return merge_loads(spark, path, "core_transactions", loads, ["transaction_id"], "ingested_at")
+    return merge_feed(raw_ledger, path, "core_transactions")
 
 
-def card_batch_upsert(spark: SparkSession, raw_cards: DataFrame, path: str, days_per_commit: int = 1) -> DataFrame:
+def card_batch_upsert(raw_cards: DataFrame, path: str) -> DataFrame:
     """Current-state card table: each card transaction's latest record (clearing, decline or reversal)."""
-    loads = loads_by_day(raw_cards, "ingested_at", days_per_commit)
-    return merge_loads(spark, path, "card_transactions", loads, ["card_transaction_id"], "ingested_at")
+    return merge_feed(raw_cards, path, "card_transactions")
 
 
-def balance_partition_rerun(spark: SparkSession, raw_balances: DataFrame, path: str, days_per_commit: int = 1) -> DataFrame:
+def balance_partition_rerun(raw_balances: DataFrame, path: str) -> DataFrame:
     """Balances stored by balance_date; a rerun replaces only the account-days it carries."""
-    loads = loads_by_day(raw_balances, "snapshot_created_at", days_per_commit)
-    return merge_loads(spark, path, "daily_account_balances", loads, ["account_id", "balance_date"],
-                       "snapshot_created_at", partition="balance_date")
+    return merge_feed(raw_balances, path, "daily_account_balances", "balance_date")
 
 
-def risk_flag_current_state(spark: SparkSession, raw_flags: DataFrame, path: str, days_per_commit: int = 1) -> DataFrame:
+def risk_flag_current_state(raw_flags: DataFrame, path: str) -> DataFrame:
     """Current state of each risk flag: its event with the greatest update time."""
-    loads = loads_by_day(raw_flags, "updated_at", days_per_commit)
-    return merge_loads(spark, path, "risk_customer_flags", loads, ["risk_flag_id"], "updated_at")
+    return merge_feed(raw_flags, path, "risk_customer_flags")
 
 
 # ---- incremental daily activity -----------------------------------------------------------------
@@ -110,20 +102,21 @@ def incremental_daily_activity(spark: SparkSession, raw_ledger: DataFrame, raw_c
     less = transactions.daily_activity(before).select("account_id", "posted_date", *[(-c(x)).alias(x) for x in measures])
     change = stored(transactions.daily_activity(after_new).unionByName(less), "activity-change")
     touched_days = change.select("posted_date").distinct()
-    kept = spark.read.parquet(path).join(touched_days, "posted_date", "left_semi").select(*change.columns)
+    table = read_stored(spark, path, initial.schema)
+    kept = table.join(touched_days, "posted_date", "left_semi").select(*change.columns)
     merged = kept.unionByName(change).groupBy("account_id", "posted_date").agg(
         *[F.sum(x).cast(change.schema[x].dataType).alias(x) for x in measures]).where("transaction_count > 0")
     staging = os.path.join(run, "staging")
     merged.write.mode("overwrite").parquet(staging)
     # Days that end with no settled row at all still need their old files replaced.
-    replacement = spark.read.parquet(staging)
+    replacement = read_stored(spark, staging, merged.schema)
     emptied = touched_days.join(replacement.select("posted_date").distinct(), "posted_date", "left_anti")
     emptied_days = [r[0] for r in emptied.collect()]
     (replacement.hint("rebalance", "posted_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("posted_date").parquet(path))
     drop_partitions(spark, path, "posted_date", emptied_days)
     remove_own_folder(spark, staging)
-    return spark.read.parquet(path).select("account_id", "posted_date", "transaction_count", "net_transaction_amount")
+    return read_stored(spark, path, initial.schema)
 
 
 def drop_partitions(spark: SparkSession, path: str, column: str, values: list) -> None:
@@ -148,6 +141,7 @@ def quarantine_ledger_rows(spark: SparkSession, raw_ledger: DataFrame, raw_accou
     judged = ledger_rejection_reason(raw_ledger, raw_accounts)
     path = os.path.join(root, "judged")
     outcome = F.when(c("reason").isNull(), "accepted").otherwise("rejected")
-    judged.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
-    table = spark.read.parquet(path)
+    rows = judged.withColumn("outcome", outcome)
+    rows.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    table = read_stored(spark, path, rows.schema)
     return {"accepted": table.where("outcome = 'accepted'").drop("reason", "outcome"), "quarantine": table.where("outcome = 'rejected'").drop("outcome")}

@@ -34,8 +34,9 @@ def store_mart(spark: SparkSession, df: DataFrame, root: str, name: str) -> Data
     """Store one mart under ``root/name`` (replacing it) and return the stored table."""
     part, cols = MART_LAYOUT[name]
     path = os.path.join(root, name)
-    publish(df.select(*cols), path, part)
-    return read_stored(spark, path, cols)
+    rows = df.select(*cols)
+    publish(rows, path, part)
+    return read_stored(spark, path, rows.schema)
 
 
 def build_marts(spark: SparkSession, m: Models, root: str) -> dict[str, DataFrame]:

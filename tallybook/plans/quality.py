@@ -1,19 +1,19 @@
 """Data-quality checks as Spark jobs.
 
 Each ``check_*`` returns its violations (an empty result passes). The quality
-report evaluates every declared check into one row per check. Row-level checks
-of one table share a single aggregation pass; code-list checks of one table
-share one pass by exploding (column, value) pairs; reference checks
-pre-aggregate the child keys before the anti-join, so a hot key is counted
-map-side and travels once.
+report evaluates every declared check into one row per check, from one pass over
+each table. Code-list checks of one table share one pass by exploding (column,
+value) pairs. Reference checks pre-aggregate the child keys, so a hot key is
+counted map-side and travels once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.config import ACCEPTED_VALUES, DIRECTIONS, FRESHNESS
@@ -182,68 +182,45 @@ def source_freshness(spark: SparkSession, raw: dict[str, DataFrame], now: dt.dat
 
 # ---- the declared check set, evaluated into one report -----------------------------------------
 
-def _report_row(model: str, check: str, columns: str, failures: DataFrame) -> DataFrame:
-    """``failures`` is a one-row DataFrame with a ``failures`` column."""
-    return failures.select(F.lit(model).alias("model"), F.lit(check).alias("check"),
-                           F.lit(columns).alias("columns"), c("failures").cast("bigint").alias("failures"))
+class Check(NamedTuple):
+    """One declared check. ``parent`` is the model and key that a relationship points to, ``values`` an accepted list."""
 
+    model: str
+    check: str
+    columns: str
+    parent: tuple[str, str] | None = None
+    values: tuple[str, ...] = ()
 
-def _not_null_rows(model: str, df: DataFrame, cols: list[str]) -> DataFrame:
-    return null_counts(df, cols).select(F.lit(model).alias("model"), F.lit("not_null").alias("check"),
-                                        c("column_name").alias("columns"), c("null_rows").cast("bigint").alias("failures"))
 
+def _not_null(model: str, columns: list[str]) -> list[Check]:
+    return [Check(model, "not_null", n) for n in columns]
 
-def _key_profile_rows(model: str, df: DataFrame, key: str, not_null: list[str]) -> DataFrame:
-    """Not-null checks of ``not_null`` and the unique check of ``key`` from one grouped pass.
-
-    Rows are grouped by the key (a map-side combined aggregate); the null key forms
-    one group whose size is the key's null count, every other group contributes its
-    null counts of the other columns, and groups larger than one are the repeats.
-    """
-    others = [n for n in not_null if n != key]
-    grouped = df.groupBy(c(key).alias("__k")).agg(
-        F.count(F.lit(1)).alias("__n"), *[F.count_if(c(n).isNull()).alias(n) for n in others])
-    totals = grouped.agg(
-        F.coalesce(F.sum(F.when(c("__k").isNull(), c("__n"))), F.lit(0)).alias("__null_key"),
-        F.count_if(c("__k").isNotNull() & (c("__n") > 1)).alias("__repeated"),
-        *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in others],
-    )
-    entries = [F.struct(F.lit("not_null").alias("check"), F.lit(n).alias("columns"),
-                        (c("__null_key") if n == key else c(n)).cast("bigint").alias("failures")) for n in not_null]
-    entries.append(F.struct(F.lit("unique").alias("check"), F.lit(key).alias("columns"), c("__repeated").cast("bigint").alias("failures")))
-    return totals.select(F.inline(F.array(*entries))).select(F.lit(model).alias("model"), "check", "columns", "failures")
 
+def _unique(model: str, key: str) -> list[Check]:
+    return [Check(model, "unique", key)]
 
-def _accepted_rows(spark: SparkSession, model: str, df: DataFrame, lists: dict[str, list[str]]) -> DataFrame:
-    found = bad_values(df, lists).groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
-    declared = spark.createDataFrame([(n,) for n in lists], "column_name string")
-    return declared.join(found, "column_name", "left").select(
-        F.lit(model).alias("model"), F.lit("accepted_values").alias("check"), c("column_name").alias("columns"),
-        F.coalesce(c("n"), F.lit(0)).cast("bigint").alias("failures"))
 
+def _reference(model: str, column: str, parent: str, key: str) -> list[Check]:
+    return [Check(model, "relationships", column, (parent, key))]
 
-def _reference_row(model: str, child: DataFrame, col: str, parent: DataFrame, key: str) -> DataFrame:
-    return _report_row(model, "relationships", col,
-                       orphans(child, col, parent, key).agg(F.coalesce(F.sum("orphan_rows"), F.lit(0)).alias("failures")))
 
+def _found(check: Check) -> Column:
+    """The value that ``check`` is about in this row; null where the row has nothing to report."""
+    first, *_ = names = check.columns.split(",")
+    if check.check == "accepted_values":
+        return F.when(~c(first).isin(*check.values), c(first).cast("string"))
+    if check.check in ("unique", "relationships"):
+        return c(first).cast("string")
+    if check.check == "unique_grain":
+        return F.concat_ws(",", *[F.coalesce(c(n).cast("string"), F.lit("\0")) for n in names])
+    fails = {"not_null": c(first).isNull(), "non_negative": c(first).isNull() | (c(first) < 0),
+             "posted_or_pending": (c("transaction_status") != F.lit("POSTED")) & ~c("is_pending")}[check.check]
+    return F.when(fails, F.lit(""))
 
-def _grain_row(model: str, df: DataFrame, cols: list[str]) -> DataFrame:
-    repeated = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).where(c("n") > 1)
-    return _report_row(model, "unique_grain", ",".join(cols), repeated.agg(F.count(F.lit(1)).alias("failures")))
-
-
-def quality_report(spark: SparkSession, raw: dict[str, DataFrame], m) -> DataFrame:
-    """Evaluate the declared checks on raw feeds, cleaned feeds and models: one row per check.
-
-    ``m`` is a ``Models`` instance (or any object exposing the same model names);
-    the marts it exposes may be stored tables.
-    """
-    rows: list[DataFrame] = []
-    # raw feeds: every single-column key not null and unique; both balance key columns not null
-    for t, k in UNIQUE_KEYS.items():
-        rows.append(_key_profile_rows(t, raw[t], k, [k]))
-    rows.append(_not_null_rows("daily_account_balances", raw["daily_account_balances"], ["account_id", "balance_date"]))
 
+def declared_checks(m) -> list[tuple[DataFrame, list[Check]]]:
+    """Every table of the report with its checks. Cleaning passes each feed's rows and keys on
+    unchanged, so the checks of a raw feed are evaluated on its cleaned form."""
     clean = {
         "core_customers": ("clean_customers", m.clean_customers),
         "core_accounts": ("clean_accounts", m.clean_accounts),
@@ -255,45 +232,82 @@ def quality_report(spark: SparkSession, raw: dict[str, DataFrame], m) -> DataFra
         "branch_reference": ("clean_branches", m.clean_branches),
         "product_reference": ("clean_products", m.clean_products),
     }
-    lists = _values_by_table()
-    for t, (model, df) in clean.items():
-        if t in UNIQUE_KEYS:
-            rows.append(_key_profile_rows(model, df, UNIQUE_KEYS[t], CLEAN_NOT_NULL[t]))
-        else:
-            rows.append(_not_null_rows(model, df, CLEAN_NOT_NULL[t]))
-        if t in lists:
-            rows.append(_accepted_rows(spark, model, df, lists[t]))
-    for ct, cc, pt, pk in REFERENCES:
-        rows.append(_reference_row(clean[ct][0], clean[ct][1], cc, clean[pt][1], pk))
-    rows.append(_report_row("clean_ledger_transactions", "non_negative", "amount",
-                            check_amounts(m.clean_ledger_transactions).agg(F.count(F.lit(1)).alias("failures"))))
-
-    parties, norm, daily = m.account_parties, m.transactions_normalized, m.account_daily_balances
-    rows.append(_key_profile_rows("account_parties", parties, "relationship_id", ["relationship_id"]))
-    rows.append(_key_profile_rows("transactions_normalized", norm, "transaction_id", ["transaction_id", "signed_amount"]))
-    rows.append(_reference_row("transactions_normalized", norm, "account_id", m.clean_accounts, "account_id"))
-    rows.append(_not_null_rows("account_daily_balances", daily, ["account_id", "snapshot_date"]))
-
-    dc, da = m.dim_customers, m.dim_accounts
-    ft, fs, rp = m.fact_transactions, m.fact_account_daily_snapshot, m.customer_risk_profile
-    rows.append(_key_profile_rows("dim_customers", dc, "customer_id", ["customer_id"]))
-    rows.append(_key_profile_rows("dim_accounts", da, "account_id", ["account_id"]))
-    rows.append(_reference_row("dim_accounts", da, "primary_customer_id", dc, "customer_id"))
-    rows.append(_key_profile_rows("fact_transactions", ft, "transaction_id", ["transaction_id", "signed_amount"]))
-    rows.append(_reference_row("fact_transactions", ft, "account_id", da, "account_id"))
-    rows.append(_report_row("fact_transactions", "posted_or_pending", "transaction_status,is_pending",
-                            check_status(ft).agg(F.count(F.lit(1)).alias("failures"))))
-    rows.append(_not_null_rows("fact_account_daily_snapshot", fs, ["account_id", "snapshot_date"]))
-    rows.append(_reference_row("fact_account_daily_snapshot", fs, "account_id", da, "account_id"))
-    rows.append(_grain_row("fact_account_daily_snapshot", fs, ["account_id", "snapshot_date"]))
-    rows.append(_not_null_rows("customer_risk_profile", rp, ["customer_id", "snapshot_date"]))
-    rows.append(_reference_row("customer_risk_profile", rp, "customer_id", dc, "customer_id"))
-    rows.append(_grain_row("customer_risk_profile", rp, ["customer_id", "snapshot_date"]))
-
-    return _union(rows).select(
-        "model", "check", "columns", "failures",
-        F.when(c("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")).alias("status"),
-    )
+    out = []
+    for feed, (model, df) in clean.items():
+        key = UNIQUE_KEYS.get(feed)
+        checks = _not_null(feed, [key] if key else ["account_id", "balance_date"]) + _not_null(model, CLEAN_NOT_NULL[feed])
+        checks += _unique(feed, key) + _unique(model, key) if key else []
+        checks += [Check(model, "accepted_values", n, values=tuple(v)) for n, v in _values_by_table().get(feed, {}).items()]
+        checks += [x for child, column, parent, k in REFERENCES if child == feed for x in _reference(model, column, clean[parent][0], k)]
+        checks += [Check(model, "non_negative", "amount")] if feed == "core_transactions" else []
+        out.append((df, checks))
+    grain = lambda model, key: [*_not_null(model, [key, "snapshot_date"]), Check(model, "unique_grain", f"{key},snapshot_date")]
+    return out + [
+        (m.account_parties, _not_null("account_parties", ["relationship_id"]) + _unique("account_parties", "relationship_id")),
+        (m.transactions_normalized, _not_null("transactions_normalized", ["transaction_id", "signed_amount"])
+         + _unique("transactions_normalized", "transaction_id") + _reference("transactions_normalized", "account_id", "clean_accounts", "account_id")),
+        (m.account_daily_balances, _not_null("account_daily_balances", ["account_id", "snapshot_date"])),
+        (m.dim_customers, _not_null("dim_customers", ["customer_id"]) + _unique("dim_customers", "customer_id")),
+        (m.dim_accounts, _not_null("dim_accounts", ["account_id"]) + _unique("dim_accounts", "account_id")
+         + _reference("dim_accounts", "primary_customer_id", "dim_customers", "customer_id")),
+        (m.fact_transactions, _not_null("fact_transactions", ["transaction_id", "signed_amount"]) + _unique("fact_transactions", "transaction_id")
+         + _reference("fact_transactions", "account_id", "dim_accounts", "account_id")
+         + [Check("fact_transactions", "posted_or_pending", "transaction_status,is_pending")]),
+        (m.fact_account_daily_snapshot, grain("fact_account_daily_snapshot", "account_id")
+         + _reference("fact_account_daily_snapshot", "account_id", "dim_accounts", "account_id")),
+        (m.customer_risk_profile, grain("customer_risk_profile", "customer_id")
+         + _reference("customer_risk_profile", "customer_id", "dim_customers", "customer_id")),
+    ]
+
+
+def evaluate(spark: SparkSession, tables: list[tuple[DataFrame, list[Check]]]) -> DataFrame:
+    """One row per check: model, check, columns, failures and status. Each table is read once.
+
+    A row gives a pair of key set and value for each check that it has something to
+    report to. The checks that share a key set are a unique key and the relationships that
+    point to it, so values without a parent show when the pairs are counted by
+    value. That is one aggregate for all checks, and equal pairs are counted before they are shuffled.
+    """
+    sets: dict[tuple, int] = {}  # key set -> its number
+    slots: dict[tuple, tuple[int, int]] = {}  # what a check looks for -> its key set and its place there; same for a raw feed and its cleaned form
+    taken: dict[int, int] = {}
+    pairs, declared = [], []
+    owners = {(x.model, x.columns): (i, x.check, x.columns) for i, (_, some) in enumerate(tables) for x in some if x.check == "unique"}
+    for i, (_, some) in enumerate(tables):
+        for x in some:
+            if x.check != "relationships" and (i, x.check, x.columns) not in slots:
+                slots[i, x.check, x.columns] = sets.setdefault((i, x.check, x.columns), len(sets)), 0
+    for i, (df, some) in enumerate(tables):
+        entries = {}
+        for x in some:
+            this = (i, x.check, x.columns)
+            if this not in slots:
+                keys = sets[owners[x.parent]]
+                taken[keys] = taken.get(keys, 0) + 1
+                slots[this] = keys, taken[keys]
+            keys, slot = slots[this]
+            entries[this] = F.struct(F.lit(keys).alias("keys"), F.lit(slot).alias("slot"), _found(x).alias("value"))
+            declared.append((keys, slot, x.model, x.check, x.columns))
+        pairs.append(df.select(F.inline(F.array(*entries.values()))).where("value IS NOT NULL"))
+    places = range(1 + max(taken.values(), default=0))
+    met = _union(pairs).groupBy("keys", "value").agg(*[F.count_if(c("slot") == k).alias(f"n{k}") for k in places])
+    totals = met.groupBy("keys").agg(F.array(*[F.struct(
+        F.lit(k).alias("slot"), F.sum(f"n{k}").alias("rows"), F.count_if(c(f"n{k}") > 0).alias("values"), F.count_if(c(f"n{k}") > 1).alias("repeated"),
+        F.sum(F.when(c("n0") == 0, c(f"n{k}")).otherwise(0)).alias("orphans")) for k in places]).alias("found")).select("keys", F.inline("found"))
+    checks = spark.createDataFrame(declared, "keys int, slot int, model string, check string, columns string")
+    failures = (F.when(c("check").isin("unique", "unique_grain"), c("repeated")).when(c("check") == "accepted_values", c("values"))
+                .when(c("check") == "relationships", c("orphans")).otherwise(c("rows")))
+    return (checks.join(totals, ["keys", "slot"], "left").select("model", "check", "columns", F.coalesce(failures, F.lit(0)).cast("bigint").alias("failures"))
+            .withColumn("status", F.when(c("failures") == 0, "pass").otherwise("fail")))
+
+
+def quality_report(spark: SparkSession, m) -> DataFrame:
+    """Evaluate the declared checks on raw feeds, cleaned feeds and models: one row per check.
+
+    ``m`` is a ``Models`` instance (or any object exposing the same model names);
+    the marts it exposes may be stored tables.
+    """
+    return evaluate(spark, declared_checks(m))
 
 
 # ---- quarantine ---------------------------------------------------------------------------------

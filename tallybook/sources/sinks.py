@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def publish(df: DataFrame, path: str, partition_by: str | None = None) -> str:
@@ -22,7 +23,6 @@ def publish(df: DataFrame, path: str, partition_by: str | None = None) -> str:
     return path
 
 
-def read_stored(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Read a stored table back, with its columns in the given order (partition columns come last on disk)."""
-    df = spark.read.parquet(path)
-    return df.select(*columns) if columns else df
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a stored table back with the columns of ``schema`` in their order, also where it has no rows and so no files."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)

@@ -53,21 +53,3 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     if fs.exists(p):
         fs.delete(p, True)
 
-
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names in ``folder``; none where it doesn't exist."""
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
-
-
-def write_new_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file that appears whole or not at all; fails where ``path`` exists."""
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    final, part = hadoop.Path(path), hadoop.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    fs = final.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(part, False)
-    out.write(bytearray(text.encode()))
-    out.close()
-    if fs.exists(final) or not fs.rename(part, final):
-        raise FileExistsError(f"{path} was written by another job")

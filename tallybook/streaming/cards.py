@@ -1,37 +1,24 @@
 """Streaming card analytics: hourly authorization totals and fraud alerts, each card
 transaction counted or alerted once across micro-batches and restarts.
 
-Both keep a first-seen table (the earliest-loaded record per id) updated in
-``foreachBatch``. A record is never dropped for lateness: there is no watermark
-eviction, and a record authorized days before the newest one seen still lands
-in its hour. The hourly totals are an aggregate of the first-seen table.
+Both keep what they need of every record in a table with a load per micro-batch,
+and read the earliest-loaded record per id from it. A record is never dropped for
+lateness: one authorized days before the newest one seen still lands in its hour.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.config import MONEY
 from tallybook.functions.codes import code
 from tallybook.functions.timezones import epoch_micros
-from tallybook.operators.upsert import KeyedStore
-from tallybook.streaming.intake import feed_stream, run_upsert_stream
+from tallybook.operators.latest import earliest_per_key
+from tallybook.streaming.intake import feed_stream, run_load_stream
 
 c = F.col
 
-FIRST_RECORD_SCHEMA = (
-    "card_transaction_id string, authorization_at timestamp_ntz, authorization_currency_code string, "
-    "authorization_amount decimal(18,2), ingested_at timestamp_ntz"
-)
-ALERT_SCHEMA = (
-    "card_transaction_id string, account_id string, primary_customer_id string, product_code string, "
-    "first_flagged_at timestamp_ntz, authorization_amount decimal(18,2), authorization_currency_code string, "
-    "merchant_country_code string"
-)
-
 
 def hour_start(ts: F.Column) -> F.Column:
     """Start of the hour holding a zone-less timestamp, computed without any time zone."""
@@ -41,12 +28,9 @@ def hour_start(ts: F.Column) -> F.Column:
 
 def first_authorizations(spark: SparkSession, landing: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The earliest-loaded record of every card transaction seen on the stream."""
-    store = KeyedStore(spark, os.path.join(root, "card_first_records"), ["card_transaction_id"], "ingested_at", keep="earliest",
-                       schema=FIRST_RECORD_SCHEMA)
     stream = feed_stream(spark, "card_transactions", landing, max_files_per_trigger).select(
         "card_transaction_id", "authorization_at", "authorization_currency_code", "authorization_amount", "ingested_at")
-    run_upsert_stream(stream, store, os.path.join(root, "_checkpoints", "card_first_records"))
-    return store.read()
+    return earliest_per_key(run_load_stream(stream, root, "card_records"), ["card_transaction_id"], "ingested_at")
 
 
 def hourly_authorizations(first: DataFrame) -> DataFrame:
@@ -67,8 +51,6 @@ def streaming_fraud_alerts(spark: SparkSession, landing: str, dim_accounts: Data
     """One alert per card transaction with a suspect record, from its earliest-loaded suspect record,
     enriched in each micro-batch with the account's owner and product from the stored dimension."""
     dim = dim_accounts.select("account_id", "primary_customer_id", "product_code")
-    store = KeyedStore(spark, os.path.join(root, "fraud_alerts"), ["card_transaction_id"], "first_flagged_at", keep="earliest",
-                       schema=ALERT_SCHEMA)
 
     def enrich(batch: DataFrame) -> DataFrame:
         suspect = batch.where(code("fraud_indicator") == F.lit("Y"))
@@ -79,6 +61,5 @@ def streaming_fraud_alerts(spark: SparkSession, landing: str, dim_accounts: Data
             code("merchant_country_code").alias("merchant_country_code"),
         )
 
-    run_upsert_stream(feed_stream(spark, "card_transactions", landing, max_files_per_trigger), store,
-                      os.path.join(root, "_checkpoints", "fraud_alerts"), prepare=enrich)
-    return store.read()
+    stream = feed_stream(spark, "card_transactions", landing, max_files_per_trigger)
+    return earliest_per_key(run_load_stream(stream, root, "fraud_alerts", enrich), ["card_transaction_id"], "first_flagged_at")

@@ -1,11 +1,11 @@
 """Streaming intake of landed feed batches into keyed current-state tables.
 
 Batches land as Parquet files in a folder. A file-source stream with the feed's
-fixed schema picks up new files; each micro-batch is upserted into a
-``KeyedStore`` inside ``foreachBatch``. Progress lives in the stream's
-checkpoint, and the upsert is idempotent (a replayed micro-batch changes
-nothing), so a job stopped at any point and restarted neither loses nor double
-counts a record. ``availableNow`` processes everything landed, then stops.
+fixed schema picks up new files. Each micro-batch becomes the load of that
+number in a table that keeps loads apart (see ``operators.loads``). Progress
+lives in the stream's checkpoint, and a replayed micro-batch replaces itself, so
+a job stopped at any point and restarted neither loses nor double counts a
+record. ``availableNow`` processes everything landed, then stops.
 """
 
 from __future__ import annotations
@@ -14,9 +14,11 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallybook.operators.upsert import KeyedStore
-from tallybook.sources.schemas import FEED_SCHEMAS
+from tallybook.operators.latest import latest_per_key
+from tallybook.operators.loads import LOAD, read_loads, write_loads
+from tallybook.sources.schemas import FEED_KEYS, FEED_SCHEMAS, VERSION_COLUMNS
 
 
 def feed_stream(spark: SparkSession, feed: str, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -26,33 +28,32 @@ def feed_stream(spark: SparkSession, feed: str, landing: str, max_files_per_trig
     return reader.load(landing)
 
 
-def run_upsert_stream(stream: DataFrame, store: KeyedStore, checkpoint: str,
-                      prepare: Callable[[DataFrame], DataFrame] | None = None, name: str | None = None) -> None:
-    """Run ``stream`` until all available input is processed, upserting each micro-batch into ``store``."""
+def run_load_stream(stream: DataFrame, root: str, name: str, prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> DataFrame:
+    """Run ``stream`` until all available input is processed; returns what ``prepare`` made of all its micro-batches so far.
 
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        rows = prepare(batch) if prepare else batch
-        store.apply(rows, None)
+    The table lives under ``root/name`` and its progress under ``root/_checkpoints/name``.
+    """
+    path = os.path.join(root, name)
 
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    if name:
-        writer = writer.queryName(name)
-    writer.start().awaitTermination()
+    def apply(batch: DataFrame, number: int) -> None:
+        write_loads(prepare(batch).withColumn(LOAD, F.lit(f"{number:010d}")), path)
+
+    (stream.writeStream.foreachBatch(apply).option("checkpointLocation", os.path.join(root, "_checkpoints", name))
+     .trigger(availableNow=True).start().awaitTermination())
+    return read_loads(stream.sparkSession, path, prepare(stream).schema).drop(LOAD)
+
+
+def current_feed(spark: SparkSession, feed: str, landing: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The latest landed version of each key of ``feed``."""
+    rows = run_load_stream(feed_stream(spark, feed, landing, max_files_per_trigger), root, f"{feed}_current")
+    return latest_per_key(rows, FEED_KEYS[feed], VERSION_COLUMNS[feed])
 
 
 def card_stream_ingest(spark: SparkSession, landing: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Upsert landed card batches into the current-state card table under ``root``; returns the table."""
-    store = KeyedStore(spark, os.path.join(root, "cards_current"), ["card_transaction_id"], "ingested_at",
-                       schema=FEED_SCHEMAS["card_transactions"])
-    run_upsert_stream(feed_stream(spark, "card_transactions", landing, max_files_per_trigger), store,
-                      os.path.join(root, "_checkpoints", "cards_current"))
-    return store.read([f.name for f in FEED_SCHEMAS["card_transactions"].fields])
+    return current_feed(spark, "card_transactions", landing, root, max_files_per_trigger)
 
 
 def risk_flag_stream_state(spark: SparkSession, landing: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Upsert landed risk-flag extracts into the current-state flag table under ``root``; returns the table."""
-    store = KeyedStore(spark, os.path.join(root, "risk_flags_current"), ["risk_flag_id"], "updated_at",
-                       schema=FEED_SCHEMAS["risk_customer_flags"])
-    run_upsert_stream(feed_stream(spark, "risk_customer_flags", landing, max_files_per_trigger), store,
-                      os.path.join(root, "_checkpoints", "risk_flags_current"))
-    return store.read([f.name for f in FEED_SCHEMAS["risk_customer_flags"].fields])
+    return current_feed(spark, "risk_customer_flags", landing, root, max_files_per_trigger)

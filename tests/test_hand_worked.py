@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from tallybook import jobs
 from tallybook.functions.timezones import to_local
-from tallybook.operators.upsert import KeyedStore
 from tallybook.plans import balances, cleaning, customers, marts, quality, reports, transactions
-from tallybook.plans.incremental import ledger_incremental_merge, loads_by_day
+from tallybook.plans.incremental import ledger_incremental_merge
 from tallybook.sources.feeds import format_round_trip, land_raw_zone
 from tallybook.sources.schemas import FEED_SCHEMAS
 
@@ -116,31 +115,15 @@ def test_small_merchants_are_counted_exactly(spark):
     assert out.where("distinct_cards * 2 != txn_count").count() == 0 and out.count() == 3000
 
 
-def test_rows_that_arrive_later_for_a_committed_date_are_merged(spark):
+def test_rows_that_arrive_later_for_a_stored_date_are_merged(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="late-"), "ledger")
-    assert ledger_incremental_merge(spark, ledger(spark, ["T1"]), path).count() == 1
-    both = ledger(spark, ["T1", "T2"])
-    assert ledger_incremental_merge(spark, both, path).count() == 2
-    commits = os.listdir(os.path.join(path, "_commits"))
-    assert ledger_incremental_merge(spark, both, path).count() == 2 and os.listdir(os.path.join(path, "_commits")) == commits
-    days = spark.read.parquet(os.path.join(path, "data"))
-    load = loads_by_day(days.drop("delta"), "ingested_at")[0][1]
-    plan = load._jdf.queryExecution().executedPlan().toString()
-    assert "GreaterThanOrEqual(ingested_at" in plan and "LessThan(ingested_at" in plan
-
-
-def test_a_stop_between_writing_and_committing_loses_nothing(spark, monkeypatch):
-    store = KeyedStore(spark, os.path.join(tempfile.mkdtemp(prefix="stop-"), "s"), ["k"], "v")
-    rows = lambda *r: spark.createDataFrame(r, "k string, v int, x string")
-    store.apply(rows(("a", 1, "old"), ("b", 1, "old")), "one")
-    with monkeypatch.context() as m:
-        m.setattr(KeyedStore, "_commit", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
-        with pytest.raises(OSError):
-            store.apply(rows(("a", 2, "new")), "two")
-    assert sorted(r.x for r in store.read().collect()) == ["old", "old"] and store.applied() == {"one"}
-    store.apply_all([("one", rows()), ("two", rows(("a", 2, "new")))])
-    store.compact()
-    assert sorted((r.k, r.x) for r in store.read().collect()) == [("a", "new"), ("b", "old")] and store.applied() == {"one", "two"}
+    first, both = ledger(spark, ["T1"]), ledger(spark, ["T1", "T2"])
+    assert ledger_incremental_merge(first, path).count() == 1
+    assert ledger_incremental_merge(both, path).count() == 2
+    files = sorted(os.listdir(os.path.join(path, "load=2026-04-08")))
+    next_day = ledger(spark, ["T1", "T3"], at=T + 24 * H)
+    assert ledger_incremental_merge(both.unionByName(next_day), path).count() == 3
+    assert sorted(os.listdir(os.path.join(path, "load=2026-04-08"))) == files  # unchanged loads aren't written again
 
 
 def test_jobs_replace_tables_in_a_named_folder(spark, feeds_dirs):

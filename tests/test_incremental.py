@@ -1,4 +1,4 @@
-"""Upserts on rows built here: order and grouping independence, harmless replays, resume, partition reruns."""
+"""Loads on rows built here: order and grouping independence, harmless replays, reruns, empty tables."""
 
 from __future__ import annotations
 
@@ -6,84 +6,89 @@ import datetime as dt
 import os
 import tempfile
 
-from tallybook.operators.upsert import KeyedStore
+from pyspark.sql import functions as F
+
+from tallybook import jobs
+from tallybook.operators.latest import earliest_per_key, latest_per_key
+from tallybook.operators.loads import LOAD, changed_loads, read_loads, write_loads
+from tallybook.plans import incremental
+from tallybook.sources.schemas import FEED_SCHEMAS
 
 SCHEMA = "k string, v timestamp_ntz, x string"
 T = dt.datetime(2026, 4, 1)
-
-
-def _rows(spark, rows):
-    return spark.createDataFrame(rows, SCHEMA)
-
-
-def _state(store):
-    return sorted((tuple(r) for r in store.read(["k", "v", "x"]).collect()), key=repr)
-
-
-def _batches(spark):
-    h = dt.timedelta(hours=1)
-    return [
-        ("b1", _rows(spark, [("A", T, "authorized"), ("B", T, "pending")])),
-        ("b2", _rows(spark, [("A", T + h, "cleared"), ("C", T + h, "new"), ("C", T + h, "new")])),
-        ("b3", _rows(spark, [("A", T, "authorized"), ("B", T + 2 * h, "posted"), (None, T, "null key")])),
-    ]
-
-
-def test_one_by_one_equals_all_at_once_and_replay_is_harmless(spark):
-    root = tempfile.mkdtemp(prefix="upsert-")
-    one = KeyedStore(spark, os.path.join(root, "one"), ["k"], "v")
-    for bid, df in _batches(spark):
-        one.apply(df, bid)
-    allin = KeyedStore(spark, os.path.join(root, "all"), ["k"], "v")
-    from functools import reduce
-    allin.apply(reduce(lambda a, b: a.unionByName(b), [df for _, df in _batches(spark)]), "all")
-    expected = [("A", T + dt.timedelta(hours=1), "cleared"), ("B", T + dt.timedelta(hours=2), "posted"),
-                ("C", T + dt.timedelta(hours=1), "new"), (None, T, "null key")]
-    assert sorted(_state(one), key=repr) == sorted(expected, key=repr)
-    assert _state(one) == _state(allin)
-    before = _state(one)
-    one.apply(_batches(spark)[1][1], "b2-again")
-    assert _state(one) == before
-
-
-def test_resume_skips_committed_batches(spark):
-    root = tempfile.mkdtemp(prefix="upsert-")
-    store = KeyedStore(spark, os.path.join(root, "s"), ["k"], "v")
-    batches = _batches(spark)
-    store.apply_all(batches[:1])
-    assert store.applied() == {"b1"}
-    store.apply_all(batches)
-    assert store.applied() == {"b1", "b2", "b3"}
-    assert len(_state(store)) == 4
-
-
-def test_earliest_keeps_first_seen(spark):
-    root = tempfile.mkdtemp(prefix="upsert-")
-    store = KeyedStore(spark, os.path.join(root, "s"), ["k"], "v", keep="earliest")
-    for bid, df in reversed(_batches(spark)):
-        store.apply(df, bid)
-    got = dict((r[0], r[2]) for r in _state(store))
-    assert got["A"] == "authorized" and got["B"] == "pending"
-
-
-def test_partition_rerun_touches_only_its_dates(spark):
-    root = tempfile.mkdtemp(prefix="rerun-")
-    schema = "account_id string, balance_date date, ledger_balance int, snapshot_created_at timestamp_ntz"
-    d1, d2 = dt.date(2026, 4, 1), dt.date(2026, 4, 2)
-    store = KeyedStore(spark, os.path.join(root, "s"), ["account_id", "balance_date"], "snapshot_created_at", partition="balance_date")
-    store.apply(spark.createDataFrame([("A", d1, 1, T), ("A", d2, 2, T), ("B", d2, 3, T)], schema), "day")
-    store.apply(spark.createDataFrame([("A", d2, 20, T + dt.timedelta(hours=5))], schema), "rerun")
-    got = sorted((r.account_id, r.balance_date, int(r.ledger_balance)) for r in store.read().collect())
-    assert got == [("A", d1, 1), ("A", d2, 20), ("B", d2, 3)]
+H = dt.timedelta(hours=1)
+LOADS = {
+    "b1": [("A", T, "authorized"), ("B", T, "pending")],
+    "b2": [("A", T + H, "cleared"), ("C", T + H, "new"), ("C", T + H, "new")],
+    "b3": [("A", T, "authorized"), ("B", T + 2 * H, "posted"), (None, T, "null key")],
+}
+
+
+def _load(spark, name):
+    return spark.createDataFrame(LOADS[name], SCHEMA).withColumn(LOAD, F.lit(name))
+
+
+def _state(spark, path, reduce=latest_per_key):
+    rows = read_loads(spark, path, spark.createDataFrame([], SCHEMA).schema).drop(LOAD)
+    return sorted((tuple(r) for r in reduce(rows, ["k"], "v").collect()), key=repr)
+
+
+def test_loads_in_any_order_and_grouping_give_one_state(spark):
+    root = tempfile.mkdtemp(prefix="loads-")
+    one, all_in = os.path.join(root, "one"), os.path.join(root, "all")
+    assert _state(spark, one) == []
+    for name in ("b3", "b1", "b2"):
+        write_loads(_load(spark, name), one)
+    write_loads(_load(spark, "b1").unionByName(_load(spark, "b2")).unionByName(_load(spark, "b3")), all_in)
+    expected = [("A", T + H, "cleared"), ("B", T + 2 * H, "posted"), ("C", T + H, "new"), (None, T, "null key")]
+    assert _state(spark, one) == _state(spark, all_in) == sorted(expected, key=repr)
+    assert dict((r[0], r[2]) for r in _state(spark, one, earliest_per_key))["B"] == "pending"
+
+
+def test_replays_change_nothing_and_reruns_replace(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="loads-"), "t")
+    for name in ("b1", "b2", "b2"):
+        write_loads(_load(spark, name), path)
+    known = read_loads(spark, path, spark.createDataFrame([], SCHEMA).schema)
+    assert known.count() == 5
+    assert changed_loads(_load(spark, "b1").unionByName(_load(spark, "b3")), known) == ["b3"]
+    rerun = spark.createDataFrame([("A", T, "corrected")], SCHEMA).withColumn(LOAD, F.lit("b1"))
+    assert changed_loads(rerun, known) == ["b1"]
+    write_loads(rerun, path)
+    assert [r[0] for r in _state(spark, path)] == ["A", "C"]
+
+
+def test_balance_rerun_touches_only_its_days(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="rerun-"), "t")
+    row = lambda account, day, balance, at: (account, dt.date(2026, 4, day), balance, balance, None, None, "AUD", at)
+    first = [row("A", 1, 1, T), row("A", 2, 2, T), row("B", 2, 3, T)]
+    table = lambda rows: spark.createDataFrame(rows, FEED_SCHEMAS["daily_account_balances"].simpleString().removeprefix("struct<").removesuffix(">").replace("decimal(18,2)", "int")).select(
+        *[F.col(f.name).cast(f.dataType) for f in FEED_SCHEMAS["daily_account_balances"]])
+    incremental.balance_partition_rerun(table(first), path)
+    got = incremental.balance_partition_rerun(table([row("A", 2, 20, T + 30 * H)]), path)
+    assert sorted((r.account_id, r.balance_date.day, int(r.ledger_balance)) for r in got.collect()) == [("A", 1, 1), ("A", 2, 20), ("B", 2, 3)]
+    assert "PartitionFilters: [isnotnull(balance_date" in got.where("balance_date = DATE'2026-04-02'")._jdf.queryExecution().toString()
+
+
+def test_tables_without_rows_are_stored_and_read_back(spark, feeds_dirs):
+    from tallybook.plans.marts import MART_LAYOUT, store_mart
+
+    m = jobs.models(spark, feeds_dirs["sf0.001"])
+    for name, (_, columns) in MART_LAYOUT.items():
+        stored = store_mart(spark, getattr(m, name).where("false"), tempfile.mkdtemp(prefix="empty-"), name)
+        assert stored.columns == columns and stored.count() == 0
+    no_ledger, no_cards = m.raw["core_transactions"].where("false"), m.raw["card_transactions"].where("false")
+    assert incremental.incremental_daily_activity(spark, no_ledger, no_cards, T, tempfile.mkdtemp(prefix="empty-")).count() == 0
+    both = incremental.quarantine_ledger_rows(spark, no_ledger, m.raw["core_accounts"], tempfile.mkdtemp(prefix="empty-"))
+    assert {name: df.count() for name, df in both.items()} == {"accepted": 0, "quarantine": 0}
+    early = dt.datetime(2000, 1, 1)
+    assert jobs.refresh_marts(spark, feeds_dirs["sf0.001"], early).count() > 0
 
 
 def test_incremental_daily_activity_equals_full_rebuild_for_any_cutoff(spark, feeds_dirs):
-    from tallybook import jobs
-    from tallybook.plans.incremental import incremental_daily_activity
-
     m = jobs.models(spark, feeds_dirs["odd"])
     full = m.daily_activity
-    for cutoff in (dt.datetime(2026, 3, 20), dt.datetime(2026, 4, 8, 13, 30), dt.datetime(2026, 6, 1)):
-        got = incremental_daily_activity(spark, m.raw["core_transactions"], m.raw["card_transactions"], cutoff,
+    for cutoff in (dt.datetime(2000, 1, 1), dt.datetime(2026, 3, 20), dt.datetime(2026, 4, 8, 13, 30), dt.datetime(2026, 6, 1)):
+        got = incremental.incremental_daily_activity(spark, m.raw["core_transactions"], m.raw["card_transactions"], cutoff,
                                          tempfile.mkdtemp(prefix="activity-"))
         assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from tallybook import jobs
 
 
@@ -41,3 +43,9 @@ def test_report_matches_individual_checks(spark, feeds_dirs):
     assert report[("fact_transactions", "posted_or_pending", "transaction_status,is_pending")][0] == 0
     assert report[("fact_account_daily_snapshot", "unique_grain", "account_id,snapshot_date")][0] == 0
     assert report[("customer_risk_profile", "unique_grain", "customer_id,snapshot_date")][0] == 0
+
+
+def test_report_reads_each_feed_twice_at_most(spark, feeds_dirs):
+    plan = jobs.quality_report(spark, feeds_dirs["sf0.001"])._jdf.queryExecution().executedPlan().toString()
+    for feed in ("core_transactions", "card_transactions", "daily_account_balances", "core_accounts", "core_customers"):
+        assert 1 <= len(re.findall(rf"FileScan parquet [^\n]*{feed}\.parquet", plan)) <= 2
