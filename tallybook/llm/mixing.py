@@ -1,11 +1,12 @@
 """Mix sources to target weights in fixed-length blocks.
 
-The words of each source are laid end to end and cut into blocks. A source's
-target gives its number of output slots. Every slot falls to a pseudorandomly
-drawn output shard, so the counts of sources in a shard are a multinomial draw
-with the target weights, while each source's total is met exactly. Slot ``k``
-of a source reads the block that the source's pseudorandom index permutation
-gives for ``k``. Slots and blocks meet in a join on (source, block).
+The words of each source are laid end to end and cut into blocks; the last one
+may be short. A source's target gives its number of output slots. Every slot
+falls to a pseudorandomly drawn output shard, so the counts of sources in a
+shard are a multinomial draw with the target weights, while each source's total
+is met. Slots are dealt in passes over the source. In each pass, slot ``k`` reads
+the block that the pass's own pseudorandom index permutation gives for ``k``.
+Slots and blocks meet in a join on (source, block).
 
 A target of one and a half times a source's size means one full pass over it
 and half of a second pass. No block is used more than once in a pass, so no
@@ -74,19 +75,22 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
     """Plan a mix of ``docs``. Returns (documents, spans).
 
     ``documents``: one row per row of ``docs`` with doc_id, source, size,
-    source_size, target, passes (full passes over its source) and ``start``, its
-    place in the source's words. ``spans``: what the last, partial pass takes:
-    doc_id, source, start, from_word, words, shard, slot. Full passes take every document whole.
+    source_size, target and ``start``, its place in the source's words.
+    ``spans``: what the mix takes, block by block: doc_id, source, start, size, pass,
+    slot, shard, from_word, words.
 
-    Null texts have no words. Rows may repeat ids; each counts alone. Sources
-    come within half a block of their targets. An empty table gives two empty tables.
+    The last slot of a source takes only as many words as its target still
+    needs, so a source misses its target by less than a block, and only where its short last block is
+    drawn. Null texts have no words. Rows may repeat ids; each counts alone. An empty table gives two empty tables.
     """
     sized = stored(docs.select(c(id).alias("doc_id"), c(source).alias("source"), word_count(c(text)).alias("size")), "sizes")
     lanes = max(1, math.ceil(sized.count() / LANE_ROWS))
+    words = F.round("target").cast("long")
+    rest = words % c("source_size")
     targets = stored(source_targets(sized, weights, share, max_repeats)
-                     .withColumn("passes", F.when(c("source_size") > 0, F.floor(c("target") / c("source_size") + 1e-9)).otherwise(0).cast("long"))
-                     .withColumn("blocks", F.floor(c("source_size") / block_words))
-                     .withColumn("slots", F.least(c("blocks"), F.round((c("target") - c("passes") * c("source_size")) / block_words).cast("long"))), "targets")
+                     .withColumn("blocks", F.ceil(c("source_size") / block_words))
+                     .withColumn("rest", F.when(c("source_size") > 0, rest).otherwise(0).cast("long"))
+                     .withColumn("slots", F.when(c("source_size") > 0, F.round((words - rest) / c("source_size")) * c("blocks") + F.ceil(c("rest") / block_words)).otherwise(0).cast("long")), "targets")
 
     laned = sized.withColumn("lane", F.pmod(F.xxhash64("doc_id", "size"), F.lit(lanes)))
     lane_starts = (laned.groupBy("source", "lane").agg(F.sum("size").alias("n"))
@@ -96,49 +100,61 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
     placed = placed.join(lane_starts.alias("l"), c("d.source").eqNullSafe(c("l.source")) & (c("d.lane") == c("l.lane")))
     placed = placed.select("doc_id", c("d.source"), "size", (c("lane_start") + c("upto") - c("size")).alias("start")).alias("d")
     documents = stored(placed.join(targets.alias("t"), c("d.source").eqNullSafe(c("t.source")))
-                       .select("doc_id", c("d.source"), "size", "start", "source_size", "target", "passes", "slots"), "placed")
+                       .select("doc_id", c("d.source"), "size", "start", "source_size", "target"), "placed")
 
     covered = F.sequence(F.floor(c("start") / block_words), F.floor((c("start") + c("size") - 1) / block_words))
-    pieces = (documents.where("size > 0 AND slots > 0").select("doc_id", "source", "start", "size", F.explode(covered).alias("block"))
+    pieces = (documents.where("size > 0").select("doc_id", "source", "start", "size", F.explode(covered).alias("block"))
               .withColumn("from_word", F.greatest(F.lit(0).cast("long"), c("block") * block_words - c("start")))
               .withColumn("words", F.least(c("size"), (c("block") + 1) * block_words - c("start")) - c("from_word"))).alias("p")
-    runs = (targets.where("slots > 0").select("source", "blocks", "slots", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((c("slots") - 1) / SLOT_RUN))).alias("run"))
+    runs = (targets.where("slots > 0").select("source", "blocks", "slots", "rest", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((c("slots") - 1) / SLOT_RUN))).alias("run"))
             .repartition(max(1, math.ceil((targets.agg(F.sum("slots")).first()[0] or 0) / (16 * SLOT_RUN))), "source", "run"))
-    slots = runs.select("source", "blocks", F.explode(F.sequence(c("run") * SLOT_RUN, F.least(c("slots"), (c("run") + 1) * SLOT_RUN) - 1)).alias("slot"))
-    slots = slots.select("source", "slot", F.pmod(F.xxhash64(F.lit(seed), "source", "slot"), F.lit(shards)).alias("shard"),
-                         permuted(c("slot"), c("blocks"), F.lit(seed), c("source")).alias("block")).alias("s")
+    slots = runs.select("source", "blocks", "slots", "rest", F.explode(F.sequence(c("run") * SLOT_RUN, F.least(c("slots"), (c("run") + 1) * SLOT_RUN) - 1)).alias("slot"))
+    turn = F.floor(c("slot") / c("blocks"))
+    last = (c("slot") == c("slots") - 1) & (c("rest") % block_words > 0)
+    slots = slots.select("source", "slot", turn.alias("pass"), F.pmod(F.xxhash64(F.lit(seed), "source", "slot"), F.lit(shards)).alias("shard"),
+                         F.when(last, c("rest") % block_words).otherwise(block_words).alias("most"),
+                         permuted(c("slot") % c("blocks"), c("blocks"), F.lit(seed), c("source"), turn).alias("block")).alias("s")
     # Spark can't foresee how many slots a source has, and would broadcast them all.
-    spans = (pieces.join(slots.hint("merge"), c("p.source").eqNullSafe(c("s.source")) & (c("p.block") == c("s.block")))
-             .select("doc_id", c("p.source"), "start", "size", "from_word", "words", "shard", "slot"))
-    return documents.drop("slots"), spans
+    met = pieces.join(slots.hint("merge"), c("p.source").eqNullSafe(c("s.source")) & (c("p.block") == c("s.block")))
+    room = c("most") - (c("start") + c("from_word") - c("p.block") * block_words)
+    spans = met.withColumn("taken", F.least(c("words"), room)).where("taken > 0").select(
+        "doc_id", c("p.source"), "start", "size", "pass", "slot", "shard", "from_word", c("taken").alias("words"))
+    return documents, spans
+
+
+def _same_document() -> Column:
+    """Whether rows ``d`` and ``s`` are the same document: its place in its source tells rows with one id apart."""
+    return (c("d.source").eqNullSafe(c("s.source")) & (c("d.start") == c("s.start")) & (c("d.size") == c("s.size")) & c("d.doc_id").eqNullSafe(c("s.doc_id")))
 
 
 def words_taken(documents: DataFrame, spans: DataFrame) -> DataFrame:
     """``documents`` of a mix with ``taken``: the words that the mix takes from each, repeats counted."""
     part = spans.groupBy("source", "start", "size", "doc_id").agg(F.sum("words").alias("part")).alias("s")
-    d = documents.alias("d")
-    same = c("d.source").eqNullSafe(c("s.source")) & (c("d.start") == c("s.start")) & (c("d.size") == c("s.size")) & c("d.doc_id").eqNullSafe(c("s.doc_id"))
-    return d.join(part, same, "left").select("d.*", (c("passes") * c("d.size") + F.coalesce(c("part"), F.lit(0))).alias("taken"))
+    return documents.alias("d").join(part, _same_document(), "left").select("d.*", F.coalesce("part", F.lit(0)).alias("taken"))
 
 
 def mixed_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source", **settings) -> DataFrame:
-    """``docs`` as the mix takes them, with the same columns: a row for each full pass, and one with what the last pass takes.
+    """``docs`` as the mix takes them, with the same columns: one row for each unbroken passage that a pass takes.
 
-    White space between the words taken is kept. Rows that repeat an id, source
-    and size are told apart no further; each gets the words drawn for one of them.
+    A full pass takes every document whole. Passages from different places of a
+    document are rows of their own, with the white space inside them kept. Rows that repeat an id, source
+    and size are told apart no further; each gets the passages drawn for one of them. Documents without words are left out.
     """
-    documents, spans = mix(docs, id=id, text=text, source=source, **settings)
-    parts = spans.groupBy("source", "start", "size", "doc_id").agg(F.sort_array(F.collect_list(F.struct("from_word", "words"))).alias("parts")).alias("s")
-    d = documents.alias("d")
-    same = c("d.source").eqNullSafe(c("s.source")) & (c("d.start") == c("s.start")) & (c("d.size") == c("s.size")) & c("d.doc_id").eqNullSafe(c("s.doc_id"))
-    plan = (d.join(parts, same, "left").groupBy(c("d.doc_id").alias("__id"), c("d.source").alias("__source"), c("d.size").alias("__size"))
-            .agg(F.max("passes").alias("__passes"), F.max("parts").alias("__parts")))
+    _, spans = mix(docs, id=id, text=text, source=source, **settings)
+    document = ["source", "start", "size", "doc_id"]
+    in_order = Window.partitionBy(*document, "pass").orderBy("from_word")
+    starts = c("from_word") != F.coalesce(F.lag(c("from_word") + c("words")).over(in_order), F.lit(-1))
+    plan = (spans.withColumn("starts", starts.cast("int")).withColumn("passage", F.sum("starts").over(in_order))
+            .groupBy(*document, "pass", "passage").agg(F.min("from_word").alias("from_word"), F.sum("words").alias("words"))
+            .groupBy(*document).agg(F.sort_array(F.collect_list(F.struct("from_word", "words"))).alias("passages"))
+            .groupBy(c("doc_id").alias("__id"), c("source").alias("__source"), c("size").alias("__size")).agg(F.max("passages").alias("__passages")))
     rows = docs.withColumn("__words", word_count(c(text)))
     rows = rows.join(plan, rows[id].eqNullSafe(plan["__id"]) & rows[source].eqNullSafe(plan["__source"]) & (c("__words") == c("__size")))
+    whole = lambda p: (p["from_word"] == 0) & (p["words"] == c("__size"))
     words = F.split(c(text), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     first = F.when(F.substring(c(text), 1, 1).rlike(r"[\x20\x09-\x0D]"), 1).otherwise(0)
-    partial = F.concat_ws("", F.flatten(F.transform("__parts", lambda p: F.slice(c("__split"), p["from_word"].cast("int") + 1 + c("__first"), p["words"].cast("int")))))
-    whole = F.transform(F.array_repeat(F.lit(0), c("__passes").cast("int")), lambda _: c(text))
-    copies = F.concat(whole, F.when(c("__parts").isNotNull(), F.array(partial)).otherwise(F.array().cast("array<string>")))
-    rows = rows.withColumn("__first", first).withColumn("__split", F.when(c("__parts").isNotNull(), words)).withColumn("__copy", F.explode(copies))
-    return rows.select(*[c("__copy").alias(x) if x == text else c(x) for x in docs.columns])
+    cut = F.exists("__passages", lambda p: ~whole(p))
+    rows = rows.withColumn("__first", first).withColumn("__split", F.when(cut, words)).withColumn("__p", F.explode("__passages"))
+    p = c("__p")
+    passage = F.concat_ws("", F.slice(c("__split"), p["from_word"].cast("int") + 1 + c("__first"), p["words"].cast("int")))
+    return rows.select(*[F.when(whole(p), c(text)).otherwise(passage).alias(x) if x == text else c(x) for x in docs.columns])

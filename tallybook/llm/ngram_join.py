@@ -5,10 +5,11 @@
 2. Texts meet on equal band hashes. What hangs together through such meetings
    forms a candidate group; no pairs are written out.
 3. The full n-gram sets of candidate groups are compared in square tiles of
-   bounded size. A task counts the partners of each text, and returns one row
-   per text and tile, never one per pair.
+   bounded rows and bytes. A task counts the partners of each text, and returns
+   one row per text and tile, never one per pair.
 
-A group of any size is spread over as many tiles as it needs.
+A group of any size is spread over as many tiles as it needs. Sets are known by
+the smallest id that has them and a hash of the set, so ids may repeat.
 """
 
 from __future__ import annotations
@@ -24,12 +25,14 @@ from pyspark.sql import functions as F
 
 from tallybook.llm.textbytes import chunks, mix64, span_hash
 from tallybook.operators.components import connected_components
+from tallybook.operators.grouped import join_groups
 from tallybook.storage import stored
 
 THRESHOLD = 0.8
 RECALL = 0.9995
 MAX_HASHES = 128
 TILE = 512
+TILE_GRAMS = 1 << 20
 COLUMNS = 4096
 
 c = F.col
@@ -85,8 +88,15 @@ def band_hashes(grams: np.ndarray, bounds: np.ndarray, bands: int, rows: int) ->
     return out.view(np.int64)
 
 
+def digests(grams: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A 64-bit hash of the n-gram set of each text."""
+    raw = memoryview(grams.tobytes())
+    found = b"".join(hashlib.blake2b(raw[8 * s:8 * e], digest_size=8).digest() for s, e in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True))
+    return pa.array(np.frombuffer(found, np.int64))
+
+
 def sketches(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
-    """(id, grams, bands): a digest of the n-gram set and its band hashes."""
+    """(id, grams, size, bands): a hash of the n-gram set, its size and its band hashes."""
     def sketch(batches):
         for batch in batches:
             for first, grams, bounds in ngram_sets(batch.column(1), n):
@@ -95,12 +105,10 @@ def sketches(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
                 hashes = band_hashes(grams, np.append(bounds[:-1][full], bounds[-1]), bands, rows) if len(full) else np.zeros((0, bands), np.int64)
                 sizes = np.zeros(count, np.int32)
                 sizes[full] = bands
-                raw = memoryview(grams.tobytes())
-                digests = [hashlib.blake2b(raw[8 * s:8 * e], digest_size=16).digest() for s, e in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(hashes.ravel()))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, count), pa.array(digests, pa.binary()), lists], ["id", "grams", "bands"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, count), digests(grams, bounds), pa.array(np.diff(bounds)), lists], ["id", "grams", "size", "bands"])
 
-    return docs.mapInArrow(sketch, "id long, grams binary, bands array<long>")
+    return docs.mapInArrow(sketch, "id long, grams long, size long, bands array<long>")
 
 
 def matches(sets: list[np.ndarray], threshold: float) -> np.ndarray:
@@ -123,11 +131,11 @@ def matches(sets: list[np.ndarray], threshold: float) -> np.ndarray:
     return common >= threshold * (sizes[:, None] + sizes[None, :] - common) - 1e-6
 
 
-def lowest_reached(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """For each text the smallest id that it reaches over links."""
-    label = ids.copy()
+def lowest_reached(linked: np.ndarray) -> np.ndarray:
+    """For each text the first one that it reaches over links."""
+    label = np.arange(len(linked))
     while True:
-        near = np.where(linked, label[None, :], np.iinfo(np.int64).max).min(axis=1)
+        near = np.where(linked, label[None, :], len(linked)).min(axis=1)
         if (near == label).all():
             return label
         label = near
@@ -135,18 +143,59 @@ def lowest_reached(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 def _tile(threshold: float):
     def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        rows = table.combine_chunks()
-        ids, lanes, copies = (rows.column(x).to_numpy() for x in ("id", "lane", "copies"))
-        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in rows.column("grams")]
-        linked = matches(sets, threshold)
+        rows = table.sort_by([("id", "ascending"), ("grams", "ascending")]).combine_chunks()
+        lanes, copies = rows.column("lane").to_numpy(), rows.column("copies").to_numpy()
+        linked = matches([np.frombuffer(s.as_buffer(), np.uint64) for s in rows.column("set")], threshold)
         a, b = key[1].as_py(), key[2].as_py()
         counted = linked & ((lanes[:, None] != lanes[None, :]) if a != b else True)
         links = counted.astype(np.float64) @ copies - (copies if a == b else 0)
-        return pa.table({"id": ids, "links": links.astype(np.int64), "low": lowest_reached(linked, ids)})
+        keys = rows.select(["id", "grams"])
+        low = keys.take(pa.array(lowest_reached(linked)))
+        return pa.table([*keys.columns, pa.array(links.astype(np.int64)), *low.columns], ["id", "grams", "links", "low_id", "low_grams"])
 
     return compare
 
 
+def near_classes(docs: DataFrame, id: str, text: str, n: int, threshold: float, recall: float, tile: int) -> DataFrame:
+    """(id, grams, class, links) per row of ``docs``: the hash of its n-gram set, and (id, grams) of the first set of its class."""
+    bands, rows = bands_and_rows(threshold, recall)
+    texts = docs.select(c(id).cast("long").alias("id"), c(text).alias("text")).where("id IS NOT NULL")
+    marks = stored(sketches(texts, n, bands, rows), "sketches")
+    kinds = stored(marks.groupBy("grams").agg(F.min(F.struct("id", "size", "bands")).alias("first"), F.count(F.lit(1)).alias("copies"))
+                   .select(F.struct("first.id", "grams").alias("kind"), "first.size", "first.bands", "copies"), "sets")
+
+    met = kinds.select("kind", F.posexplode("bands").alias("band", "hash"))
+    busy = met.groupBy("band", "hash").agg(F.min("kind").alias("low"), F.max("kind").alias("high")).where("low < high").select("band", "hash", "low")
+    edges = met.join(busy, ["band", "hash"]).select("kind", c("low").alias("hub")).distinct()
+    groups = connected_components(edges, "kind", "hub").join(kinds.select("kind", "size", "copies"), "kind")
+    most = F.greatest(F.count(F.lit(1)) / tile, F.sum("size") / TILE_GRAMS)
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("texts"), F.ceil(most).cast("int").alias("lanes"))
+    members = join_groups(groups, sizes, ["component"], "texts").withColumn("lane", F.pmod(F.xxhash64("kind"), c("lanes")).cast("int"))
+
+    def sets(batches):
+        for batch in batches:
+            for first, found, bounds in ngram_sets(batch.column(1), n):
+                rest = [x.slice(first, len(bounds) - 1) for i, x in enumerate(batch.columns) if i != 1]
+                whole = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer((bounds * 8).astype(np.int64)), pa.py_buffer(found)])
+                yield pa.RecordBatch.from_arrays([*rest, digests(found, bounds), whole.cast(pa.binary())], ["id", "component", "lane", "lanes", "copies", "wanted", "grams", "set"])
+
+    wanted = members.select(c("kind.id").alias("id"), F.xxhash64("component").alias("component"), "lane", "lanes", "copies", c("kind.grams").alias("wanted"))
+    whole = (texts.join(wanted, "id").select("id", "text", "component", "lane", "lanes", "copies", "wanted")
+             .mapInArrow(sets, "id long, component long, lane int, lanes int, copies long, wanted long, grams long, set binary").where("grams = wanted").drop("wanted"))
+    if _repeats(marks):  # an id may then stand on several rows with one set
+        whole = whole.dropDuplicates(["id", "grams"])
+    other = F.explode(F.sequence(F.lit(0), c("lanes") - 1))
+    tiles = (whole.withColumn("other", other).withColumn("a", F.least("lane", "other")).withColumn("b", F.greatest("lane", "other"))
+             .select("component", "a", "b", "id", "grams", "lane", "copies", "set"))
+    found = stored(tiles.groupBy("component", "a", "b").applyInArrow(_tile(threshold), "id long, grams long, links long, low_id long, low_grams long"), "tiles")
+    kind = F.struct("id", "grams").alias("kind")
+    links = found.groupBy(kind).agg(F.sum("links").alias("links"))
+    classes = connected_components(found.select(kind, F.struct(c("low_id").alias("id"), c("low_grams").alias("grams")).alias("hub")), "kind", "hub")
+    result = (kinds.select("kind", "copies").join(links, "kind", "left").join(classes, "kind", "left")
+              .select("kind.grams", F.coalesce("component", "kind").alias("class"), "copies", (c("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links")))
+    return join_groups(marks.select("id", "grams"), result, ["grams"], "copies").drop("copies")
+
+
 def ngram_join(docs: DataFrame, id: str = "doc_id", text: str = "text", n: int = 5, threshold: float = THRESHOLD,
                recall: float = RECALL, tile: int = TILE) -> DataFrame:
     """One row per row of ``docs``: id, class_id, links.
@@ -157,48 +206,30 @@ def ngram_join(docs: DataFrame, id: str = "doc_id", text: str = "text", n: int =
     Shorter texts than ``n`` words have one n-gram. Null ids take no part; a
     repeated id counts as a copy per row with an equal set. An empty table gives an empty result.
     """
-    bands, rows = bands_and_rows(threshold, recall)
-    texts = docs.select(c(id).cast("long").alias("id"), c(text).alias("text")).where("id IS NOT NULL")
-    marks = stored(sketches(texts, n, bands, rows), "sketches")
-    kinds = stored(marks.groupBy("grams").agg(F.min(F.struct("id", "bands")).alias("first"), F.count(F.lit(1)).alias("copies"))
-                   .select("grams", "first.id", "first.bands", "copies"), "sets")
-
-    met = kinds.select("id", F.posexplode("bands").alias("band", "hash"))
-    busy = met.groupBy("band", "hash").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("band", "hash", "low")
-    edges = met.join(busy, ["band", "hash"]).select("id", c("low").alias("hub")).distinct()
-    groups = connected_components(edges, "id", "hub")
-    sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / tile).cast("int").alias("lanes"))
-    members = groups.join(sizes, "component").join(kinds.select("id", "copies"), "id").withColumn("lane", F.pmod(F.xxhash64("id"), c("lanes")).cast("int"))
-
-    def grams(batches):
-        for batch in batches:
-            for first, found, bounds in ngram_sets(batch.column(1), n):
-                rest = [x.slice(first, len(bounds) - 1) for i, x in enumerate(batch.columns) if i != 1]
-                sets = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer((bounds * 8).astype(np.int64)), pa.py_buffer(found)])
-                yield pa.RecordBatch.from_arrays([*rest, sets.cast(pa.binary())], ["id", "component", "lane", "lanes", "copies", "grams"])
-
-    compared = texts.dropDuplicates(["id"]) if _repeats(marks) else texts
-    sets = compared.join(members, "id").select("id", "text", "component", "lane", "lanes", "copies").mapInArrow(
-        grams, "id long, component long, lane int, lanes int, copies long, grams binary")
-    other = F.explode(F.sequence(F.lit(0), c("lanes") - 1))
-    tiles = (sets.withColumn("other", other).withColumn("a", F.least("lane", "other")).withColumn("b", F.greatest("lane", "other"))
-             .select("component", "a", "b", "id", "lane", "copies", "grams"))
-    found = stored(tiles.groupBy("component", "a", "b").applyInArrow(_tile(threshold), "id long, links long, low long"), "tiles")
-    links = found.groupBy("id").agg(F.sum("links").alias("links"))
-    classes = connected_components(found.select("id", c("low").alias("hub")), "id", "hub")
-    result = (kinds.select(c("id").alias("first"), "grams", "copies").join(links.withColumnRenamed("id", "first"), "first", "left")
-              .join(classes.withColumnRenamed("id", "first"), "first", "left")
-              .select("grams", F.coalesce("component", "first").alias("class_id"), (c("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links")))
-    return marks.select("id", "grams").join(result, "grams").select(c("id").alias(id), "class_id", "links")
+    found = near_classes(docs, id, text, n, threshold, recall, tile)
+    return found.select(c("id").alias(id), c("class.id").alias("class_id"), "links")
 
 
 def _repeats(marks: DataFrame) -> bool:
     return not marks.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").isEmpty()
 
 
-def without_near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", **settings) -> DataFrame:
-    """The rows of ``docs`` that stay: of each class the one with the smallest id. Rows with a null id all stay."""
-    found = stored(ngram_join(docs, id, text, **settings), "near")
+def without_near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", n: int = 5, threshold: float = THRESHOLD,
+                        recall: float = RECALL, tile: int = TILE) -> DataFrame:
+    """The rows of ``docs`` that stay: of each class the one with the smallest id. Rows with a null id all stay.
+
+    Where an id stands on several texts, each text is judged by itself.
+    """
+    found = stored(near_classes(docs, id, text, n, threshold, recall, tile), "near")
     # Stored first, so that Spark knows its size and need not shuffle the texts where it is small.
-    dropped = stored(found.where(c(id) != c("class_id")).select(id).distinct(), "dropped")
-    return docs.join(dropped, id, "left_anti").select(*docs.columns)
+    dropped = stored(found.where(F.struct("id", "grams") != c("class")).select(c("id").alias("__id"), c("grams").alias("__grams")).distinct(), "dropped")
+    if not _repeats(found):
+        return docs.join(dropped, c(id) == c("__id"), "left_anti")
+
+    def mark(batches):
+        for batch in batches:
+            for first, grams, bounds in ngram_sets(batch.column(batch.schema.get_field_index(text)), n):
+                yield pa.RecordBatch.from_arrays([*batch.slice(first, len(bounds) - 1).columns, digests(grams, bounds)], [*batch.schema.names, "__of"])
+
+    marked = docs.mapInArrow(mark, docs.withColumn("__of", F.lit(0).cast("long")).schema)
+    return marked.join(dropped, (c(id) == c("__id")) & (c("__of") == c("__grams")), "left_anti").drop("__of")

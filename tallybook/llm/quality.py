@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallybook.llm.labelled import held_out, training_texts
 from tallybook.llm.textbytes import chunks, span_hash
+from tallybook.operators.grouped import join_groups
 from tallybook.storage import stored
 
 ROWS_PER_CLASS = 5000
@@ -93,28 +94,24 @@ def train(sample: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return centre, spread, w
 
 
-def shrunk(groups: DataFrame, keys: list[str], prior: Column, posterior: str) -> DataFrame:
-    """``groups`` (keys, good, n) with the posterior rate of each group.
-
-    The prior counts as so many documents as the groups' spread around it
-    suggests (method of moments for beta-binomial rates).
-    """
+def strength(groups: DataFrame, prior: Column) -> float:
+    """How many documents a prior counts for, given (good, n) per group: as many as the groups' spread around
+    it suggests (method of moments for beta-binomial rates)."""
     g = groups.withColumn("prior", prior)
     chance, beyond = c("prior") * (1 - c("prior")), c("good") / c("n") - c("prior")
     seen = g.where("n > 0").agg(F.sum(c("n") * beyond * beyond).alias("spread"), F.sum(chance).alias("chance"), F.sum(c("n") * chance).alias("most"))
     between = F.greatest((c("spread") - c("chance")) / c("most"), F.lit(1e-9))
-    strength = seen.select(F.coalesce(F.least(F.greatest(1 / between - 1, F.lit(LEAST_STRENGTH)), F.lit(MOST_STRENGTH)), F.lit(MOST_STRENGTH)).alias("strength"))
-    k = strength.first()["strength"]
-    return g.select(*keys, "good", "n", ((c("good") + F.lit(k) * c("prior")) / (c("n") + F.lit(k))).alias(posterior))
+    found = F.least(F.greatest(1 / between - 1, F.lit(LEAST_STRENGTH)), F.lit(MOST_STRENGTH))
+    return seen.select(F.coalesce(found, F.lit(MOST_STRENGTH))).first()[0]
 
 
 def quality(docs: DataFrame, labels: DataFrame, host: Column, path: Column, id: str = "doc_id", text: str = "text", label: str = "quality") -> DataFrame:
     """(id, held_out, text_score, host_rate, path_rate, score, kept) for every row of ``docs``.
 
     ``score`` is the probability of label 1: the classifier's odds times the odds
-    by which the document's path differs from the global rate. ``kept`` is
-    score >= 0.5. ``host`` and ``path`` are columns of ``docs``; null is a site like any
-    other. Null texts count as empty. No held-out label is used.
+    by which the other documents of its path differ from the global rate. A document's own label and
+    text never enter its site's rates. ``kept`` is score >= 0.5. ``host`` and ``path`` are columns of ``docs``; null is a
+    site like any other. Null texts count as empty. No held-out label is used.
     """
     model = train(training_texts(docs, labels, label, ROWS_PER_CLASS, MAX_CHARS, id, text))
 
@@ -125,18 +122,25 @@ def quality(docs: DataFrame, labels: DataFrame, host: Column, path: Column, id:
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(found)], ["id", "host", "path", "text_score"])
 
     rows = docs.select(c(id).cast("long").alias("id"), host.cast("string").alias("host"), path.cast("string").alias("path"), c(text).alias("text"))
-    judged = stored(rows.mapInArrow(judge, "id long, host string, path string, text_score double"), "quality")
     known = labels.where(~held_out(c(id)) & c(label).isNotNull()).groupBy(c(id).cast("long").alias("id")).agg(F.max(label).cast("double").alias("label"))
-    evidence = F.coalesce("label", "text_score")
-    paths = stored(judged.join(known, "id", "left").groupBy("host", "path").agg(F.sum(evidence).alias("good"), F.count(F.lit(1)).alias("n")), "paths")
+    judged = (rows.mapInArrow(judge, "id long, host string, path string, text_score double").join(known, "id", "left")
+              .select("id", "host", "path", "text_score", F.coalesce("label", "text_score").alias("evidence")))
+    judged = stored(judged, "quality")
+    paths = stored(judged.groupBy("host", "path").agg(F.sum("evidence").alias("good"), F.count(F.lit(1)).alias("n")), "paths")
     overall = paths.agg(F.sum("good") / F.sum("n")).first()[0]
     overall = min(max(overall if overall is not None else 0.5, 1e-6), 1 - 1e-6)
-    hosts = shrunk(paths.groupBy("host").agg(F.sum("good").alias("good"), F.sum("n").alias("n")), ["host"], F.lit(overall), "host_rate")
-    with_host = paths.alias("p").join(hosts.select("host", "host_rate").alias("h"), c("p.host").eqNullSafe(c("h.host"))).select("p.*", "host_rate")
-    sites = shrunk(with_host, ["host", "path", "host_rate"], c("host_rate"), "path_rate").drop("good", "n").alias("s")
+    hosts = stored(paths.groupBy("host").agg(F.sum("good").alias("good"), F.sum("n").alias("n")), "hosts")
+    host_strength = strength(hosts, F.lit(overall))
+    shrunk = lambda good, n, prior, weight: (good + F.lit(weight) * prior) / (n + F.lit(weight))
+    sites = join_groups(paths, hosts.select("host", c("good").alias("host_good"), c("n").alias("host_n")), ["host"], "host_n")
+    path_strength = strength(sites, shrunk(c("host_good"), c("host_n"), F.lit(overall), host_strength))
+
+    own = c("evidence")
+    here = (join_groups(judged, sites, ["host", "path"], "n")
+            .withColumn("host_rate", shrunk(c("host_good") - own, c("host_n") - 1, F.lit(overall), host_strength))
+            .withColumn("path_rate", shrunk(c("good") - own, c("n") - 1, c("host_rate"), path_strength)))
     odds = lambda p: F.log(p / (1 - p))
     safe = lambda p: F.least(F.greatest(p, F.lit(1e-6)), F.lit(1 - 1e-6))
     score = 1 / (1 + F.exp(-(odds(safe(c("text_score"))) + odds(safe(c("path_rate"))) - F.lit(float(np.log(overall / (1 - overall)))))))
-    here = judged.alias("d").join(sites, c("d.host").eqNullSafe(c("s.host")) & c("d.path").eqNullSafe(c("s.path")))
-    return here.select(c("d.id").alias(id), F.coalesce(held_out(c("d.id")), F.lit(False)).alias("held_out"), "text_score", "host_rate", "path_rate",
+    return here.select(c("id").alias(id), F.coalesce(held_out(c("id")), F.lit(False)).alias("held_out"), "text_score", "host_rate", "path_rate",
                        score.alias("score"), (score >= 0.5).alias("kept"))

@@ -98,6 +98,23 @@ def test_near_copies_of_odd_tables(spark):
     assert sorted(str(r.doc_id) for r in without_near_copies(twice).collect()) == ["0", "0", "2", "2", "None"]
 
 
+def test_an_id_on_several_texts(spark):
+    """Each text of a repeated id keeps its own links."""
+    words = [f"w{i}" for i in range(80)]
+    one, two, other = " ".join(words), " ".join(words[::-1]), " ".join(words[:-1])
+    rows = spark.createDataFrame([(1, one), (1, two), (2, other), (3, " ".join(words[:0:-1])), (1, "alone")], "doc_id long, text string")
+    for tile in (512, 1):
+        assert sorted(map(tuple, ngram_join(rows, tile=tile).collect())) == [(1, 1, 0), (1, 1, 1), (1, 1, 1), (2, 1, 1), (3, 1, 1)]
+    assert sorted(r.text for r in without_near_copies(rows).collect()) == sorted([one, two, "alone"])
+
+
+def test_tiles_are_bounded_by_their_grams(spark, monkeypatch):
+    texts = near_texts()
+    want = sorted(map(tuple, ngram_join(docs(spark, texts)).collect()))
+    monkeypatch.setattr("tallybook.llm.ngram_join.TILE_GRAMS", 300)
+    assert sorted(map(tuple, ngram_join(docs(spark, texts)).collect())) == want
+
+
 def test_banding_reaches_its_recall():
     for threshold in (0.5, 0.8, 0.9):
         bands, rows = bands_and_rows(threshold, 0.999)

@@ -62,6 +62,28 @@ def test_mixed_texts_hold_the_words_taken(spark):
     assert all(out[i] == n for i, n in want.items())
 
 
+def test_mix_of_sources_smaller_than_a_block(spark):
+    """Sources of 100 words meet their targets to the word, and no passage jumps."""
+    text = lambda i: " ".join(f"w{i}_{k}" for k in range(100))
+    docs = spark.createDataFrame([(i, text(i), s, 0, "") for i, s in enumerate("abc")], SCHEMA)
+    taken = {r.source: (r.taken, r.target) for r in words_taken(*mix(docs, share=1.0)).collect()}
+    assert all(t == round(target) for t, target in taken.values()) and len({t for t, _ in taken.values()}) == 3
+    longer = spark.createDataFrame([(i, " ".join(map(str, range(2000 * i, 2000 * i + 1000 + i))), s, 0, "") for i, s in enumerate("aab")], SCHEMA)
+    rows = mixed_documents(longer, share=0.6, block_words=50).collect()
+    assert len(rows) > 3
+    for r in rows:
+        found = list(map(int, r.text.split()))
+        assert found == list(range(found[0], found[0] + len(found)))
+
+
+def test_shards_draw_sources_by_weight(spark):
+    docs = spark.createDataFrame([(i, "w " * 1000, "ab"[i % 2], 0, "") for i in range(200)], SCHEMA)
+    documents, spans = mix(docs, weights=(3, 1), share=0.5, block_words=10, shards=4)
+    count = Counter((r.shard, r.source) for r in spans.collect())
+    assert all(count[k, "a"] / (count[k, "a"] + count[k, "b"]) == pytest.approx(0.75, abs=0.03) for k in range(4))
+    assert spans.groupBy("source", "slot").count().where("count > 2").isEmpty()
+
+
 @pytest.mark.parametrize("size", [1, 2, 97, 1000])
 def test_permutation_visits_every_index(spark, size):
     found = spark.range(size).select(permuted(F.col("id"), F.lit(size), F.lit(1), F.lit("s")).alias("p")).collect()

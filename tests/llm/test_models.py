@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallybook.llm import quality as quality_module
 from tallybook.llm import recurrent
-from tallybook.llm.labelled import held_out
+from tallybook.llm.labelled import held_out, training_texts
 from tallybook.llm.quality import quality
 from tallybook.llm.toxicity import toxicity, toxicity_scores
 from tallybook.llm.urlfilter import ORDER, STRENGTH, counts, filter_urls, host_and_path, scored
@@ -95,6 +95,43 @@ def test_quality_uses_text_and_site(spark):
     assert quality(docs.limit(0), known, F.col("source"), F.col("lang")).count() == 0
 
 
+def test_quality_keeps_a_documents_label_out_of_its_own_score(spark):
+    """Rates equal those of plain Python over the other documents; equal texts on hosts of their own score alike."""
+    rows = [(i, "plain text", f"alone{i}" if i % 3 else f"host{i % 4}", ["en", "de", None][i % 5 % 3]) for i in range(300)]
+    marks = {i: int(i % 7 < 4) for i in range(300) if i % 4}
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    got = {r.doc_id: r for r in quality(docs, spark.createDataFrame(list(marks.items()), "doc_id long, quality int"), F.col("source"), F.col("lang")).collect()}
+    outside = {r.doc_id for r in docs.where(held_out(F.col("doc_id"))).collect()}
+    evidence = {i: got[i].text_score if i in outside or i not in marks else marks[i] for i in got}
+    assert len({round(got[i].score, 9) for i, _, source, _ in rows if source.startswith("alone")}) == 1
+    overall = np.mean(list(evidence.values()))
+
+    def posterior(group, prior, weight):
+        return (sum(evidence[j] for j in group) + weight * prior) / (len(group) + weight)
+
+    def fitted(groups, priors):
+        n, p = np.array([len(g) for g in groups]), np.array(priors)
+        rate, chance = np.array([np.mean([evidence[j] for j in g]) for g in groups]), p * (1 - p)
+        between = max((np.sum(n * (rate - p) ** 2) - chance.sum()) / np.sum(n * chance), 1e-9)
+        return min(max(1 / between - 1, 2.0), 10_000.0)
+
+    by_host, by_path = {}, {}
+    for i, _, host, path in rows:
+        by_host.setdefault(host, []).append(i)
+        by_path.setdefault((host, path), []).append(i)
+    host_weight = fitted(list(by_host.values()), [overall] * len(by_host))
+    path_weight = fitted(list(by_path.values()), [posterior(by_host[h], overall, host_weight) for h, _ in by_path])
+    for i, _, host, path in rows:
+        prior = posterior([j for j in by_host[host] if j != i], overall, host_weight)
+        assert got[i].path_rate == pytest.approx(posterior([j for j in by_path[host, path] if j != i], prior, path_weight), abs=1e-6)
+
+
+def test_training_sample_stays_bounded_where_ids_repeat(spark):
+    docs = spark.createDataFrame([(1, f"text {i}") for i in range(500)] + [(3, "other")], "doc_id long, text string")
+    sample = training_texts(docs, spark.createDataFrame([(1, 1), (1, 1), (3, 0)], "doc_id long, toxic int"), "toxic", 1, 100)
+    assert sample.num_rows <= 2
+
+
 def test_urls_by_rule_and_by_model(spark):
     rng = np.random.default_rng(1)
     rows = [(i, f"https://{'shop' if i % 2 else 'news'}{rng.integers(99)}.{'org' if i % 10 > 7 else 'com'}/{'buy-now' if i % 2 else 'story'}/{i}") for i in range(600)]
