@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
@@ -29,10 +29,11 @@ LETTERS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 def powers(base: int, n: int) -> np.ndarray:
     have = _powers.get(base)
     if have is None or len(have) < n:
-        size = max(n, CHUNK + 1, 2 * len(have) if have is not None else 0)
-        steps = np.full(size, base, np.uint64)
+        steps = np.full(max(n, 2 * CHUNK), base, np.uint64)
         steps[0] = 1
-        _powers[base] = have = np.multiply.accumulate(steps)
+        have = np.multiply.accumulate(steps)
+        if n <= 2 * CHUNK:  # those for a longer text aren't kept
+            _powers[base] = have
     return have[:n]
 
 
@@ -88,3 +89,4 @@ def chunks(column: pa.Array, limit: int = CHUNK) -> Iterator[Texts]:
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, side="right")) - 1)
         yield Texts(row, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row])
         row = end
+    pa.default_memory_pool().release_unused()  # executors share their memory with the JVM beside them

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ HIDDEN = 8
 ROWS_PER_CLASS = 6000
 MAX_CHARS = 50_000
 PSEUDO_DOCS = 12.0
+PIECE = 500
 
 c = F.col
 
@@ -181,15 +183,17 @@ def toxicity(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str =
     class, each of at most ``max_chars`` characters, none of them held out. Null
     texts score as empty ones. Only the text enters a score.
     """
-    lower = docs.drop("toxicity").withColumn("__lower", F.lower(c(text)))
-    model = train(training_texts(lower, labels, label, rows_per_class, max_chars, id, "__lower"))
+    rows = docs.drop("toxicity")
+    sample = training_texts(rows, labels, label, rows_per_class, max_chars, id, text)
+    model = train(sample.set_column(0, "text", pc.utf8_lower(sample.column("text"))))
+    at = rows.columns.index(text)
 
     def judge(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores(batch.column(batch.num_columns - 1), model), pa.float64())],
-                                             [*batch.schema.names[:-1], "toxicity"])
+            found = [scores(pc.utf8_lower(batch.column(at).slice(k, PIECE)), model) for k in range(0, len(batch), PIECE)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate([np.zeros(0), *found]))], [*batch.schema.names, "toxicity"])
 
-    return lower.mapInArrow(judge, docs.drop("toxicity").withColumn("toxicity", F.lit(0.0)).schema)
+    return rows.mapInArrow(judge, rows.withColumn("toxicity", F.lit(0.0)).schema)
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", **settings) -> DataFrame:
