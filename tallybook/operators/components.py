@@ -6,8 +6,8 @@ the smallest label of its members and every member the smallest label of its
 groups, both as map-side combined ``min`` aggregates. Then each label takes its
 own label's label, which roughly halves chain lengths per round. Rounds repeat
 until no label changes. A large component shares one label, so that last step
-joins on (label, salt), and so do the members of groups that hold a thousandth of
-all links or more. Labels are checkpointed to the session's reliable
+joins on (label, salt), and so do the members of groups with over a thousand
+links and a thousandth of all. Labels are checkpointed to the session's reliable
 checkpoint folder every round: a lost executor recomputes one round, not all.
 """
 
@@ -29,12 +29,13 @@ def connected_components(links: DataFrame, member: str, group: str) -> DataFrame
     checkpoint_dir(links.sparkSession)
     edges = links.select(c(member).alias("m"), c(group).alias("g")).where(c("m").isNotNull() & c("g").isNotNull()).distinct().checkpoint()
     sizes = edges.groupBy("g").agg(F.count(F.lit(1)).alias("n"))
-    hot = sizes.where(c("n") * HOT_SHARE >= F.lit(edges.count())).select("g", F.lit(SALTS - 1).alias("last"))  # a thousand rows at most
-    spread = edges.join(F.broadcast(hot), "g", "left").select("m", "g", F.when(c("last").isNotNull(), F.pmod(F.hash("m"), F.lit(SALTS))).otherwise(0).alias("salt")).checkpoint()
+    hot = [r.g for r in sizes.where(c("n") * HOT_SHARE >= F.lit(edges.count())).where(c("n") > HOT_SHARE).collect()]  # a thousand at most
+    is_hot = c("g").isin(hot) if hot else F.lit(False)
+    spread = edges.withColumn("salt", F.when(is_hot, F.pmod(F.hash("m"), F.lit(SALTS))).otherwise(0))
     labels = edges.groupBy("m").agg(F.first("m").alias("label"), F.lit(False).alias("moved"))
     while True:
         per_group = edges.join(labels, "m").groupBy("g").agg(F.min("label").alias("gl"))
-        per_group = per_group.join(F.broadcast(hot), "g", "left").select("g", "gl", F.explode(F.sequence(F.lit(0), F.coalesce("last", F.lit(0)))).alias("salt"))
+        per_group = per_group.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))))
         per_member = spread.join(per_group, ["g", "salt"]).groupBy("m").agg(F.min("gl").alias("ml"))
         stepped = labels.select("m", c("label").alias("old")).join(per_member, "m").select("m", "old", F.least("old", "ml").alias("label"))
         in_use = stepped.select(c("label").alias("m")).distinct()
