@@ -9,7 +9,7 @@
    one row per text and tile, never one per pair.
 
 A group of any size is spread over as many tiles as it needs. Sets are known by
-the smallest id that has them and a hash of the set, so ids may repeat.
+their hash, not by an id, so ids may repeat.
 """
 
 from __future__ import annotations
@@ -143,34 +143,32 @@ def lowest_reached(linked: np.ndarray) -> np.ndarray:
 
 def _tile(threshold: float):
     def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        rows = table.sort_by([("id", "ascending"), ("grams", "ascending")]).combine_chunks()
-        lanes, copies = rows.column("lane").to_numpy(), rows.column("copies").to_numpy()
+        rows = table.combine_chunks()
+        grams, lanes, copies = (rows.column(x).to_numpy() for x in ("grams", "lane", "copies"))
         linked = matches([np.frombuffer(s.as_buffer(), np.uint64) for s in rows.column("set")], threshold)
         a, b = key[1].as_py(), key[2].as_py()
         counted = linked & ((lanes[:, None] != lanes[None, :]) if a != b else True)
         links = counted.astype(np.float64) @ copies - (copies if a == b else 0)
-        keys = rows.select(["id", "grams"])
-        low = keys.take(pa.array(lowest_reached(linked)))
-        return pa.table([*keys.columns, pa.array(links.astype(np.int64)), *low.columns], ["id", "grams", "links", "low_id", "low_grams"])
+        return pa.table({"grams": grams, "links": links.astype(np.int64), "reached": grams[lowest_reached(linked)]})
 
     return compare
 
 
 def near_classes(docs: DataFrame, id: str, text: str, n: int, threshold: float, recall: float, tile: int) -> DataFrame:
-    """(id, grams, class, links) per row of ``docs``: the hash of its n-gram set, and (id, grams) of the first set of its class."""
+    """(id, grams, class, links) per row of ``docs``: the hash of its n-gram set, and (id, grams) of the smallest id in its class."""
     bands, rows = bands_and_rows(threshold, recall)
     texts = docs.select(c(id).cast("long").alias("id"), c(text).alias("text")).where("id IS NOT NULL")
     marks = stored(sketches(texts, n, bands, rows), "sketches")
-    kinds = stored(marks.groupBy("grams").agg(F.min(F.struct("id", "size", "bands")).alias("first"), F.count(F.lit(1)).alias("copies"))
-                   .select(F.struct("first.id", "grams").alias("kind"), "first.size", "first.bands", "copies"), "sets")
+    kinds = stored(marks.groupBy("grams").agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("bands").alias("bands"), F.count(F.lit(1)).alias("copies")), "sets")
 
-    met = kinds.select("kind", F.posexplode("bands").alias("band", "hash"))
-    busy = met.groupBy("band", "hash").agg(F.min("kind").alias("low"), F.max("kind").alias("high")).where("low < high").select("band", "hash", "low")
-    edges = met.join(busy, ["band", "hash"]).select("kind", c("low").alias("hub")).distinct()
-    groups = connected_components(edges, "kind", "hub").join(kinds.select("kind", "size", "copies"), "kind")
+    met = kinds.select("grams", F.posexplode("bands").alias("band", "hash"))
+    busy = met.groupBy("band", "hash").agg(F.min("grams").alias("low"), F.max("grams").alias("high")).where("low < high").select("band", "hash", "low")
+    edges = met.join(busy, ["band", "hash"]).select("grams", c("low").alias("hub")).distinct()
+    groups = connected_components(edges, "grams", "hub").join(kinds.select("grams", "id", "size", "copies"), "grams")
     most = F.greatest(F.count(F.lit(1)) / tile, F.sum("size") / TILE_GRAMS)
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("texts"), F.ceil(most).cast("int").alias("lanes"))
-    members = join_groups(groups, sizes, ["component"], "texts").withColumn("lane", F.pmod(F.xxhash64("kind"), c("lanes")).cast("int"))
+    members = join_groups(groups, sizes, ["component"], "texts").select(
+        "id", "component", F.pmod(F.xxhash64("grams"), c("lanes")).cast("int").alias("lane"), "lanes", "copies", c("grams").alias("wanted"))
 
     def sets(batches):
         for batch in batches:
@@ -179,20 +177,20 @@ def near_classes(docs: DataFrame, id: str, text: str, n: int, threshold: float,
                 whole = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer((bounds * 8).astype(np.int64)), pa.py_buffer(found)])
                 yield pa.RecordBatch.from_arrays([*rest, digests(found, bounds), whole.cast(pa.binary())], ["id", "component", "lane", "lanes", "copies", "wanted", "grams", "set"])
 
-    wanted = members.select(c("kind.id").alias("id"), F.xxhash64("component").alias("component"), "lane", "lanes", "copies", c("kind.grams").alias("wanted"))
-    whole = (texts.join(wanted, "id").select("id", "text", "component", "lane", "lanes", "copies", "wanted")
-             .mapInArrow(sets, "id long, component long, lane int, lanes int, copies long, wanted long, grams long, set binary").where("grams = wanted").drop("wanted"))
+    whole = (texts.join(members, "id").select("id", "text", "component", "lane", "lanes", "copies", "wanted")
+             .mapInArrow(sets, "id long, component long, lane int, lanes int, copies long, wanted long, grams long, set binary").where("grams = wanted").drop("wanted", "id"))
     if _repeats(marks):  # an id may then stand on several rows with one set
-        whole = whole.dropDuplicates(["id", "grams"])
+        whole = whole.dropDuplicates(["grams"])
     other = F.explode(F.sequence(F.lit(0), c("lanes") - 1))
     tiles = (whole.withColumn("other", other).withColumn("a", F.least("lane", "other")).withColumn("b", F.greatest("lane", "other"))
-             .select("component", "a", "b", "id", "grams", "lane", "copies", "set"))
-    found = stored(tiles.groupBy("component", "a", "b").applyInArrow(_tile(threshold), "id long, grams long, links long, low_id long, low_grams long"), "tiles")
-    kind = F.struct("id", "grams").alias("kind")
-    links = found.groupBy(kind).agg(F.sum("links").alias("links"))
-    classes = connected_components(found.select(kind, F.struct(c("low_id").alias("id"), c("low_grams").alias("grams")).alias("hub")), "kind", "hub")
-    result = (kinds.select("kind", "copies").join(links, "kind", "left").join(classes, "kind", "left")
-              .select("kind.grams", F.coalesce("component", "kind").alias("class"), "copies", (c("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links")))
+             .select("component", "a", "b", "grams", "lane", "copies", "set"))
+    found = stored(tiles.groupBy("component", "a", "b").applyInArrow(_tile(threshold), "grams long, links long, reached long"), "tiles")
+    links = found.groupBy("grams").agg(F.sum("links").alias("links"))
+    classes = connected_components(found, "grams", "reached")
+    result = stored(kinds.select("grams", "id", "copies").join(links, "grams", "left").join(classes, "grams", "left")
+                    .select("grams", "id", "copies", F.coalesce("component", "grams").alias("component"), (c("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links")), "links")
+    first = result.groupBy("component").agg(F.min(F.struct("id", "grams")).alias("class"), F.count(F.lit(1)).alias("sets"))
+    result = join_groups(result.drop("id"), first, ["component"], "sets").select("grams", "copies", "class", "links")
     return join_groups(marks.select("id", "grams"), result, ["grams"], "copies").drop("copies")
 
 

@@ -140,7 +140,7 @@ def _training_chunks(column: pa.ChunkedArray) -> Iterator[Texts]:
     """The texts in small chunks, to spare the memory of the Spark driver; ``first`` counts over the whole column."""
     row = 0
     for part in column.chunks:
-        for texts in chunks(part, 1 << 18):
+        for texts in chunks(pc.utf8_lower(part)):
             yield Texts(row + texts.first, texts.data, texts.bounds)
         row += len(part)
 
@@ -184,8 +184,8 @@ def toxicity(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str =
     texts score as empty ones. Only the text enters a score.
     """
     rows = docs.drop("toxicity")
-    sample = training_texts(rows, labels, label, rows_per_class, max_chars, id, text)
-    model = train(sample.set_column(0, "text", pc.utf8_lower(sample.column("text"))))
+    model = train(training_texts(rows, labels, label, rows_per_class, max_chars, id, text))
+    pa.default_memory_pool().release_unused()
     at = rows.columns.index(text)
 
     def judge(batches):
