@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallybook import storage
 from tallybook.functions.timezones import to_local
 from tallybook.operators.latest import latest_per_key
-from tallybook.plans import anomaly, balances, cleaning, compromise, fraud, history, households, incremental, marts, quality, refresh, reports, revisions, risk, views
+from tallybook.plans import anomaly, balances, cleaning, compromise, followups, fraud, history, households, incremental, intraday, marts, quality, refresh, reports, revisions, risk, views
 from tallybook.plans import customers as customer_plans
 from tallybook.plans.models import Models, default_now
 from tallybook.sources import feeds, sinks
@@ -523,6 +523,35 @@ def customer_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return history.customer_history(cleaning.clean_customers(raw, keep=("snapshot_date",)))
 
 
+def transactions_as_known(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every reported transaction with its customer's attributes in force on the posting date."""
+    return history.transactions_as_known(models(spark, feeds_dir).fact_transactions, customer_history(spark, feeds_dir))
+
+
+def intraday_balance_low(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The lowest balance of each account within each business day, with overdrafts that end-of-day balances hide."""
+    m = models(spark, feeds_dir)
+    return intraday.intraday_balance_low(m.clean_balances, m.clean_ledger_transactions, m.clean_card_transactions, m.tz)
+
+
+def refund_matching(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each card refund and chargeback with the one purchase that it most likely reverses."""
+    return followups.refund_matching(models(spark, feeds_dir).current_cards)
+
+
+def clearing_survival(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Share of card authorizations still uncleared after each number of hours, per type."""
+    m = models(spark, feeds_dir)
+    newest = m.raw["card_transactions"].agg(F.max("ingested_at")).first()[0]
+    return followups.clearing_survival(m.current_cards, newest or dt.datetime.min)
+
+
+def risk_profile_revisions(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Risk and care markers that read differently today than at the end of the reported day."""
+    m = models(spark, feeds_dir)
+    return revisions.risk_profile_revisions(m.clean_risk_flags, m.clean_customers, m.snapshot_dates)
+
+
 def local_business_dates(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Every distinct UTC time in the feeds with its Sydney wall clock, business date and offset."""
     times = []

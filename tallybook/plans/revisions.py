@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.config import MONEY
+from tallybook.functions import rules
 from tallybook.operators.latest import latest_per_key
+from tallybook.plans.risk import RISK_MARKERS
 from tallybook.plans.transactions import card_shape, ledger_shape
 
 c = F.col
@@ -42,3 +46,23 @@ def activity_revisions(clean_ledger: DataFrame, clean_cards: DataFrame) -> DataF
         .where("count_change <> 0 OR net_change <> 0")
         .withColumn("days_after", F.date_diff("load_date", "posted_date"))
     )
+
+
+def risk_profile_revisions(clean_flags: DataFrame, customers: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """(customer_id, snapshot_date, marker, reported_value, current_value) where a marker reads differently now than it did at the end of that day.
+
+    Each version of a flag was known from its load date until the next version's.
+    It marks the ``dates`` that it covers and on which it was known, so no past profile is rebuilt.
+    """
+    known = clean_flags.where(c("risk_flag_updated_at").isNotNull()).withColumn("known_from", c("risk_flag_updated_at").cast("date"))
+    versions = latest_per_key(known, ["risk_flag_id", "known_from"], "updated_at_utc")
+    next_version = F.lead("known_from").over(Window.partitionBy("risk_flag_id").orderBy("known_from"))
+    spine = F.array(*[F.lit(d) for d in dates]) if dates else F.array().cast("array<date>")
+    covered = F.filter(spine, lambda d: rules.effective_on(c("flag_start_date"), c("flag_end_date"), d))
+    marker = F.create_map(*[F.lit(x) for pair in RISK_MARKERS.items() for x in pair])[c("flag_type")]
+    marked = (versions.withColumn("known_until", next_version).where("flag_status = 'ACTIVE'")
+              .select("customer_id", marker.alias("marker"), "known_from", "known_until", F.explode(covered).alias("snapshot_date")))
+    then = (c("snapshot_date") >= c("known_from")) & F.coalesce(c("snapshot_date") < c("known_until"), F.lit(True))
+    found = marked.where(c("marker").isNotNull()).groupBy("customer_id", "snapshot_date", "marker").agg(
+        F.bool_or(then).alias("reported_value"), F.bool_or(c("known_until").isNull()).alias("current_value"))
+    return found.where("reported_value <> current_value").join(customers.select("customer_id").distinct(), "customer_id", "left_semi")

@@ -15,6 +15,7 @@ from tallybook.config import MONEY
 from tallybook.functions.codes import code
 from tallybook.functions.timezones import epoch_micros
 from tallybook.operators.latest import earliest_per_key
+from tallybook.plans.followups import ALERT_COLUMNS, unmatched_authorizations
 from tallybook.streaming.intake import feed_stream, run_load_stream
 
 c = F.col
@@ -63,3 +64,12 @@ def streaming_fraud_alerts(spark: SparkSession, landing: str, dim_accounts: Data
 
     stream = feed_stream(spark, "card_transactions", landing, max_files_per_trigger)
     return earliest_per_key(run_load_stream(stream, root, "fraud_alerts", enrich), ["card_transaction_id"], "first_flagged_at")
+
+
+def unmatched_authorizations_stream(spark: SparkSession, landing: str, root: str, max_files_per_trigger: int | None = None, wait_days: int = 5) -> DataFrame:
+    """One alert per authorization that nothing followed within ``wait_days``, over all batches landed so far.
+
+    Open authorizations stay in the table under ``root`` until a later run finds their deadline passed.
+    """
+    stream = feed_stream(spark, "card_transactions", landing, max_files_per_trigger).select(*ALERT_COLUMNS, "card_transaction_status", "ingested_at")
+    return unmatched_authorizations(run_load_stream(stream, root, "card_follow_ups"), wait_days)

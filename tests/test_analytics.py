@@ -57,18 +57,18 @@ def test_components_random_graph(spark):
 
 def test_history_versions_deletions_and_returns(spark):
     d1, d2, d3, d4 = (dt.date(2026, 4, i) for i in (1, 2, 3, 4))
-    schema = "customer_id string, customer_status string, snapshot_date date"
+    schema = "customer_id string, customer_status string, snapshot_date date, customer_type string, residency_status string, tax_residency_country string, privacy_opt_out boolean"
     rows = [("C1", "ACTIVE", d1), ("C1", "ACTIVE", d2), ("C1", "DORMANT", d3), ("C1", "DORMANT", d4),
             ("C2", "ACTIVE", d1), ("C2", "ACTIVE", d2),
             ("C3", "ACTIVE", d1), ("C3", "ACTIVE", d3), ("C3", "ACTIVE", d4),
             ("C4", "ACTIVE", d4)]
-    hist = customer_history(spark.createDataFrame(rows, schema), ["customer_status"])
-    got = sorted((r.customer_id, r.customer_status, r.valid_from, r.valid_to, r.is_current, r.is_deleted) for r in hist.collect())
+    hist = customer_history(spark.createDataFrame([(*r, "PERSON", None, None, False) for r in rows], schema))
+    got = sorted((r.customer_id, r.customer_status, r.valid_from, r.valid_to, r.record_status) for r in hist.collect())
     assert got == [
-        ("C1", "ACTIVE", d1, d3, False, False), ("C1", "DORMANT", d3, None, True, False),
-        ("C2", "ACTIVE", d1, d3, False, True),
-        ("C3", "ACTIVE", d1, d2, False, True), ("C3", "ACTIVE", d3, None, True, False),
-        ("C4", "ACTIVE", d4, None, True, False),
+        ("C1", "ACTIVE", d1, d2, "CHANGED"), ("C1", "DORMANT", d3, None, "CURRENT"),
+        ("C2", "ACTIVE", d1, d2, "DELETED"),
+        ("C3", "ACTIVE", d1, d1, "DELETED"), ("C3", "ACTIVE", d3, None, "CURRENT"),
+        ("C4", "ACTIVE", d4, None, "CURRENT"),
     ]
 
 
@@ -173,11 +173,11 @@ def test_history_from_snapshot_folders(spark):
             "2026-04-03": [customer("C1", "DORMANT")]}
     for day, rows in days.items():
         spark.createDataFrame(rows, FEED_SCHEMAS["core_customers"]).write.parquet(os.path.join(root, day, "core_customers.parquet"))
-    got = sorted((r.customer_id, r.customer_status, r.valid_from, r.valid_to, r.is_current, r.is_deleted)
+    got = sorted((r.customer_id, r.customer_status, r.valid_from, r.valid_to, r.record_status)
                  for r in jobs.customer_history_from_snapshots(spark, root).collect())
     d1, d2, d3 = dt.date(2026, 4, 1), dt.date(2026, 4, 2), dt.date(2026, 4, 3)
-    assert got == [("C1", "ACTIVE", d1, d2, False, False), ("C1", "DORMANT", d2, None, True, False),
-                   ("C2", "ACTIVE", d1, d3, False, True)]
+    assert got == [("C1", "ACTIVE", d1, d1, "CHANGED"), ("C1", "DORMANT", d2, None, "CURRENT"),
+                   ("C2", "ACTIVE", d1, d2, "DELETED")]
 
 
 def test_surrogate_keys_need_a_salt(spark, feeds_dirs):
