@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallybook import storage
 from tallybook.functions.timezones import to_local
 from tallybook.operators.latest import latest_per_key
-from tallybook.plans import anomaly, balances, cleaning, compromise, followups, fraud, history, households, incremental, intraday, marts, quality, refresh, reports, revisions, risk, views
+from tallybook.plans import anomaly, balances, cardfeatures, cleaning, compromise, duplicates, followups, fraud, history, households, incremental, intraday, marts, profile, quality, refresh, reports, revisions, risk, suspicion, views
 from tallybook.plans import customers as customer_plans
 from tallybook.plans.models import Models, default_now
 from tallybook.sources import feeds, sinks
@@ -481,12 +481,16 @@ def transaction_anomaly_scores(spark: SparkSession, feeds_dir: str) -> DataFrame
 SALT_CONF = "spark.tallybook.customer_key_salt"
 
 
-def customer_surrogate_keys(spark: SparkSession, feeds_dir: str, salt: str | None = None) -> DataFrame:
-    """Surrogate customer keys salted with ``salt`` or the session setting ``spark.tallybook.customer_key_salt``."""
+def _salt(spark: SparkSession, salt: str | None) -> str:
     salt = salt or spark.conf.get(SALT_CONF, None)
     if not salt:
         raise ValueError(f"pass a salt or set {SALT_CONF}")
-    return customer_plans.customer_surrogate_keys(models(spark, feeds_dir).clean_customers, salt)
+    return salt
+
+
+def customer_surrogate_keys(spark: SparkSession, feeds_dir: str, salt: str | None = None) -> DataFrame:
+    """Surrogate customer keys salted with ``salt`` or the session setting ``spark.tallybook.customer_key_salt``."""
+    return customer_plans.customer_surrogate_keys(models(spark, feeds_dir).clean_customers, _salt(spark, salt))
 
 
 def named_model_views(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -596,3 +600,39 @@ def refresh_marts(spark: SparkSession, feeds_dir: str, cutoff: dt.datetime = dt.
     raw, root = read_feeds(spark, feeds_dir), _place(spark, root, "refreshed_marts")
     refresh.store_as_of(spark, raw, cutoff, root)
     return refresh.refresh_marts(spark, raw, cutoff, root)
+
+
+def feed_profile(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Missing, blank and distinct values of every feed column, and how many differ by more than case and outer spaces."""
+    return profile.feed_profile(spark, read_feeds(spark, feeds_dir))
+
+
+def probable_duplicate_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Pairs of customer ids with nearly the same name and a shared birth date, e-mail address or mobile number."""
+    return duplicates.probable_duplicate_customers(models(spark, feeds_dir).raw["core_customers"])
+
+
+def suspicion_spread(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Merchants scored by their closeness to suspected cards through chains of shared cards."""
+    return suspicion.suspicion_spread(models(spark, feeds_dir).current_cards)
+
+
+def card_risk_features(spark: SparkSession, feeds_dir: str, root: str | None = None) -> DataFrame:
+    """Store and return the training table for fraud models: what was known at each card authorization, and the later marker."""
+    rows = cardfeatures.card_risk_features(models(spark, feeds_dir).clean_card_transactions)
+    return sinks.read_stored(spark, sinks.publish(rows, _place(spark, root, "card_risk_features")), rows.schema)
+
+
+def deidentified_marts(spark: SparkSession, feeds_dir: str, salt: str | None = None, as_of: dt.date | None = None, root: str | None = None) -> DataFrame:
+    """Store copies of the five marts without customer ids under ``root`` and return counts per copy. Fails if an id is left.
+
+    Keys are those of ``customer_surrogate_keys`` with the same salt.
+    """
+    m = models(spark, feeds_dir, as_of)
+    full = marts.build_marts(spark, m, _place(spark, None, "marts"))
+    copies = marts.deidentify_marts(spark, full, _salt(spark, salt), _place(spark, root, "deidentified_marts"))
+    ids = [m.raw[x].select("customer_id") for x in ("core_customers", "core_accounts", "account_relationships", "risk_customer_flags")]
+    left = marts.columns_with_ids(copies, reduce(DataFrame.unionByName, ids))
+    if left:
+        raise ValueError(f"customer ids are left in {', '.join(left)}")
+    return marts.deidentified_counts(copies)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions import rules
@@ -69,8 +69,12 @@ def restricted_customer_suppression(dim: DataFrame) -> DataFrame:
     return dim.select(*[out.get(n, c(n)) for n in DIM_CUSTOMER_COLUMNS])
 
 
+def surrogate_key(customer_id: Column, salt: str) -> Column:
+    """A salted SHA-256 key: stable for a salt, not derivable without it. Null ids have none."""
+    return F.when(customer_id.isNotNull(), F.concat(F.lit("CK"), F.sha2(F.concat_ws("\u001f", F.lit(salt), customer_id, F.lit(salt)), 256)))
+
+
 def customer_surrogate_keys(customers: DataFrame, salt: str) -> DataFrame:
-    """A salted SHA-256 key per distinct customer id: stable for a salt, not derivable without it."""
-    key = F.concat(F.lit("CK"), F.sha2(F.concat_ws("\u001f", F.lit(salt), c("customer_id"), F.lit(salt)), 256))
+    """The surrogate key of every distinct customer id."""
     return customers.where(c("customer_id").isNotNull()).select("customer_id").distinct().select(
-        "customer_id", key.alias("customer_key"))
+        "customer_id", surrogate_key(c("customer_id"), salt).alias("customer_key"))

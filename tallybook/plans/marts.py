@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallybook.config import FORBIDDEN_MART_COLUMNS, MART_NAMES
 from tallybook.plans import balances, risk, transactions
 from tallybook.plans.accounts import DIM_ACCOUNT_COLUMNS
-from tallybook.plans.customers import DIM_CUSTOMER_COLUMNS
+from tallybook.plans.customers import DIM_CUSTOMER_COLUMNS, restricted_customer_suppression, surrogate_key
 from tallybook.plans.models import Models
 from tallybook.sources.sinks import publish, read_stored
 from tallybook.storage import stored
@@ -69,3 +69,51 @@ def mart_privacy_audit(spark: SparkSession, marts: dict[str, DataFrame]) -> Data
     forbidden = {c.lower() for c in FORBIDDEN_MART_COLUMNS}
     rows = [(name, col) for name, df in marts.items() for col in df.columns if col.lower() in forbidden]
     return spark.createDataFrame(rows, "mart_name string, column_name string")
+
+
+CUSTOMER_COLUMN = {"dim_accounts": "primary_customer_id"}
+
+
+def deidentify_marts(spark: SparkSession, marts: dict[str, DataFrame], salt: str, root: str) -> dict[str, DataFrame]:
+    """Store copies of the marts under ``root`` with ``customer_key`` in place of customer ids; returns the stored copies.
+
+    The customer dimension withholds what a privacy restriction covers.
+    """
+    out = {}
+    for name, mart in marts.items():
+        own = CUSTOMER_COLUMN.get(name, "customer_id")
+        rows = restricted_customer_suppression(mart) if name == "dim_customers" else mart
+        rows = rows.select(*[surrogate_key(F.col(x), salt).alias("customer_key") if x == own else F.col(x) for x in rows.columns])
+        path = os.path.join(root, name)
+        publish(rows, path, MART_LAYOUT[name][0])
+        out[name] = read_stored(spark, path, rows.schema)
+    return out
+
+
+def columns_with_ids(tables: dict[str, DataFrame], ids: DataFrame) -> list[str]:
+    """``table.column`` of every text column that holds a value of ``ids``, which has one column.
+
+    Only values between the smallest and greatest id are looked up, so most columns drop out during the scan.
+    """
+    ids = ids.toDF("value").where("value IS NOT NULL").distinct()
+    least, greatest = ids.agg(F.min("value"), F.max("value")).first()
+    if least is None:
+        return []
+    found = []
+    for name, df in tables.items():
+        texts = F.array(*[F.struct(F.lit(f"{name}.{x}").alias("place"), F.col(x).alias("value")) for x, kind in df.dtypes if kind == "string"])
+        found.append(df.select(F.inline(texts)).where(F.col("value").between(least, greatest)).distinct())
+    return sorted(r.place for r in reduce(DataFrame.unionByName, found).join(ids, "value", "left_semi").select("place").distinct().collect())
+
+
+def deidentified_counts(copies: dict[str, DataFrame]) -> DataFrame:
+    """Per copied mart: rows, customers, rows whose customer the dimension lacks, and rows of restricted customers."""
+    known = copies["dim_customers"].groupBy("customer_key").agg(F.bool_or("privacy_restricted").alias("restricted"))
+    parts = []
+    for name, df in copies.items():
+        per_customer = df.groupBy("customer_key").agg(F.count(F.lit(1)).alias("n")).join(known, "customer_key", "left")
+        total = lambda rows: F.coalesce(F.sum(F.when(rows, F.col("n"))), F.lit(0))
+        parts.append(per_customer.agg(
+            total(F.lit(True)).alias("row_count"), F.count("customer_key").alias("customer_count"),
+            total(F.col("restricted").isNull()).alias("unlinked_row_count"), total(F.col("restricted")).alias("restricted_row_count")).select(F.lit(name).alias("mart_name"), "*"))
+    return reduce(DataFrame.unionByName, parts)
