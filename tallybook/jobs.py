@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallybook import storage
 from tallybook.functions.timezones import to_local
 from tallybook.operators.latest import latest_per_key
-from tallybook.plans import anomaly, balances, cardfeatures, cleaning, compromise, duplicates, followups, fraud, history, households, incremental, intraday, marts, profile, quality, refresh, reports, revisions, risk, suspicion, views
+from tallybook.plans import anomaly, balances, cardfeatures, cleaning, compromise, duplicates, followups, fraud, history, households, incremental, intraday, marts, profile, quality, refresh, reports, revisions, risk, rollups, suspicion, views
 from tallybook.plans import customers as customer_plans
 from tallybook.plans.models import Models, default_now
 from tallybook.sources import feeds, sinks
@@ -636,3 +636,15 @@ def deidentified_marts(spark: SparkSession, feeds_dir: str, salt: str | None = N
     if left:
         raise ValueError(f"customer ids are left in {', '.join(left)}")
     return marts.deidentified_counts(copies)
+
+
+def liquidity_rollup(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Daily balances by branch, state and product family, with totals at each level."""
+    m = models(spark, feeds_dir)
+    return rollups.liquidity_rollup(m.account_daily_balances, m.dim_accounts)
+
+
+def rolling_merchant_reach(spark: SparkSession, feeds_dir: str, root: str | None = None) -> DataFrame:
+    """Distinct cards per merchant over any 30 days, from stored daily sketches."""
+    sketches = rollups.daily_card_sketches(models(spark, feeds_dir).current_cards)
+    return rollups.rolling_merchant_reach(sinks.read_stored(spark, sinks.publish(sketches, _place(spark, root, "card_sketches")), sketches.schema))
