@@ -1,28 +1,30 @@
-"""Pack tokenised documents into fixed-length sequences by best fit.
-
-Best fit works in bulk: documents of one length are alike, and so are open
-sequences with the same gap. Starting with the longest, each length class goes
-to the smallest gaps that hold it (their successors in size order), ranks decide
-which document takes which gap, the gaps shrink, and the next class follows.
-The state is counts by size, at most ``capacity`` of them however many documents
-there are. Spark ranks the documents within their length and looks up each
-one's place in the resulting plan.
+"""Pack tokenised documents into fixed-length sequences by bulk best fit.
+
+Pieces go in bands of falling length, each band in rounds. A round sorts the
+waiting pieces and the gaps of all sequences by size into ranges, and every
+range is swept once: the longest piece takes the smallest gap that holds it, the
+next longest the next one. What a range leaves over meets the other ranges by
+rank. Then the gaps shrink, and pieces that found none wait for the next round.
+No task holds more than one range of narrow rows, and the texts' ids stay where
+they are until each piece knows its place.
 """
 
 from __future__ import annotations
 
 import math
-from bisect import bisect_left, insort
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallybook.llm.tokens import encoding
 from tallybook.storage import stored
 
-LANE_ROWS = 1000
+SWEEP_ROWS = 500_000
 
 c = F.col
 
@@ -62,65 +64,97 @@ def token_pieces(docs: DataFrame, ranks: str, end_id: int, capacity: int = 1024,
     return docs.select(c(id).cast("long"), text).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
-    """Best fit of ``counts`` pieces by length, longest first.
-
-    Returns moves (length, rank, pieces, sequence, per_sequence, offset): the
-    pieces of this length from ``rank`` on fill consecutive sequences from
-    ``sequence`` on, ``per_sequence`` in each, from ``offset`` on.
-    """
-    gaps: dict[int, list[tuple[int, int]]] = {}
-    sizes: list[int] = []
-    opened, moves = 0, []
-
-    def free(gap: int, run: tuple[int, int]) -> None:
-        if gap and run[1]:
-            if gap not in gaps:
-                insort(sizes, gap)
-            gaps.setdefault(gap, []).append(run)
-
-    for length in sorted(counts, reverse=True):
-        rank, left = 0, counts[length]
-        while left:
-            at = bisect_left(sizes, length)
-            if at == len(sizes):
-                more = math.ceil(left / (capacity // length))
-                free(capacity, (opened, more))
-                opened += more
-                continue
-            gap = sizes[at]
-            first, count = gaps[gap].pop()
-            if not gaps[gap]:
-                del gaps[gap], sizes[at]
-            each = gap // length
-            taken = min(left, count * each)
-            full, rest = divmod(taken, each)
-            moves.append((length, rank, taken, first, each, capacity - gap))
-            free(gap - each * length, (first, full))
-            free(gap - rest * length, (first + full, bool(rest)))
-            free(gap, (first + full + bool(rest), count - full - bool(rest)))
-            rank, left = rank + taken, left - taken
-    return moves
-
-
 def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
-    """``pieces`` (doc_id, piece, length, any more) with ``sequence_id`` and ``offset``, gapless from 0 in each sequence.
+    """``pieces`` (length, any more) with ``sequence_id`` and ``offset``, gapless from 0 in each sequence.
 
-    Lengths lie between 1 and ``capacity``. Rows equal in doc_id, piece and
-    length are interchangeable. ``sequence_id`` and ``offset`` replace columns of those names. An empty table gives an empty result.
+    Lengths lie between 1 and ``capacity``. Equal rows are packed one by one.
+    ``sequence_id`` and ``offset`` replace columns of those names. An empty table gives an empty result.
+    """
+    spark = pieces.sparkSession
+    pieces = stored(pieces.drop("sequence_id", "offset").withColumn("__row", F.monotonically_increasing_id()), "pieces")
+    short = pieces.where(c("length") < capacity).select(c("__row").alias("piece"), c("length").cast("long").alias("size"))
+    bounds = [capacity]
+    while bounds[-1] > 1:
+        bounds.append(bounds[-1] // 2)
+    band = F.least(*[F.when(c("size") <= bound, bound) for bound in bounds], F.lit(capacity))
+    found = {r.band: r.tokens for r in short.groupBy(band.alias("band")).agg(F.sum("size").alias("tokens")).collect()}
+    opened = math.ceil(sum(found.values()) / capacity)
+    gaps, placed = _empty(spark, 0, opened, capacity), []
+    for bound in sorted(found, reverse=True):
+        waiting = short.where((c("size") <= bound) & (c("size") > bound // 2))
+        while True:
+            n, least, tokens = waiting.agg(F.count(F.lit(1)), F.min("size"), F.sum("size")).first()
+            if not n:
+                break
+            room, most = gaps.where(c("gap") > bound // 2).agg(F.count(F.lit(1)), F.max("gap")).first()
+            if (most or 0) < least:
+                more = math.ceil(tokens / capacity)
+                gaps, opened, room = gaps.unionByName(_empty(spark, opened, opened + more, capacity)), opened + more, room + more
+            dealt = _round(waiting, gaps, bound, n, room)
+            waiting = dealt.where("sequence_id IS NULL").select("piece", "size")
+            placed.append(dealt.where("sequence_id IS NOT NULL"))
+            used = placed[-1].groupBy("sequence_id").agg(F.sum("size").alias("used"))
+            gaps = stored(gaps.join(used, "sequence_id", "left").select("sequence_id", (c("gap") - F.coalesce("used", F.lit(0))).alias("gap")), "gaps")
+
+    own = [x for x in pieces.columns if x != "__row"]
+    whole = pieces.where(c("length") == capacity).select(*own, (-1 - c("__row")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    if not placed:
+        return whole
+    before = F.sum("size").over(Window.partitionBy("sequence_id").orderBy("piece")) - c("size")
+    places = reduce(DataFrame.unionByName, placed).select(c("piece").alias("__row"), "sequence_id", before.alias("offset"))
+    return whole.unionByName(pieces.where(c("length") < capacity).join(places, "__row").select(*own, "sequence_id", "offset"))
+
+
+def _empty(spark: SparkSession, first: int, end: int, capacity: int) -> DataFrame:
+    return spark.range(first, end).select(c("id").alias("sequence_id"), F.lit(capacity).cast("long").alias("gap"))
+
+
+def _round(waiting: DataFrame, gaps: DataFrame, bound: int, pieces: int, room: int) -> DataFrame:
+    """(piece, size, sequence_id) of all ``waiting`` pieces, of over half of ``bound`` to ``bound`` tokens. The id is null where no gap was left.
+
+    A large gap offers several slots, each of which holds any of these pieces,
+    but no more than about twice as many as there are pieces for it.
+    """
+    slots = F.greatest(F.lit(1), F.least(F.floor(c("gap") / bound), F.lit(2 * math.ceil(pieces / room))))
+    offered = (gaps.where(c("gap") > bound // 2).select("sequence_id", "gap", slots.alias("slots"), F.explode(F.sequence(F.lit(1), slots.cast("int"))).alias("slot"))
+               .select(F.when(c("slot") < c("slots"), bound).otherwise(c("gap") - (c("slots") - 1) * bound).alias("size"), F.lit(1).alias("is_slot"), c("sequence_id").alias("id")))
+    order = ["size", "is_slot", "id"]
+    ranges = max(1, math.ceil((3 * pieces + room) / SWEEP_ROWS))
+    both = waiting.select("size", F.lit(0).alias("is_slot"), c("piece").alias("id")).unionByName(offered)
+    swept = stored(both.repartitionByRange(ranges, *order).sortWithinPartitions(*order).mapInArrow(
+        _sweep, "piece long, size long, sequence_id long, part int, level long"), "swept")
+
+    # Levels count on from range to range. On each level, a piece takes the slot that comes next.
+    left = swept.where("level IS NOT NULL")
+    side = F.when(c("piece").isNull(), -1).otherwise(1)
+    net = left.groupBy("part").agg(F.sum(side).alias("net"))
+    base = net.select("part", (F.sum("net").over(Window.orderBy("part")) - c("net")).alias("base"))
+    level = Window.partitionBy("level").orderBy("part", side)
+    met = (left.join(base, "part").withColumn("level", c("base") + c("level"))
+           .select("piece", "size", F.lead("sequence_id").over(level).alias("sequence_id")).where("piece IS NOT NULL"))
+    return stored(swept.where("level IS NULL").select("piece", "size", "sequence_id").unionByName(met), "dealt")
+
+
+def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Match the pieces and slots of one range, sorted by size.
+
+    A piece raises the level by one and a slot lowers it, as brackets do. So a
+    piece and the next slot on its level belong together: that is best fit,
+    longest first. Rows without a partner in this range keep their level.
     """
-    pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
-    lanes = max(1, math.ceil(pieces.count() / LANE_ROWS))
-    laned = pieces.withColumn("__lane", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(lanes)))
-    counts = stored(laned.groupBy("length", "__lane").agg(F.count(F.lit(1)).alias("n")), "lengths")
-    before = counts.withColumn("__before", F.sum("n").over(Window.partitionBy("length").orderBy("__lane")) - c("n")).drop("n")
-    totals = {r.length: r.n for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    plan = pieces.sparkSession.createDataFrame(
-        best_fit(totals, capacity), "length long, from_rank long, pieces long, first_sequence long, each long, base long")
-    ranked = (laned.withColumn("__place", F.row_number().over(Window.partitionBy("length", "__lane").orderBy("doc_id", "piece")) - 1)
-              .join(before, ["length", "__lane"]).withColumn("__rank", c("__before") + c("__place")).alias("p"))
-    within = (c("p.length") == c("m.length")) & (c("__rank") >= c("from_rank")) & (c("__rank") < c("from_rank") + c("pieces"))
-    step = c("__rank") - c("from_rank")
-    return ranked.join(F.broadcast(plan.alias("m")), within).select(
-        *[c("p." + x) for x in pieces.columns], (c("first_sequence") + F.floor(step / c("each"))).alias("sequence_id"),
-        (c("base") + step % c("each") * c("p.length")).alias("offset"))
+    rows = [[column.to_numpy() for column in batch.columns] for batch in batches]
+    if not rows:
+        return
+    size, is_slot, ids = map(np.concatenate, zip(*rows, strict=True))
+    level = np.cumsum(1 - 2 * is_slot.astype(np.int64)) + is_slot
+    order = np.argsort(level, kind="stable")
+    meets = np.flatnonzero((np.diff(level[order]) == 0) & (np.diff(is_slot[order]) == 1))
+    piece, slot = order[meets], order[meets + 1]
+    alone = np.ones(len(ids), bool)
+    alone[piece] = alone[slot] = False
+    part = TaskContext.get().partitionId()
+    names = ["piece", "size", "sequence_id", "part", "level"]
+    none = pa.nulls(len(piece), pa.int64())
+    yield pa.RecordBatch.from_arrays([pa.array(ids[piece]), pa.array(size[piece]), pa.array(ids[slot]), pa.array(np.full(len(piece), part, np.int32)), none], names)
+    ids, size, is_slot, level = ids[alone], size[alone], is_slot[alone] == 1, level[alone]
+    yield pa.RecordBatch.from_arrays([pa.array(ids, mask=is_slot), pa.array(size), pa.array(ids, mask=~is_slot), pa.array(np.full(len(ids), part, np.int32)), pa.array(level)], names)
