@@ -11,10 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallybook.llm import packing
 from tallybook.llm.chat import conversation_digests, format_conversations, learnt_texts, read_turns
 from tallybook.llm.mixing import mix, mixed_documents, permuted, source_targets, words_taken
-from tallybook.llm.packing import pack, token_pieces
+from tallybook.llm.packing import best_fit, pack, token_pieces
 
 SCHEMA = "doc_id long, text string, source string, size long, lane string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -101,50 +100,22 @@ def plain_best_fit(lengths, capacity):
     return len(gaps)
 
 
-def plain_rounds(lengths, capacity):
-    """The lengths in each sequence, when the longest piece always takes the smallest slot that holds it."""
-    short = [n for n in lengths if n < capacity]
-    held = [[] for _ in range(-(-sum(short) // capacity))]
-    bound = capacity
-    while bound:
-        waiting = sorted((n for n in short if bound // 2 < n <= bound), reverse=True)
-        while waiting:
-            gaps = [capacity - sum(h) for h in held]
-            if max(gaps) < waiting[-1]:
-                held += [[] for _ in range(-(-sum(waiting) // capacity))]
-                gaps = [capacity - sum(h) for h in held]
-            fits = [(g, i) for i, g in enumerate(gaps) if g > bound // 2]
-            slots = []
-            for gap, i in fits:
-                n = max(1, min(gap // bound, 2 * -(-len(waiting) // len(fits))))
-                slots += [(bound, i)] * (n - 1) + [(gap - (n - 1) * bound, i)]
-            later = []
-            for n in waiting:
-                best = min((s for s in slots if s[0] >= n), default=None)
-                if best:
-                    slots.remove(best)
-                    held[best[1]].append(n)
-                else:
-                    later.append(n)
-            waiting = later
-        bound //= 2
-    return [h for h in held if h] + [[n] for n in lengths if n == capacity]
-
-
-@pytest.mark.parametrize(("capacity", "range_rows"), [(100, 500_000), (100, 150), (1024, 60)])
-def test_rounds_of_best_fit_match_a_plain_version(spark, monkeypatch, capacity, range_rows):
-    monkeypatch.setattr(packing, "SWEEP_ROWS", range_rows)
+def test_bulk_best_fit_opens_as_many_sequences_as_one_by_one():
     rng = np.random.default_rng(1)
-    lengths = [*rng.integers(1, capacity + 1, 150).tolist(), *[capacity // 5] * 90, *[1] * 20, capacity]
-    rows = pack(spark.createDataFrame([(n, "same") for n in lengths], "length long, note string"), capacity).collect()
-    filled = defaultdict(list)
-    for r in rows:
-        filled[r.sequence_id].append((r.offset, r.length))
-    for parts in filled.values():
-        ends = [0, *np.cumsum([n for _, n in sorted(parts)])]
-        assert [o for o, _ in sorted(parts)] == ends[:-1] and ends[-1] <= capacity
-    assert sorted(sorted(n for _, n in parts) for parts in filled.values()) == sorted(map(sorted, plain_rounds(lengths, capacity)))
-    assert len(filled) <= plain_best_fit(lengths, capacity) * 1.02 + 1
+    for capacity in (8, 100, 1024):
+        lengths = [*rng.integers(1, capacity + 1, 300).tolist(), *[1] * 20, capacity]
+        filled, total = defaultdict(list), 0
+        for length, _, pieces, first, each, base in best_fit(Counter(lengths), capacity):
+            total += pieces
+            for k in range(pieces):
+                filled[first + k // each].append((base + k % each * length, length))
+        assert total == len(lengths) and len(filled) == plain_best_fit(lengths, capacity)
+        for parts in filled.values():
+            at = 0
+            for offset, length in sorted(parts):
+                assert offset == at
+                at += length
+            assert at <= capacity
 
 
 def test_packed_tokens_read_back(spark):
