@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallybook import storage
 from tallybook.functions.timezones import to_local
 from tallybook.operators.latest import latest_per_key
-from tallybook.plans import anomaly, balances, cardfeatures, cleaning, compromise, duplicates, followups, fraud, history, households, incremental, intraday, marts, profile, quality, refresh, reports, revisions, risk, rollups, suspicion, views
+from tallybook.plans import anomaly, balances, cardfeatures, cleaning, compromise, duplicates, followups, fraud, history, households, incremental, intraday, marts, profile, quality, refresh, reports, revisions, risk, rollups, sessions, suspicion, views
 from tallybook.plans import customers as customer_plans
 from tallybook.plans.models import Models, default_now
 from tallybook.sources import feeds, sinks
@@ -648,3 +648,8 @@ def rolling_merchant_reach(spark: SparkSession, feeds_dir: str, root: str | None
     """Distinct cards per merchant over any 30 days, from stored daily sketches."""
     sketches = rollups.daily_card_sketches(models(spark, feeds_dir).current_cards)
     return rollups.rolling_merchant_reach(sinks.read_stored(spark, sinks.publish(sketches, _place(spark, root, "card_sketches")), sketches.schema))
+
+
+def card_sessions(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Runs of card use without a gap of over 30 minutes, with their declined and suspected authorizations and countries."""
+    return sessions.card_sessions(models(spark, feeds_dir).current_cards)
