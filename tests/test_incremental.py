@@ -92,3 +92,24 @@ def test_incremental_daily_activity_equals_full_rebuild_for_any_cutoff(spark, fe
         got = incremental.incremental_daily_activity(spark, m.raw["core_transactions"], m.raw["card_transactions"], cutoff,
                                          tempfile.mkdtemp(prefix="activity-"))
         assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
+
+
+def test_quarantine_names_the_first_broken_rule(spark):
+    """Each made-up row breaks the rule that its id names, and some a later one too."""
+    good = ("A", 5, "DEP", "C", "POSTED")
+    rows = {
+        "fine": good, "trimmed": ("A", 0, " dep ", "c", "posted "),
+        "orphan_account": ("?", None, "??", "C", "POSTED"), "orphan_account 2": (None, 5, "DEP", "C", "POSTED"),
+        "bad_amount": ("A", -1, "??", "C", "POSTED"), "bad_amount 2": ("A", None, "DEP", "C", "POSTED"),
+        "unknown_type": ("A", 5, "??", "??", "POSTED"), "unknown_direction": ("A", 5, "DEP", None, "??"), "unknown_status": ("A", 5, "DEP", "C", ""),
+    }
+    given = spark.createDataFrame([(k, *v) for k, v in rows.items()] + [("fine", *good)],
+                                  "transaction_id string, account_id string, amount int, transaction_type string, debit_credit_indicator string, transaction_status string")
+    schema = FEED_SCHEMAS["core_transactions"]
+    ledger = given.select(*[(F.col(f.name) if f.name in given.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema])
+    accounts = spark.createDataFrame([("A",), ("A",), (None,)], "account_id string")
+    parts = incremental.quarantine_ledger_rows(spark, ledger, accounts, tempfile.mkdtemp(prefix="judged-"))
+    assert sorted(r.transaction_id for r in parts["accepted"].collect()) == ["fine", "fine", "trimmed"]
+    found = {r.transaction_id: r.reason for r in parts["quarantine"].collect()}
+    assert found == {k: k.split()[0] for k in rows if "_" in k}
+    assert parts["accepted"].columns == ledger.columns
