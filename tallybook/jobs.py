@@ -504,8 +504,11 @@ def customer_age_bands(spark: SparkSession, feeds_dir: str, as_of: dt.date | Non
 
 
 def feed_roundtrip(spark: SparkSession, feeds_dir: str, root: str | None = None) -> DataFrame:
-    """Write each typed feed as CSV, JSON and ORC, read it back with the declared schema and count differences."""
-    return feeds.format_round_trip(spark, read_feeds(spark, feeds_dir), _place(spark, root, "feed_roundtrip"))
+    """Write each typed feed as CSV, JSON and ORC, read it back with the declared schema and count differences.
+
+    The files stay under ``root`` if it is given.
+    """
+    return feeds.format_round_trip(spark, read_feeds(spark, feeds_dir), root)
 
 
 def customer_history_from_snapshots(spark: SparkSession, snapshots_root: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.sources.schemas import FEED_NAMES, FEED_SCHEMAS
+from tallybook.storage import fresh_location, remove_own_folder
 
 
 class FeedSchemaError(ValueError):
@@ -90,38 +91,59 @@ CSV_NULL = "\u0000"
 MICROS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
+# Text is stored compressed. Such files can't be split, so many files of bounded size are best.
+TEXT_FILES = {"compression": "gzip", "maxRecordsPerFile": 1_000_000}
+
+
 def _csv_options(io):
-    """Values may hold line breaks and quotes. Such files can't be split, so many files of bounded size are best."""
-    return (io.option("header", "true").option("multiLine", "true").option("escape", '"').option("maxRecordsPerFile", 1_000_000).option("ignoreLeadingWhiteSpace", "false")
+    """Values may hold line breaks and quotes."""
+    return (io.option("header", "true").option("multiLine", "true").option("escape", '"').option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false").option("nullValue", CSV_NULL))
 
 
+# Rows are first compared in so many parts. Only parts that differ are compared row by row.
+PARTS = 4096
+
+
 def rows_compared(written: DataFrame, read: DataFrame) -> DataFrame:
     """One row (rows_written, rows_read, rows_differing) for two tables with the same columns, repeats counted.
 
-    Rows are matched on a 128-bit digest, so only digests are shuffled. Hashes skip
-    nulls, so the digest also covers which values are null.
+    Rows are known by a 128-bit digest. Hashes skip nulls, so the digest also covers
+    which values are null. Equal parts of the two tables have equal sums of digests,
+    so only digests from parts with other sums are shuffled.
     """
     cells = [x for name in written.columns for x in (F.col(name), F.col(name).isNull())]
-    digest = [F.xxhash64(F.lit(seed), *cells).alias(f"digest_{seed}") for seed in (0, 1)]
+    digests = ["digest_0", "digest_1"]
+    digest = [F.xxhash64(F.lit(seed), *cells).alias(name) for seed, name in enumerate(digests)]
     sides = written.select(*digest, F.lit(1).alias("side")).unionByName(read.select(*digest, F.lit(-1).alias("side")))
-    per_row = sides.groupBy("digest_0", "digest_1").agg(F.count_if(F.col("side") == 1).alias("w"), F.count_if(F.col("side") == -1).alias("r"))
+    sides = sides.withColumn("part", F.pmod("digest_0", F.lit(PARTS)))
+    sizes = [F.count_if(F.col("side") == 1).alias("w"), F.count_if(F.col("side") == -1).alias("r")]
+    halves = [half for x in digests for half in (F.shiftright(x, 32), F.col(x).bitwiseAND(F.lit(0xFFFFFFFF)))]  # their sums can't overflow
+    parts = sides.groupBy("part").agg(*sizes, F.array(*[F.sum(half * F.col("side")) for half in halves]).alias("sums"))
+    unequal = parts.where((F.col("w") != F.col("r")) | F.exists("sums", lambda x: x != 0)).select("part")
+    per_row = sides.join(F.broadcast(unequal), "part", "left_semi").groupBy(*digests).agg(*sizes)
     total = lambda x, name: F.coalesce(F.sum(x), F.lit(0)).cast("bigint").alias(name)
-    return per_row.agg(total(F.col("w"), "rows_written"), total(F.col("r"), "rows_read"), total(F.abs(F.col("w") - F.col("r")), "rows_differing"))
+    found = parts.select("w", "r", F.lit(0).alias("d")).unionByName(per_row.select(F.lit(0).alias("w"), F.lit(0).alias("r"), F.abs(F.col("w") - F.col("r")).alias("d")))
+    return found.agg(total("w", "rows_written"), total("r", "rows_read"), total("d", "rows_differing"))
 
 
-def format_round_trip(spark: SparkSession, feeds: dict[str, DataFrame], root: str, formats=("csv", "json", "orc")) -> DataFrame:
+def format_round_trip(spark: SparkSession, feeds: dict[str, DataFrame], root: str | None = None, formats=("csv", "json", "orc")) -> DataFrame:
     """Write every typed feed in each format, read it back with the declared schema, and report
     per (feed, format) the rows written, the rows read back and the rows that differ.
+
+    Files stay under ``root``. Without it, each goes to a new folder that is removed once its rows are compared.
     """
-    parts = []
+    found = []
     for name, df in sorted(feeds.items()):
         src = typed(df, name)
         for fmt in formats:
-            path = os.path.join(root, fmt, name)
+            path = os.path.join(root, fmt, name) if root else fresh_location(spark, f"{name}-{fmt}")
             writer = src.write.mode("overwrite").format(fmt).option("timestampNTZFormat", MICROS_FORMAT).option("ignoreNullFields", "false")
+            writer = writer if fmt == "orc" else writer.options(**TEXT_FILES)
             (_csv_options(writer) if fmt == "csv" else writer).save(path)
             reader = spark.read.format(fmt)
             back = typed((_csv_options(reader) if fmt == "csv" else reader).load(path), name)
-            parts.append(rows_compared(src, back).select(F.lit(name).alias("table_name"), F.lit(fmt).alias("format"), "*"))
-    return reduce(DataFrame.unionByName, parts)
+            found.append((name, fmt, *rows_compared(src, back).first()))
+            if not root:
+                remove_own_folder(spark, path)
+    return spark.createDataFrame(found, "table_name string, format string, rows_written bigint, rows_read bigint, rows_differing bigint")

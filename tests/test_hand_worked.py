@@ -15,6 +15,7 @@ from tallybook.functions.timezones import to_local
 from tallybook.plans import balances, cleaning, customers, marts, quality, reports, transactions
 from tallybook.plans.incremental import ledger_incremental_merge
 from tallybook.sources.feeds import format_round_trip, land_raw_zone
+from tallybook.storage import WAREHOUSE_CONF
 from tallybook.sources.schemas import FEED_SCHEMAS
 
 T = dt.datetime(2026, 4, 8, 1, 0)
@@ -140,5 +141,16 @@ def test_line_breaks_and_quotes_survive_text_formats(spark):
     assert list(land_raw_zone({}, "")) == []
 
 
+def test_text_copies_are_compressed_and_kept_only_in_a_named_folder(spark, tmp_path):
+    feed = {"core_transactions": ledger(spark, ["T1", "T2"])}
+    kept = format_round_trip(spark, feed, str(tmp_path)).collect()
+    for fmt in ("csv", "json"):
+        assert {x.suffix for x in (tmp_path / fmt / "core_transactions").glob("part-*")} == {".gz"}
+    spark.conf.set(WAREHOUSE_CONF, str(tmp_path / "own"))
+    assert format_round_trip(spark, feed).collect() == kept
+    spark.conf.unset(WAREHOUSE_CONF)
+    assert os.listdir(tmp_path / "own") == []
+
+
 def test_empty_feed_has_no_redeliveries(spark):
     assert tuple(reports.redelivery_profile("x", ledger(spark, []), ["transaction_id"]).first()) == ("x", 0, 0, 0, 0, 0)
