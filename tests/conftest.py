@@ -43,6 +43,14 @@ def spark():
     s.stop()
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """While a test runs, a query that sends a table to every executor through the driver fails."""
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    yield
+    spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 @pytest.fixture(scope="session")
 def feeds_dirs():
     root = data_root()

@@ -55,6 +55,11 @@ def test_components_random_graph(spark):
     assert got == _brute_components(links)
 
 
+def test_components_broadcast_no_labels(spark, no_broadcasts):
+    df = spark.createDataFrame([("C1", "A1"), ("C2", "A1"), ("C2", "A2"), ("C3", "A2")], "customer_id string, account_id string")
+    assert {r.component for r in connected_components(df, "customer_id", "account_id").collect()} == {"C1"}
+
+
 def test_history_versions_deletions_and_returns(spark):
     d1, d2, d3, d4 = (dt.date(2026, 4, i) for i in (1, 2, 3, 4))
     schema = "customer_id string, customer_status string, snapshot_date date, customer_type string, residency_status string, tax_residency_country string, privacy_opt_out boolean"
