@@ -49,7 +49,9 @@ def probable_duplicate_customers(customers: DataFrame) -> DataFrame:
 
     Only customers that share such a detail and a part of the name are compared,
     which loses no pair. So a placeholder birth date on many customers doesn't
-    lead to a comparison of all of them.
+    lead to a comparison of all of them. The parts are joined by sorting: they
+    repeat each customer, so they compress well and Spark would take them for small
+    enough to broadcast.
     """
     known = customers.select(
         "customer_id", F.coalesce(_letters("given_name", "family_name"), _letters("business_name")).alias("name"), c("date_of_birth").alias("birth_date"),
@@ -64,6 +66,6 @@ def probable_duplicate_customers(customers: DataFrame) -> DataFrame:
     same = {mark: F.coalesce(c(f"a.who.{x}") == c(f"b.who.{x}"), F.lit(False)).alias(mark) for mark, x in MARKS.items()}
     ids = c("a.who.customer_id"), c("b.who.customer_id")
     near = F.levenshtein(c("a.who.name"), c("b.who.name"), EDITS)
-    pairs = keyed(_own_parts()).alias("a").join(keyed(_parts_to_find()).alias("b"), "key").where(ids[0] != ids[1]).select(
+    pairs = keyed(_own_parts()).alias("a").join(keyed(_parts_to_find()).alias("b").hint("merge"), "key").where(ids[0] != ids[1]).select(
         F.least(*ids).alias("customer_id_1"), F.greatest(*ids).alias("customer_id_2"), near.alias("name_distance"), *same.values())
     return pairs.where("name_distance >= 0 AND (same_birth_date OR same_email OR same_mobile)").distinct()

@@ -62,6 +62,13 @@ def test_duplicate_customers_equal_a_comparison_of_all(spark):
     assert len(got) == len(set(got)) and set(got) == want and len({r[2] for r in want}) == 3
 
 
+def test_duplicate_customers_broadcast_no_name_parts(spark, no_broadcasts):
+    # made-up customers
+    rows = [(f"C{i}", "Ann", "Lee" + "x" * i, None, dt.date(1980, 1, 1), None, None) for i in range(4)]
+    columns = "customer_id string, given_name string, family_name string, business_name string, date_of_birth date, email_address string, mobile_number string"
+    assert duplicates.probable_duplicate_customers(spark.createDataFrame(rows, columns)).count() == 5
+
+
 def test_features_know_only_the_past(spark):
     draw = random.Random(6)
     rows, day = [], dt.timedelta(days=1)
