@@ -19,6 +19,8 @@ from tallybook.plans import balances, cleaning, customers, risk, transactions
 from tallybook.plans.incremental import drop_partitions
 from tallybook.plans.marts import MART_LAYOUT, store_mart
 from tallybook.plans.models import Models
+from tallybook.sources.feeds import row_digest
+from tallybook.sources.schemas import FEED_SCHEMAS
 from tallybook.sources.sinks import read_stored
 from tallybook.storage import stored
 
@@ -30,11 +32,15 @@ c = F.col
 
 
 def store_as_of(spark: SparkSession, raw: dict[str, DataFrame], cutoff: dt.datetime, root: str, tz: str = DEFAULT_TZ) -> None:
-    """Store the three dated marts under ``root`` as built from what was loaded up to ``cutoff``."""
+    """Store the three dated marts under ``root`` as built from what was loaded up to ``cutoff``.
+
+    Known accounts' activity comes from the stored fact, so transactions are reduced to their current versions once.
+    """
     t = ntz_literal(cutoff)
     m = Models(raw | {feed: raw[feed].where(c(at) <= t) for feed, at in LOADED_AT.items()}, Models(raw).as_of, tz)
-    store_mart(spark, m.fact_transactions, root, "fact_transactions")
-    store_mart(spark, m.fact_account_daily_snapshot, root, "fact_account_daily_snapshot")
+    fact = store_mart(spark, m.fact_transactions, root, "fact_transactions")
+    daily = balances.account_daily_balances(m.clean_balances, m.clean_accounts, transactions.daily_activity(fact))
+    store_mart(spark, balances.fact_account_daily_snapshot(daily, m.dim_accounts), root, "fact_account_daily_snapshot")
     store_mart(spark, m.customer_risk_profile, root, "customer_risk_profile")
 
 
@@ -47,7 +53,7 @@ def refresh_marts(spark: SparkSession, raw: dict[str, DataFrame], cutoff: dt.dat
     later = {feed: raw[feed].where(~F.coalesce(c(at) <= t, F.lit(False))) for feed, at in LOADED_AT.items()}
     m = Models(raw, None, tz)
 
-    fact = dated_mart(m, root, "fact_transactions")
+    fact = dated_mart(spark, root, "fact_transactions")
     ledger_ids, card_ids = (later[feed].select(c(key).alias("source_transaction_id"), F.lit(system).alias("source_system")).distinct() for feed, key, system in (
         ("core_transactions", "transaction_id", transactions.LEDGER_SYSTEM), ("card_transactions", "card_transaction_id", transactions.CARD_SYSTEM)))
     ids = stored(ledger_ids.unionByName(card_ids), "changed-ids")
@@ -62,12 +68,12 @@ def refresh_marts(spark: SparkSession, raw: dict[str, DataFrame], cutoff: dt.dat
 
     # Known accounts' activity is in the stored fact, of which only the touched dates are read.
     touched = reports[0].select("business_date").union(later["daily_account_balances"].select("balance_date")).distinct()
-    activity = transactions.daily_activity(_on(dated_mart(m, root, "fact_transactions"), "posted_date", touched))
+    activity = transactions.daily_activity(_on(dated_mart(spark, root, "fact_transactions"), "posted_date", touched))
     daily = balances.account_daily_balances(_on(m.clean_balances, "balance_date", touched), m.clean_accounts, activity)
-    dates_before = set(risk.snapshot_dates(dated_mart(m, root, "fact_account_daily_snapshot")))
+    dates_before = set(risk.snapshot_dates(dated_mart(spark, root, "fact_account_daily_snapshot")))
     reports.append(_replace(spark, root, "fact_account_daily_snapshot", balances.fact_account_daily_snapshot(daily, m.dim_accounts), touched))
 
-    dates = risk.snapshot_dates(dated_mart(m, root, "fact_account_daily_snapshot"))
+    dates = risk.snapshot_dates(dated_mart(spark, root, "fact_account_daily_snapshot"))
     flag_ids = later["risk_customer_flags"].select("risk_flag_id").distinct()
     versions = raw["risk_customer_flags"].join(flag_ids, "risk_flag_id", "left_semi")
     current = [customers.current_flags(cleaning.clean_risk_flags(v, tz)) for v in (versions.where(c("updated_at") <= t), versions)]
@@ -79,10 +85,11 @@ def refresh_marts(spark: SparkSession, raw: dict[str, DataFrame], cutoff: dt.dat
     return reduce(DataFrame.unionByName, reports)
 
 
-def dated_mart(m: Models, root: str, name: str) -> DataFrame:
-    """The stored mart, which has the columns and types that the model graph gives it."""
-    built = getattr(m, name).select(*MART_LAYOUT[name][1])
-    return read_stored(built.sparkSession, os.path.join(root, name), built.schema)
+def dated_mart(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The stored mart, with the columns and types that the model graph gives it, also where it has no rows."""
+    no_rows = {feed: spark.createDataFrame([], schema) for feed, schema in FEED_SCHEMAS.items()}
+    built = getattr(Models(no_rows, dt.date(1970, 1, 1)), name).select(*MART_LAYOUT[name][1])
+    return read_stored(spark, os.path.join(root, name), built.schema)
 
 
 def _of_ids(raw: DataFrame, key: str, ids: DataFrame, system: str) -> DataFrame:
@@ -95,12 +102,15 @@ def _on(df: DataFrame, date: str, dates: DataFrame) -> DataFrame:
 
 
 def _replace(spark: SparkSession, root: str, name: str, fresh: DataFrame, touched: DataFrame) -> DataFrame:
-    """Replace the ``touched`` dates on which ``fresh`` differs from the stored mart; returns the report of those dates."""
+    """Replace the ``touched`` dates on which ``fresh`` differs from the stored mart; returns the report of those dates.
+
+    Rows are compared by their digests, so no whole row is shuffled for it.
+    """
     date, columns = MART_LAYOUT[name]
     fresh = stored(fresh.select(*columns), f"{name}-fresh")
     stored_mart = read_stored(spark, os.path.join(root, name), fresh.schema)
-    sides = [df.select(*columns, F.lit(old).alias("__old"), F.lit(1 - old).alias("__new")) for df, old in ((_on(stored_mart, date, touched), 1), (fresh, 0))]
-    rows = sides[0].unionByName(sides[1]).groupBy(*columns).agg(F.sum("__old").alias("__old"), F.sum("__new").alias("__new"))
+    sides = [df.select(date, *row_digest(columns), F.lit(old).alias("__old"), F.lit(1 - old).alias("__new")) for df, old in ((_on(stored_mart, date, touched), 1), (fresh, 0))]
+    rows = sides[0].unionByName(sides[1]).groupBy(date, "digest_0", "digest_1").agg(F.sum("__old").alias("__old"), F.sum("__new").alias("__new"))
     report = rows.groupBy(F.lit(name).alias("mart_name"), c(date).alias("business_date")).agg(
         F.sum("__old").alias("rows_before"), F.sum("__new").alias("rows_after"),
         F.sum(F.when(c("__old") == 0, c("__new")).otherwise(0)).alias("rows_added"), F.sum(F.when(c("__new") == 0, c("__old")).otherwise(0)).alias("rows_removed"))

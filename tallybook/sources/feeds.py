@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.sources.schemas import FEED_NAMES, FEED_SCHEMAS
@@ -105,16 +105,19 @@ def _csv_options(io):
 PARTS = 4096
 
 
+def row_digest(names: list[str]) -> list[Column]:
+    """``digest_0`` and ``digest_1``, 128 bits in all. Hashes skip nulls, so they also cover which values are null."""
+    cells = [x for name in names for x in (F.col(name), F.col(name).isNull())]
+    return [F.xxhash64(F.lit(seed), *cells).alias(f"digest_{seed}") for seed in (0, 1)]
+
+
 def rows_compared(written: DataFrame, read: DataFrame) -> DataFrame:
     """One row (rows_written, rows_read, rows_differing) for two tables with the same columns, repeats counted.
 
-    Rows are known by a 128-bit digest. Hashes skip nulls, so the digest also covers
-    which values are null. Equal parts of the two tables have equal sums of digests,
-    so only digests from parts with other sums are shuffled.
+    Rows are known by their digest. Equal parts of the two tables have equal sums of
+    digests, so only digests from parts with other sums are shuffled.
     """
-    cells = [x for name in written.columns for x in (F.col(name), F.col(name).isNull())]
-    digests = ["digest_0", "digest_1"]
-    digest = [F.xxhash64(F.lit(seed), *cells).alias(name) for seed, name in enumerate(digests)]
+    digests, digest = ["digest_0", "digest_1"], row_digest(written.columns)
     sides = written.select(*digest, F.lit(1).alias("side")).unionByName(read.select(*digest, F.lit(-1).alias("side")))
     sides = sides.withColumn("part", F.pmod("digest_0", F.lit(PARTS)))
     sizes = [F.count_if(F.col("side") == 1).alias("w"), F.count_if(F.col("side") == -1).alias("r")]
