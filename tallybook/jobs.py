@@ -166,6 +166,7 @@ def build_marts(spark: SparkSession, feeds_dir: str, as_of: dt.date | None = Non
     """
     m = models(spark, feeds_dir, as_of)
     root = _place(spark, root, "marts")
+    m.transactions_normalized = storage.stored(m.transactions_normalized, "transactions_normalized")  # for the fact and the checks
     stored = marts.build_marts(spark, m, root)
     sinks.publish(quality.quality_report(spark, _StoredView(m, stored)), f"{root}/quality_report")
     return marts.mart_row_counts(stored)

@@ -19,7 +19,6 @@ from tallybook.plans.accounts import DIM_ACCOUNT_COLUMNS
 from tallybook.plans.customers import DIM_CUSTOMER_COLUMNS, restricted_customer_suppression, surrogate_key
 from tallybook.plans.models import Models
 from tallybook.sources.sinks import publish, read_stored
-from tallybook.storage import stored
 
 MART_LAYOUT = {
     "dim_customers": (None, DIM_CUSTOMER_COLUMNS),
@@ -40,14 +39,17 @@ def store_mart(spark: SparkSession, df: DataFrame, root: str, name: str) -> Data
 
 
 def build_marts(spark: SparkSession, m: Models, root: str) -> dict[str, DataFrame]:
-    """Build and store all five marts under ``root``; returns the stored tables by name."""
+    """Build and store all five marts under ``root``; returns the stored tables by name.
+
+    Known accounts' activity comes from the stored fact, so transactions are normalized once.
+    """
     out: dict[str, DataFrame] = {}
     out["dim_customers"] = store_mart(spark, m.dim_customers, root, "dim_customers")
     out["dim_accounts"] = store_mart(spark, m.dim_accounts, root, "dim_accounts")
-    m.transactions_normalized = stored(m.transactions_normalized, "transactions_normalized")  # for the fact, the daily activity and the checks
     fact = transactions.fact_transactions(m.transactions_normalized, out["dim_accounts"])
     out["fact_transactions"] = store_mart(spark, fact, root, "fact_transactions")
-    snap = balances.fact_account_daily_snapshot(m.account_daily_balances, out["dim_accounts"])
+    daily = balances.account_daily_balances(m.clean_balances, m.clean_accounts, transactions.daily_activity(out["fact_transactions"]))
+    snap = balances.fact_account_daily_snapshot(daily, out["dim_accounts"])
     out["fact_account_daily_snapshot"] = store_mart(spark, snap, root, "fact_account_daily_snapshot")
     profile = risk.customer_risk_profile(out["dim_customers"], out["fact_account_daily_snapshot"], m.current_flags)
     out["customer_risk_profile"] = store_mart(spark, profile, root, "customer_risk_profile")
@@ -77,7 +79,8 @@ CUSTOMER_COLUMN = {"dim_accounts": "primary_customer_id"}
 def deidentify_marts(spark: SparkSession, marts: dict[str, DataFrame], salt: str, root: str) -> dict[str, DataFrame]:
     """Store copies of the marts under ``root`` with ``customer_key`` in place of customer ids; returns the stored copies.
 
-    The customer dimension withholds what a privacy restriction covers.
+    The customer dimension withholds what a privacy restriction covers. The marts'
+    files already hold few dates each, so their rows are copied without a shuffle.
     """
     out = {}
     for name, mart in marts.items():
@@ -85,7 +88,8 @@ def deidentify_marts(spark: SparkSession, marts: dict[str, DataFrame], salt: str
         rows = restricted_customer_suppression(mart) if name == "dim_customers" else mart
         rows = rows.select(*[surrogate_key(F.col(x), salt).alias("customer_key") if x == own else F.col(x) for x in rows.columns])
         path = os.path.join(root, name)
-        publish(rows, path, MART_LAYOUT[name][0])
+        date = MART_LAYOUT[name][0]
+        rows.write.mode("overwrite").partitionBy(*[date] if date else []).parquet(path)
         out[name] = read_stored(spark, path, rows.schema)
     return out
 

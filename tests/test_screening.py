@@ -14,6 +14,7 @@ import pytest
 from tallybook import jobs
 from tallybook.plans import cardfeatures, duplicates, marts, profile, suspicion
 from tallybook.sources.feeds import read_feeds
+from tallybook.storage import WAREHOUSE_CONF
 
 T = dt.datetime(2026, 4, 3, 13)
 
@@ -156,3 +157,10 @@ def test_left_over_ids_are_found(spark):
     ids = spark.createDataFrame([("C0",), ("C2",), ("C5",), (None,)], "id string")
     assert marts.columns_with_ids({"t": table}, ids) == ["t.b"]
     assert marts.columns_with_ids({"t": table}, ids.limit(0)) == []
+
+
+def test_deidentified_marts_store_only_marts(spark, feeds_dirs, tmp_path):
+    spark.conf.set(WAREHOUSE_CONF, str(tmp_path))
+    assert jobs.deidentified_marts(spark, feeds_dirs["sf0.001"], salt="made up").count() == 5
+    spark.conf.unset(WAREHOUSE_CONF)
+    assert {x.rpartition("-")[0] for x in os.listdir(tmp_path)} == {"marts", "deidentified_marts"}
