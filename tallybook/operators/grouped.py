@@ -24,6 +24,12 @@ def _same(keys: list[str], a: str, b: str) -> Column:
     return reduce(Column.__and__, [c(f"{a}.{k}").eqNullSafe(c(f"{b}.{k}")) for k in keys])
 
 
+def hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The values of column ``key`` that hold a thousandth of all rows or more, without null. ``rows`` is read twice."""
+    least = rows.count() / HOT_SHARE
+    return stored(rows.where(c(key).isNotNull()).groupBy(key).count().where(c("count") >= least).select(key), f"hot-{key}")
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str) -> DataFrame:
     """``rows`` with the columns of ``groups``, which has one row per ``keys`` and its number of rows in column ``size``.
 
