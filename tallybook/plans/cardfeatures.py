@@ -3,7 +3,8 @@
 Counts over a card's past are running sums: a use adds one when it happens and
 takes it away once it is too old. Each use is shuffled once by card and once by
 merchant. Cards and merchants with a large share of all uses are cut into spans of
-time, each of which starts with what is left from the spans before it.
+time, each of which starts with what is left from the spans before it. The number of
+tasks grows with the rows, so that each task can sort its rows in memory.
 """
 
 from __future__ import annotations
@@ -20,9 +21,15 @@ c = F.col
 
 DAY = 86_400_000_000
 WEEK = 7 * DAY
+TASK_ROWS = 200_000
 FEATURES = ["card_transaction_id", "prior_count_24h", "prior_count_7d", "amount_ratio", "seconds_since_previous", "is_new_merchant", "merchant_suspected_before", "is_fraud_suspected"]
 
 
+def _spread(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """``rows`` shuffled by ``keys`` to one task per ``TASK_ROWS`` of ``count``. Fewer, larger tasks would sort on disk."""
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, -(-count // TASK_ROWS)), *keys)
+
+
 def _suspicions(clean_cards: DataFrame) -> DataFrame:
     """When each id was first known as suspected at each merchant."""
     known = clean_cards.where("fraud_indicator = 'Y' AND merchant_name_clean IS NOT NULL")
@@ -34,7 +41,8 @@ def _first_records(clean_cards: DataFrame, suspicions: DataFrame) -> DataFrame:
     loaded = epoch_micros("ingested_at_utc")
     first = F.struct(loaded.alias("loaded"), c("card_id_hash").alias("card"), epoch_micros("authorization_at_utc").alias("at"),
                      c("authorization_amount").alias("amount"), c("authorization_currency_code").alias("currency"), c("merchant_name_clean").alias("merchant"))
-    ids = clean_cards.groupBy(c("card_transaction_id").alias("id")).agg(F.min(first).alias("r"), F.max(F.struct(loaded.alias("loaded"), "fraud_indicator")).alias("last"))
+    records = _spread(clean_cards.select(c("card_transaction_id").alias("id"), first.alias("r"), "fraud_indicator"), clean_cards.count(), "id")
+    ids = records.groupBy("id").agg(F.min("r").alias("r"), F.max(F.struct("r.loaded", "fraud_indicator")).alias("last"))
     own = suspicions.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("merchant", "at"))).alias("suspected"))
     return ids.join(own, "id", "left").select("id", "r.card", "r.at", "r.amount", "r.currency", "r.merchant", F.try_element_at("suspected", c("r.merchant")).alias("own_suspected_at"),
                                               fraud_suspected(c("last.fraud_indicator")).alias("is_fraud_suspected"))
@@ -57,7 +65,7 @@ def _since(start: Column, last: Column) -> Column:
     return F.floor((start - last) / 1_000_000)
 
 
-def _card_past(ids: DataFrame) -> DataFrame:
+def _card_past(ids: DataFrame, count: int) -> DataFrame:
     """``ids`` with the counts, amounts, merchants and time since the last use over each card's earlier ids."""
     rows = _in_spans(ids, hot_keys(ids, "card"), WEEK)
     busy = rows.where("span IS NOT NULL")
@@ -73,7 +81,7 @@ def _card_past(ids: DataFrame) -> DataFrame:
     event = lambda at, day, week, is_use: F.struct(at.alias("moment"), day.alias("day"), week.alias("week"), F.lit(is_use).alias("is_use"), (c("kept") if is_use else F.lit(None)).alias("use"))
     none = F.lit(0)
     events = F.array(event(c("at"), c("n"), c("n"), True), event(c("at") + DAY + 1, -c("n"), none, False), event(c("at") + WEEK + 1, none, -c("n"), False))
-    moves = every.repartition(*card).withColumn("kept", kept).select(*card, "amount", "currency", F.inline(events))
+    moves = _spread(every, count, *card).withColumn("kept", kept).select(*card, "amount", "currency", F.inline(events))
 
     before = Window.partitionBy(*card).orderBy("moment").rangeBetween(Window.unboundedPreceding, -1)
     counted = moves.withColumns({
@@ -88,7 +96,7 @@ def _card_past(ids: DataFrame) -> DataFrame:
         "use.*", c("moment").alias("at"), "prior_count_24h", "prior_count_7d", "amount_ratio", "seconds_since_previous")
 
 
-def _merchant_past(rows: DataFrame, ids: DataFrame, suspicions: DataFrame) -> DataFrame:
+def _merchant_past(rows: DataFrame, ids: DataFrame, suspicions: DataFrame, count: int) -> DataFrame:
     """``rows`` with the number of other ids known as suspected at the merchant by then. ``ids`` has the merchants and times of ``rows``."""
     busy = hot_keys(ids, "merchant")
     found = _in_spans(suspicions.groupBy("merchant", "at").agg(F.count(F.lit(1)).alias("n")), busy, DAY)
@@ -100,7 +108,7 @@ def _merchant_past(rows: DataFrame, ids: DataFrame, suspicions: DataFrame) -> Da
     until = Window.partitionBy("merchant", "span").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     own = F.coalesce((c("own_suspected_at") <= c("at")).cast("int"), F.lit(0))
     others = F.when(c("merchant").isNull(), 0).otherwise(F.sum("n").over(until) - own)
-    return every.withColumn("merchant_suspected_before", others.cast("long")).where("id IS NOT NULL")
+    return _spread(every, count, "merchant", "span").withColumn("merchant_suspected_before", others.cast("long")).where("id IS NOT NULL")
 
 
 def card_risk_features(clean_cards: DataFrame) -> DataFrame:
@@ -111,4 +119,5 @@ def card_risk_features(clean_cards: DataFrame) -> DataFrame:
     """
     suspicions = stored(_suspicions(clean_cards), "suspicions")
     ids = stored(_first_records(clean_cards, suspicions), "card-uses")
-    return _merchant_past(_card_past(ids), ids, suspicions).withColumnRenamed("id", "card_transaction_id").select(*FEATURES)
+    count = ids.count()
+    return _merchant_past(_card_past(ids, count), ids, suspicions, count).withColumnRenamed("id", "card_transaction_id").select(*FEATURES)

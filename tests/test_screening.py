@@ -99,6 +99,16 @@ def test_features_know_only_the_past(spark):
     assert cardfeatures.card_risk_features(spark.createDataFrame([], columns)).count() == 0
 
 
+def test_tasks_of_features_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(cardfeatures, "TASK_ROWS", 10)
+    # made-up card uses
+    rows = [(f"{i:03}", f"h{i % 50}", f"m{i % 70}", T + dt.timedelta(hours=i), D(1), "AUD", None, T + dt.timedelta(hours=i)) for i in range(300)]
+    columns = ("card_transaction_id string, card_id_hash string, merchant_name_clean string, authorization_at_utc timestamp_ntz, authorization_amount decimal(18,2), "
+               "authorization_currency_code string, fraud_indicator string, ingested_at_utc timestamp_ntz")
+    got = cardfeatures.card_risk_features(spark.createDataFrame(rows, columns))
+    assert got.rdd.getNumPartitions() == 30 and got.count() == 300
+
+
 CARDS = "card_id_hash string, merchant_name_clean string, fraud_indicator string"
 
 
