@@ -11,11 +11,14 @@ from tallybook.config import DEFAULT_TZ
 def to_local(ts: Column | str, tz: str = DEFAULT_TZ) -> Column:
     """UTC wall clock (timestamp_ntz) to local wall clock in ``tz``, honouring daylight saving.
 
-    ``convert_timezone`` works on zone-less values and does not depend on the
-    session time zone, unlike ``from_utc_timestamp``.
+    The zone's offset is looked up for the second since 1970 that the wall clock shows
+    in UTC, so the session time zone plays no part. ``convert_timezone`` would give the
+    same but parses the zone's name again for each row, which takes several times as long.
     """
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.convert_timezone(F.lit("UTC"), F.lit(tz), c)
+    second = F.unix_date(c.cast("date")).cast("bigint") * 86_400 + F.hour(c) * 3_600 + F.minute(c) * 60 + F.second(c)
+    offset = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(second), tz)) - second
+    return c + F.make_dt_interval(secs=offset.cast("decimal(18,6)"))
 
 
 def business_date(ts: Column | str, tz: str = DEFAULT_TZ) -> Column:

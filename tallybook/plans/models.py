@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.config import DEFAULT_TZ
+from tallybook.operators.latest import latest_per_key
 from tallybook.plans import accounts, balances, cleaning, customers, risk, transactions
+from tallybook.sources.schemas import FEED_KEYS
 
 c = F.col
 
@@ -84,6 +86,11 @@ class Models:
         return cleaning.clean_products(self.raw["product_reference"], self.tz)
 
     # transactions
+    def _current_only(self, feed: str, unread: tuple[str, ...]) -> DataFrame:
+        """The current version of each raw row, so that replaced versions needn't be cleaned. Columns ``unread`` are null."""
+        raw = self.raw[feed]
+        return latest_per_key(raw.withColumns({x: F.lit(None).cast(raw.schema[x].dataType) for x in unread}), FEED_KEYS[feed], "ingested_at")
+
     @cached_property
     def current_ledger(self) -> DataFrame:
         """Current ledger versions without the free-text description, which no model reads."""
@@ -95,11 +102,13 @@ class Models:
 
     @cached_property
     def ledger_normalized(self) -> DataFrame:
-        return transactions.ledger_normalized(self.clean_ledger_transactions)
+        current = self._current_only("core_transactions", ("transaction_description", "effective_date"))
+        return transactions.ledger_shape(cleaning.clean_ledger_transactions(current, self.tz))
 
     @cached_property
     def card_normalized(self) -> DataFrame:
-        return transactions.card_normalized(self.clean_card_transactions)
+        current = self._current_only("card_transactions", ("card_id_hash", "decline_reason_code"))
+        return transactions.card_shape(cleaning.clean_card_transactions(current, self.tz))
 
     @cached_property
     def transactions_normalized(self) -> DataFrame:

@@ -46,6 +46,14 @@ def test_local_time_ignores_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def test_local_time_equals_convert_timezone_without_its_cost(spark):
+    times = spark.sql("SELECT explode(sequence(TIMESTAMP_NTZ'1890-01-01 00:00:00.123456', TIMESTAMP_NTZ'2090-01-01 00:00:00', INTERVAL 59 MINUTES)) AS t")
+    for zone in ("Australia/Sydney", "America/New_York"):
+        assert "convert_timezone" not in str(to_local("t", zone))
+        assert times.where(~to_local("t", zone).eqNullSafe(F.convert_timezone(F.lit("UTC"), F.lit(zone), F.col("t")))).count() == 0
+    assert times.limit(1).select(to_local(F.lit(None).cast("timestamp_ntz"))).first()[0] is None
+
+
 def test_ledger_signing(spark):
     rows = [("DEP", "D", False), ("FEE", "C", True), ("BPAY", "C", False), ("BPAY", "C", True),
             ("REV", "D", False), ("XYZ", None, None), (None, "C", None), ("REV", "C", None)]
