@@ -602,8 +602,9 @@ def activity_revisions(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def refresh_marts(spark: SparkSession, feeds_dir: str, cutoff: dt.datetime = dt.datetime(2026, 4, 10), root: str | None = None) -> DataFrame:
     """Store the dated marts as of ``cutoff`` (UTC), apply all later loads to them, and list the business dates that changed."""
     raw, root = read_feeds(spark, feeds_dir), _place(spark, root, "refreshed_marts")
-    refresh.store_as_of(spark, raw, cutoff, root)
-    return refresh.refresh_marts(spark, raw, cutoff, root)
+    as_of = Models(raw).as_of
+    refresh.store_as_of(spark, raw, cutoff, root, as_of=as_of)
+    return refresh.refresh_marts(spark, raw, cutoff, root, as_of=as_of)
 
 
 def feed_profile(spark: SparkSession, feeds_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from tallybook.plans import compromise, refresh, revisions, risk, transactions
 from tallybook.plans.marts import MART_LAYOUT
 from tallybook.plans.models import Models
 from tallybook.sources.feeds import read_feeds
+from tallybook.sources.sinks import publish, read_stored
 
 DAY = dt.timedelta(days=1)
 T = dt.datetime(2026, 4, 1)
@@ -82,6 +83,31 @@ def test_refreshed_marts_equal_a_full_build(spark, feeds_dirs, tmp_path):
     assert got == want and {name for name, _ in got} == set(names)
 
 
+def test_a_refresh_reads_only_touched_dates_of_a_stored_mart(spark, tmp_path):
+    rows = spark.createDataFrame([(1, T.date()), (2, T.date() + DAY), (3, None)], "id int, posted_date date")
+    fact = read_stored(spark, publish(rows, str(tmp_path / "fact"), "posted_date"), rows.schema)
+    days = refresh._days(spark.createDataFrame([(T.date() + DAY,), (None,), (None,)], "d date"))
+    read = refresh._on(fact, "posted_date", days)
+    assert sorted(r.id for r in read.collect()) == [2, 3]
+    assert "PartitionFilters: [((unix_date(posted_date" in read._jdf.queryExecution().toString()
+    assert refresh._on(fact, "posted_date", []).isEmpty()
+
+
+def test_changed_transactions_are_the_current_versions(spark, feeds_dirs):
+    raw = read_feeds(spark, feeds_dirs["sf0.001"])
+    row = raw["core_transactions"].first().asDict()
+    loads = {"old": [T], "late": [T, T + DAY], "undated": [T, None], "only undated": [None], "both": [T, T + DAY, None], None: [T + DAY]}  # made up for the test
+    made = [row | {"transaction_id": key, "ingested_at": at, "amount": row["amount"] + k} for key, times in loads.items() for k, at in enumerate(times)]
+    for rows in (made, [r for r in made if r["ingested_at"]]):
+        ledger = spark.createDataFrame([tuple(r.values()) for r in rows], raw["core_transactions"].schema)
+        feeds = {"core_transactions": ledger, "card_transactions": raw["card_transactions"].where("false")}
+        later = feeds | {"core_transactions": ledger.where(F.col("ingested_at").isNull() | (F.col("ingested_at") > F.lit(T).cast("timestamp_ntz")))}
+        m = Models(feeds)
+        ids = {r["transaction_id"] for r in rows if r["transaction_id"] and r["ingested_at"] != T}
+        want = {tuple(r) for r in transactions.transactions_normalized(m.clean_ledger_transactions, m.clean_card_transactions).collect() if r.source_transaction_id in ids}
+        assert {tuple(r) for r in refresh._changed_transactions(feeds, later, m.tz).collect()} == want and len(want) == len(ids)
+
+
 def test_jobs_run_on_odd_feeds(spark, feeds_dirs):
     for job in (jobs.account_risk_profile, jobs.common_purchase_points, jobs.activity_revisions, jobs.refresh_marts):
         assert job(spark, feeds_dirs["odd"]).count() > 0
