refund_matching: find current card records once, with only the columns needed

Symptom: matching refunds shuffled over seven times as much data as the card feed holds.
Evidence: finding each record's current version moved all twenty cleaned columns, and ran a second time to list the refunds at the end. These two shuffles were 422 of 466 MB.
Fix: only the columns that matching reads are passed on, with values only for cleared refunds and purchases, and the current records are stored once for all later steps.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 491 -> 307 s, shuffle 4.69 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.12 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 604 -> 336 MB; at 6 GB of input CPU 2267 -> 1059 s, shuffle 28.73 -> 7.79 GB, spill 1.39 -> 0.00 GB, read 8.83 -> 7.95 GB, longest task 23 -> 13 s, peak JVM execution memory of a task 1040 -> 503 MB; with hot keys, at 1 GB of input CPU 556 -> 324 s, shuffle 4.65 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.17 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 604 -> 336 MB.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallybook import storage
 from tallybook.functions.timezones import to_local
 from tallybook.operators.latest import latest_per_key
-from tallybook.plans import anomaly, balances, cardfeatures, cleaning, compromise, duplicates, followups, fraud, history, households, incremental, intraday, marts, profile, quality, refresh, reports, revisions, risk, rollups, sessions, suspicion, views
+from tallybook.plans import anomaly, balances, cardfeatures, cleaning, compromise, duplicates, followups, fraud, history, households, incremental, intraday, marts, profile, quality, refresh, reports, revisions, risk, rollups, sessions, suspicion, transactions, views
 from tallybook.plans import customers as customer_plans
 from tallybook.plans.models import Models, default_now
 from tallybook.sources import feeds, sinks
@@ -544,7 +544,8 @@ def intraday_balance_low(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def refund_matching(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Each card refund and chargeback with the one purchase that it most likely reverses."""
-    return followups.refund_matching(models(spark, feeds_dir).current_cards)
+    cards = followups.matched_columns(models(spark, feeds_dir).clean_card_transactions)
+    return followups.refund_matching(transactions.current_cards(cards))
 
 
 def clearing_survival(spark: SparkSession, feeds_dir: str) -> DataFrame:

@@ -6,13 +6,14 @@ import datetime as dt
 import os
 import random
 import tempfile
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallybook import jobs
-from tallybook.plans import followups, history, intraday, revisions
+from tallybook.plans import followups, history, intraday, revisions, transactions
 from tallybook.sources.schemas import FEED_SCHEMAS
 from tallybook.streaming import cards
 
@@ -65,6 +66,19 @@ def test_refunds_match_one_by_one(spark):
     assert followups.refund_matching(spark.createDataFrame([], CURRENT)).count() == 0
 
 
+def test_refunds_are_matched_from_the_columns_they_need(spark, feeds_dirs):
+    m = jobs.models(spark, feeds_dirs["odd"])
+    rows = lambda df: Counter(tuple(r) for r in df.collect())
+    assert rows(jobs.refund_matching(spark, feeds_dirs["odd"])) == rows(followups.refund_matching(m.current_cards))
+    made = [("A", "PURCHASE", "CLEARED", 1), ("A", "PURCHASE", "REVERSED", 2), ("B", "REFUND", "CLEARED", 2), ("B", "REFUND", "AUTHORIZED", 1), (None, None, None, None)]  # made up for the test
+    records = spark.createDataFrame(made, "card_transaction_id string, card_transaction_type string, card_transaction_status string, n int")
+    records = records.select("*", (F.lit(T).cast("timestamp_ntz") + F.make_dt_interval("n")).alias("ingested_at_utc"), *[F.lit(None).cast(kind).alias(x) for x, kind in m.clean_card_transactions.dtypes if x not in (*records.columns, "ingested_at_utc")])
+    current = transactions.current_cards(followups.matched_columns(records))
+    assert [tuple(r) for r in followups.refund_matching(current).collect()] == [("B", "REFUND", None, None)]
+    read = followups.matched_columns(m.clean_card_transactions)
+    assert "merchant_category_code" not in transactions.current_cards(read)._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_open_shares(spark):
     draw = random.Random(4)
     rows, newest = [], T + 5 * DAY
@@ -128,7 +142,6 @@ def test_alerts_for_authorizations_that_nothing_followed(spark):
 
 
 def test_revised_markers_equal_rebuilt_profiles(spark, feeds_dirs):
-    from pyspark.sql import functions as F
 
     from tallybook.plans import customers, risk
 
