@@ -638,10 +638,12 @@ def deidentified_marts(spark: SparkSession, feeds_dir: str, salt: str | None = N
     full = marts.build_marts(spark, m, _place(spark, None, "marts"))
     copies = marts.deidentify_marts(spark, full, _salt(spark, salt), _place(spark, root, "deidentified_marts"))
     ids = [m.raw[x].select("customer_id") for x in ("core_customers", "core_accounts", "account_relationships", "risk_customer_flags")]
-    left = marts.columns_with_ids(copies, reduce(DataFrame.unionByName, ids))
+    ids = reduce(DataFrame.unionByName, ids)
+    contents = marts.text_contents(copies, ids, copies["dim_customers"])
+    left = marts.columns_with_ids(copies, ids, contents)
     if left:
         raise ValueError(f"customer ids are left in {', '.join(left)}")
-    return marts.deidentified_counts(copies)
+    return marts.deidentified_counts(spark, contents)
 
 
 def liquidity_rollup(spark: SparkSession, feeds_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.config import FORBIDDEN_MART_COLUMNS, MART_NAMES
@@ -94,30 +94,40 @@ def deidentify_marts(spark: SparkSession, marts: dict[str, DataFrame], salt: str
     return out
 
 
-def columns_with_ids(tables: dict[str, DataFrame], ids: DataFrame) -> list[str]:
-    """``table.column`` of every text column that holds a value of ``ids``, which has one column.
+def text_contents(tables: dict[str, DataFrame], ids: DataFrame, customers: DataFrame | None = None) -> dict[str, Row]:
+    """What the text columns of ``tables`` hold, by ``table.column`` and from one scan of each table.
 
-    Only values between the smallest and greatest id are looked up, so most columns drop out during the scan.
+    ``ids_found`` counts the distinct values that are in ``ids``, which has one column. Only values between the smallest
+    and greatest id are looked up, so most columns drop out during the scan. Given the stored ``customers``, the
+    result also has the rows and distinct values of each ``customer_key``, and its rows of unknown and of restricted customers.
     """
-    ids = ids.toDF("value").where("value IS NOT NULL").distinct()
+    ids = ids.toDF("value").where("value IS NOT NULL")
     least, greatest = ids.agg(F.min("value"), F.max("value")).first()
-    if least is None:
-        return []
+    marks = ids.select("value", F.lit(True).alias("is_id"), F.lit(None).cast("boolean").alias("restricted"))
+    if customers is not None:
+        marks = marks.unionByName(customers.select(F.col("customer_key").alias("value"), F.lit(None).cast("boolean").alias("is_id"), F.col("privacy_restricted").alias("restricted")))
+    marks = marks.groupBy("value").agg(F.bool_or("is_id").alias("is_id"), F.bool_or("restricted").alias("restricted"))
     found = []
     for name, df in tables.items():
         texts = F.array(*[F.struct(F.lit(f"{name}.{x}").alias("place"), F.col(x).alias("value")) for x, kind in df.dtypes if kind == "string"])
-        found.append(df.select(F.inline(texts)).where(F.col("value").between(least, greatest)).distinct())
-    return sorted(r.place for r in reduce(DataFrame.unionByName, found).join(ids, "value", "left_semi").select("place").distinct().collect())
+        counted = F.lit(customers is not None) & (F.col("place") == f"{name}.customer_key")
+        found.append(df.select(F.inline(texts)).where(counted | F.col("value").between(F.lit(least), F.lit(greatest))))
+    total = lambda rows: F.coalesce(F.sum(F.when(rows, F.col("n"))), F.lit(0))
+    values = reduce(DataFrame.unionByName, found).groupBy("place", "value").agg(F.count(F.lit(1)).alias("n"))
+    contents = values.join(marks, "value", "left").groupBy("place").agg(
+        F.count("is_id").alias("ids_found"), F.sum("n").alias("row_count"), F.count("value").alias("value_count"),
+        total(F.col("restricted").isNull()).alias("unlinked_row_count"), total(F.col("restricted")).alias("restricted_row_count"))
+    return {r.place: r for r in contents.collect()}
 
 
-def deidentified_counts(copies: dict[str, DataFrame]) -> DataFrame:
+def columns_with_ids(tables: dict[str, DataFrame], ids: DataFrame, contents: dict[str, Row] | None = None) -> list[str]:
+    """``table.column`` of every text column that holds a value of ``ids``; ``contents`` are the tables' text contents, if known."""
+    contents = text_contents(tables, ids) if contents is None else contents
+    return sorted(place for place, r in contents.items() if r.ids_found)
+
+
+def deidentified_counts(spark: SparkSession, contents: dict[str, Row]) -> DataFrame:
     """Per copied mart: rows, customers, rows whose customer the dimension lacks, and rows of restricted customers."""
-    known = copies["dim_customers"].groupBy("customer_key").agg(F.bool_or("privacy_restricted").alias("restricted"))
-    parts = []
-    for name, df in copies.items():
-        per_customer = df.groupBy("customer_key").agg(F.count(F.lit(1)).alias("n")).join(known, "customer_key", "left")
-        total = lambda rows: F.coalesce(F.sum(F.when(rows, F.col("n"))), F.lit(0))
-        parts.append(per_customer.agg(
-            total(F.lit(True)).alias("row_count"), F.count("customer_key").alias("customer_count"),
-            total(F.col("restricted").isNull()).alias("unlinked_row_count"), total(F.col("restricted")).alias("restricted_row_count")).select(F.lit(name).alias("mart_name"), "*"))
-    return reduce(DataFrame.unionByName, parts)
+    counts = ["row_count", "value_count", "unlinked_row_count", "restricted_row_count"]
+    rows = [(name, *[contents[place][x] if (place := f"{name}.customer_key") in contents else 0 for x in counts]) for name in MART_NAMES]
+    return spark.createDataFrame(rows, "mart_name string, row_count bigint, customer_count bigint, unlinked_row_count bigint, restricted_row_count bigint")

@@ -169,6 +169,19 @@ def test_left_over_ids_are_found(spark):
     assert marts.columns_with_ids({"t": table}, ids.limit(0)) == []
 
 
+def test_copies_are_checked_and_counted_in_one_scan(spark):
+    # made-up keys and ids for the test
+    customers = spark.createDataFrame([("K1", True), ("K2", False)], "customer_key string, privacy_restricted boolean")
+    facts = spark.createDataFrame([("K1", "x"), ("K1", "C2"), ("K2", None), ("K9", "x"), (None, "x"), (None, "C2")], "customer_key string, note string")
+    ids = spark.createDataFrame([("C1",), ("C2",), ("C2",), (None,)], "id string")
+    copies = {"dim_customers": customers, "fact_transactions": facts, "dim_accounts": facts.limit(0)}
+    for some, left in ((ids, ["fact_transactions.note"]), (ids.limit(0), [])):
+        contents = marts.text_contents(copies, some, customers)
+        assert marts.columns_with_ids(copies, some, contents) == left
+        got = {r.mart_name: tuple(r)[1:] for r in marts.deidentified_counts(spark, contents).collect()}
+        assert got == {name: (0, 0, 0, 0) for name in marts.MART_NAMES} | {"dim_customers": (2, 2, 0, 1), "fact_transactions": (6, 3, 3, 2)}
+
+
 def test_deidentified_marts_store_only_marts(spark, feeds_dirs, tmp_path):
     spark.conf.set(WAREHOUSE_CONF, str(tmp_path))
     assert jobs.deidentified_marts(spark, feeds_dirs["sf0.001"], salt="made up").count() == 5
